@@ -27,20 +27,23 @@ class Job:
     """A public function of a ``queries`` module: it takes a session and a data folder."""
 
     run: Callable[..., DataFrame]
-    package: str
 
     @property
     def name(self) -> str:
         return self.run.__name__
 
+    @property
+    def package(self) -> str:
+        return self.run.__module__.rpartition(".")[0]
+
     @property
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
     @property
-    def stores_output(self) -> bool:
-        """True if the job writes tables, documents or models of its own to an ``output_dir``."""
-        return "output_dir" in inspect.signature(self.run).parameters
+    def options(self) -> list[inspect.Parameter]:
+        """The job's further parameters. Without an ``output_dir``, what it stores goes to a fresh shared folder."""
+        return list(inspect.signature(self.run).parameters.values())[2:]
 
     @property
     def plain_sql(self) -> str | None:
@@ -55,5 +58,5 @@ def jobs() -> dict[str, Job]:
         module = import_module(f"ledgermill.{package}.queries")
         for name, value in vars(module).items():
             if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = Job(value, module.__package__)
+                found[name] = Job(value)
     return found

@@ -7,6 +7,7 @@ double can show six decimals at all. Beyond that they lose precision gradually i
 they stay on Spark's fast path for primitive types, which decimal sums leave.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -70,5 +71,5 @@ def growth_pct(current: ColumnOrName, prior: ColumnOrName) -> Column:
 
 
 def log_scale(value: ColumnOrName) -> Column:
-    """``ln(1 + value)`` with missing and negative values as 0: tames heavy tails for the models."""
-    return F.log1p(F.greatest(nan_as_null(value), F.lit(0.0)))
+    """``ln(1 + value)``, always finite, with missing and negative values as 0. It tames heavy tails for models."""
+    return F.log1p(F.least(F.greatest(nan_as_null(value), F.lit(0.0)), F.lit(sys.float_info.max)))

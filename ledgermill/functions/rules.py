@@ -14,6 +14,8 @@ KNOWN_STATUSES = (CONFIRMED, FAILED, PENDING)
 # A payment is high value from this many dollars, and is flagged for review from this multiple of it.
 HIGH_VALUE_USD = 10_000.0
 REVIEW_MULTIPLE = 5
+# Payments this close below the threshold may have been sized to avoid it.
+NEAR_THRESHOLD_USD = 1_000.0
 
 # What a sender's high-value payments must exceed for each risk tier.
 HIGH_TIER_PAYMENTS = 10
@@ -50,6 +52,10 @@ def needs_review(threshold: float = HIGH_VALUE_USD, amount: ColumnOrName = "amou
     return is_high_value(threshold * REVIEW_MULTIPLE, amount)
 
 
+def is_just_under(threshold: float = HIGH_VALUE_USD) -> Column:
+    return (F.col("amount_usd") >= threshold - NEAR_THRESHOLD_USD) & (F.col("amount_usd") < threshold)
+
+
 def has_positive_amount() -> Column:
     return (F.col("amount_usd") > 0) & ~F.isnan("amount_usd")
 

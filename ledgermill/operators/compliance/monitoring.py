@@ -15,6 +15,7 @@ from ledgermill.functions.rules import (
     has_timestamp,
     is_confirmed,
     is_high_value,
+    is_just_under,
     links_two_addresses,
 )
 from ledgermill.operators.compliance.tiers import high_value_payments
@@ -77,7 +78,6 @@ def amount_spikes(
 def structuring_alerts(
     transactions: DataFrame,
     threshold: float = HIGH_VALUE_USD,
-    margin_usd: float = 1_000.0,
     within: timedelta = timedelta(hours=24),
     min_payments: int = 3,
 ) -> DataFrame:
@@ -85,9 +85,8 @@ def structuring_alerts(
 
     Splitting a large sum into such payments is the usual way to stay out of high-value monitoring.
     """
-    just_under = (F.col("amount_usd") >= threshold - margin_usd) & (F.col("amount_usd") < threshold)
     payments = stage(
-        transactions.where(is_confirmed() & has_sender() & has_timestamp() & just_under)
+        transactions.where(is_confirmed() & has_sender() & has_timestamp() & is_just_under(threshold))
         .select("from_address", *TIME_ORDER)
         .distinct()
     ).frame

@@ -14,10 +14,9 @@ from ledgermill.sources.store import DATE_COLUMNS, TransactionStore
 from ledgermill.sources.tables import publish, publish_json, read_table, read_transactions
 
 
-def load_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the store from the change log, then replace that stopgap with the indexer's full table."""
+def load_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the folder's transactions the whole contents of the store, and return them as stored."""
     store = TransactionStore(spark, output_dir or fresh_folder(spark, "transactions"))
-    store.load(read_table(spark, data_dir, "txn_updates"))
     store.load(read_transactions(spark, data_dir))
     return store.read()
 

@@ -1,9 +1,8 @@
-"""Backfills: each builds one continuously maintained table from the history in a data folder."""
+"""Jobs that feed a data folder into a maintained table: as one more batch, or as a backfill of a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.plans.staging import fresh_folder
-from ledgermill.sources.arrivals import arrival_batches
 from ledgermill.sources.tables import read_table, read_transactions
 from ledgermill.streaming.compliance import ReviewAlerts, SenderRisk
 from ledgermill.streaming.counters import ArmStatistics, DailyKpis, FailureRate
@@ -14,23 +13,17 @@ from ledgermill.streaming.sessions import SenderSessions
 from ledgermill.streaming.settlement import PendingSettlement
 
 
-def incremental_daily_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
-) -> DataFrame:
-    """Build the stored daily volume per chain batch by batch, adding late rows to their own dates."""
-    table = DailyVolumeTable(spark, output_dir or fresh_folder(spark, "daily-volume"))
-    for batch_id, batch in enumerate(arrival_batches(read_transactions(spark, data_dir), "ingested_at", batches)):
-        table.apply(batch, batch_id)
+def update_daily_volume(spark: SparkSession, data_dir: str, output_dir: str, batch_id: str) -> DataFrame:
+    """Add the folder's transactions, as one batch, to the stored daily volume per chain."""
+    table = DailyVolumeTable(spark, output_dir)
+    table.apply(read_transactions(spark, data_dir), batch_id)
     return table.read()
 
 
-def incremental_user_cohorts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
-) -> DataFrame:
-    """Build the stored lifetime totals of all senders batch by batch, and return the cohorts that they form."""
-    table = SenderLifetimeTable(spark, output_dir or fresh_folder(spark, "sender-lifetime"))
-    for batch_id, batch in enumerate(arrival_batches(read_transactions(spark, data_dir), "ingested_at", batches)):
-        table.apply(batch, batch_id)
+def update_user_cohorts(spark: SparkSession, data_dir: str, output_dir: str, batch_id: str) -> DataFrame:
+    """Add the folder's transactions, as one batch, to the stored sender totals, and return the cohorts."""
+    table = SenderLifetimeTable(spark, output_dir)
+    table.apply(read_transactions(spark, data_dir), batch_id)
     return table.cohorts()
 
 
