@@ -12,8 +12,8 @@ from ledgermill.plans.joins import lookup
 from ledgermill.plans.sliced_window import RowSample, SlicedWindow, running_sum
 from ledgermill.plans.staging import stage
 
-# How many resampling weights a task holds at a time: 16 MB of them.
-_WEIGHTS_PER_BLOCK = 2_000_000
+# About this many distinct values are resampled together, in one task's memory.
+VALUES_PER_BLOCK = 20_000
 
 
 def rank_tests(observations: DataFrame, registry: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def rank_tests(observations: DataFrame, registry: DataFrame) -> DataFrame:
 def bootstrap_intervals(observations: DataFrame, registry: DataFrame, resamples: int = 500, seed: int = 0) -> DataFrame:
     """The lift in means with a percentile bootstrap interval, for arms of at least two values.
 
-    A large arm is resampled in independent blocks by giving every value a Poisson weight, so no task needs the
-    whole arm. The draws depend on the seed and the values, not on row order or partitioning.
+    A large arm is split into blocks that each draw a Poisson number of their own values. That is the Poisson
+    bootstrap, and no task needs the whole arm for it. The draws depend only on the seed and the values.
     """
     values = _continuous_values(observations, registry)
     experiments = stage(
@@ -60,22 +60,23 @@ def bootstrap_intervals(observations: DataFrame, registry: DataFrame, resamples:
 
     def resample(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("value")
-        first, copies = block.iloc[0], block["copies"].to_numpy()
-        random = np.random.default_rng(int(first["stream"]) % 2**64)
-        if first["blocks"] == 1:
-            # The classic draw of exactly n values, which cannot leave a tiny arm empty.
-            weights = random.multinomial(copies.sum(), copies / copies.sum(), size=resamples)
+        first, distinct, copies = block.iloc[0], block["value"].to_numpy(), block["copies"].to_numpy()
+        random, size = np.random.default_rng(int(first["stream"]) % 2**64), copies.sum()
+        drawn = np.full(resamples, size) if first["blocks"] == 1 else random.poisson(size, resamples)
+        if size < 10 * len(distinct):
+            pool = np.repeat(distinct, copies)
+            totals = [pool[random.integers(size, size=count)].sum() for count in drawn]
         else:
-            weights = random.poisson(copies, size=(resamples, len(copies)))
-        drawn = {"drawn": weights.sum(axis=1), "total": np.einsum("rv,v->r", weights, block["value"].to_numpy())}
-        return pd.DataFrame({"experiment": first["experiment"], "arm": first["arm"], "run": range(resamples), **drawn})
+            totals = [(random.multinomial(count, copies / size) * distinct).sum() for count in drawn]
+        runs = {"run": range(resamples), "drawn": drawn, "total": totals}
+        return pd.DataFrame({"experiment": first["experiment"], "arm": first["arm"], **runs})
 
     arm_size = F.when(F.col("arm") == CONTROL, F.col("n_control")).otherwise(F.col("n_treatment"))
     block_number = F.pmod(F.xxhash64("value"), "blocks")
     lift = F.col("mean_treatment") - F.col("mean_control")
     intervals = (
         lookup(values, experiments, ["experiment"])
-        .groupBy("experiment", "arm", F.ceil(arm_size * resamples / _WEIGHTS_PER_BLOCK).alias("blocks"), "value")
+        .groupBy("experiment", "arm", F.ceil(arm_size / VALUES_PER_BLOCK).alias("blocks"), "value")
         .agg(F.count("*").alias("copies"))
         .withColumn("stream", F.xxhash64(F.lit(seed), "experiment", "arm", block_number))
         .groupBy("experiment", "arm", "stream")

@@ -7,19 +7,24 @@ from ledgermill.functions.columns import has_number, or_false, or_zero
 from ledgermill.functions.dates import utc_date
 from ledgermill.functions.money import share_pct, total_usd
 from ledgermill.functions.rules import KNOWN_STATUSES, has_sender, has_timestamp
-from ledgermill.plans.joins import side_by_side
+from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup, side_by_side
 from ledgermill.sources.schemas import PAYMENT, TABLES, conform
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per hash: its last delivery, how often it was delivered, and in how many different versions.
 
-    Of simultaneous deliveries the one with the greatest contents is kept, so that the choice is repeatable. Using
-    aggregations instead of a window lets each task shrink a much-repeated hash before the shuffle.
+    Of simultaneous deliveries the one with the greatest contents is kept, so that the choice is repeatable. Nearly
+    all hashes come once; a narrow first pass finds the others, and only those are aggregated.
     """
     contents = [name for name in PAYMENT.names if name != "transaction_hash"]
+    rows = conform(deliveries, TABLES["chain_transactions"]).select(
+        *PAYMENT.names, "ingested_at", fingerprint("transaction_hash")
+    )
+    repeated = rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1)
+    marked = lookup(rows, repeated, [FINGERPRINT], "left")
     return (
-        conform(deliveries, TABLES["chain_transactions"])
+        marked.where(F.isnotnull("count"))
         .groupBy(*PAYMENT.names)
         .agg(F.count("*").alias("deliveries"), F.max("ingested_at").alias("ingested_at"))
         .groupBy("transaction_hash")
@@ -29,6 +34,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
         )
         .select("transaction_hash", *(f"kept.{name}" for name in contents), "deliveries", "versions")
+        .union(marked.where(F.isnull("count")).select(*PAYMENT.names, F.lit(1), F.lit(1)))
     )
 
 

@@ -1,73 +1,77 @@
 """Checking the gateway feed and the indexer's table against each other."""
 
-from collections.abc import Sequence
-from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import or_false
 from ledgermill.functions.money import HALF_CENT_MICROS, micros
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup
 from ledgermill.plans.staging import stage
 from ledgermill.sources.feed import has_hash, parse_feed
 
+_SIDES = ("feed", "stored")
+
 
 def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """For every hash on either side: its number of records on each, and how well the best pair of them agrees.
 
     Amounts agree if they are less than half a cent apart or both missing; statuses if they are equal or both missing.
     """
-    feed = stage(_records(parse_feed(lines).where(has_hash()))).frame
-    stored = _records(transactions)
-    same_amount = _with_agreement(stored, feed, ["transaction_hash"]).where("agrees").drop("agrees")
-    compared = _with_agreement(same_amount, feed, ["transaction_hash", "status"])
-
-    findings = (
-        feed.select("transaction_hash", F.lit("feed").alias("finding")),
-        stored.select("transaction_hash", F.lit("stored")),
-        compared.select("transaction_hash", F.when(F.col("agrees"), "full_match").otherwise("amount_match")),
-    )
-
-    def found(finding: str) -> Column:
-        return F.count_if(F.col("finding") == finding)
+    feed = stage(_records(parse_feed(lines).where(has_hash()), "feed")).frame
+    stored = _records(transactions, "stored")
+    also_in_feed = lookup(stored, feed.select(FINGERPRINT).distinct(), [FINGERPRINT], "left_semi")
 
     outcome = (
-        F.when(found("stored") == 0, "feed_only")
-        .when(found("feed") == 0, "stored_only")
-        .when(found("full_match") > 0, "matched")
-        .when(found("amount_match") > 0, "status_differs")
+        F.when(F.col("stored_rows") == 0, "feed_only")
+        .when(F.col("feed_rows") == 0, "stored_only")
+        .when(F.col("status_agrees"), "matched")
+        .when(~F.col("status_agrees"), "status_differs")
         .otherwise("amount_differs")
     )
     return (
-        reduce(DataFrame.union, findings)
+        feed.unionByName(stored)
+        .unionByName(_amount_matches(feed.unionByName(also_in_feed)), allowMissingColumns=True)
         .groupBy("transaction_hash")
-        .agg(found("feed").alias("feed_rows"), found("stored").alias("stored_rows"), outcome.alias("outcome"))
+        .agg(
+            *(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in _SIDES),
+            F.bool_or("status_agrees").alias("status_agrees"),
+        )
+        .select("transaction_hash", "feed_rows", "stored_rows", outcome.alias("outcome"))
     )
 
 
-def _records(payments: DataFrame) -> DataFrame:
-    """The amount's ``cell`` is its half-cent step. It is kept as a double, which cannot overflow."""
-    amount = micros("amount_usd")
-    cell = F.floor(amount / HALF_CENT_MICROS).cast("double")
-    return payments.select("transaction_hash", "status", amount.alias("amount"), cell.alias("cell"))
+def _records(payments: DataFrame, side: str) -> DataFrame:
+    amount = micros("amount_usd").alias("amount")
+    return payments.select(F.lit(side).alias("side"), "transaction_hash", "status", amount, fingerprint("transaction_hash"))
 
 
-def _with_agreement(records: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``agrees``: whether any feed record with the same ``keys`` has an amount that agrees.
+def _amount_matches(records: DataFrame) -> DataFrame:
+    """At least one row for each hash whose sides agree on an amount, telling whether the ``status_agrees`` too.
 
-    Comparing all pairs of a much-repeated hash would be quadratic. But an amount can only agree with one in its own
-    or a neighbouring cell, so each cell needs just two feed amounts: the nearest from below and from above.
+    Comparing all pairs of a much-repeated hash would be quadratic. Picture a ruler with a mark every half cent
+    instead: two amounts that agree lie next to a common mark. So it is enough to compare, at each mark, the nearest
+    amounts of either side from the left and from the right.
     """
-    nearest = (
-        feed.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*keys, (F.col("cell") + F.col("shift")).alias("cell"))
-        .agg(
-            F.max(F.when(F.col("shift") >= 0, F.col("amount"))).alias("below"),
-            F.min(F.when(F.col("shift") <= 0, F.col("amount"))).alias("above"),
-            F.lit(True).alias("in_feed"),
-        )
+    nearest = {"left": F.max, "right": F.min}
+    slots = {f"{side}_{position}": (side, position) for side, position in product(_SIDES, nearest)}
+    closest = F.least(*(F.abs(F.col(f"feed_{a}") - F.col(f"stored_{b}")) for a, b in product(nearest, nearest)))
+    amounts_agree = closest < HALF_CENT_MICROS
+
+    # Missing amounts meet at a null mark, where they all count as 0.
+    mark = F.floor(F.col("amount") / HALF_CENT_MICROS).cast("double") + (F.col("position") == "left").cast("int")
+    amount = F.coalesce("amount", F.lit(0.0))
+    per_status = (
+        nearest[position](F.when((F.col("side") == side) & (F.col("position") == position), amount)).alias(slot)
+        for slot, (side, position) in slots.items()
+    )
+    over_all_statuses = (nearest[position](slot).alias(slot) for slot, (_, position) in slots.items())
+    return (
+        records.withColumn("position", F.explode(F.lit(list(nearest))))
+        .groupBy("transaction_hash", mark.alias("mark"), "status")
+        .agg(*per_status)
+        .groupBy("transaction_hash", "mark")
+        .agg((F.count_if(amounts_agree) > 0).alias("status_agrees"), *over_all_statuses)
+        .where(amounts_agree)
+        .select("transaction_hash", "status_agrees")
     )
-    distance = F.least(*(F.abs(F.col("amount") - F.col(side)) for side in ("below", "above")))
-    agrees = or_false(F.col("in_feed") & (F.isnull("amount") | (distance < HALF_CENT_MICROS)))
-    return lookup(records, nearest, [*keys, "cell"], "left").select(*records.columns, agrees.alias("agrees"))

@@ -5,35 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import named, or_zero
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.money import dollars, total_micros
-from ledgermill.functions.rules import is_confirmed
+from ledgermill.functions.rules import has_sender, is_confirmed
+from ledgermill.plans.joins import lookup
+from ledgermill.plans.staging import stage
 
 DIMENSIONS = ("month_start", "chain", "token_symbol", "tx_type")
 
 
 def kpi_cube(transactions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Counts, volume, fees and exact users for every subset of ``dimensions``.
+    """Counts, volume, fees and exact users for every subset of ``dimensions``, which must have few values each.
 
     ``rolled_up`` has one bit for each dimension that is totalled over, the first dimension highest. It tells a
-    subtotal from a null in the data. Rows are reduced to one per sender and cell before the cube multiplies them.
+    subtotal from a null in the data.
     """
-    sender_cells = (
-        transactions.withColumn("month_start", month_start("timestamp"))
-        .groupBy(*dimensions, "from_address")
-        .agg(
-            F.count("*").alias("txns"),
-            F.count_if(is_confirmed()).alias("confirmed_txns"),
-            total_micros(F.when(is_confirmed(), F.col("amount_usd"))).alias("confirmed_micros"),
-            total_micros("gas_fee_usd").alias("fee_micros"),
-        )
+    rows = transactions.withColumn("month_start", month_start("timestamp"))
+    cells = rows.groupBy(*dimensions).agg(
+        F.struct(*dimensions).alias("cell"),
+        F.count("*").alias("txns"),
+        F.count_if(is_confirmed()).alias("confirmed_txns"),
+        total_micros(F.when(is_confirmed(), F.col("amount_usd"))).alias("confirmed_micros"),
+        total_micros("gas_fee_usd").alias("fee_micros"),
     )
-    cube = sender_cells.cube(*dimensions).agg(
-        F.sum("txns").alias("total_transactions"),
-        F.sum("confirmed_txns").alias("confirmed_transactions"),
-        dollars(F.sum("confirmed_micros")).alias("confirmed_volume_usd"),
-        dollars(F.sum("fee_micros")).alias("fee_revenue_usd"),
-        F.count_distinct("from_address").alias("unique_users"),
-        F.grouping_id().cast("int").alias("rolled_up"),
+    totals = {
+        "total_transactions": F.sum("txns"),
+        "confirmed_transactions": F.sum("confirmed_txns"),
+        "confirmed_volume_usd": dollars(F.sum("confirmed_micros")),
+        "fee_revenue_usd": dollars(F.sum("fee_micros")),
+    }
+    cube = stage(
+        cells.cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.collect_list("cell").alias("cells"), *named(totals))
+        .withColumn("cube_row", F.monotonically_increasing_id())
+    ).frame
+    return cube.join(_users_per_cube_row(rows, cube, dimensions), "cube_row", "left").select(
+        "rolled_up", *dimensions, *totals, or_zero("users").alias("unique_users")
+    )
+
+
+def _users_per_cube_row(rows: DataFrame, cube: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """A distinct count inside the cube would shuffle every sender once for each cube row that they appear in.
+
+    Instead each sender is shuffled once, with the numbers of their cube rows, and made distinct on the spot. That
+    list cannot outgrow the cube, however many transactions the sender has.
+    """
+    cube_rows_of_cell = (
+        cube.select(F.inline("cells"), "cube_row").groupBy(*dimensions).agg(F.collect_list("cube_row").alias("cube_rows"))
+    )
+    return (
+        lookup(rows.where(has_sender()).select("from_address", *dimensions), cube_rows_of_cell, dimensions)
+        .groupBy("from_address")
+        .agg(F.array_distinct(F.flatten(F.collect_set("cube_rows"))).alias("cube_rows"))
+        .select(F.explode("cube_rows").alias("cube_row"))
+        .groupBy("cube_row")
+        .agg(F.count("*").alias("users"))
     )
-    return cube.select("rolled_up", *cube.columns[:-1])

@@ -1,36 +1,41 @@
-"""The chance that a transaction fails, from what is known when it is sent."""
+"""The chance that a transaction fails, from what is known when it is sent.
+
+Transactions are reduced to a *profile* that takes few distinct values. The model is fitted and evaluated once per
+profile, so only an aggregation and a join grow with the data.
+"""
 
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import named, or_false
+from ledgermill.functions.columns import or_false
 from ledgermill.functions.dates import utc_midnight
 from ledgermill.functions.money import log_scale
 from ledgermill.functions.rules import is_confirmed, is_failed
 from ledgermill.operators.models.fitting import TAGS, fit_probability, save_and_reload, tags
+from ledgermill.plans.joins import lookup
 
+_PROFILE = ("chain", "tx_type", "has_fee", "log_fee", "log_amount")
 
-def train_failure_model(transactions: DataFrame) -> PipelineModel:
-    """Fit on the confirmed and failed transactions.
 
-    The features take few distinct values, so the transactions are first counted per combination. One aggregation
-    is then all that the data's size affects.
-    """
-    combinations = (
-        transactions.where(is_confirmed() | is_failed())
-        .groupBy(*named(_features()))
+def train_failure_model(transactions: DataFrame) -> PipelineModel:
+    """Fit on the confirmed and failed transactions."""
+    profiles = (
+        _with_profile(transactions.where(is_confirmed() | is_failed()))
+        .groupBy(*_PROFILE)
         .agg(F.avg(is_failed().cast("double")).alias("label"), F.count("*").alias("weight"))
     )
-    return fit_probability(combinations, ["log_fee", "log_amount"])
+    return fit_probability(_with_tags(profiles), ["log_fee", "log_amount"])
 
 
 def score_failures(model: PipelineModel, transactions: DataFrame) -> DataFrame:
     """Add ``failure_probability``. The status is not looked at."""
-    scored = model.transform(transactions.withColumns(_features()))
-    return scored.select(*transactions.columns, F.col("prediction").alias("failure_probability"))
+    profiled = _with_profile(transactions)
+    predictions = model.transform(_with_tags(profiled.select(*_PROFILE).distinct()))
+    scores = predictions.select(*_PROFILE, F.col("prediction").alias("failure_probability"))
+    return lookup(profiled, scores, _PROFILE).select(*transactions.columns, "failure_probability")
 
 
 def backtest_failures(transactions: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
@@ -41,17 +46,19 @@ def backtest_failures(transactions: DataFrame, cutoff: date, model_dir: str) ->
     return scored.select("transaction_hash", "timestamp", is_failed().alias("failed"), "failure_probability")
 
 
-def _features() -> dict[str, Column]:
-    """Underpaying is the main cause of failure.
-
-    What counts as a low fee depends on chain and type, which their tags absorb. A transaction without a usable fee
-    gets tags of its own, so that it is not mistaken for one that paid a dollar.
-    """
+def _with_profile(transactions: DataFrame) -> DataFrame:
+    """Underpaying is the main cause of failure, so the fee is kept in finer steps than the amount."""
     fee = F.col("gas_fee_usd")
     has_fee = or_false((fee > 0) & (fee < float("inf")))
-    categories = {name: F.concat_ws("/", name, has_fee.cast("string")) for name in ("chain", "tx_type")}
-    return {
-        TAGS: tags(categories),
-        "log_fee": F.when(has_fee, F.rint(8 * F.log(fee)) / 8).otherwise(0.0),
-        "log_amount": F.rint(log_scale("amount_usd")),
-    }
+    log_fee = F.when(has_fee, F.rint(8 * F.log(fee)) / 8).otherwise(0.0)
+    log_amount = F.rint(log_scale("amount_usd"))
+    return transactions.withColumns({"has_fee": has_fee, "log_fee": log_fee, "log_amount": log_amount})
+
+
+def _with_tags(profiles: DataFrame) -> DataFrame:
+    """What counts as a low fee depends on chain and type, which their tags absorb.
+
+    Transactions without a usable fee get tags of their own, so that they are not taken to have paid a dollar.
+    """
+    categories = {name: F.concat_ws("/", name, F.col("has_fee").cast("string")) for name in ("chain", "tx_type")}
+    return profiles.withColumn(TAGS, tags(categories))

@@ -8,26 +8,50 @@ from ledgermill.functions.rules import has_positive_amount, is_confirmed, links_
 from ledgermill.plans.joins import Lookup, lookup
 from ledgermill.plans.staging import Staged, stage
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 6
+_BYTES_PER_SCORE = 24
 
 
-def flow_rank(transactions: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def flow_rank(transactions: DataFrame, damping: float = 0.85, max_error: float = 0.005) -> DataFrame:
     """Each address's ``score``, adding up to 1, and its number of distinct ``payers``.
 
-    A sender hands its score on in proportion to what it paid; an address that pays nobody hands it to all.
-    Iteration ends when one more step changes no single score by more than ``tolerance`` of itself. The remaining
-    relative error is then at most ``tolerance`` times the mean length of the paths that feed a score.
+    A sender hands its score on in proportion to what it paid. An address that pays nobody hands it to all alike,
+    which only rescales the solution. So the iteration runs on the senders alone with unscaled scores, and one last
+    step reaches the other addresses.
+
+    It ends when no single score would move by more than ``max_error`` of itself if its latest change kept
+    shrinking by ``damping`` per step, the slowest rate that the iteration has in the long run.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     is_edge = is_confirmed() & links_two_addresses() & has_positive_amount() & (F.col("amount_usd") < float("inf"))
     flows = stage(
         transactions.where(is_edge).groupBy("from_address", "to_address").agg(F.sum("amount_usd").alias("amount"))
     ).frame
     addresses = _addresses(flows)
-    scores = _solve(_transitions(flows, addresses, damping), addresses, damping, tolerance)
-    return addresses.frame.join(scores.frame, "id").select(
-        "address", F.try_divide("score", F.lit(scores.metrics["total"])).alias("score"), "payers"
+    transitions = _transitions(flows, addresses, damping)
+
+    def step(edges: Lookup, scores: DataFrame) -> DataFrame:
+        return (
+            edges.join_sized(scores.select("id", "score"), addresses.row_count * _BYTES_PER_SCORE)
+            .groupBy(F.col("receiver").alias("id"))
+            .agg(
+                (1 + or_zero(F.sum(F.col("score") * F.col("share")))).alias("score"),
+                F.max(F.when(F.isnull("share"), F.col("score"))).alias("previous"),
+            )
+        )
+
+    among_senders = Lookup(stage(transitions.where("to_sender").drop("to_sender")).frame, ["id"])
+    scores, change = addresses.frame.select("id", F.lit(1.0).alias("score")), float("inf")
+    while change * damping / (1 - damping) > max_error:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = step(among_senders, scores)
+        staged = stage(scores, change=or_zero(F.max(1 - F.col("previous") / F.col("score"))))
+        scores, change = staged.frame, staged.metrics["change"]
+
+    everyone = stage(step(Lookup(transitions, ["id"]), scores), total=F.sum("score"))
+    return addresses.frame.join(everyone.frame, "id").select(
+        "address", (F.col("score") / everyone.metrics["total"]).alias("score"), "payers"
     )
 
 
@@ -43,45 +67,17 @@ def _addresses(flows: DataFrame) -> Staged:
 
 
 def _transitions(flows: DataFrame, addresses: Staged, damping: float) -> DataFrame:
-    """The ``share`` of the score of ``id`` that goes to ``receiver`` in one step.
+    """The ``share`` of the score of ``id`` that goes to ``receiver`` in one step, and whether that is a sender too.
 
-    Every address also has a row to itself, without a share. It keeps addresses that nobody pays in the result,
-    and carries the previous score along, so a step needs no second join.
+    Every sender also has a row to itself, without a share. It keeps senders whom nobody pays in the result, and
+    carries the previous score along, so a step needs no second join.
     """
+    is_sender = F.isnotnull("paid")
     from_ids = lookup(flows.withColumnRenamed("from_address", "address"), addresses, ["address"]).select(
         F.col("id").alias("sender"),
         F.col("to_address").alias("address"),
         (damping * F.col("amount") / F.col("paid")).alias("share"),
     )
-    edges = lookup(from_ids, addresses, ["address"]).select("sender", "id", "share")
-    loops = addresses.frame.select("id", "id", F.lit(None))
-    return stage(edges.union(loops).toDF("id", "receiver", "share")).frame
-
-
-def _solve(transitions: DataFrame, addresses: Staged, damping: float, tolerance: float) -> Staged:
-    """Power iteration on unnormalised scores.
-
-    What the edges do not hand on goes to all addresses alike, as ``base``. Any positive base leads to the same
-    scores up to scale, so it is only rebalanced at checkpoints, and the steps between them form one plan.
-    """
-    senders = Lookup(transitions, ["id"])
-    scores, base = addresses.frame.select("id", F.lit(1.0).alias("score")), 1 - damping
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                senders.salted_join(scores.select("id", "score"))
-                .groupBy(F.col("receiver").alias("id"))
-                .agg(
-                    (base + or_zero(F.sum(F.col("score") * F.col("share")))).alias("score"),
-                    F.max(F.when(F.isnull("share"), F.col("score"))).alias("previous"),
-                )
-            )
-        solved = stage(
-            scores,
-            change=or_zero(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score"))),
-            total=or_zero(F.sum("score")),
-            drift=F.avg(F.col("score") - F.col("previous")),
-        )
-        if not solved.metrics["change"] > tolerance:
-            return solved
-        scores, base = solved.frame, base - solved.metrics["drift"]
+    edges = lookup(from_ids, addresses, ["address"]).select("sender", "id", "share", is_sender)
+    loops = addresses.frame.where(is_sender).select("id", "id", F.lit(None), is_sender)
+    return stage(edges.union(loops).toDF("id", "receiver", "share", "to_sender")).frame

@@ -9,6 +9,7 @@ from ledgermill.functions.columns import has_number, or_zero
 from ledgermill.functions.dates import micros_between, span_micros, time_block, week_start
 from ledgermill.functions.money import dollars, micros
 from ledgermill.functions.rules import has_sender, has_timestamp, is_confirmed, is_failed
+from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup
 
 _ROUTE = ("from_address", "to_address", "amount_usd")
 
@@ -43,10 +44,14 @@ def _failures_with_wait(transactions: DataFrame, within: timedelta) -> DataFrame
     """
     usable = has_sender() & F.isnotnull("to_address") & has_timestamp() & has_number("amount_usd")
     attempt = [*_ROUTE, "timestamp", "transaction_hash", "chain"]
+    settled = transactions.where(usable & (is_confirmed() | is_failed())).select(
+        *attempt, is_failed().alias("failed"), fingerprint(*_ROUTE)
+    )
+    routes_with_failures = settled.where("failed").select(FINGERPRINT).distinct()
     block = time_block("timestamp", within)
     attempts = (
-        transactions.where(usable & (is_confirmed() | is_failed()))
-        .groupBy(*attempt, is_failed().alias("failed"))
+        lookup(settled, routes_with_failures, [FINGERPRINT], "left_semi")
+        .groupBy(*attempt, "failed")
         .agg(F.count("*").alias("copies"))
         .withColumn("block", F.explode(F.sequence(block, block + F.col("failed").cast("int"))))
     )

@@ -4,13 +4,14 @@ import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.plans.staging import Staged, shuffle_partitions, stage
 
 # Caps both the number of keys that count as hot and the number of tasks that each is spread over.
 MAX_LANES = 2048
+FINGERPRINT = "_fingerprint"
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -33,12 +34,12 @@ class Lookup:
     def join(self, other: DataFrame | Staged, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         staged = other if isinstance(other, Staged) else stage(other)
-        if staged.size_bytes <= broadcast_limit(self._facts.sparkSession):
-            return join_null_safe(self._facts, F.broadcast(staged.frame), self._keys, how)
-        return self.salted_join(staged.frame, how)
+        return self.join_sized(staged.frame, staged.size_bytes, how)
 
-    def salted_join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join by shuffle, without staging ``other``."""
+    def join_sized(self, other: DataFrame, size_bytes: int, how: str = "inner") -> DataFrame:
+        """Like :meth:`join` for a table whose size is already known, which then need not be staged."""
+        if size_bytes <= broadcast_limit(self._facts.sparkSession):
+            return join_null_safe(self._facts, F.broadcast(other), self._keys, how)
         is_hot = F.xxhash64(*self._keys).isin(self._hot_fingerprints)
         # The source partition also tells exact copies of a row apart, which no hash of its values would.
         lane = F.when(is_hot, F.spark_partition_id() % self._lanes).otherwise(0)
@@ -51,8 +52,8 @@ class Lookup:
     @cached_property
     def _hot_fingerprints(self) -> list[int]:
         """Hashes of at most ``lanes`` keys, among them every key with more than a lane's share of rows."""
-        fingerprints = self._facts.select(F.xxhash64(*self._keys).alias("key"))
-        return fingerprints.stat.freqItems(["key"], 1 / self._lanes).first()[0]
+        fingerprints = self._facts.select(fingerprint(*self._keys))
+        return fingerprints.stat.freqItems([FINGERPRINT], 1 / self._lanes).first()[0]
 
 
 def lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,6 +61,14 @@ def lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how
     return Lookup(facts, keys).join(other, how)
 
 
+def fingerprint(*columns: str) -> Column:
+    """Eight bytes to join on in place of a long key, for setting aside the many rows that have no partner.
+
+    Different keys can share a fingerprint, so the rows that pass must still be compared by their real key.
+    """
+    return F.xxhash64(*columns).alias(FINGERPRINT)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once, from the left side."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -12,14 +12,15 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from ledgermill.functions.columns import ColumnOrName, column, named, or_zero
+from ledgermill.functions.columns import ColumnOrName, column, named, or_false, or_zero
 from ledgermill.plans.joins import join_null_safe
 from ledgermill.plans.staging import shuffle_partitions, stage
 
@@ -130,9 +131,8 @@ class SlicedWindow:
             hot = {value for value, count in Counter(cut[key] for cut in cuts).items() if count > 1}
             cuts = [cut for cut in cuts if cut[key] in hot]
             self._is_hot = F.col(key).isin(sorted(hot - {None})) | (F.isnull(key) & (None in hot))
-        cut_array = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(rows.select(position).schema))
-        cuts_passed = _count_at_most(cut_array, len(cuts), F.struct(*position))
-        self._slice_number = F.when(self._is_hot, cuts_passed).otherwise(0)
+        self._position = F.when(self._is_hot, F.struct(*position))
+        self._search_tree = _search_tree(cuts, rows.select(position).schema)
 
         self._within_slice = Window.partitionBy(*self._slice_keys).orderBy(*self._order, *then_by)
         self._across_slices = Window.partitionBy(*self._keys).orderBy(self._slice)
@@ -153,7 +153,7 @@ class SlicedWindow:
         own = {name: function.aggregate(function.value) for name, function in functions.items()}
         carried = {f"_carried_{name}": each.aggregate(name).over(earlier_slices) for name, each in functions.items()}
 
-        totals = self._hot_rows().groupBy(*self._slice_keys).agg(*named(own))
+        totals = self._hot_rows.groupBy(*self._slice_keys).agg(*named(own))
         local = self._sliced(target).withColumns({name: value.over(through_row) for name, value in own.items()})
         whole = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in functions.items()}
         return self._with_slice_figures(local, totals, carried).withColumns(whole).drop(*carried)
@@ -162,8 +162,7 @@ class SlicedWindow:
         """Add an array of ``value`` on the ``depth`` preceding rows, nearest first, padded with nulls."""
         from_the_end = Window.partitionBy(*self._slice_keys).orderBy(*map(F.desc, self._order))
         tails = (
-            self._hot_rows()
-            .withColumn("_place", F.row_number().over(from_the_end))
+            self._hot_rows.withColumn("_place", F.row_number().over(from_the_end))
             .where(F.col("_place") <= depth)
             .groupBy(*self._slice_keys)
             .agg(F.sort_array(F.collect_list(F.struct("_place", value)))[value].alias("_tail"))
@@ -194,7 +193,7 @@ class SlicedWindow:
             return sum(((F.col("_before") + row_in_slice > end).cast("int") for end in tile_ends), F.lit(1))
 
         before = or_zero(F.sum("count").over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1)))
-        sizes = self._hot_rows().groupBy(self._slice).count()
+        sizes = self._hot_rows.groupBy(self._slice).count()
         located = self._with_slice_figures(self._sliced(), sizes, {"_before": before, "_size": F.col("count")})
         in_one_tile = tile_of(F.lit(1)) == tile_of(F.col("_size"))
         whole = located.where(in_one_tile).withColumn(name, tile_of(F.lit(1)))
@@ -203,10 +202,21 @@ class SlicedWindow:
         return whole.unionByName(divided).drop("_before", "_size", self._slice)
 
     def _sliced(self, target: DataFrame | None = None) -> DataFrame:
-        """Keeping an existing slice column lets successive methods share one shuffle and one sort."""
-        target = self._rows if target is None else target
-        return target if self._slice in target.columns else target.withColumn(self._slice, self._slice_number)
+        """Add the slice number: how many cuts lie at or before the row, or 0 if its key is not hot.
 
+        An existing one is kept, which lets successive methods share one shuffle and one sort.
+        """
+        target = self._rows if target is None else target
+        if self._slice in target.columns:
+            return target
+        # One projection per level keeps the binary search in generated code; a lambda would be interpreted.
+        target = target.withColumns({"_position": self._position, self._slice: F.lit(0)})
+        for level in self._search_tree:
+            goes_right = or_false(F.get(level, self._slice) <= F.col("_position"))
+            target = target.withColumn(self._slice, 2 * F.col(self._slice) + goes_right.cast("int"))
+        return target.drop("_position")
+
+    @cached_property
     def _hot_rows(self) -> DataFrame:
         return self._sliced(self._rows.where(self._is_hot))
 
@@ -216,13 +226,8 @@ class SlicedWindow:
         return join_null_safe(rows, F.broadcast(per_slice), self._slice_keys, "left")
 
 
-def _count_at_most(ordered: Column, length: int, probe: Column) -> Column:
-    """How many elements of a sorted array are at most ``probe``, by binary search."""
-    if not length:
-        return F.lit(0)
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(length.bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ordered, found + stride - 1) <= probe, found + stride).otherwise(found),
-    )
+def _search_tree(cuts: list[dict], schema: StructType) -> list[Column]:
+    """Sorted cuts as the levels of a binary search tree, root first, each a constant array."""
+    strides = (2**bit for bit in reversed(range(len(cuts).bit_length())))
+    levels = (cuts[stride - 1 :: 2 * stride] for stride in strides)
+    return [F.from_json(F.lit(json.dumps(level, default=str)), ArrayType(schema)) for level in levels]

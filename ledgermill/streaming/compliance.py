@@ -19,6 +19,7 @@ _HASH = ["transaction_hash"]
 class ReviewAlerts(StreamJob):
     """An append-only queue with one alert per hash that is large enough to need a review, whatever its status."""
 
+    inputs = {"chain_transactions": ("transaction_hash", "ingested_at", "from_address", "chain", "amount_usd")}
     output_mode = "append"
 
     def layout(self) -> Layout:
@@ -43,6 +44,7 @@ class SenderRisk(StreamJob):
     Changed senders are appended instead, reading picks each one's latest row, and the table is compacted now and then.
     """
 
+    inputs = {"chain_transactions": ("from_address", "chain", "status", "amount_usd")}
     batches_per_compaction = 20
 
     def layout(self) -> Layout:

@@ -16,6 +16,8 @@ from ledgermill.streaming.job import StreamJob
 class DailyKpis(StreamJob):
     """Transaction, revenue and compliance counters per day and chain."""
 
+    inputs = {"chain_transactions": ("timestamp", "chain", "status", "amount_usd", "gas_fee_usd")}
+
     def layout(self) -> Layout:
         schema = """
             trade_date date, chain string, total_transactions long, confirmed_transactions long,
@@ -43,6 +45,7 @@ class DailyKpis(StreamJob):
 class FailureRate(StreamJob):
     """Each chain's share of failed transactions over sliding windows of event time."""
 
+    inputs = {"chain_transactions": ("timestamp", "chain", "status")}
     window_length = "6 hours"
     window_step = "1 hour"
 
@@ -73,7 +76,7 @@ class ArmStatistics(StreamJob):
     The state holds central moments, not sums of squares, so the variance survives a mean that dwarfs the spread.
     """
 
-    inputs = ("ab_observations",)
+    inputs = {"ab_observations": ("experiment", "arm", "value")}
 
     def layout(self) -> Layout:
         schema = "experiment string, arm string, n long, value_sum double, value_mean double, value_variance double"

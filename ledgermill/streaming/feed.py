@@ -17,7 +17,7 @@ _LINE = TABLES["txn_feed"]
 class FeedIngest(StreamJob):
     """One row per hash, from its line with the highest id. Lines that name no hash go to ``quarantine``."""
 
-    inputs = ("txn_feed",)
+    inputs = {"txn_feed": tuple(_LINE.names)}
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str):

@@ -5,6 +5,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgermill.sources.arrivals import ARRIVAL_COLUMNS, arrival_batches
 from ledgermill.sources.batch_table import BatchTable, Layout
@@ -12,9 +13,9 @@ from ledgermill.sources.folders import Folder
 from ledgermill.sources.schemas import TABLES
 
 
-def read_landing_folder(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``path``, with the declared schema of ``table``."""
-    return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(path)
+def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``path``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 class StreamJob(ABC):
@@ -24,7 +25,9 @@ class StreamJob(ABC):
     Together that makes every job exactly-once.
     """
 
-    inputs: ClassVar[tuple[str, ...]] = ("chain_transactions",)
+    inputs: ClassVar[dict[str, tuple[str, ...]]]
+    """The tables that the job streams, each with the columns that it reads."""
+
     output_mode: ClassVar[str] = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -64,7 +67,10 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Resume from the saved progress, process the new files in the landing folders, and stop."""
-        streams = (read_landing_folder(self.spark, self.landing_dir(table), table) for table in self.inputs)
+        streams = (
+            read_landing_folder(self.spark, self.landing_dir(table), StructType([TABLES[table][name] for name in names]))
+            for table, names in self.inputs.items()
+        )
         self.start(*streams).awaitTermination()
 
     def backfill(self, *histories: DataFrame, batches: int = 3) -> DataFrame:
@@ -78,6 +84,6 @@ class StreamJob(ABC):
             for table, rows in zip(self.inputs, deliveries, strict=True):
                 folder = f"{self.landing_dir(table)}/backfill-{number}"
                 if "_SUCCESS" not in Folder(self.spark, folder).names():
-                    rows.write.mode("overwrite").parquet(folder)
+                    rows.select(*self.inputs[table]).write.mode("overwrite").parquet(folder)
             self.catch_up()
         return self.read()

@@ -22,6 +22,7 @@ class SenderSessions(StreamJob):
     limits how many pieces have to be joined up.
     """
 
+    inputs = {"chain_transactions": ("from_address", "timestamp", "status", "amount_usd")}
     output_mode = "append"
     max_gap = timedelta(minutes=30)
 

@@ -26,7 +26,10 @@ class PendingSettlement(StreamJob):
     are kept in a table, and every hash that a batch mentions is decided afresh. So either stream may be first.
     """
 
-    inputs = ("chain_transactions", "txn_updates")
+    inputs = {
+        "chain_transactions": ("transaction_hash", "status", "ingested_at"),
+        "txn_updates": ("transaction_hash", "status", "removed", "updated_at", "update_id"),
+    }
     output_mode = "append"
     deadline = timedelta(hours=24)
 
