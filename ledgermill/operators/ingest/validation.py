@@ -7,7 +7,7 @@ from ledgermill.functions.columns import or_false
 from ledgermill.functions.dates import calendar_parts
 from ledgermill.functions.rules import has_positive_amount, has_timestamp
 from ledgermill.plans.joins import lookup
-from ledgermill.plans.staging import stage
+from ledgermill.plans.staging import stage_as_table
 from ledgermill.sources.feed import has_hash, parse_feed
 from ledgermill.sources.schemas import TABLES, TRANSACTION
 from ledgermill.sources.tables import publish, read_json
@@ -26,7 +26,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(~has_timestamp(), "bad_timestamp")
         .when(~or_false(has_positive_amount()), "bad_amount")
     )
-    checked = stage(
+    checked = stage_as_table(
         parse_feed(lines).withColumns({"defect": defect, "transaction_hash": F.nullif("transaction_hash", F.lit(""))})
     ).frame
     # Only the few repeated hashes are joined back, which often spares the payloads a shuffle.

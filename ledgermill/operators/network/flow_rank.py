@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import or_zero
 from ledgermill.functions.rules import has_positive_amount, is_confirmed, links_two_addresses
 from ledgermill.plans.joins import Lookup, lookup
-from ledgermill.plans.staging import Staged, stage
+from ledgermill.plans.staging import Staged, stage, stage_as_table
 
 _STEPS_PER_CHECKPOINT = 6
 _BYTES_PER_SCORE = 24
@@ -41,7 +41,7 @@ def flow_rank(transactions: DataFrame, damping: float = 0.85, max_error: float =
             )
         )
 
-    among_senders = Lookup(stage(transitions.where("to_sender").drop("to_sender")).frame, ["id"])
+    among_senders = Lookup(transitions.where("to_sender"), ["id"])
     scores, change = addresses.frame.select("id", F.lit(1.0).alias("score")), float("inf")
     while change * damping / (1 - damping) > max_error:
         for _ in range(_STEPS_PER_CHECKPOINT):
@@ -80,4 +80,4 @@ def _transitions(flows: DataFrame, addresses: Staged, damping: float) -> DataFra
     )
     edges = lookup(from_ids, addresses, ["address"]).select("sender", "id", "share", is_sender)
     loops = addresses.frame.where(is_sender).select("id", "id", F.lit(None), is_sender)
-    return stage(edges.union(loops).toDF("id", "receiver", "share", "to_sender")).frame
+    return stage_as_table(edges.union(loops).toDF("id", "receiver", "share", "to_sender")).frame

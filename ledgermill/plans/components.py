@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.plans.joins import lookup
-from ledgermill.plans.staging import Staged, stage
+from ledgermill.plans.staging import Staged, stage, stage_as_table
 
 # With an unchanged hash a hub swallows all its leaves in two steps; a fresh one keeps long paths shrinking.
 _STEPS_PER_HASH = 3
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = stage(_undirected(links, left, right))
     renamings: list[Staged] = []
     while edges.row_count or not renamings:
-        renaming = stage(_lowest_neighbours(edges.frame, seed=len(renamings) // _STEPS_PER_HASH))
+        # With checkpoints alone, the size estimate would be cubed in every step until planning stalls.
+        renaming = stage_as_table(_lowest_neighbours(edges.frame, seed=len(renamings) // _STEPS_PER_HASH))
         renamings.append(renaming)
         edges = stage(_undirected(_rename(_rename(edges.frame, "a", renaming), "b", renaming), "a", "b"))
 

@@ -47,7 +47,8 @@ class Lookup:
         same_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         replicated = other.withColumns(same_types).withColumn("_lane", every_lane)
         salted = self._facts.withColumn("_lane", lane)
-        return join_null_safe(salted, replicated, [*self._keys, "_lane"], how).drop("_lane")
+        # Without the hint, a low size estimate could still get the table broadcast.
+        return join_null_safe(salted, replicated.hint("merge"), [*self._keys, "_lane"], how).drop("_lane")
 
     @cached_property
     def _hot_fingerprints(self) -> list[int]:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -41,7 +42,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed DataFrame with the figures that were measured while it was written."""
+    """A saved DataFrame with the figures that were measured while it was written."""
 
     frame: DataFrame
     row_count: int
@@ -52,9 +53,28 @@ class Staged:
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Compute ``frame`` once and cut its lineage. Its size and the aggregates in ``metrics`` come for free."""
     shared_folder(frame.sparkSession)
+    return _save_and_measure(frame, DataFrame.checkpoint, metrics)
+
+
+def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
+    """Like :func:`stage`, but as a Parquet table, which Spark's checkpoint cleaner does not remove.
+
+    Readers of a table skip the columns that they do not need. It also has a true size, whereas a checkpoint inherits
+    the planner's estimate, which every join multiplies.
+    """
+    spark, path = frame.sparkSession, fresh_folder(frame.sparkSession, "stage")
+
+    def write_and_read(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _save_and_measure(frame, write_and_read, metrics)
+
+
+def _save_and_measure(frame: DataFrame, save: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]) -> Staged:
     observation = Observation()
     measures = {"_rows": F.count("*"), "_bytes": or_zero(F.sum(_row_bytes(frame))), **metrics}
-    saved = frame.observe(observation, *named(measures)).checkpoint()
+    saved = save(frame.observe(observation, *named(measures)))
     figures = dict(observation.get)
     return Staged(saved, figures.pop("_rows"), figures.pop("_bytes"), figures)
 
