@@ -120,5 +120,5 @@ def with_verdict(results: DataFrame, alpha: ColumnOrName = "alpha", p_value: str
     ``absolute_lift`` therefore reads as REJECT.
     """
     verdict = F.when(~F.col("significant"), HOLD).when(F.col("absolute_lift") > 0, DEPLOY).otherwise(REJECT)
-    judged = results.withColumn("significant", or_false(F.col(p_value) < column(alpha)))
-    return judged.withColumn("recommendation", verdict)
+    tested = results.withColumn("significant", or_false(F.col(p_value) < column(alpha)))
+    return tested.withColumn("recommendation", verdict)

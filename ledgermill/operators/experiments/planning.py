@@ -26,7 +26,8 @@ def with_sample_sizes(plans: DataFrame) -> DataFrame:
     effect, alpha, power = F.col("mde_absolute"), F.col("alpha"), F.col("power")
     control = F.col("baseline_rate")
     treatment = control + effect
-    is_feasible = control.between(0, 1) & treatment.between(0, 1) & (alpha > 0) & (alpha < 1) & (power > 0) & (power < 1)
+    has_valid_settings = (alpha > 0) & (alpha < 1) & (power > 0) & (power < 1)
+    is_feasible = has_valid_settings & control.between(0, 1) & treatment.between(0, 1)
 
     tail = F.when(F.col("two_tailed"), alpha / 2).otherwise(alpha)
     spread_without_effect = F.sqrt(2 * bernoulli_variance((control + treatment) / 2))

@@ -25,7 +25,7 @@ def sequential_tests(looks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFram
     """
     distinct = looks.select("experiment", "observation", *COUNTS).distinct()
     look_counts = looks.groupBy("experiment").agg(F.count_distinct("observation").alias("looks"))
-    return _judge(lookup(distinct, look_counts, ["experiment"]), alpha / F.col("looks")).drop("looks")
+    return _test_looks(lookup(distinct, look_counts, ["experiment"]), alpha / F.col("looks")).drop("looks")
 
 
 def sequential_tests_by_week(observations: DataFrame, registry: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def sequential_tests_by_week(observations: DataFrame, registry: DataFrame) -> Da
         .join(registered_as(registry, PROPORTION), "experiment")
         .withColumns({"observation": F.row_number().over(so_far)} | {name: F.sum(name).over(so_far) for name in COUNTS})
     )
-    return _judge(looks, F.col("alpha") / F.count("*").over(experiment))
+    return _test_looks(looks, F.col("alpha") / F.count("*").over(experiment))
 
 
 def portfolio_decisions(looks: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Judge all experiments together on their last valid look, by the Benjamini-Hochberg procedure."""
+    """Decide on all experiments together from their last valid look, by the Benjamini-Hochberg procedure."""
     figures = z_test().figures()
     results = (
         looks.where(has_valid_counts())
@@ -55,7 +55,7 @@ def portfolio_decisions(looks: DataFrame, false_discovery_rate: float = 0.05) ->
     return with_verdict(adjusted, F.lit(false_discovery_rate), "q_value").drop("significant")
 
 
-def _judge(looks: DataFrame, corrected_alpha: Column) -> DataFrame:
+def _test_looks(looks: DataFrame, corrected_alpha: Column) -> DataFrame:
     results = looks.withColumn("alpha", corrected_alpha).withColumns(z_test().figures())
     return with_verdict(results).withColumn("alpha_corrected", F.bround("alpha", 6))
 

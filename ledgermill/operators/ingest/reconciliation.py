@@ -42,8 +42,8 @@ def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _records(payments: DataFrame, side: str) -> DataFrame:
-    amount = micros("amount_usd").alias("amount")
-    return payments.select(F.lit(side).alias("side"), "transaction_hash", "status", amount, fingerprint("transaction_hash"))
+    records = payments.withColumns({"side": F.lit(side), "amount": micros("amount_usd")})
+    return records.select("side", "transaction_hash", "status", "amount", fingerprint("transaction_hash"))
 
 
 def _amount_matches(records: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def _users_per_cube_row(rows: DataFrame, cube: DataFrame, dimensions: Sequence[s
     list cannot outgrow the cube, however many transactions the sender has.
     """
     cube_rows_of_cell = (
-        cube.select(F.inline("cells"), "cube_row").groupBy(*dimensions).agg(F.collect_list("cube_row").alias("cube_rows"))
+        cube.select(F.inline("cells"), "cube_row")
+        .groupBy(*dimensions)
+        .agg(F.collect_list("cube_row").alias("cube_rows"))
     )
     return (
         lookup(rows.where(has_sender()).select("from_address", *dimensions), cube_rows_of_cell, dimensions)

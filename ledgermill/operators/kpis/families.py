@@ -76,16 +76,28 @@ def all_kpis(
     columns: SourceColumns = STANDARD_COLUMNS,
     threshold: float = HIGH_VALUE_USD,
     as_of: datetime | None = None,
+    *,
+    amount_statistics: bool = True,
+    users: bool = True,
 ) -> DataFrame:
-    """One struct per family, the ``period`` from the first to the last date with rows, and the time of the run."""
+    """One struct per family, the ``period`` from the first to the last date with rows, and the time of the run.
+
+    The mean and quantiles of the amounts, and the user family, each take further passes over the table. Without
+    them a single aggregation is left.
+    """
     facts = columns.facts(table, by)
-    totals = _totals_with_daily_series(facts, by, transaction_counters() | _compliance_counters(threshold))
-    measures = side_by_side([totals, _amount_quantiles(facts, by), *_user_measures(facts, by)], by)
-    figures = (_transaction_figures(), _revenue_figures(), _compliance_figures(), _user_figures())
-    return measures.select(
+    measures = [_totals_with_daily_series(facts, by, transaction_counters() | _compliance_counters(threshold))]
+    figures = {"transaction": headline_figures(), "revenue": _revenue_figures(), "compliance": _compliance_figures()}
+    if amount_statistics:
+        measures.append(_amount_quantiles(facts, by))
+        figures["transaction"] = _transaction_figures()
+    if users:
+        measures += _user_measures(facts, by)
+        figures["users"] = _user_figures()
+    return side_by_side(measures, by).select(
         *by,
         F.struct(F.col("_first_day").alias("start"), F.col("_last_day").alias("end")).alias("period"),
-        *(F.struct(*named(family)).alias(name) for name, family in zip(FAMILIES, figures)),
+        *(F.struct(*named(family)).alias(name) for name, family in figures.items()),
         time_of_run(as_of).alias("generated_at"),
     )
 

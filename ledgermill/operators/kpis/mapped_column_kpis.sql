@@ -1,6 +1,7 @@
 WITH payouts AS (
     SELECT provider, payer, TRY_CAST(gross_usd AS DECIMAL(24, 6)) AS amount,
-           CASE WHEN regexp_full_match(paid_at, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+           CASE WHEN regexp_full_match(paid_at,
+                    '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                 THEN TRY_CAST(paid_at AS TIMESTAMPTZ)::DATE END AS day
     FROM offchain_payouts
 ), series AS (

@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, column
 from ledgermill.plans.staging import stage
+from ledgermill.sources.folders import Folder
 
 TAGS = "tags"
 
@@ -43,6 +44,7 @@ def fit_value(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel:
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     """Scoring with the reloaded model proves that what was saved is what was evaluated."""
+    Folder(SparkSession.active(), path).check_replaceable()
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 

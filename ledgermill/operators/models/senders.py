@@ -3,6 +3,7 @@
 Both models learn from a snapshot taken four weeks before the cutoff, whose outcomes were known by the cutoff.
 """
 
+import sys
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ def predict_volume(transactions: DataFrame, cutoff: date) -> DataFrame:
     """
     training, current = _snapshots(transactions, cutoff)
     model = fit_value(training.withColumn("label", log_scale("actual_volume_usd")), _FEATURES)
-    predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    predicted = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(sys.float_info.max))
     return model.transform(current).select(
         "from_address", "past_volume_usd", "actual_volume_usd", predicted.alias("predicted_volume_usd")
     )

@@ -17,7 +17,9 @@ HOLDOUT_ONE_IN = 5
 _TOP_ACTIVITY_BAND = 4
 
 
-def wallet_uplift(assignments: DataFrame, transactions: DataFrame, model_dir: str, min_uplift: float = 0.05) -> DataFrame:
+def wallet_uplift(
+    assignments: DataFrame, transactions: DataFrame, model_dir: str, min_uplift: float = 0.05
+) -> DataFrame:
     """For every member of every experiment: the chance of paying under each arm, and the difference.
 
     One logistic model is fitted on the wallets' activity before exposure, crossed with experiment and arm, and then

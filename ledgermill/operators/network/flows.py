@@ -13,7 +13,7 @@ def net_flows(transactions: DataFrame) -> DataFrame:
     Payments are first reduced to one row per unordered pair of addresses. Counterparties are then a plain count
     of pairs, and a hub's rows are spread by the address on the other side.
     """
-    ends = F.sort_array(F.array("from_address", "to_address"))
+    ends, amount = F.sort_array(F.array("from_address", "to_address")), F.col("amount_usd")
     sent_by = {side: F.col("from_address").eqNullSafe(F.col(side)) for side in ("low", "high")}
     pairs = (
         transactions.where(is_confirmed())
@@ -21,7 +21,7 @@ def net_flows(transactions: DataFrame) -> DataFrame:
         .groupBy("low", "high")
         .agg(
             *(F.count_if(sent).alias(f"{side}_count") for side, sent in sent_by.items()),
-            *(total_micros(F.when(sent, F.col("amount_usd"))).alias(f"{side}_micros") for side, sent in sent_by.items()),
+            *(total_micros(F.when(sent, amount)).alias(f"{side}_micros") for side, sent in sent_by.items()),
         )
         .withColumn("has_partner", F.col("low") != F.col("high"))
     )

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import as_timestamp, time_of_run, utc_date, week_start
+from ledgermill.functions.dates import as_timestamp, utc_date, week_start
 from ledgermill.functions.rules import HIGH_VALUE_USD
 from ledgermill.operators.kpis.comparison import comparison, or_empty_period, packed_transaction_kpis, previous_week
 from ledgermill.operators.kpis.families import FAMILIES, all_kpis
@@ -49,12 +49,17 @@ def period_report(
     return _assemble(both.where(F.isnotnull("transaction")), by, or_empty_period(F.col("_prior")), options)
 
 
-def weekly_reports(table: DataFrame, by: Sequence[str] = (), options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """A report for every Monday-to-Sunday week with rows, compared with the week before if that has rows."""
+def weekly_reports(
+    table: DataFrame, by: Sequence[str] = (), options: ReportOptions = DEFAULT_OPTIONS, **parts: bool
+) -> DataFrame:
+    """A report for every Monday-to-Sunday week with rows, compared with the week before if that has rows.
+
+    ``parts`` are the switches of :func:`all_kpis`, for uses that do not show the costly figures.
+    """
     keys = [*by, "week_start"]
     timestamp = as_timestamp(table, options.columns.timestamp)
     dated = table.where(timestamp.isNotNull()).withColumn("week_start", week_start(timestamp))
-    return _assemble(_kpis(dated, keys, options), keys, previous_week(F.col("transaction"), by), options)
+    return _assemble(_kpis(dated, keys, options, **parts), keys, previous_week(F.col("transaction"), by), options)
 
 
 def requested_reports(
@@ -92,8 +97,8 @@ def headlines(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _kpis(table: DataFrame, by: Sequence[str], options: ReportOptions) -> DataFrame:
-    return all_kpis(table, by, options.columns, options.threshold, options.as_of)
+def _kpis(table: DataFrame, by: Sequence[str], options: ReportOptions, **parts: bool) -> DataFrame:
+    return all_kpis(table, by, options.columns, options.threshold, options.as_of, **parts)
 
 
 def _assemble(kpis: DataFrame, keys: Sequence[str], prior: Column, options: ReportOptions) -> DataFrame:
@@ -110,7 +115,7 @@ def _assemble(kpis: DataFrame, keys: Sequence[str], prior: Column, options: Repo
             own_or_default("author", options.author),
             "generated_at",
             "period",
-            F.struct(*FAMILIES).alias("kpis"),
+            F.struct(*(name for name in FAMILIES if name in kpis.columns)).alias("kpis"),
             comparison(F.col("transaction"), F.col("_prior")).alias("period_over_period"),
         )
         .withColumn("narrative", narrative(options.threshold))

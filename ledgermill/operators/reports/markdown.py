@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.formatting import number, percent, short_usd, usd
 from ledgermill.functions.rules import HIGH_VALUE_USD
+from ledgermill.plans.staging import stage
+from ledgermill.sources.folders import Folder
 
 # The fixed text of a document: its head, and the head of each two-column table.
 DOCUMENT_HEAD = "# %s\n**Generated:** %s  |  **Author:** %s\n**Period:** %s → %s\n\n## Executive Summary\n- %s"
@@ -31,10 +33,14 @@ def markdown(threshold: float = HIGH_VALUE_USD) -> Column:
 
 def write_markdown(reports: DataFrame, keys: Sequence[str], path: str, threshold: float = HIGH_VALUE_USD) -> DataFrame:
     """Write each report as one file in a folder named for its ``keys``, and return the documents as read back."""
-    documents = reports.select(markdown(threshold).alias("value"), *keys)
-    documents.write.mode("overwrite").partitionBy(*keys).text(path)
-    stored = reports.sparkSession.read.schema(documents.schema).text(path, wholetext=True)
-    return stored.where(F.col("value") != "").select(*keys, F.col("value").alias("markdown"))
+    spark = reports.sparkSession
+    Folder(spark, path).check_replaceable()
+    staged = stage(reports.select(markdown(threshold).alias("value"), *keys))
+    documents = staged.frame
+    documents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).text(path)
+    if staged.row_count:
+        documents = spark.read.schema(documents.schema).text(path, wholetext=True)
+    return documents.select(*keys, F.col("value").alias("markdown"))
 
 
 def _table(heading: str, rows: Mapping[str, Column], value_heading: str = "Value") -> Column:

@@ -45,12 +45,13 @@ def weekly_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def report_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's executive summary, one sentence per row."""
-    return numbered_sentences(weekly_reports(read_transactions(spark, data_dir)), ["week_start"], HIGH_VALUE_USD)
+    reports = weekly_reports(read_transactions(spark, data_dir), amount_statistics=False, users=False)
+    return numbered_sentences(reports, ["week_start"], HIGH_VALUE_USD)
 
 
 def report_markdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each week's executive report as a Markdown file, and return the documents."""
-    reports = weekly_reports(read_transactions(spark, data_dir))
+    reports = weekly_reports(read_transactions(spark, data_dir), users=False)
     return write_markdown(reports, ["week_start"], output_dir or fresh_folder(spark, "markdown-reports"))
 
 

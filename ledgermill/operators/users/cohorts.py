@@ -6,7 +6,6 @@ The windows here run on rows per date or week, so the calendar bounds them howev
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import or_zero
 from ledgermill.functions.dates import utc_date, week_start
 from ledgermill.functions.money import dollars, mean_dollars, share_pct, sum_micros, total_micros
 from ledgermill.functions.rules import has_sender, has_timestamp, is_confirmed

@@ -34,7 +34,8 @@ class Lookup:
     def join(self, other: DataFrame | Staged, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         staged = other if isinstance(other, Staged) else stage(other)
-        return self.join_sized(staged.frame, staged.size_bytes, how)
+        needed = self._keys if how in ("left_semi", "left_anti") else staged.frame.columns
+        return self.join_sized(staged.frame.select(needed), staged.size_bytes(needed), how)
 
     def join_sized(self, other: DataFrame, size_bytes: int, how: str = "inner") -> DataFrame:
         """Like :meth:`join` for a table whose size is already known, which then need not be staged."""

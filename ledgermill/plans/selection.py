@@ -92,7 +92,9 @@ def _values_near_ranks(
     wanted = bands.where(F.array_contains(F.array(*map(_holds, ranks)), True)).select(*by, "_band", *position)
 
     lower_values = Window.partitionBy(*by, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
-    distinct = lookup(values, wanted, [*by, "_band"]).groupBy(*by, "_band", *position, "_value").agg(*tally)
+    # A single group wants at most one band per rank; with more groups, the size has to be measured.
+    inside = lookup(values, wanted, [*by, "_band"]) if by else values.join(F.broadcast(wanted), "_band")
+    distinct = inside.groupBy(*by, "_band", *position, "_value").agg(*tally)
     return distinct.withColumns(
         {
             "_count_before": F.col("_count_before") + or_zero(F.sum("_copies").over(lower_values)),

@@ -2,15 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgermill.functions.columns import named, or_zero
+from ledgermill.functions.columns import named
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _FIELD_BYTES = 8
@@ -40,20 +40,42 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
-@dataclass(frozen=True)
 class Staged:
-    """A saved DataFrame with the figures that were measured while it was written."""
+    """A saved DataFrame. Its size and its ``metrics`` are measured together, when one of them is first needed."""
 
-    frame: DataFrame
-    row_count: int
-    size_bytes: int
-    metrics: dict[str, Any]
+    def __init__(self, frame: DataFrame, aggregates: Mapping[str, Column]):
+        self.frame = frame
+        self._aggregates = aggregates
+
+    @property
+    def row_count(self) -> int:
+        return self._figures["_rows"]
+
+    def size_bytes(self, columns: Sequence[str] | None = None) -> int:
+        """The size in memory of all columns, or of the given ones."""
+        columns = columns or self.frame.columns
+        contents = sum(self._figures.get(f"_bytes_{name}") or 0 for name in columns)
+        return contents + self.row_count * _FIELD_BYTES * (len(columns) + 1)
+
+    @property
+    def metrics(self) -> dict[str, Any]:
+        return {name: self._figures[name] for name in self._aggregates}
+
+    @cached_property
+    def _figures(self) -> dict[str, Any]:
+        contents = {
+            f"_bytes_{field.name}": F.sum(F.octet_length(F.col(field.name).cast("string")))
+            for field in self.frame.schema
+            if isinstance(field.dataType, _VARIABLE_WIDTH)
+        }
+        # An Observation would save this pass, but it waits forever if its result is never delivered.
+        return self.frame.agg(*named({"_rows": F.count("*"), **contents, **self._aggregates})).first().asDict()
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
-    """Compute ``frame`` once and cut its lineage. Its size and the aggregates in ``metrics`` come for free."""
+    """Compute ``frame`` once and cut its lineage. ``metrics`` are aggregates over it that the caller will ask for."""
     shared_folder(frame.sparkSession)
-    return _save_and_measure(frame, DataFrame.checkpoint, metrics)
+    return Staged(frame.checkpoint(), metrics)
 
 
 def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
@@ -62,27 +84,6 @@ def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
     Readers of a table skip the columns that they do not need. It also has a true size, whereas a checkpoint inherits
     the planner's estimate, which every join multiplies.
     """
-    spark, path = frame.sparkSession, fresh_folder(frame.sparkSession, "stage")
-
-    def write_and_read(rows: DataFrame) -> DataFrame:
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    return _save_and_measure(frame, write_and_read, metrics)
-
-
-def _save_and_measure(frame: DataFrame, save: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]) -> Staged:
-    observation = Observation()
-    measures = {"_rows": F.count("*"), "_bytes": or_zero(F.sum(_row_bytes(frame))), **metrics}
-    saved = save(frame.observe(observation, *named(measures)))
-    figures = dict(observation.get)
-    return Staged(saved, figures.pop("_rows"), figures.pop("_bytes"), figures)
-
-
-def _row_bytes(frame: DataFrame) -> Column:
-    payloads = (
-        or_zero(F.octet_length(F.col(field.name).cast("string")))
-        for field in frame.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    )
-    return sum(payloads, F.lit(_FIELD_BYTES * (len(frame.columns) + 1)))
+    path = fresh_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return Staged(frame.sparkSession.read.schema(frame.schema).parquet(path), metrics)

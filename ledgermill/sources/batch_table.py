@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import Lookup, lookup
 from ledgermill.plans.staging import stage
 from ledgermill.sources.folders import Folder
 
@@ -27,7 +27,7 @@ _COMMIT_SUFFIX = ".json"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, and a date or bucket number that divides it into a bounded set of partitions.
+    """A table's columns, its key, and optionally a date or bucket number that divides it into a few partitions.
 
     Set ``keys_move`` if an update can move a key to another partition. A merge then has to search the key columns
     of the whole table for the partitions to rewrite.
@@ -35,7 +35,7 @@ class Layout:
 
     schema: StructType | str
     keys: Sequence[str]
-    partition: Column
+    partition: Column | None = None
     keys_move: bool = False
 
 
@@ -45,7 +45,9 @@ class BatchTable:
         self._path = path
         self._layout = layout
         self._schema = StructType.fromDDL(layout.schema) if isinstance(layout.schema, str) else layout.schema
-        self._partition = F.coalesce(layout.partition.cast("string"), F.lit("none"))
+        partition = F.lit(None) if layout.partition is None else layout.partition
+        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._cluster_by = [] if layout.partition is None else [_PART]
         self._commits = Folder(spark, f"{path}/_commits")
 
     def has_batch(self, batch_id: int | str) -> bool:
@@ -85,7 +87,7 @@ class BatchTable:
 
         write = f"write-{uuid.uuid4().hex}"
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        partitioned = rows.select(*columns, self._partition.alias(_PART)).hint("rebalance", _PART)
+        partitioned = rows.select(*columns, self._partition.alias(_PART)).hint("rebalance", *self._cluster_by)
         partitioned.write.partitionBy(_PART).parquet(f"{self._path}/{write}")
 
         for partition, folder in self._folders_of(write).items():
@@ -111,10 +113,10 @@ class BatchTable:
             moving = lookup(self.read(elsewhere), staged, keys, "left_semi")
             touched.update(moving.agg(F.collect_set(self._partition)).first()[0])
 
-        stored, updated = self.read(touched), staged.frame
+        stored, updated = Lookup(self.read(touched), keys), staged.frame
         if combine:
-            updated = combine(lookup(stored, staged, keys, "left_semi").unionByName(updated))
-        self.replace(batch_id, touched, lookup(stored, staged, keys, "left_anti").unionByName(updated))
+            updated = combine(stored.join(staged, "left_semi").unionByName(updated))
+        self.replace(batch_id, touched, stored.join(staged, "left_anti").unionByName(updated))
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(_COMMIT_SUFFIX)]

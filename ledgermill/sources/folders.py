@@ -1,7 +1,12 @@
 """Listing and small text files on whatever file system Spark reads: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table or a model, whether or not it finished writing.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|metadata|stages")
+
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
@@ -15,6 +20,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def check_replaceable(self) -> None:
+        """Guard against a mistyped output path: only earlier Spark output may be overwritten."""
+        foreign = [name for name in self.names() if not _SPARK_OUTPUT.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"Not replacing {self._path.toString()}: Spark did not write {foreign[0]!r}.")
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path_type(self._path, name))
         try:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgermill.sources.folders import Folder
 from ledgermill.sources.schemas import TABLES
 
 # Spark's defaults would drop null members and cut times to milliseconds.
@@ -38,6 +39,7 @@ def publish_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
 
 def publish_json(frame: DataFrame, path: str) -> DataFrame:
     """Replace everything at ``path`` with one JSON document per row, and return them as read back."""
+    Folder(frame.sparkSession, path).check_replaceable()
     frame.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
     return read_json(frame.sparkSession, path, frame.schema)
 
@@ -48,6 +50,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
+    Folder(frame.sparkSession, path).check_replaceable()
     if partition_by:
         # Few files per partition, while a very large partition is still written by many tasks.
         frame = frame.hint("rebalance", *partition_by)

@@ -32,7 +32,7 @@ class ReviewAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         alerts = stage(first_per_key(batch, _HASH, ["flagged_at", F.desc("amount_usd"), "from_address", "chain"]))
-        # Searching the long queue for the few new hashes, and not the other way round, leaves the queue in place.
+        # Searching the long queue for the few new hashes, rather than the reverse, leaves the queue in place.
         already_queued = lookup(self.table.read().select(_HASH), alerts, _HASH, "left_semi")
         self.table.append(batch_id, lookup(alerts.frame, already_queued, _HASH, "left_anti"))
 
@@ -52,7 +52,7 @@ class SenderRisk(StreamJob):
             from_address string, high_value_count long, high_value_volume_usd double, max_single_txn_usd double,
             chains_used long, risk_tier string
         """
-        return Layout(schema, ["from_address"], F.lit("all"))
+        return Layout(schema, ["from_address"])
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         return (

@@ -17,6 +17,7 @@ class DailyKpis(StreamJob):
     """Transaction, revenue and compliance counters per day and chain."""
 
     inputs = {"chain_transactions": ("timestamp", "chain", "status", "amount_usd", "gas_fee_usd")}
+    state_partitions = 4
 
     def layout(self) -> Layout:
         schema = """
@@ -46,6 +47,7 @@ class FailureRate(StreamJob):
     """Each chain's share of failed transactions over sliding windows of event time."""
 
     inputs = {"chain_transactions": ("timestamp", "chain", "status")}
+    state_partitions = 4
     window_length = "6 hours"
     window_step = "1 hour"
 
@@ -77,10 +79,11 @@ class ArmStatistics(StreamJob):
     """
 
     inputs = {"ab_observations": ("experiment", "arm", "value")}
+    state_partitions = 4
 
     def layout(self) -> Layout:
         schema = "experiment string, arm string, n long, value_sum double, value_mean double, value_variance double"
-        return Layout(schema, ["experiment", "arm"], F.lit("all"))
+        return Layout(schema, ["experiment", "arm"])
 
     def transform(self, observations: DataFrame) -> DataFrame:
         return (

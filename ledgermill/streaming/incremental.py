@@ -39,7 +39,7 @@ class SenderLifetimeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "from_address string, cohort_date date, txn_count long, volume_micros double"
-        self.table = BatchTable(spark, path, Layout(schema, ["from_address"], F.lit("all")))
+        self.table = BatchTable(spark, path, Layout(schema, ["from_address"]))
 
     def apply(self, transactions: DataFrame, batch_id: int | str) -> None:
         self.table.merge(batch_id, sender_totals(transactions), combine=self._add_up)

@@ -11,6 +11,9 @@ from ledgermill.sources.arrivals import ARRIVAL_COLUMNS, arrival_batches
 from ledgermill.sources.batch_table import BatchTable, Layout
 from ledgermill.sources.folders import Folder
 from ledgermill.sources.schemas import TABLES
+from ledgermill.sources.tables import publish
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,6 +33,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "update"
 
+    state_partitions: int | None = None
+    """Set by jobs with few keys, for which a state store in every shuffle partition would be pure overhead."""
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
@@ -53,24 +59,30 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, such as "1 minute". By default, catch up and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # The query copies the session's settings as it starts.
+        usual_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
     def landing_dir(self, table: str) -> str:
         return f"{self.output_dir}/landing/{table}"
 
     def catch_up(self) -> None:
         """Resume from the saved progress, process the new files in the landing folders, and stop."""
-        streams = (
-            read_landing_folder(self.spark, self.landing_dir(table), StructType([TABLES[table][name] for name in names]))
-            for table, names in self.inputs.items()
-        )
+        streams = []
+        for table, columns in self.inputs.items():
+            schema = StructType([TABLES[table][name] for name in columns])
+            streams.append(read_landing_folder(self.spark, self.landing_dir(table), schema))
         self.start(*streams).awaitTermination()
 
     def backfill(self, *histories: DataFrame, batches: int = 3) -> DataFrame:
@@ -84,6 +96,6 @@ class StreamJob(ABC):
             for table, rows in zip(self.inputs, deliveries, strict=True):
                 folder = f"{self.landing_dir(table)}/backfill-{number}"
                 if "_SUCCESS" not in Folder(self.spark, folder).names():
-                    rows.select(*self.inputs[table]).write.mode("overwrite").parquet(folder)
+                    publish(rows.select(*self.inputs[table]), folder)
             self.catch_up()
         return self.read()

@@ -5,7 +5,7 @@ sender holds over a third of the rows, and one row has a crowd of exact copies.
 """
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -43,7 +43,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
 
-def _instant(random: Random):
+def _instant(random: Random) -> datetime:
     """Clustered days with an idle week between them, on half hours or a microsecond off."""
     day = random.choice([0, 1, 1, 2, 7, 8, 14, 15, 31, 32, 45, 46, 60])
     return START + timedelta(days=day, minutes=30 * random.randrange(4), microseconds=random.choice([0, 0, 0, 1, -1]))
@@ -178,7 +178,8 @@ def _assignments(random: Random) -> list[dict]:
         }
         for _ in range(70)
     ]
-    return [*rows, *rows[:10], {"experiment": "lopsided", "from_address": "hub", "arm": "control", "assigned_at": START}]
+    lone_member = {"experiment": "lopsided", "from_address": "hub", "arm": "control", "assigned_at": START}
+    return [*rows, *rows[:10], lone_member]
 
 
 def _requests(random: Random) -> list[dict]:

@@ -62,8 +62,10 @@ def rounded(value, places):
 
 
 def test_sample_sizes_from_the_textbook_formula(spark):
-    plans = [(0.03, 0.01, None), (0.03, 0.01, False), (0.10, 0.02, True), (0.5, 0.0, True), (0.99, 0.02, True), (NAN, 0.1, True)]
-    sized = with_sample_sizes(spark.createDataFrame(plans, "baseline_rate double, mde_absolute double, two_tailed boolean"))
+    feasible = [(0.03, 0.01, None), (0.03, 0.01, False), (0.10, 0.02, True)]
+    infeasible = [(0.5, 0.0, True), (0.99, 0.02, True), (NAN, 0.1, True)]
+    schema = "baseline_rate double, mde_absolute double, two_tailed boolean"
+    sized = with_sample_sizes(spark.createDataFrame(feasible + infeasible, schema))
     assert tuples(sized, "n_per_variant", "n_total") == [(5301, 10602), (4176, 8352), (3841, 7682), *[(None, None)] * 3]
 
 
@@ -118,7 +120,8 @@ def test_welch_tests_and_their_verdicts(spark):
 
 def test_two_tables_can_be_scored_without_a_registry(spark):
     control, treatment = (spark.range(6000).select((F.col("id") < hits).alias("paid")) for hits in (180, 240))
-    assert tuples(score_arms(control, treatment, "paid", alpha=0.001), "p_value", "recommendation") == [(0.002879, HOLD)]
+    result = score_arms(control, treatment, "paid", alpha=0.001)
+    assert tuples(result, "p_value", "recommendation") == [(0.002879, HOLD)]
     with pytest.raises(ValueError, match="metric_type"):
         score_arms(control, treatment, "paid", metric_type="Proportion")
 
@@ -145,7 +148,8 @@ def test_full_results_are_saved_as_json(spark, awkward_dir, tmp_path):
     verdicts = queries.ab_test(spark, awkward_dir, str(tmp_path / "out"))
     saved = [json.loads(line) for file in (tmp_path / "out").glob("part-*") for line in file.read_bytes().splitlines()]
     assert len(saved) == verdicts.count() == len(stored_rows(awkward_dir, "ab_experiments"))
-    assert all({"timestamp", "control_metric", "relative_lift_pct", "ci_low", "ci_high"} <= each.keys() for each in saved)
+    details = {"timestamp", "control_metric", "relative_lift_pct", "ci_low", "ci_high"}
+    assert all(details <= each.keys() for each in saved)
 
 
 def test_enrolment_equals_sorting_each_arm(spark, folder):

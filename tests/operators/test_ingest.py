@@ -16,7 +16,7 @@ def feed(spark, payloads):
 
 
 def update(update_id, name, day, removed=False, **values):
-    return payment(**values) | {"update_id": update_id, "transaction_hash": name, "updated_at": at(day), "removed": removed}
+    return payment(update_id=update_id, transaction_hash=name, updated_at=at(day), removed=removed, **values)
 
 
 def test_every_line_lands_in_one_table_and_a_rerun_adds_nothing(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_thresholds_are_inclusive_and_adjustable(spark):
 
 
 def test_half_cents_round_to_even(spark):
-    rows = [payment(amount=amount, chain=chain) for chain, pair in {"a": (0.12, 0.13), "b": (2.67, 2.68)}.items() for amount in pair]
+    pairs = {"a": (0.12, 0.13), "b": (2.67, 2.68)}
+    rows = [payment(amount=amount, chain=chain) for chain, pair in pairs.items() for amount in pair]
     kpis = transaction_kpis(transactions(spark, rows), ["chain"]).orderBy("chain")
     assert tuples(kpis, "avg_transaction_usd", "median_transaction_usd") == [(0.12, 0.12), (2.68, 2.68)]
 
@@ -77,7 +78,8 @@ def test_a_source_may_use_other_names_and_lack_status_and_fee(spark):
 
 def test_an_amount_column_is_enough_for_two_families(six):
     amounts = six.select("amount_usd")
-    assert (only(transaction_kpis(amounts))["total_volume_usd"], only(compliance_kpis(amounts))["flagged_for_review"]) == (1e5, 1)
+    assert only(transaction_kpis(amounts))["total_volume_usd"] == 1e5
+    assert only(compliance_kpis(amounts))["flagged_for_review"] == 1
 
 
 def test_period_over_period_by_hand(six):
@@ -89,7 +91,8 @@ def test_period_over_period_by_hand(six):
 
 def test_a_group_missing_from_one_period_is_compared_with_zero(spark):
     current, prior = (transactions(spark, [payment(amount=5.0, chain=chain)]) for chain in ("new", "gone"))
-    assert dict(tuples(period_over_period(current, prior, ["chain"]), "chain", "volume_growth_pct")) == {"new": 500, "gone": -100}
+    compared = period_over_period(current, prior, ["chain"])
+    assert dict(tuples(compared, "chain", "volume_growth_pct")) == {"new": 500, "gone": -100}
 
 
 def test_an_older_week_never_stands_in_for_the_previous_one(spark):

@@ -54,7 +54,7 @@ def test_later_statuses_do_not_reach_the_failure_model(spark, awkward_dir, tmp_p
     rows = read_transactions(spark, awkward_dir)
     is_later_success = (F.col("timestamp") >= at("2024-03-01")) & (F.col("status") == "confirmed")
     ruined = rows.withColumn("status", F.when(is_later_success, "failed").otherwise(F.col("status")))
-    before, after = (tuples(backtest_failures(each, CUTOFF, str(tmp_path / "model")).drop("failed")) for each in (rows, ruined))
+    before, after = (tuples(backtest_failures(each, CUTOFF, str(tmp_path)).drop("failed")) for each in (rows, ruined))
     assert before
     assert_same_rows(after, before)
 
@@ -108,22 +108,23 @@ def test_wallets_are_described_as_of_each_review(spark, awkward_dir):
         own = (row for row in payments if row["from_address"] == review["address"])
         amounts = [row["amount_usd"] for row in own if row["timestamp"] < review["reviewed_at"]]
         expected.append((review["review_id"], len(amounts), max(set(amounts) - {None}, default=0)))
-    described = wallet_histories(read_table(spark, awkward_dir, "address_reviews"), read_transactions(spark, awkward_dir))
+    reviews = read_table(spark, awkward_dir, "address_reviews")
+    described = wallet_histories(reviews, read_transactions(spark, awkward_dir))
     assert_same_rows(tuples(described, "review_id", "prior_txns", "max_amount_usd"), expected)
 
 
 def test_the_review_model_beats_ranking_by_largest_amount(spark, large_dir):
     scored = frame(queries.review_priority_model(spark, large_dir))
-    judged = scored.merge(pd.read_parquet(f"{large_dir}/address_reviews.parquet"), on="review_id")
-    judged = judged.query("outcome in ('escalated', 'cleared')")
-    escalated = judged.outcome == "escalated"
-    assert area_under_roc(judged.escalation_probability, escalated) > area_under_roc(judged.max_amount_usd, escalated)
+    decided = scored.merge(pd.read_parquet(f"{large_dir}/address_reviews.parquet"), on="review_id")
+    decided = decided.query("outcome in ('escalated', 'cleared')")
+    escalated = decided.outcome == "escalated"
+    assert area_under_roc(decided.escalation_probability, escalated) > area_under_roc(decided.max_amount_usd, escalated)
 
 
 def test_later_verdicts_do_not_reach_the_review_model(spark, awkward_dir, tmp_path):
     reviews, rows = read_table(spark, awkward_dir, "address_reviews"), read_transactions(spark, awkward_dir)
     undecided = reviews.withColumn("outcome", F.when(F.col("reviewed_at") < at("2024-03-01"), F.col("outcome")))
-    before, after = (tuples(prioritise_reviews(each, rows, CUTOFF, str(tmp_path / "model"))) for each in (reviews, undecided))
+    before, after = (tuples(prioritise_reviews(each, rows, CUTOFF, str(tmp_path))) for each in (reviews, undecided))
     assert before
     assert_same_rows(after, before)
 
@@ -149,8 +150,8 @@ def test_senders_that_are_all_alike_form_one_segment(spark, senders):
 @pytest.mark.parametrize(("folder", "share_of_baseline_error"), [("data_dir", 0.9), ("large_dir", 0.5)])
 def test_the_fee_forecast_beats_the_baseline(spark, request, folder, share_of_baseline_error):
     days = frame(queries.fee_revenue_forecast(spark, request.getfixturevalue(folder)))
-    forecast, baseline = ((days[name] - days.actual_fee_usd).abs().sum() for name in ("forecast_fee_usd", "baseline_fee_usd"))
-    assert forecast < share_of_baseline_error * baseline
+    errors = days[["forecast_fee_usd", "baseline_fee_usd"]].sub(days.actual_fee_usd, axis=0).abs().sum()
+    assert errors.forecast_fee_usd < share_of_baseline_error * errors.baseline_fee_usd
 
 
 def test_the_fee_forecast_covers_every_chain_with_a_past(spark):

@@ -32,7 +32,8 @@ def exact_page_rank(edges):
     for sender, receiver, amount in edges:
         paid[index[receiver], index[sender]] += amount
     paid[:, paid.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * paid / paid.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    handed_on = 0.85 * paid / paid.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(index)) - handed_on, np.full(len(index), 0.15 / len(index)))
     return dict(zip(index, scores))
 
 
@@ -71,8 +72,9 @@ def test_exposure_equals_a_search_from_each_source(spark, folder):
                 routes[address].append((hops, source))
             seen |= frontier
             frontier, hops = {step for address in frontier for step in onward[address]} - seen, hops + 1
-    assert routes
-    assert_same_rows(tuples(queries.risk_exposure_hops(spark, folder)), [(key, *min(each)) for key, each in routes.items()])
+    expected = [(address, *min(each)) for address, each in routes.items()]
+    assert expected
+    assert_same_rows(tuples(queries.risk_exposure_hops(spark, folder)), expected)
 
 
 def test_exposure_follows_a_long_cycle_to_its_end(spark):

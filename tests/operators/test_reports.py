@@ -9,7 +9,7 @@ from ledgermill.operators.reports.executive import ReportOptions, period_report,
 from ledgermill.operators.reports.markdown import markdown, write_markdown
 from ledgermill.plans.staging import stage
 from ledgermill.sources.tables import publish_json, publish_partitions
-from tests.support import at, only, records, settings, table, tuples
+from tests.support import at, only, settings, table, tuples
 
 OPTIONS = ReportOptions(as_of=at("2024-01-15T06:30:00.000001"))
 
@@ -103,8 +103,8 @@ def test_requests_get_their_own_period_chain_and_comparison(spark, six):
 
 def test_json_keeps_every_value_and_spells_out_nulls(two_weeks, tmp_path):
     saved = publish_json(two_weeks, str(tmp_path / "out"))
-    assert records(saved.orderBy("week_start")) == records(two_weeks.orderBy("week_start"))
-    lines = [line for file in (tmp_path / "out").glob("part-*") for line in file.read_text(encoding="utf-8").splitlines()]
+    assert saved.orderBy("week_start").collect() == two_weeks.orderBy("week_start").collect()
+    lines = [line for file in (tmp_path / "out").glob("part-*") for line in file.read_bytes().splitlines()]
     assert [json.loads(line)["kpis"]["revenue"]["wow_volume_growth_pct"] for line in lines] == [None, None]
 
 

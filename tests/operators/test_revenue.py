@@ -44,14 +44,16 @@ def test_a_jump_is_an_anomaly_only_if_the_baseline_varies(spark):
 
 
 def test_a_recovery_needs_another_hash_later_and_within_the_day(spark):
+    resent = [("2024-01-01T23:10", "failure"), ("2024-01-02T00:10", "failure")]
     retries = {
         "same instant": [("2024-01-01T23:00", "other")],
-        "same hash": [("2024-01-01T23:10", "failure")],
-        "behind its own hash": [("2024-01-01T23:10", "failure"), ("2024-01-02T00:10", "failure"), ("2024-01-02T01:00", "x")],
+        "same hash": resent,
+        "behind its own hash": [*resent, ("2024-01-02T01:00", "other")],
         "last moment": [("2024-01-02T23:00", "other")],
         "too late": [("2024-01-02T23:00:00.000001", "other")],
     }
-    rows = [payment(case, 5.0, "2024-01-01T23:00", chain=case, status="failed", transaction_hash="failure") for case in retries]
+    failure = {"status": "failed", "transaction_hash": "failure"}
+    rows = [payment(case, 5.0, "2024-01-01T23:00", chain=case, **failure) for case in retries]
     rows += [payment(case, 5.0, time, transaction_hash=name) for case, each in retries.items() for time, name in each]
     waits = dict(tuples(failed_payment_recovery(transactions(spark, rows)), "chain", "avg_recovery_seconds"))
     assert waits == dict.fromkeys(retries) | {"behind its own hash": 7200, "last moment": 86400}

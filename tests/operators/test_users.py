@@ -13,7 +13,10 @@ from tests.support import payment, stored_rows, transactions, tuples
 
 
 def test_cohorts_by_hand_and_in_order(six):
-    assert tuples(user_cohorts(six)) == [(date(2024, 1, 1), 1, 3, 39800, 39800, 1), (date(2024, 1, 8), 1, 1, 300, 300, 2)]
+    assert tuples(user_cohorts(six)) == [
+        (date(2024, 1, 1), 1, 3, 39800, 39800, 1),
+        (date(2024, 1, 8), 1, 1, 300, 300, 2),
+    ]
 
 
 def test_a_user_stays_weekly_active_for_7_days_and_monthly_for_30(spark):
@@ -25,7 +28,8 @@ def test_a_user_stays_weekly_active_for_7_days_and_monthly_for_30(spark):
 def test_growth_accounting_shows_empty_weeks(spark):
     visits = [("a", "2024-01-01"), ("b", "2024-01-02"), ("a", "2024-01-08"), ("b", "2024-01-22")]
     weeks = growth_accounting(transactions(spark, [payment(user, time=day) for user, day in visits]))
-    assert [row[1:] for row in sorted(tuples(weeks))] == [(2, 2, 0, 0, 0), (1, 0, 1, 0, 1), (0, 0, 0, 0, 1), (1, 0, 0, 1, 0)]
+    counts = [row[1:] for row in sorted(tuples(weeks))]
+    assert counts == [(2, 2, 0, 0, 0), (1, 0, 1, 0, 1), (0, 0, 0, 0, 1), (1, 0, 0, 1, 0)]
 
 
 @pytest.mark.parametrize(("users", "top"), [(9, ["u00"]), (19, ["u00"]), (20, ["u00", "u01"])])
@@ -55,7 +59,9 @@ def test_sketched_active_users_are_exact_for_few_users(spark, awkward_dir):
 
 def test_sketched_active_users_are_close_small_and_unmoved_by_repeats(spark):
     crowd = spark.range(200_000).selectExpr(
-        "'alpha' AS chain", "string(id % 120000) AS from_address", "timestamp_seconds(86400 * (id div 100000)) AS timestamp"
+        "'alpha' AS chain",
+        "string(id % 120000) AS from_address",
+        "timestamp_seconds(86400 * (id div 100000)) AS timestamp",
     )
     once, twice = (
         sorted(tuples(active_users_by_period(daily_user_sketches(rows)), "grain", "active_users"))
@@ -67,7 +73,7 @@ def test_sketched_active_users_are_close_small_and_unmoved_by_repeats(spark):
 
 
 def test_heavy_senders_stand_out_from_far_more_wallets_than_there_are_counters(spark):
-    sender = "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id < 4800 THEN 'early' WHEN id > 297900 THEN 'minor' ELSE string(id) END"
+    sender = "if(id % 3 = 0, 'hub', if(id < 4800, 'early', if(id > 297900, 'minor', string(id))))"
     rows = spark.range(300_000).selectExpr("'alpha' AS chain", f"{sender} AS from_address")
     found = dict(tuples(heavy_senders(rows), "from_address", "estimated_txns"))
     assert found == pytest.approx({"hub": 100_000, "early": 3200}, abs=750)
@@ -77,6 +83,8 @@ def test_heavy_senders_on_awkward_data(spark, awkward_dir):
     rows = [row for row in stored_rows(awkward_dir, "chain_transactions") if row["from_address"] is not None]
     exact = Counter((row["chain"], row["from_address"]) for row in rows)
     totals = Counter(row["chain"] for row in rows)
-    found = {(chain, sender): counts for chain, sender, *counts in tuples(queries.approx_heavy_senders(spark, awkward_dir))}
-    assert all(counts == [exact[key], totals[key[0]]] and counts[0] >= 0.005 * counts[1] for key, counts in found.items())
+    found = {row[:2]: row[2:] for row in tuples(queries.approx_heavy_senders(spark, awkward_dir))}
+    for (chain, sender), (estimate, total) in found.items():
+        assert (estimate, total) == (exact[chain, sender], totals[chain])
+        assert estimate >= 0.005 * total
     assert {key for key, count in exact.items() if count > 0.01 * totals[key[0]]} <= found.keys()

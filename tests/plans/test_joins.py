@@ -38,7 +38,9 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, facts):
         assert len({task for key, task in tuples(joined, "key", "task") if key == 0}) >= 4
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20), ("1g", 2**30)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20), ("1g", 2**30)]
+)
 def test_the_broadcast_limit_understands_units(spark, setting, size):
     with settings(spark, {LIMIT: setting}):
         assert broadcast_limit(spark) == size

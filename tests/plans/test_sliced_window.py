@@ -67,7 +67,9 @@ def test_ntile_refuses_a_key(rows):
 
 @pytest.mark.parametrize("hot_place", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_a_key_with_a_third_of_the_rows_is_spread_thin(spark, hot_place):
-    skewed = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", f"if(id % 3 = 0, {hot_place}, id) AS place")
+    skewed = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS key", f"if(id % 3 = 0, {hot_place}, id) AS place"
+    )
     window = SlicedWindow(*sliceable(skewed), "key", ["place"])
     numbered = window.running(number=row_number()).where("key = -1")
 

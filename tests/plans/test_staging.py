@@ -10,7 +10,7 @@ from tests.support import physical_plan, tuples
 def test_staging_measures_a_frame_and_cuts_its_lineage(spark):
     staged = stage(spark.range(10).withColumn("text", F.lit("é" * 50)), top=F.max("id"))
     assert (staged.row_count, staged.metrics) == (10, {"top": 9})
-    assert staged.size_bytes > 10 * 100
+    assert staged.size_bytes() > 10 * 100
     assert "Range" not in physical_plan(staged.frame)
 
 
@@ -21,7 +21,7 @@ def test_a_staged_frame_is_not_computed_again(spark):
 
 def test_an_empty_frame_can_be_staged(spark):
     staged = stage(spark.range(10).where("id < 0").groupBy("id").count())
-    assert (staged.row_count, staged.size_bytes) == (0, 0)
+    assert (staged.row_count, staged.size_bytes()) == (0, 0)
 
 
 def test_fresh_folders_differ_and_lie_in_the_shared_folder(spark):

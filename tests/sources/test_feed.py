@@ -35,7 +35,7 @@ def test_amounts_are_numbers_or_quoted_plain_decimals(spark):
     expected = {"12": 12.0, "-0.5": -0.5, "1e3": 1000.0, '"12.50"': 12.5, '"-7"': -7.0, "1" + "0" * 40: 1e40}
     expected |= dict.fromkeys(['"1e3"', '"1,250.00"', '"$5"', '" 5"', '"5."', '""', '"NaN"', "true", "null", "[1]"])
     parsed = parse_feed(lines(spark, [f'{{"amount_usd":{text},"chain":"kept"}}' for text in expected]))
-    assert tuples(parsed.orderBy("line_id"), "amount_usd", "chain") == [(amount, "kept") for amount in expected.values()]
+    assert tuples(parsed.orderBy("line_id"), "amount_usd", "chain") == [(each, "kept") for each in expected.values()]
 
 
 def test_only_top_level_members_of_exactly_the_right_name_count(spark):

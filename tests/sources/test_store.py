@@ -23,9 +23,17 @@ def test_a_load_replaces_everything_and_keeps_repeats(spark, tmp_path):
     assert tuples(TransactionStore(spark, path).read(), "from_address") == [("new",), ("new",)]
 
 
+def test_a_folder_with_other_contents_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        TransactionStore(spark, str(tmp_path)).load(transactions(spark, [payment()]))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_one_date_is_read_without_the_others(spark, tmp_path):
     store = TransactionStore(spark, str(tmp_path / "store"))
-    store.load_by_date(transactions(spark, [payment("a", day=31), payment("b", 1, "2024-01-02"), payment("c", 1, None)]))
+    rows = [payment("a", day=31), payment("b", 1, "2024-01-02"), payment("c", 1, None)]
+    store.load_by_date(transactions(spark, rows))
     first = store.read().where("year = 2024 AND month = 1 AND day = 1")
     assert tuples(first, "from_address") == [("a",)]
     assert "PartitionFilters: [isnotnull(year" in physical_plan(first)

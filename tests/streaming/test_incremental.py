@@ -23,7 +23,8 @@ def batches(spark, awkward_dir):
 def test_daily_volume_equals_one_computation_over_everything(spark, awkward_dir, batches, tmp_path):
     for batch_id in OUT_OF_ORDER_WITH_A_REPLAY:
         DailyVolumeTable(spark, str(tmp_path)).apply(batches[batch_id], batch_id)
-    assert_matches_sql(DailyVolumeTable(spark, str(tmp_path)).read(), jobs()["daily_chain_volume"].plain_sql, awkward_dir)
+    stored = DailyVolumeTable(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, jobs()["daily_chain_volume"].plain_sql, awkward_dir)
 
 
 def test_cohorts_equal_one_computation_over_everything(spark, awkward_dir, batches, tmp_path):

@@ -88,7 +88,7 @@ def test_a_settlement_may_come_first_and_an_earlier_sighting_may_void_it(spark,
 
     job = PendingSettlement(spark, str(tmp_path))
     table(spark, "chain_transactions", []).write.parquet(job.landing_dir("chain_transactions"))
-    settlement = {"transaction_hash": "h", "update_id": 1, "updated_at": at("2024-02-02"), "removed": False, "status": "failed"}
+    settlement = payment(transaction_hash="h", update_id=1, updated_at=at("2024-02-02"), removed=False, status="failed")
     deliver(job, "txn_updates", [settlement])
     assert tuples(job.read()) == []
     deliver(job, "chain_transactions", [sighting("2024-02-01")])
@@ -117,5 +117,6 @@ def test_deliveries_and_quarantine_account_for_every_feed_line(spark, awkward_di
 def test_a_streamed_variance_survives_a_huge_mean(spark, tmp_path):
     job = ArmStatistics(spark, str(tmp_path))
     for offsets in ([1, 2], [3, 4, 5]):
-        deliver(job, "ab_observations", [{"experiment": "e", "arm": "control", "value": 1e9 + each} for each in offsets])
+        observations = [{"experiment": "e", "arm": "control", "value": 1e9 + offset} for offset in offsets]
+        deliver(job, "ab_observations", observations)
     assert tuples(job.read(), "n", "value_mean", "value_variance") == [(5, 1e9 + 3, pytest.approx(2.5))]
