@@ -70,11 +70,17 @@ def member_totals(
     Members are the wallets seen in exactly one arm; one without payments has totals of 0. A measure may use the
     column ``exposed``, which is true for payments from the exposure on.
     """
-    members = stage(wallet_arms(assignments).where(F.col("arm") != BOTH_ARMS))
+    members = stage(
+        wallet_arms(assignments).where(F.col("arm") != BOTH_ARMS),
+        earliest=F.unix_micros(F.min("start")) - span_micros(before),
+        latest=F.unix_micros(F.max("start")) + span_micros(after),
+    )
+    # Implied by the filter below, but the scan can use this one to skip the rest of the history.
+    in_reach = F.col("timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in members.metrics.values()))
     member = members.frame.columns
     elapsed = micros_between("start", "timestamp")
     contributions = (
-        lookup(payments.where(has_sender()), members, ["from_address"])
+        lookup(payments.where(has_sender() & in_reach), members, ["from_address"])
         .where((elapsed >= -span_micros(before)) & (elapsed < span_micros(after)))
         .withColumn("exposed", elapsed >= 0)
         .select(*member, *named(measures))

@@ -48,18 +48,19 @@ def kpi_cube(transactions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 def _users_per_cube_row(rows: DataFrame, cube: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """A distinct count inside the cube would shuffle every sender once for each cube row that they appear in.
 
-    Instead each sender is shuffled once, with the numbers of their cube rows, and made distinct on the spot. That
-    list cannot outgrow the cube, however many transactions the sender has.
+    Instead only a sender's cells are shuffled, and the numbers of their cube rows are made distinct on the spot. The
+    size of the cube limits that list, however many transactions the sender has.
     """
     cube_rows_of_cell = (
         cube.select(F.inline("cells"), "cube_row")
         .groupBy(*dimensions)
         .agg(F.collect_list("cube_row").alias("cube_rows"))
     )
+    sender_cells = rows.where(has_sender()).select("from_address", *dimensions).distinct()
     return (
-        lookup(rows.where(has_sender()).select("from_address", *dimensions), cube_rows_of_cell, dimensions)
+        lookup(sender_cells.repartition("from_address"), cube_rows_of_cell, dimensions)
         .groupBy("from_address")
-        .agg(F.array_distinct(F.flatten(F.collect_set("cube_rows"))).alias("cube_rows"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("cube_rows"))).alias("cube_rows"))
         .select(F.explode("cube_rows").alias("cube_row"))
         .groupBy("cube_row")
         .agg(F.count("*").alias("users"))

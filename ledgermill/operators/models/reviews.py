@@ -10,6 +10,7 @@ from ledgermill.functions.dates import utc_midnight
 from ledgermill.functions.money import log_scale
 from ledgermill.functions.rules import has_sender, has_timestamp, is_failed, is_high_value, is_just_under, needs_review
 from ledgermill.operators.models.fitting import fit_probability, save_and_reload
+from ledgermill.plans.joins import lookup
 from ledgermill.plans.sliced_window import SlicedWindow, running_max, running_sum, sliceable
 from ledgermill.plans.staging import stage
 
@@ -33,7 +34,8 @@ def wallet_histories(reviews: DataFrame, transactions: DataFrame) -> DataFrame:
     asked = reviews.select(
         "address", F.col("reviewed_at").alias("time"), F.lit(False).alias("is_payment"), "review_id", "outcome"
     )
-    events, sample = sliceable(sent.unionByName(asked, allowMissingColumns=True))
+    sent_by_reviewed = lookup(sent, reviews.select("address").distinct(), ["address"], "left_semi")
+    events, sample = sliceable(stage(sent_by_reviewed.unionByName(asked, allowMissingColumns=True)).frame)
     counted = {
         "prior_txns": F.col("is_payment"),
         "failed_txns": F.col("failed"),
@@ -62,7 +64,7 @@ def prioritise_reviews(reviews: DataFrame, transactions: DataFrame, cutoff: date
 
     is_past = F.col("reviewed_at") < utc_midnight(cutoff)
     verdicts = described.where(is_past & F.col("outcome").isin(ESCALATED, CLEARED))
-    model = fit_probability(verdicts.withColumn("label", (F.col("outcome") == ESCALATED).cast("double")), features)
+    model = fit_probability(verdicts.withColumn("label", (F.col("outcome") == ESCALATED).cast("double")), [*features])
     scored = save_and_reload(model, model_dir).transform(described.where(~is_past))
     return scored.select(
         "review_id", "address", "prior_txns", "max_amount_usd", F.col("prediction").alias("escalation_probability")

@@ -3,7 +3,6 @@
 Both models learn from a snapshot taken four weeks before the cutoff, whose outcomes were known by the cutoff.
 """
 
-import sys
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +38,9 @@ def predict_volume(transactions: DataFrame, cutoff: date) -> DataFrame:
     """
     training, current = _snapshots(transactions, cutoff)
     model = fit_value(training.withColumn("label", log_scale("actual_volume_usd")), _FEATURES)
-    predicted = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(sys.float_info.max))
+    # A straight line would overshoot wildly for an exchange wallet, so it is held to the range that it has seen.
+    largest_seen = model.stages[-1].summary.predictions.agg(F.max("label")).first()[0]
+    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(largest_seen)))
     return model.transform(current).select(
         "from_address", "past_volume_usd", "actual_volume_usd", predicted.alias("predicted_volume_usd")
     )

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import has_number, or_zero
-from ledgermill.functions.dates import micros_between, span_micros, time_block, week_start
+from ledgermill.functions.dates import micros_between, span_micros, week_start
 from ledgermill.functions.money import dollars, micros
 from ledgermill.functions.rules import has_sender, has_timestamp, is_confirmed, is_failed
 from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup
+from ledgermill.plans.sliced_window import RowSample, SlicedWindow, running_min
+from ledgermill.plans.staging import stage
 
 _ROUTE = ("from_address", "to_address", "amount_usd")
 
@@ -25,7 +27,7 @@ def failed_payment_recovery(transactions: DataFrame, within: timedelta = timedel
     lost = F.when(recovered, 0.0).otherwise(micros("amount_usd") * F.col("copies"))
     waited_seconds = F.sum(F.when(recovered, F.col("wait_micros") / 1e6 * F.col("copies")))
     return (
-        _failures_with_wait(transactions, within)
+        _failures_with_wait(transactions)
         .groupBy("chain", week_start("timestamp").alias("week_start"))
         .agg(
             F.sum("copies").alias("failed_count"),
@@ -36,41 +38,46 @@ def failed_payment_recovery(transactions: DataFrame, within: timedelta = timedel
     )
 
 
-def _failures_with_wait(transactions: DataFrame, within: timedelta) -> DataFrame:
-    """Each distinct failure, its number of ``copies`` and the time to its next retry, if one is near.
+def _failures_with_wait(transactions: DataFrame) -> DataFrame:
+    """Each distinct failure, its number of ``copies`` and the time to its next retry, if there is one.
 
-    Joining failures with successes would pair everything on a busy route. Instead each route is cut into time
-    blocks as long as ``within``, and a failure looks ahead in its own block and in the next.
+    Joining failures with successes would pair everything on a busy route. Instead each route is read backwards in
+    time, carrying the next success along. Failures come first within an instant, so they see only later successes.
     """
-    usable = has_sender() & F.isnotnull("to_address") & has_timestamp() & has_number("amount_usd")
-    attempt = [*_ROUTE, "timestamp", "transaction_hash", "chain"]
-    settled = transactions.where(usable & (is_confirmed() | is_failed())).select(
-        *attempt, is_failed().alias("failed"), fingerprint(*_ROUTE)
+    attempts = stage(_attempts_on_failing_routes(transactions))
+    newest_first = ["earliness", "succeeded", "transaction_hash", "chain"]
+    sample = RowSample.of(attempts.frame.select("route", *newest_first), attempts.row_count)
+
+    # If the next success bears the failure's own hash, the retry is where the successes next change hash.
+    next_if_other_hash = F.when(F.col("next.transaction_hash") != F.col("transaction_hash"), F.col("next.timestamp"))
+    successes = attempts.frame.where("succeeded").withColumn("success", F.struct("timestamp", "transaction_hash"))
+    timeline = (
+        SlicedWindow(successes, sample, "route", newest_first)
+        .previous(value="success", depth=1, name="next")
+        .withColumn("next", F.get("next", 0))
+        .select(*successes.columns, next_if_other_hash.alias("change"))
+        .unionByName(attempts.frame.where(~F.col("succeeded")), allowMissingColumns=True)
     )
-    routes_with_failures = settled.where("failed").select(FINGERPRINT).distinct()
-    block = time_block("timestamp", within)
-    attempts = (
-        lookup(settled, routes_with_failures, [FINGERPRINT], "left_semi")
-        .groupBy(*attempt, "failed")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("block", F.explode(F.sequence(block, block + F.col("failed").cast("int"))))
+    return (
+        SlicedWindow(timeline, sample, "route", newest_first)
+        .running(next=running_min("success"), next_change=running_min("change"))
+        .where(~F.col("succeeded"))
+        .withColumn("wait_micros", micros_between("timestamp", F.coalesce(next_if_other_hash, "next_change")))
     )
 
-    # Newest first, and failures first within an instant: the preceding rows are the strictly later successes.
-    later = (
-        Window.partitionBy(*_ROUTE, "block")
-        .orderBy(F.desc("timestamp"), F.desc("failed"), "transaction_hash", "chain")
-        .rowsBetween(Window.unboundedPreceding, -1)
+
+def _attempts_on_failing_routes(transactions: DataFrame) -> DataFrame:
+    """A route is a sender, a receiver and an amount. Most never see a failure, and are dropped early."""
+    usable = has_sender() & F.isnotnull("to_address") & has_timestamp() & has_number("amount_usd")
+    attempt = [*_ROUTE, "timestamp", "transaction_hash", "chain"]
+    settled = transactions.where(usable & (is_confirmed() | is_failed())).select(
+        *attempt, is_confirmed().alias("succeeded"), fingerprint(*_ROUTE)
     )
-    succeeded = ~F.col("failed")
-    next_success = F.last(F.when(succeeded, F.struct("timestamp", "transaction_hash")), ignorenulls=True)
-    # If the next success bears the failure's own hash, the retry is where the successes next change hash.
-    next_is_other = F.when(F.col("next.transaction_hash") != F.col("transaction_hash"), F.col("next.timestamp"))
-    next_change = F.last(F.when(succeeded, next_is_other), ignorenulls=True)
+    failing_routes = settled.where(~F.col("succeeded")).select(FINGERPRINT).distinct()
     return (
-        attempts.withColumn("next", next_success.over(later))
-        .withColumn("retried_at", F.coalesce(next_is_other, next_change.over(later)))
-        .where("failed")
-        .groupBy(*attempt, "copies")
-        .agg(F.min(micros_between("timestamp", "retried_at")).alias("wait_micros"))
+        lookup(settled, failing_routes, [FINGERPRINT], "left_semi")
+        .groupBy(*attempt, "succeeded")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"route": F.to_json(F.struct(*_ROUTE)), "earliness": -F.unix_micros("timestamp")})
+        .drop("from_address", "to_address")
     )

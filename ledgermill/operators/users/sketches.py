@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import utc_date
 from ledgermill.functions.rules import has_sender, has_timestamp
+from ledgermill.plans.staging import shuffle_partitions
 
 # A theta sketch of 2^13 hashes is exact up to 8,192 users and has a standard error of 1.1% beyond.
 # Unlike a HyperLogLog estimate, its result does not depend on the order of the rows.
@@ -53,6 +54,8 @@ def heavy_senders(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     top = F.call_function("approx_top_k", F.col("from_address"), F.lit(candidates), F.lit(counters))
     return (
         transactions.where(has_sender())
+        # One task merges a chain's sketches, so there should not be one for every input split.
+        .coalesce(shuffle_partitions(transactions.sparkSession))
         .groupBy("chain")
         .agg(top.alias("top"), F.count("*").alias("chain_txns"))
         .select("chain", F.inline("top").alias("from_address", "estimated_txns"), "chain_txns")

@@ -54,7 +54,8 @@ class Lookup:
     @cached_property
     def _hot_fingerprints(self) -> list[int]:
         """Hashes of at most ``lanes`` keys, among them every key with more than a lane's share of rows."""
-        fingerprints = self._facts.select(fingerprint(*self._keys))
+        # One task merges the tallies of all partitions, so their number is capped first.
+        fingerprints = self._facts.select(fingerprint(*self._keys)).coalesce(self._lanes)
         return fingerprints.stat.freqItems([FINGERPRINT], 1 / self._lanes).first()[0]
 
 

@@ -26,6 +26,7 @@ from ledgermill.plans.staging import shuffle_partitions, stage
 
 SLICES_PER_TASK = 8
 SAMPLE_ROWS_PER_SLICE = 8
+MIN_ROWS_PER_SLICE = 500
 # Bounds the sample, the list of cuts and every broadcast table of slice totals, whatever the data's size.
 MAX_SLICES = 32_768
 
@@ -42,7 +43,8 @@ class RowSample:
     def of(cls, rows: DataFrame, row_count: int | None = None) -> "RowSample":
         """Sample all columns of ``rows``. Pass ``row_count``, if it is known, to save a scan."""
         row_count = rows.count() if row_count is None else row_count
-        slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        tasks = shuffle_partitions(rows.sparkSession)
+        slices = min(SLICES_PER_TASK * tasks, MAX_SLICES, row_count // MIN_ROWS_PER_SLICE + 1)
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(row_count, 1))
         table = rows.sample(fraction, seed=0).toArrow()
         return cls(table, row_count, max(1, table.num_rows // slices))

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from ledgermill.sources.folders import Folder
 _PART = "part"
 _COMMIT_SUFFIX = ".json"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,6 +43,10 @@ class Layout:
 
 
 class BatchTable:
+    """The table at ``path``. It keeps nothing in memory, so opening it again resumes where it stood."""
+
+    max_folders = 30
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self._spark = spark
         self._path = path
@@ -51,7 +58,7 @@ class BatchTable:
         self._commits = Folder(spark, f"{path}/_commits")
 
     def has_batch(self, batch_id: int | str) -> bool:
-        return any(name.partition("-")[2] == f"{batch_id}{_COMMIT_SUFFIX}" for name in self._commit_names())
+        return any(name.partition("-")[2] == _commit_tail(batch_id) for name in self._commit_names())
 
     def folders(self) -> dict[str, list[str]]:
         """The current folders of each partition, relative to the table's path."""
@@ -75,8 +82,10 @@ class BatchTable:
             return self._spark.range(0).select(*nulls).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def append(self, batch_id: int | str, rows: DataFrame) -> None:
-        self.replace(batch_id, (), rows)
+    def append(self, batch_id: int | str, rows: DataFrame, compact: Transform = lambda rows: rows) -> None:
+        """Add rows. A partition that has gathered many folders is rewritten with them, by way of ``compact``."""
+        crowded = [partition for partition, each in self.folders().items() if len(each) >= self.max_folders]
+        self.replace(batch_id, crowded, compact(self.read(crowded)).unionByName(rows.select(self._schema.names)))
 
     def replace(self, batch_id: int | str, partitions: Iterable[str], rows: DataFrame) -> None:
         """In one commit, drop the contents of ``partitions`` and add ``rows``."""
@@ -92,11 +101,9 @@ class BatchTable:
 
         for partition, folder in self._folders_of(write).items():
             folders.setdefault(partition, []).append(folder)
-        self._commits.write_text(f"{version:010d}-{batch_id}{_COMMIT_SUFFIX}", json.dumps(folders))
+        self._commits.write_text(f"{version:010d}-{_commit_tail(batch_id)}", json.dumps(folders))
 
-    def merge(
-        self, batch_id: int | str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def merge(self, batch_id: int | str, changes: DataFrame, combine: Transform | None = None) -> None:
         """Upsert ``changes``, which has one row per key, rewriting only the partitions that hold those keys.
 
         By default a change replaces the stored rows of its key. With ``combine``, the changes and the stored rows
@@ -124,3 +131,8 @@ class BatchTable:
     def _folders_of(self, write: str) -> dict[str, str]:
         names = Folder(self._spark, f"{self._path}/{write}").names()
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")}
+
+
+def _commit_tail(batch_id: int | str) -> str:
+    """Escaped, because schedulers like to name their runs with colons and slashes."""
+    return quote(str(batch_id), safe="") + _COMMIT_SUFFIX

@@ -45,7 +45,6 @@ class SenderRisk(StreamJob):
     """
 
     inputs = {"chain_transactions": ("from_address", "chain", "status", "amount_usd")}
-    batches_per_compaction = 20
 
     def layout(self) -> Layout:
         schema = """
@@ -69,9 +68,12 @@ class SenderRisk(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, stage(batch).frame)
-        if (batch_id + 1) % self.batches_per_compaction == 0:
-            self.table.replace(f"compaction-{batch_id}", self.table.folders(), self.read())
+        # Staging reads even a repeated batch to its end, which the stream needs in order to save its state.
+        self.table.append(batch_id, stage(batch).frame, compact=self._latest)
 
     def read(self) -> DataFrame:
-        return first_per_key(self.table.read(), ["from_address"], [F.desc("high_value_count")])
+        return self._latest(self.table.read())
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, ["from_address"], [F.desc("high_value_count")])

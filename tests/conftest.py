@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgermill.plans import sliced_window
 from ledgermill.session import build_session
 from tests.awkward_data import write_awkward_tables
 
@@ -26,6 +27,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fine_slices() -> Iterator[None]:
+    """Slice even the smallest tables, so that tests cross slice boundaries as large runs do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sliced_window, "MIN_ROWS_PER_SLICE", 1)
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -59,6 +59,19 @@ def test_a_recovery_needs_another_hash_later_and_within_the_day(spark):
     assert waits == dict.fromkeys(retries) | {"behind its own hash": 7200, "last moment": 86400}
 
 
+def test_recoveries_on_one_very_busy_route(spark):
+    attempts = spark.range(3000).selectExpr(
+        "'bot' AS from_address",
+        "'shop' AS to_address",
+        "5d AS amount_usd",
+        "'alpha' AS chain",
+        "timestamp_seconds(id) AS timestamp",
+        "string(id div 100) AS transaction_hash",
+        "if(id % 100 = 0, 'failed', 'confirmed') AS status",
+    )
+    assert tuples(failed_payment_recovery(attempts))[0][2:] == (30, 29, 5, 101)
+
+
 def test_one_success_recovers_every_copy_of_a_failure(spark):
     rows = [payment(status="failed", transaction_hash="f")] * 3 + [payment(time="2024-01-01T00:01")]
     week = only(failed_payment_recovery(transactions(spark, rows)))

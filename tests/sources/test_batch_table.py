@@ -45,11 +45,20 @@ def test_a_key_that_moves_leaves_its_old_partition(open_table, rows):
 
 
 def test_a_batch_counts_once_even_after_later_ones(open_table, rows):
-    for batch_id in (1, 11, 1, "2024-01-01", "2024-01-01"):
+    for batch_id in (1, 11, 1, "daily/2024-01-01T06:00", "daily/2024-01-01T06:00"):
         open_table().merge(batch_id, rows(("a", 1, 1)), add_up)
     assert tuples(open_table().read()) == [("a", 1, 3)]
 
 
+def test_appends_do_not_pile_up_folders(open_table, rows):
+    table = open_table()
+    table.max_folders = 2
+    for batch_id in range(5):
+        table.append(batch_id, rows(("a", 1, batch_id)))
+        assert len(table.folders()["1"]) <= 2
+    assert sorted(tuples(table.read(), "total")) == [(0,), (1,), (2,), (3,), (4,)]
+
+
 def test_a_batch_that_stops_before_its_commit_never_happened(open_table, rows, monkeypatch):
     open_table().merge(0, rows(("a", 1, 1)), add_up)
 

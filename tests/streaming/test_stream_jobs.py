@@ -73,7 +73,7 @@ def test_an_alert_is_queued_at_once_and_never_again(spark, tmp_path):
 
 def test_tiers_rise_as_payments_arrive_and_survive_compaction(spark, tmp_path):
     job = SenderRisk(spark, str(tmp_path))
-    job.batches_per_compaction = 2
+    job.table.max_folders = 2
     tiers = []
     for chain in "xyz":
         deliver(job, "chain_transactions", [payment(None, 1e4, None, chain=chain)] * 4)
