@@ -18,23 +18,22 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     all hashes come once; a narrow first pass finds the others, and only those are aggregated.
     """
     contents = [name for name in PAYMENT.names if name != "transaction_hash"]
-    rows = conform(deliveries, TABLES["chain_transactions"]).select(
-        *PAYMENT.names, "ingested_at", fingerprint("transaction_hash")
-    )
-    repeated = rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1)
-    marked = lookup(rows, repeated, [FINGERPRINT], "left")
+    columns = ["transaction_hash", "ingested_at", *contents]
+    rows = conform(deliveries, TABLES["chain_transactions"]).select(*columns, fingerprint("transaction_hash"))
+    # Both branches use all columns of this join, so if it has to shuffle, they share that shuffle.
+    marked = lookup(rows, rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1), [FINGERPRINT], "left")
     return (
         marked.where(F.isnotnull("count"))
         .groupBy(*PAYMENT.names)
-        .agg(F.count("*").alias("deliveries"), F.max("ingested_at").alias("ingested_at"))
+        .agg(F.count("*").alias("copies"), F.max("ingested_at").alias("ingested_at"))
         .groupBy("transaction_hash")
         .agg(
-            F.max(F.struct("ingested_at", *contents)).alias("kept"),
-            F.sum("deliveries").alias("deliveries"),
+            F.max(F.struct(columns)).alias("kept"),
+            F.sum("copies").alias("deliveries"),
             F.count("*").alias("versions"),
         )
-        .select("transaction_hash", *(f"kept.{name}" for name in contents), "deliveries", "versions")
-        .union(marked.where(F.isnull("count")).select(*PAYMENT.names, F.lit(1), F.lit(1)))
+        .select("kept.*", "deliveries", "versions")
+        .union(marked.where(F.isnull("count")).select(*columns, F.lit(1), F.lit(1)))
     )
 
 

@@ -49,7 +49,7 @@ def feed_validate_quarantine(spark: SparkSession, data_dir: str, output_dir: str
 def dedupe_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the transactions with one row per hash, marking the hashes whose deliveries disagreed."""
     latest = quality.latest_deliveries(read_transactions(spark, data_dir))
-    return publish(latest, output_dir or fresh_folder(spark, "unique-transactions"))
+    return publish(latest, output_dir or fresh_folder(spark, "unique-transactions")).drop("ingested_at")
 
 
 def transaction_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgermill.functions.dates import week_start
 from ledgermill.functions.money import share_pct
 from ledgermill.functions.rules import has_timestamp
 from ledgermill.operators.kpis.families import headline_figures, transaction_counters, transaction_kpis
-from ledgermill.operators.kpis.periods import CURRENT, PRIOR, rows_per_period, wants_comparison
+from ledgermill.operators.kpis.periods import CURRENT, PRIOR, of_role, rows_per_period, wants_comparison
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.plans.joins import side_by_side
 
@@ -88,16 +88,17 @@ def compare_requested_periods(transactions: DataFrame, requests: DataFrame) -> D
     """
     counters = transaction_counters()
     days = STANDARD_COLUMNS.facts(transactions, ["chain"]).groupBy("chain", "_day").agg(*named(counters))
-
-    compared = requests.where(wants_comparison()).select("request_id")
+    periods = (
+        rows_per_period(days, F.col("_day"), requests)
+        .groupBy("request_id", "role")
+        .agg(*(F.sum(name).alias(name) for name in counters))
+        .groupBy("request_id")
+        .agg(*(of_role(role, F.struct(*counters)).alias(role) for role in (CURRENT, PRIOR)))
+    )
+    compared = requests.where(wants_comparison()).join(periods, "request_id", "left")
     for role in (CURRENT, PRIOR):
-        totals = (
-            rows_per_period(days, F.col("_day"), requests, role)
-            .groupBy("request_id")
-            .agg(*(F.sum(name).alias(name) for name in counters))
-        )
-        compared = compared.join(totals, "request_id", "left")
-        compared = compared.withColumn(role, F.struct(*named(headline_figures()))).drop(*counters)
+        figures = F.struct(*named(headline_figures()))
+        compared = compared.select("*", f"{role}.*").withColumn(role, figures).drop(*counters)
 
     shown = {
         "transactions": "total_transactions",

@@ -14,15 +14,24 @@ def wants_comparison() -> Column:
     return F.isnotnull("prior_start") & F.isnotnull("prior_end")
 
 
-def rows_per_period(rows: DataFrame, day: Column, requests: DataFrame, role: str) -> DataFrame:
-    """Repeat each row, with a ``request_id``, for every request whose current or prior period holds it.
+def of_role(role: str, figures: Column) -> Column:
+    """Aggregate over a request's periods: ``figures`` of the one with this role, or null if that has no row."""
+    return F.first(F.when(F.col("role") == role, figures), ignorenulls=True)
+
+
+def rows_per_period(rows: DataFrame, day: Column, requests: DataFrame) -> DataFrame:
+    """Repeat each row for every period that holds it, with the ``request_id`` and the period's ``role``.
 
     Both ends of a period are inclusive, and a request without a chain covers all rows. Periods are spelled out
     day by day, which turns the range condition into an equi-join.
     """
-    start, end = F.col(f"{role}_start"), F.col(f"{role}_end")
-    period_days = requests.where(start <= end).select(
-        "request_id", F.col("chain").alias("_wanted_chain"), F.explode(F.sequence(start, end)).alias("_period_day")
+    periods = F.stack(
+        F.lit(2), F.lit(CURRENT), "current_start", "current_end", F.lit(PRIOR), "prior_start", "prior_end"
+    )
+    period_days = (
+        requests.select("request_id", F.col("chain").alias("_wanted_chain"), periods.alias("role", "start", "end"))
+        .where(F.col("start") <= F.col("end"))
+        .select("request_id", "role", "_wanted_chain", F.explode(F.sequence("start", "end")).alias("_period_day"))
     )
     return (
         lookup(rows.withColumn("_period_day", day), period_days, ["_period_day"])

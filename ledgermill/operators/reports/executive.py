@@ -15,7 +15,7 @@ from ledgermill.functions.dates import as_timestamp, utc_date, week_start
 from ledgermill.functions.rules import HIGH_VALUE_USD
 from ledgermill.operators.kpis.comparison import comparison, or_empty_period, packed_transaction_kpis, previous_week
 from ledgermill.operators.kpis.families import FAMILIES, all_kpis
-from ledgermill.operators.kpis.periods import CURRENT, PRIOR, rows_per_period, wants_comparison
+from ledgermill.operators.kpis.periods import CURRENT, PRIOR, of_role, rows_per_period, wants_comparison
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.operators.reports.narrative import narrative
 from ledgermill.plans.joins import side_by_side
@@ -68,11 +68,19 @@ def requested_reports(
     """A report for every request whose period holds transactions, with the request's own title and author."""
     keys = ["request_id"]
     day = utc_date(as_timestamp(transactions, options.columns.timestamp))
-    current, prior = (rows_per_period(transactions, day, requests, role) for role in (CURRENT, PRIOR))
+    # A prior period needs no user KPIs, and without its users it adds next to nothing to the shuffles.
+    user = options.columns.user
+    rows = rows_per_period(transactions, day, requests).withColumn(user, F.when(F.col("role") == CURRENT, F.col(user)))
     kpis = (
-        _kpis(current, keys, options)
+        _kpis(rows, [*keys, "role"], options)
+        .groupBy(*keys)
+        .agg(
+            of_role(CURRENT, F.struct("period", *FAMILIES, "generated_at")).alias("_current"),
+            of_role(PRIOR, F.col("transaction")).alias("_prior"),
+        )
+        .where(F.isnotnull("_current"))
+        .select(*keys, "_current.*", "_prior")
         .join(requests, keys)
-        .join(packed_transaction_kpis(prior, "_prior", keys, options.columns), keys, "left")
     )
     return _assemble(kpis, keys, F.when(wants_comparison(), or_empty_period(F.col("_prior"))), options)
 

@@ -13,8 +13,6 @@ from ledgermill.sources.folders import Folder
 from ledgermill.sources.schemas import TABLES
 from ledgermill.sources.tables import publish
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``path``."""
@@ -59,31 +57,27 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, such as "1 minute". By default, catch up and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
+            .start()
         )
-        # The query copies the session's settings as it starts.
-        usual_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
     def landing_dir(self, table: str) -> str:
         return f"{self.output_dir}/landing/{table}"
 
+    def landing_streams(self) -> list[DataFrame]:
+        """One stream for each of ``inputs``, from the job's own landing folders."""
+        spark = _session_with_partitions(self.spark, self.state_partitions) if self.state_partitions else self.spark
+        schemas = {table: StructType([TABLES[table][name] for name in names]) for table, names in self.inputs.items()}
+        return [read_landing_folder(spark, self.landing_dir(table), schema) for table, schema in schemas.items()]
+
     def catch_up(self) -> None:
         """Resume from the saved progress, process the new files in the landing folders, and stop."""
-        streams = []
-        for table, columns in self.inputs.items():
-            schema = StructType([TABLES[table][name] for name in columns])
-            streams.append(read_landing_folder(self.spark, self.landing_dir(table), schema))
-        self.start(*streams).awaitTermination()
+        self.start(*self.landing_streams()).awaitTermination()
 
     def backfill(self, *histories: DataFrame, batches: int = 3) -> DataFrame:
         """Put one stored table for each of ``inputs`` through the job in arrival order, and return the result.
@@ -99,3 +93,12 @@ class StreamJob(ABC):
                     publish(rows.select(*self.inputs[table]), folder)
             self.catch_up()
         return self.read()
+
+
+def _session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session, since changing the shared one would affect every other query that uses it."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

@@ -8,7 +8,7 @@ from ledgermill.catalog import jobs
 from ledgermill.sources.folders import Folder
 from ledgermill.sources.tables import read_table
 from ledgermill.streaming.compliance import ReviewAlerts, SenderRisk
-from ledgermill.streaming.counters import ArmStatistics
+from ledgermill.streaming.counters import ArmStatistics, DailyKpis
 from ledgermill.streaming.feed import FeedIngest
 from ledgermill.streaming.sessions import SenderSessions
 from ledgermill.streaming.settlement import PendingSettlement
@@ -114,6 +114,26 @@ def test_deliveries_and_quarantine_account_for_every_feed_line(spark, awkward_di
     assert set(tuples(job.quarantine.read(), "reason")) == {("malformed",), ("no_hash",)}
 
 
+def test_a_running_query_keeps_its_table_current_with_few_state_partitions(spark, tmp_path):
+    job, partitions = DailyKpis(spark, str(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
+    arrival = table(spark, "chain_transactions", [payment()]).write.mode("append")
+    arrival.parquet(job.landing_dir("chain_transactions"))
+    query = job.start(*job.landing_streams(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.read(), "total_transactions") == [(1,)]
+        assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == job.state_partitions
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+        arrival.parquet(job.landing_dir("chain_transactions"))
+        # The first call can be answered by a trigger that listed the folder just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(job.read(), "total_transactions") == [(2,)]
+    finally:
+        query.stop()
+
+
 def test_a_streamed_variance_survives_a_huge_mean(spark, tmp_path):
     job = ArmStatistics(spark, str(tmp_path))
     for offsets in ([1, 2], [3, 4, 5]):

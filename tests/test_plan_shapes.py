@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ledgermill.catalog import jobs
+from ledgermill.operators.ingest.quality import latest_deliveries
+from ledgermill.sources.tables import read_transactions
 from tests.support import NO_BROADCAST, physical_plan, settings
 
 
@@ -56,5 +58,11 @@ def test_no_cross_joins_python_workers_or_unused_wide_columns(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|memo", plan_of(name))
 
 
+def test_deduplication_shuffles_whole_rows_at_most_once(spark, data_dir):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(latest_deliveries(read_transactions(spark, data_dir)))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_the_feed_is_parsed_once_per_line(plan_of):
     assert plan_of("conform_transactions").count("from_json(") == 1
