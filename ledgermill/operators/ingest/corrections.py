@@ -1,5 +1,7 @@
 """Applying the change log to the transactions, and showing what that does to published figures."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,11 @@ class CorrectedTransactions:
         """Store the uncorrected transactions. Once that is done, further calls change nothing."""
         self.table.append("base", conform(transactions, _UPDATE))
 
-    def apply(self, batch_id: int | str, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame) -> None:
+        """Merge one batch. It needs no id, since applying an update again changes nothing."""
         if not self.table.has_batch("base"):
             raise RuntimeError("Initialise the table before applying updates.")
-        self.table.merge(f"updates-{batch_id}", winning_updates(conform(updates, _UPDATE)), combine=winning_updates)
+        self.table.merge(uuid.uuid4().hex, winning_updates(conform(updates, _UPDATE)), combine=winning_updates)
 
     def read(self) -> DataFrame:
         """The current transactions; ``update_id`` is null on those that were never corrected."""

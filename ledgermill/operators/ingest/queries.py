@@ -74,8 +74,8 @@ def upsert_transactions(
     table = corrections.CorrectedTransactions(spark, output_dir or fresh_folder(spark, "corrected-transactions"))
     table.initialise(read_transactions(spark, data_dir))
     updates = read_table(spark, data_dir, "txn_updates")
-    for batch_id, batch in enumerate(arrival_batches(updates, ARRIVAL_COLUMNS["txn_updates"], batches)):
-        table.apply(batch_id, batch)
+    for batch in arrival_batches(updates, ARRIVAL_COLUMNS["txn_updates"], batches):
+        table.apply(batch)
     return table.read()
 
 

@@ -55,6 +55,16 @@ class RowSample:
         picks = range(self.rows_per_slice, ordered.num_rows, self.rows_per_slice)
         return ordered.take(pa.array(picks, pa.int64())).to_pylist()
 
+    def hot_values(self, key: str) -> set:
+        """The values of ``key`` that fill at least one whole slice."""
+        return {value for value, cuts in Counter(cut[key] for cut in self.cuts([key])).items() if cuts > 1}
+
+    def is_hot(self, key: str) -> Column:
+        """Whether a row has one of the :meth:`hot_values`; never null."""
+        hot = self.hot_values(key)
+        is_listed = F.col(key).isin(sorted(hot - {None}))
+        return F.isnull(key) | is_listed if None in hot else F.isnotnull(key) & is_listed
+
     def has_crowded_copies(self) -> bool:
         """True if copies of a single row would fill more than two slices."""
         copies = self.table.group_by(self.table.column_names).aggregate([([], "count_all")])["count_all"]
@@ -127,12 +137,11 @@ class SlicedWindow:
         self._slice = "_".join(["_slice", *self._keys, order[0]])
         self._slice_keys = [*self._keys, self._slice]
 
+        self._is_hot = sample.is_hot(key) if key else F.lit(True)
         cuts = sample.cuts(position)
-        self._is_hot = F.lit(True)
         if key:
-            hot = {value for value, count in Counter(cut[key] for cut in cuts).items() if count > 1}
+            hot = sample.hot_values(key)
             cuts = [cut for cut in cuts if cut[key] in hot]
-            self._is_hot = F.col(key).isin(sorted(hot - {None})) | (F.isnull(key) & (None in hot))
         self._position = F.when(self._is_hot, F.struct(*position))
         self._search_tree = _search_tree(cuts, rows.select(position).schema)
 

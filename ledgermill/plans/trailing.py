@@ -1,44 +1,69 @@
-"""Totals over a trailing span of time, as of every event of a key."""
+"""Totals over a trailing span of time, as of every event of a key.
+
+Spark adds up a sliding range frame afresh for every row, which is quadratic in the size of a key. Both methods here
+use running sums instead, and cost no more than a sort.
+"""
 
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import or_zero
 from ledgermill.functions.dates import span_micros
 from ledgermill.functions.money import total_micros
 from ledgermill.plans.sliced_window import RowSample, SlicedWindow, running_sum
 
+_MEASURES = ("count", "micros")
+
 
 def trailing_totals(
     events: DataFrame, key: str, timestamp: str, amount: str, spans: Mapping[str, timedelta]
 ) -> DataFrame:
-    """One row per key and instant with ``count_now``, and ``count_<label>`` and ``micros_<label>`` per span.
+    """One row per key and instant, with ``count_<label>`` and ``micros_<label>`` for ``now`` and for each span.
 
     A span includes its end and excludes its start.
-
-    Spark adds up a sliding range frame afresh for every row, which is quadratic for a busy key. Here an event
-    enters a running sum when it happens and leaves it one span later, so the cost is that of a sort.
     """
-    # Steps are numbered so that, within an instant, old events leave before new ones enter.
-    delays = [*map(span_micros, spans.values()), 0]
-    entering = len(spans)
 
-    def steps(rows: DataFrame) -> DataFrame:
-        instants = F.array(*(F.unix_micros(timestamp) + delay for delay in delays))
-        return rows.select("*", F.posexplode(instants).alias("_step", "_instant")).drop(timestamp)
+    def per_instant(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "_at").agg(F.count("*").alias("count_now"), total_micros(amount).alias("micros_now"))
+
+    events = events.select(key, F.unix_micros(timestamp).alias("_at"), amount)
+    lengths = {label: span_micros(span) for label, span in spans.items()}
+    sample = RowSample.of(_entries_and_exits(events.drop(amount), lengths))
+    is_hot = sample.is_hot(key)
+
+    # An ordinary key fits one task, so its aggregation and its window can share a shuffle.
+    ordinary = _by_differences(per_instant(events.where(~is_hot).repartition(key)), key, lengths)
+    hot = _by_entries_and_exits(per_instant(events.where(is_hot)), sample, key, lengths)
+    return ordinary.unionByName(hot).withColumn(timestamp, F.timestamp_micros("_at")).drop("_at")
+
 
-    instants = events.groupBy(key, timestamp).agg(F.count("*").alias("count_now"), total_micros(amount).alias("_now"))
-    sample = RowSample.of(steps(events.select(key, timestamp)))
+def _by_differences(instants: DataFrame, key: str, lengths: Mapping[str, int]) -> DataFrame:
+    """Everything up to now, less everything up to one span ago. Needs all of a key's rows in one place."""
+    history = Window.partitionBy(key).orderBy("_at")
     totals = {}
-    for leaving, label in enumerate(spans):
-        sign = F.when(F.col("_step") == entering, 1).when(F.col("_step") == leaving, -1)
-        totals[f"count_{label}"] = running_sum(sign * F.col("count_now"))
-        totals[f"micros_{label}"] = running_sum(sign * F.col("_now"))
-    return (
-        SlicedWindow(steps(instants), sample, key, ["_instant", "_step"])
-        .running(**totals)
-        .where(F.col("_step") == entering)
-        .select(key, F.timestamp_micros("_instant").alias(timestamp), "count_now", *totals)
-    )
+    for label, length in lengths.items():
+        expired = history.rangeBetween(Window.unboundedPreceding, -length)
+        for measure in _MEASURES:
+            total = F.sum(f"{measure}_now")
+            totals[f"{measure}_{label}"] = total.over(history) - or_zero(total.over(expired))
+    return instants.withColumns(totals)
+
+
+def _by_entries_and_exits(instants: DataFrame, sample: RowSample, key: str, lengths: Mapping[str, int]) -> DataFrame:
+    """An event enters a running sum when it happens and leaves it one span later. More rows, but it can be sliced."""
+    is_entry = F.col("_step") == len(lengths)
+    totals = {}
+    for exit_step, label in enumerate(lengths):
+        sign = F.when(is_entry, 1).when(F.col("_step") == exit_step, -1)
+        totals |= {f"{measure}_{label}": running_sum(sign * F.col(f"{measure}_now")) for measure in _MEASURES}
+    timeline = SlicedWindow(_entries_and_exits(instants, lengths), sample, key, ["_at", "_step"])
+    return timeline.running(**totals).where(is_entry).select(*instants.columns, *totals)
+
+
+def _entries_and_exits(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Each row at its exit from every span and, as the last ``_step``, at its entry. So exits go first on ties."""
+    times = F.array(*(F.col("_at") + length for length in lengths.values()), "_at")
+    return rows.select(*rows.drop("_at").columns, F.posexplode(times).alias("_step", "_at"))

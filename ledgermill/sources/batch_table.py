@@ -23,7 +23,7 @@ from ledgermill.plans.staging import stage
 from ledgermill.sources.folders import Folder
 
 _PART = "part"
-_COMMIT_SUFFIX = ".json"
+_VERSION_DIGITS = 10
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -58,17 +58,19 @@ class BatchTable:
         self._commits = Folder(spark, f"{path}/_commits")
 
     def has_batch(self, batch_id: int | str) -> bool:
-        return any(name.partition("-")[2] == _commit_tail(batch_id) for name in self._commit_names())
+        return self._commits.count(f"{'?' * _VERSION_DIGITS}-{_escaped(batch_id)}.json") > 0
 
     def folders(self) -> dict[str, list[str]]:
         """The current folders of each partition, relative to the table's path."""
-        commits = self._commit_names()
-        return json.loads(self._commits.read_text(commits[-1])) if commits else {}
+        if not (version := self._version()):
+            return {}
+        (latest,) = self._commits.names(f"{version:0{_VERSION_DIGITS}d}-*.json")
+        return json.loads(self._commits.read_text(latest))
 
     def unused_folders(self) -> list[str]:
         """Folders that later batches replaced, or that a batch has written but not committed."""
         in_use = {folder for folders in self.folders().values() for folder in folders}
-        writes = (name for name in Folder(self._spark, self._path).names() if name.startswith("write-"))
+        writes = Folder(self._spark, self._path).names("write-*")
         stored = (folder for write in writes for folder in self._folders_of(write).values())
         return [f"{self._path}/{folder}" for folder in stored if folder not in in_use]
 
@@ -91,7 +93,7 @@ class BatchTable:
         """In one commit, drop the contents of ``partitions`` and add ``rows``."""
         if self.has_batch(batch_id):
             return
-        version, dropped = len(self._commit_names()), set(partitions)
+        version, dropped = self._version() + 1, set(partitions)
         folders = {partition: each for partition, each in self.folders().items() if partition not in dropped}
 
         write = f"write-{uuid.uuid4().hex}"
@@ -101,7 +103,7 @@ class BatchTable:
 
         for partition, folder in self._folders_of(write).items():
             folders.setdefault(partition, []).append(folder)
-        self._commits.write_text(f"{version:010d}-{_commit_tail(batch_id)}", json.dumps(folders))
+        self._commits.write_text(f"{version:0{_VERSION_DIGITS}d}-{_escaped(batch_id)}.json", json.dumps(folders))
 
     def merge(self, batch_id: int | str, changes: DataFrame, combine: Transform | None = None) -> None:
         """Upsert ``changes``, which has one row per key, rewriting only the partitions that hold those keys.
@@ -125,14 +127,15 @@ class BatchTable:
             updated = combine(stored.join(staged, "left_semi").unionByName(updated))
         self.replace(batch_id, touched, stored.join(staged, "left_anti").unionByName(updated))
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(_COMMIT_SUFFIX)]
+    def _version(self) -> int:
+        """Commit files are named ``<version>-<batch id>.json``, counting from 1."""
+        return self._commits.count("*.json")
 
     def _folders_of(self, write: str) -> dict[str, str]:
-        names = Folder(self._spark, f"{self._path}/{write}").names()
-        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")}
+        names = Folder(self._spark, f"{self._path}/{write}").names(f"{_PART}=*")
+        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
 
 
-def _commit_tail(batch_id: int | str) -> str:
-    """Escaped, because schedulers like to name their runs with colons and slashes."""
-    return quote(str(batch_id), safe="") + _COMMIT_SUFFIX
+def _escaped(batch_id: int | str) -> str:
+    """Schedulers like to name their runs with colons and slashes, which a file name cannot hold."""
+    return quote(str(batch_id), safe="")

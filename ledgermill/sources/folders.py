@@ -1,6 +1,7 @@
 """Listing and small text files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +11,17 @@ _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_type(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self._file_system.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str) -> int:
+        """Far quicker than :meth:`names` for a large folder, since no entry has to leave the JVM."""
+        return len(self._entries(pattern))
 
     def check_replaceable(self) -> None:
         """Guard against a mistyped output path: only earlier Spark output may be overwritten."""
@@ -27,7 +30,7 @@ class Folder:
             raise FileExistsError(f"Not replacing {self._path.toString()}: Spark did not write {foreign[0]!r}.")
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._path_type(self._path, name))
+        stream = self._file_system.open(self._hadoop.Path(self._path, name))
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -35,7 +38,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a new file. It appears whole or not at all."""
-        draft, final = (self._path_type(self._path, each) for each in (f".{name}.draft", name))
+        draft, final = (self._hadoop.Path(self._path, each) for each in (f".{name}.draft", name))
         stream = self._file_system.create(draft)
         try:
             stream.write(text.encode())
@@ -43,3 +46,8 @@ class Folder:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def _entries(self, pattern: str) -> Sequence:
+        if not self._file_system.exists(self._path):
+            return []
+        return self._file_system.listStatus(self._path, self._hadoop.GlobFilter(pattern))

@@ -24,7 +24,7 @@ class TransactionStore:
         self._path = path
 
     def load(self, batch: DataFrame) -> None:
-        """Replace the table's contents with the known columns of ``batch``."""
+        """Replace the table's contents with the known columns of ``batch``, which must not be read from this table."""
         publish(conform(batch), self._path)
 
     def load_by_date(self, batch: DataFrame) -> None:

@@ -88,12 +88,16 @@ class StreamJob(ABC):
         cut = (arrival_batches(rows, ARRIVAL_COLUMNS[table], batches) for table, rows in zip(self.inputs, histories))
         for number, deliveries in enumerate(zip(*cut)):
             for table, rows in zip(self.inputs, deliveries, strict=True):
-                folder = f"{self.landing_dir(table)}/backfill-{number}"
-                if "_SUCCESS" not in Folder(self.spark, folder).names():
-                    publish(rows.select(*self.inputs[table]), folder)
+                self._land_once(rows.select(*self.inputs[table]), f"{self.landing_dir(table)}/backfill-{number}")
             self.catch_up()
         return self.read()
 
+    def _land_once(self, rows: DataFrame, folder: str) -> None:
+        if "_SUCCESS" not in Folder(self.spark, folder).names():
+            publish(rows, folder)
+        elif self.spark.read.parquet(folder).count() != rows.count():
+            raise ValueError(f"{self.output_dir} was backfilled from another history; land new rows and catch up.")
+
 
 def _session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A copy of the session, since changing the shared one would affect every other query that uses it."""

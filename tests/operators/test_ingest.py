@@ -69,8 +69,8 @@ def test_updates_give_the_same_table_in_any_order_and_twice(spark, tmp_path, ord
     }
     stored = [payment(transaction_hash=name) for name in ("moved", "moved", "dropped", "kept", "kept")]
     CorrectedTransactions(spark, str(tmp_path)).initialise(transactions(spark, stored))
-    for batch_id, name in enumerate([*order, order[0]]):
-        CorrectedTransactions(spark, str(tmp_path)).apply(batch_id, table(spark, "txn_updates", batches[name]))
+    for name in [*order, order[0]]:
+        CorrectedTransactions(spark, str(tmp_path)).apply(table(spark, "txn_updates", batches[name]))
 
     corrected = CorrectedTransactions(spark, str(tmp_path)).read().orderBy("transaction_hash")
     assert tuples(corrected, "transaction_hash", "amount_usd", "update_id") == [
@@ -83,4 +83,4 @@ def test_updates_give_the_same_table_in_any_order_and_twice(spark, tmp_path, ord
 
 def test_updates_cannot_come_before_the_transactions(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Initialise"):
-        CorrectedTransactions(spark, str(tmp_path)).apply(0, table(spark, "txn_updates", []))
+        CorrectedTransactions(spark, str(tmp_path)).apply(table(spark, "txn_updates", []))

@@ -114,6 +114,13 @@ def test_deliveries_and_quarantine_account_for_every_feed_line(spark, awkward_di
     assert set(tuples(job.quarantine.read(), "reason")) == {("malformed",), ("no_hash",)}
 
 
+def test_a_second_backfill_from_a_grown_history_is_refused(spark, tmp_path):
+    job, history = ReviewAlerts(spark, str(tmp_path)), table(spark, "chain_transactions", [payment()])
+    job.backfill(history, batches=1)
+    with pytest.raises(ValueError, match="another history"):
+        job.backfill(history.union(history), batches=1)
+
+
 def test_a_running_query_keeps_its_table_current_with_few_state_partitions(spark, tmp_path):
     job, partitions = DailyKpis(spark, str(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
     arrival = table(spark, "chain_transactions", [payment()]).write.mode("append")

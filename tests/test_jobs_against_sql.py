@@ -1,19 +1,42 @@
 """Every job that SQL can state must agree with that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from ledgermill.catalog import jobs
+from ledgermill.catalog import Job, jobs
 from tests.support import NO_BROADCAST, assert_matches_sql, settings
 
 each_job = pytest.mark.parametrize("job", [job for job in jobs().values() if job.plain_sql], ids=lambda job: job.name)
 
 
+def compare_selected_jobs(request, spark, data_dir: str) -> dict[Job, Future]:
+    """On data this small a job mostly waits, so several run side by side. Each test then reports its own outcome."""
+
+    def compare(job: Job) -> None:
+        assert_matches_sql(job.run(spark, data_dir), job.plain_sql, data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def realistic_comparisons(request, spark, data_dir):
+    return compare_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles", **NO_BROADCAST}):
+        return compare_selected_jobs(request, spark, awkward_dir)
+
+
 @each_job
-def test_on_realistic_data(spark, data_dir, job):
-    assert_matches_sql(job.run(spark, data_dir), job.plain_sql, data_dir)
+def test_on_realistic_data(realistic_comparisons, job):
+    realistic_comparisons[job].result()
 
 
 @each_job
-def test_on_awkward_data_in_another_time_zone_without_broadcasts(spark, awkward_dir, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles", **NO_BROADCAST}):
-        assert_matches_sql(job.run(spark, awkward_dir), job.plain_sql, awkward_dir)
+def test_on_awkward_data_in_another_time_zone_without_broadcasts(awkward_comparisons, job):
+    awkward_comparisons[job].result()
