@@ -8,7 +8,6 @@ they stay on Spark's fast path for primitive types, which decimal sums leave.
 """
 
 import sys
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +34,6 @@ def mean_dollars(micro_dollars: ColumnOrName, count: ColumnOrName) -> Column:
     return F.try_divide(micro_dollars, column(count) * MICROS_PER_DOLLAR)
 
 
-def row_total_micros(amounts: Sequence[Column]) -> Column:
-    """The total of several amounts on one row, skipping missing ones."""
-    return sum(or_zero(micros(amount)) for amount in amounts)
-
-
 def sum_micros(amount: ColumnOrName) -> Column:
     """Aggregate: the amounts' total in micro-dollars, null without values."""
     return F.sum(micros(amount))

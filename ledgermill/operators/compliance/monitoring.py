@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import or_zero
 from ledgermill.functions.dates import micros_between, span_micros
-from ledgermill.functions.money import dollars, mean_dollars, micros, row_total_micros
+from ledgermill.functions.money import dollars, mean_dollars, micros
 from ledgermill.functions.rules import (
     HIGH_VALUE_USD,
     has_positive_amount,
@@ -52,16 +53,16 @@ def amount_spikes(
     The mean covers up to ``baseline_payments`` of them, and a sender needs ``min_history`` to be judged at all.
     """
     usable = is_confirmed() & has_sender() & has_timestamp() & has_positive_amount()
-    payments, sample = sliceable(transactions.where(usable).select("from_address", *TIME_ORDER))
-    history = SlicedWindow(payments, sample, "from_address", TIME_ORDER)
+    payments = transactions.where(usable).select("from_address", *TIME_ORDER, micros("amount_usd").alias("micros"))
+    history = SlicedWindow(*sliceable(payments), "from_address", TIME_ORDER)
     numbered = history.running(txn_number=row_number())
 
     baseline_count = F.least(F.col("txn_number") - 1, F.lit(baseline_payments))
-    baseline_micros = row_total_micros([F.get("earlier", index) for index in range(baseline_payments)])
+    baseline_micros = sum(or_zero(F.get("earlier", index)) for index in range(baseline_payments))
     # Multiplying out the mean keeps a payment of exactly ``factor`` times the baseline from tipping over.
-    is_spike = micros("amount_usd") * baseline_count > factor * baseline_micros
+    is_spike = F.col("micros") * baseline_count > factor * baseline_micros
     return (
-        history.previous(numbered, value="amount_usd", depth=baseline_payments, name="earlier")
+        history.previous(numbered, value="micros", depth=baseline_payments, name="earlier")
         .where(is_high_value(threshold) & (F.col("txn_number") > max(min_history, 1)) & is_spike)
         .select(
             "from_address",

@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import has_number, named, nan_as_null
+from ledgermill.functions.columns import has_number, named, nan_as_null, or_zero
 from ledgermill.functions.dates import utc_date
-from ledgermill.functions.money import dollars, mean_dollars, micros, row_total_micros
+from ledgermill.functions.money import dollars, mean_dollars, micros
 from ledgermill.functions.rules import has_sender, is_confirmed
 from ledgermill.plans.sliced_window import SlicedWindow, row_number, running_sum, sliceable
 from ledgermill.plans.top_rows import top_per_key
@@ -106,7 +106,7 @@ class PaymentWindows:
         recent = [F.col("amount_usd"), *earlier]
         priced = sum(amount.isNotNull().cast("int") for amount in recent)
         figures = {
-            "rolling_7d_avg_usd": mean_dollars(row_total_micros(recent), priced),
+            "rolling_7d_avg_usd": mean_dollars(sum(or_zero(micros(amount)) for amount in recent), priced),
             "prev_txn_usd": earlier[0],
             "amount_delta_usd": F.col("amount_usd") - earlier[0],
         }

@@ -8,7 +8,6 @@ only where the cuts fall, and so how evenly the work is shared.
 The rows are read more than once, so they must come from a deterministic plan.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,10 +17,10 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from ledgermill.functions.columns import ColumnOrName, column, named, or_false, or_zero
+from ledgermill.functions.columns import ColumnOrName, column, named, or_zero
 from ledgermill.plans.joins import join_null_safe
+from ledgermill.plans.range_buckets import RangeBuckets
 from ledgermill.plans.staging import shuffle_partitions, stage
 
 SLICES_PER_TASK = 8
@@ -37,7 +36,7 @@ class RowSample:
 
     table: pa.Table
     row_count: int
-    rows_per_slice: int
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, row_count: int | None = None) -> "RowSample":
@@ -47,12 +46,12 @@ class RowSample:
         slices = min(SLICES_PER_TASK * tasks, MAX_SLICES, row_count // MIN_ROWS_PER_SLICE + 1)
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(row_count, 1))
         table = rows.sample(fraction, seed=0).toArrow()
-        return cls(table, row_count, max(1, table.num_rows // slices))
+        return cls(table, row_count, max(1, min(slices, table.num_rows)))
 
     def cuts(self, order: Sequence[str]) -> list[dict]:
         """Evenly spaced rows of the sample in ascending order, nulls first."""
         ordered = self.table.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        picks = range(self.rows_per_slice, ordered.num_rows, self.rows_per_slice)
+        picks = [cut * ordered.num_rows // self.slices for cut in range(1, self.slices)]
         return ordered.take(pa.array(picks, pa.int64())).to_pylist()
 
     def hot_values(self, key: str) -> set:
@@ -68,7 +67,7 @@ class RowSample:
     def has_crowded_copies(self) -> bool:
         """True if copies of a single row would fill more than two slices."""
         copies = self.table.group_by(self.table.column_names).aggregate([([], "count_all")])["count_all"]
-        return max(copies.to_pylist(), default=0) > 2 * self.rows_per_slice
+        return max(copies.to_pylist(), default=0) > 2 * self.table.num_rows / self.slices
 
 
 def sliceable(rows: DataFrame) -> tuple[DataFrame, RowSample]:
@@ -143,7 +142,7 @@ class SlicedWindow:
             hot = sample.hot_values(key)
             cuts = [cut for cut in cuts if cut[key] in hot]
         self._position = F.when(self._is_hot, F.struct(*position))
-        self._search_tree = _search_tree(cuts, rows.select(position).schema)
+        self._buckets = RangeBuckets(rows.sparkSession, cuts, rows.select(position).schema)
 
         self._within_slice = Window.partitionBy(*self._slice_keys).orderBy(*self._order, *then_by)
         self._across_slices = Window.partitionBy(*self._keys).orderBy(self._slice)
@@ -218,14 +217,7 @@ class SlicedWindow:
         An existing one is kept, which lets successive methods share one shuffle and one sort.
         """
         target = self._rows if target is None else target
-        if self._slice in target.columns:
-            return target
-        # One projection per level keeps the binary search in generated code; a lambda would be interpreted.
-        target = target.withColumns({"_position": self._position, self._slice: F.lit(0)})
-        for level in self._search_tree:
-            goes_right = or_false(F.get(level, self._slice) <= F.col("_position"))
-            target = target.withColumn(self._slice, 2 * F.col(self._slice) + goes_right.cast("int"))
-        return target.drop("_position")
+        return target if self._slice in target.columns else self._buckets.assign(target, self._position, self._slice)
 
     @cached_property
     def _hot_rows(self) -> DataFrame:
@@ -235,10 +227,3 @@ class SlicedWindow:
         """Attach per-slice figures. Each hot key has at least two cuts, so under ``2 * MAX_SLICES`` rows."""
         per_slice = slices.select(*self._slice_keys, *named(figures))
         return join_null_safe(rows, F.broadcast(per_slice), self._slice_keys, "left")
-
-
-def _search_tree(cuts: list[dict], schema: StructType) -> list[Column]:
-    """Sorted cuts as the levels of a binary search tree, root first, each a constant array."""
-    strides = (2**bit for bit in reversed(range(len(cuts).bit_length())))
-    levels = (cuts[stride - 1 :: 2 * stride] for stride in strides)
-    return [F.from_json(F.lit(json.dumps(level, default=str)), ArrayType(schema)) for level in levels]
