@@ -41,10 +41,9 @@ class Lookup:
         """Like :meth:`join` for a table whose size is already known, which then need not be staged."""
         if size_bytes <= broadcast_limit(self._facts.sparkSession):
             return join_null_safe(self._facts, F.broadcast(other), self._keys, how)
-        is_hot = F.xxhash64(*self._keys).isin(self._hot_fingerprints)
         # The source partition also tells exact copies of a row apart, which no hash of its values would.
-        lane = F.when(is_hot, F.spark_partition_id() % self._lanes).otherwise(0)
-        every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, self._lanes - 1).otherwise(0)))
+        lane = F.when(self._is_hot, F.spark_partition_id() % self._lanes).otherwise(0)
+        every_lane = F.explode(F.sequence(F.lit(0), F.when(self._is_hot, self._lanes - 1).otherwise(0)))
         same_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         replicated = other.withColumns(same_types).withColumn("_lane", every_lane)
         salted = self._facts.withColumn("_lane", lane)
@@ -52,11 +51,11 @@ class Lookup:
         return join_null_safe(salted, replicated.hint("merge"), [*self._keys, "_lane"], how).drop("_lane")
 
     @cached_property
-    def _hot_fingerprints(self) -> list[int]:
-        """Hashes of at most ``lanes`` keys, among them every key with more than a lane's share of rows."""
+    def _is_hot(self) -> Column:
+        """True for about ``lanes`` keys at most, among them every key with more than a lane's share of rows."""
         # One task merges the tallies of all partitions, so their number is capped first.
         fingerprints = self._facts.select(fingerprint(*self._keys)).coalesce(self._lanes)
-        return fingerprints.stat.freqItems([FINGERPRINT], 1 / self._lanes).first()[0]
+        return fingerprint(*self._keys).isin(fingerprints.stat.freqItems([FINGERPRINT], 1 / self._lanes).first()[0])
 
 
 def lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
