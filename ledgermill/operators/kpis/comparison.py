@@ -10,7 +10,14 @@ from ledgermill.functions.dates import week_start
 from ledgermill.functions.money import share_pct
 from ledgermill.functions.rules import has_timestamp
 from ledgermill.operators.kpis.families import headline_figures, transaction_counters, transaction_kpis
-from ledgermill.operators.kpis.periods import CURRENT, PRIOR, of_role, rows_per_period, wants_comparison
+from ledgermill.operators.kpis.periods import (
+    CURRENT,
+    PRIOR,
+    of_role,
+    requested_periods,
+    rows_per_period,
+    wants_comparison,
+)
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.plans.joins import side_by_side
 
@@ -88,18 +95,16 @@ def compare_requested_periods(transactions: DataFrame, requests: DataFrame) -> D
     """
     counters = transaction_counters()
     days = STANDARD_COLUMNS.facts(transactions, ["chain"]).groupBy("chain", "_day").agg(*named(counters))
-    periods = (
+    requests = requests.where(wants_comparison())
+    compared = (
         rows_per_period(days, F.col("_day"), requests)
+        # A blank row for every period keeps those without transactions.
+        .unionByName(requested_periods(requests), allowMissingColumns=True)
         .groupBy("request_id", "role")
         .agg(*(F.sum(name).alias(name) for name in counters))
         .groupBy("request_id")
-        .agg(*(of_role(role, F.struct(*counters)).alias(role) for role in (CURRENT, PRIOR)))
+        .agg(*(of_role(role, F.struct(*named(headline_figures()))).alias(role) for role in (CURRENT, PRIOR)))
     )
-    compared = requests.where(wants_comparison()).join(periods, "request_id", "left")
-    for role in (CURRENT, PRIOR):
-        figures = F.struct(*named(headline_figures()))
-        compared = compared.select("*", f"{role}.*").withColumn(role, figures).drop(*counters)
-
     shown = {
         "transactions": "total_transactions",
         "volume_usd": "total_volume_usd",

@@ -14,6 +14,12 @@ def wants_comparison() -> Column:
     return F.isnotnull("prior_start") & F.isnotnull("prior_end")
 
 
+def requested_periods(requests: DataFrame) -> DataFrame:
+    """Two rows per request, one for each ``role``, with the period's ``start`` and ``end``."""
+    both = F.stack(F.lit(2), F.lit(CURRENT), "current_start", "current_end", F.lit(PRIOR), "prior_start", "prior_end")
+    return requests.select("request_id", "chain", both.alias("role", "start", "end"))
+
+
 def of_role(role: str, figures: Column) -> Column:
     """Aggregate over a request's periods: ``figures`` of the one with this role, or null if that has no row."""
     return F.first(F.when(F.col("role") == role, figures), ignorenulls=True)
@@ -25,13 +31,11 @@ def rows_per_period(rows: DataFrame, day: Column, requests: DataFrame) -> DataFr
     Both ends of a period are inclusive, and a request without a chain covers all rows. Periods are spelled out
     day by day, which turns the range condition into an equi-join.
     """
-    periods = F.stack(
-        F.lit(2), F.lit(CURRENT), "current_start", "current_end", F.lit(PRIOR), "prior_start", "prior_end"
-    )
     period_days = (
-        requests.select("request_id", F.col("chain").alias("_wanted_chain"), periods.alias("role", "start", "end"))
+        requested_periods(requests)
         .where(F.col("start") <= F.col("end"))
-        .select("request_id", "role", "_wanted_chain", F.explode(F.sequence("start", "end")).alias("_period_day"))
+        .withColumn("_period_day", F.explode(F.sequence("start", "end")))
+        .select("request_id", "role", F.col("chain").alias("_wanted_chain"), "_period_day")
     )
     return (
         lookup(rows.withColumn("_period_day", day), period_days, ["_period_day"])

@@ -1,7 +1,5 @@
 """How far addresses are from the riskiest senders."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +20,16 @@ def exposure_hops(transactions: DataFrame, threshold: float = HIGH_VALUE_USD) ->
 
 
 def hops_from(sources: DataFrame, payments: DataFrame) -> DataFrame:
-    """Breadth-first search from all distinct ``from_address`` values in ``sources`` at once.
+    """Breadth-first search from all ``sources`` at once, which has one row per ``from_address``.
 
     Gives ``address``, the fewest ``hops`` and the ``nearest_source``, the lowest one on ties.
     """
     steps = stage(payments.where(links_two_addresses()).select("from_address", "to_address").distinct())
     onward = Lookup(steps.frame, ["from_address"])
     frontier = stage(sources.select("from_address", F.lit(0).alias("hops"), F.col("from_address").alias("source")))
-    reached = frontier.frame
-    for hops in count(1):
-        if not frontier.row_count:
-            return reached.toDF("address", "hops", "nearest_source")
+    reached, hops = frontier.frame, 0
+    while frontier.row_count:
+        hops += 1
         frontier = stage(
             onward.join(frontier)
             .groupBy(F.col("to_address").alias("from_address"))
@@ -42,3 +39,4 @@ def hops_from(sources: DataFrame, payments: DataFrame) -> DataFrame:
         reached = reached.unionByName(frontier.frame)
         if hops % _HOPS_PER_REWRITE == 0:
             reached = stage(reached.hint("rebalance")).frame
+    return reached.toDF("address", "hops", "nearest_source")
