@@ -12,6 +12,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Turn ``{name: expression}`` into aliased columns for ``select`` or ``agg``."""
     return [expression.alias(name) for name, expression in columns.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgermill.functions.columns import named
+from ledgermill.functions.columns import named, quoted
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _FIELD_BYTES = 8
@@ -64,7 +64,7 @@ class Staged:
     @cached_property
     def _figures(self) -> dict[str, Any]:
         contents = {
-            f"_bytes_{field.name}": F.sum(F.octet_length(F.col(field.name).cast("string")))
+            f"_bytes_{field.name}": F.sum(F.octet_length(quoted(field.name).cast("string")))
             for field in self.frame.schema
             if isinstance(field.dataType, _VARIABLE_WIDTH)
         }

@@ -1,4 +1,4 @@
-"""Listing and small text files on whatever file system Spark reads: local, HDFS or an object store."""
+"""Listing and small files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import re
 from collections.abc import Sequence
@@ -37,11 +37,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, contents: bytes) -> None:
         """Add a new file. It appears whole or not at all."""
         draft, final = (self._hadoop.Path(self._path, each) for each in (f".{name}.draft", name))
         stream = self._file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
