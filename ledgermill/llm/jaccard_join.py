@@ -5,7 +5,7 @@
    copies into a group with about one comparison each.
 3. The index of segments and deletion variants yields every remaining candidate between different groups.
 
-Each candidate is verified on the whole sets, and no list is ever cut short. Words are runs of anything but ASCII white
+Each candidate's overlap is counted exactly, and no list is ever cut short. Words are runs of anything but ASCII white
 space, with A to Z lower-cased. Shingles are compared by 64-bit hashes.
 """
 
@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
-from ledgermill.llm.batches import list_array, with_computed
-from ledgermill.llm.frames import text_or_empty, unused_name
-from ledgermill.llm.segment_census import private_segments
-from ledgermill.llm.segment_index import Probes, contested, entries_of, splittable, unsettled_nodes
+from ledgermill.llm.batches import list_array, ship_library, with_computed
+from ledgermill.llm.frames import text_or_empty, unused_name, with_pinned
+from ledgermill.llm.segment_census import Census, take_census
+from ledgermill.llm.segment_index import Probes, entries_of, splittable
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
 from ledgermill.plans.components import connected_components
-from ledgermill.plans.staging import stage_as_table
+from ledgermill.plans.staging import Staged, stage_as_table
 from ledgermill.plans.top_rows import first_per_key
 
 # Narrow tables of up to this many rows are broadcast, which spares texts and shingle sets a shuffle.
@@ -65,7 +65,9 @@ class JaccardJoin:
 
         Unlike :meth:`components`, this grows with the square of a crowd of near copies, as its result does.
         """
-        links = self._verified(Probes(self._index(self._sets.withColumn("group", F.col("node")))).candidates())
+        sets = self._open_sets(self._nodes.withColumn("group", F.col("node")))
+        probes = self._probes(entries_of(sets, self._bands, deletions=True), sets)
+        links = self._verified(probes.candidates(), sets)
         ends = {"left_id": F.least("a_id", "b_id"), "right_id": F.greatest("a_id", "b_id")}
         return links.select(*named(ends), "similarity")
 
@@ -75,7 +77,7 @@ class JaccardJoin:
         special = stage_as_table(rows.where(~F.col("leads") | (F.col("count") > 1)), repeated=F.bool_or("leads"))
         key = unused_name(self.documents, "_row")
         keyed = self.documents.withColumn(key, _row_key())
-        listed = _broadcast_if_few(special.frame.withColumnRenamed("row", key))
+        listed = _broadcast_if_few(special.frame.withColumnRenamed("row", key), special.row_count)
         kept = keyed.join(listed, key, "left_anti")
         if special.metrics["repeated"]:
             repeats = keyed.join(listed.where("leads"), key, "left_semi").select(key, F.struct("*").alias("whole"))
@@ -91,37 +93,30 @@ class JaccardJoin:
         return self.documents.select(_row_key().alias("row"), text_or_empty("text").cast("binary").alias("text"))
 
     @cached_property
-    def _rows(self) -> DataFrame:
-        """Each row's set by its digest and size, with the slack that it has in its two bands."""
-        bands, words = self._bands, self.words_per_shingle
-
-        def describe(texts: pa.Array) -> list[pa.Array]:
-            sets = ShingleSets.of_texts(texts, words)
-            slacks = [bands.slack(sets.sizes, lower, with_larger=True) for lower in (False, True)]
-            return [pa.array(values) for values in (*sets.digests().T, sets.sizes, *slacks)]
-
-        columns = "digest long, digest_rest long, size long, own_slack long, lower_slack long"
-        return stage_as_table(with_computed(self._texts, [F.col("text")], columns, describe).drop("text")).frame
+    def _census(self) -> Census:
+        ship_library(self.documents.sparkSession)
+        return take_census(self._texts, self.words_per_shingle, self._bands)
 
     @cached_property
-    def _distinct(self) -> DataFrame:
+    def _distinct(self) -> Staged:
         """Each distinct set's ``first`` row, and a ``node`` number unless the census shows that it has no partner."""
-        total = self._rows.agg(or_zero(F.sum("size"))).first()[0]
-        private = private_segments(self._texts, self.words_per_shingle, self._bands, total)
-        sets = self._rows.where(F.col("size") > 0).groupBy(*_DIGEST, "size", "own_slack", "lower_slack")
+        sets = self._census.rows.where(F.col("size") > 0).groupBy(*_DIGEST, "size", "own_slack", "lower_slack")
         sets = sets.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
-        counted = sets.join(private, F.col("digest").bitwiseAND(~1) == F.col("owner"), "left")
+        counted = sets.join(self._census.private, F.col("digest").bitwiseAND(~1) == F.col("owner"), "left")
         is_alone = (or_zero("own") > F.col("own_slack")) & (or_zero("lower") > F.col("lower_slack"))
         columns = {
             "node": F.when(~is_alone, F.monotonically_increasing_id()),
             # The original of a crowd of near copies has the fewest segments to itself, and often the most copies.
             "oddness": (or_zero("own") + 1 / F.col("copies")) / F.col("size"),
         }
-        return stage_as_table(counted.select(*_DIGEST, "first", *named(columns))).frame
+        described = counted.select(*_DIGEST, "first", "size", "own_slack", *named(columns))
+        slack = or_zero(F.sum(F.when(F.isnotnull("node"), F.col("own_slack") + 1)))
+        return stage_as_table(described, nodes=F.count("node"), steps=slack)
 
     @cached_property
     def _nodes(self) -> DataFrame:
-        return self._distinct.where(F.isnotnull("node")).select(F.col("first").alias("row"), "node", "oddness")
+        nodes = self._distinct.frame.where(F.isnotnull("node"))
+        return nodes.select(F.col("first").alias("row"), "node", "size", "oddness")
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -131,67 +126,91 @@ class JaccardJoin:
             sets = ShingleSets.of_texts(texts, words)
             return [list_array(sets.shingles.view(np.int64), sets.sizes)]
 
-        texts = first_per_key(self._texts.join(_broadcast_if_few(self._nodes), "row"), ["node"], ["node"])
+        texts = first_per_key(self._texts.join(self._per_node(self._nodes), "row"), ["node"], ["node"])
         sets = with_computed(texts, [F.col("text")], "shingles array<long>", shingle)
-        return stage_as_table(sets.select("node", "row.doc_id", "shingles")).frame
+        return stage_as_table(sets.select("node", "row.doc_id", "size", "shingles")).frame
 
     @cached_property
     def _classified(self) -> DataFrame:
         """Each ``row`` with the ``first`` row of its set and the ``leader`` of its component."""
-        grouped = splittable(self._nodes.join(self._connected_groups(), "node"))
-        leaders = splittable(grouped.groupBy("group").agg(F.min("row").alias("leader")))
-        led = grouped.join(leaders, "group").select(F.col("row").alias("first"), "leader")
-        sets = splittable(self._distinct.join(led, "first", "left").select(*_DIGEST, "first", "leader"))
+        groups = self._connected_groups()
+        leaders = groups.groupBy("group").agg(F.min("row").alias("leader"))
+        led = groups.join(self._per_node(leaders), "group").select(F.col("row").alias("first"), "leader")
+        sets = self._distinct.frame.join(self._per_node(led), "first", "left").select(*_DIGEST, "first", "leader")
         columns = {"first": F.coalesce("first", "row"), "leader": F.coalesce("leader", "first", "row")}
-        return self._rows.join(sets, _DIGEST, "left").select("row", "size", *named(columns))
+        return self._census.rows.join(sets, _DIGEST, "left").select("row", "size", *named(columns))
 
     def _connected_groups(self) -> DataFrame:
-        """``node`` and ``group``, with one group for each component."""
-        links = stage_as_table(self._verified(self._pivot_candidates()).select("a", "b", "oddness")).frame
+        """The nodes with their ``group``, of which there is one for each component."""
+        links = stage_as_table(self._verified(self._pivot_candidates(), self._sets).select("a", "b", "oddness")).frame
         joined = links.groupBy(F.col("b").alias("node")).agg(F.min(F.struct("oddness", "a"))["a"].alias("group"))
-        groups = self._nodes.join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
-        groups, links = stage_as_table(groups).frame, links.select("a", "b")
+        groups = self._nodes.join(self._per_node(joined), "node", "left")
+        groups = stage_as_table(groups.withColumn("group", F.coalesce("group", "node"))).frame
+        open_sets = self._open_sets(groups)
 
-        grouped_sets = self._sets.join(_broadcast_if_few(groups), "node")
-        unsettled = _broadcast_if_few(stage_as_table(unsettled_nodes(grouped_sets, self._bands)).frame)
-        entries = self._index(grouped_sets.join(unsettled, "node", "left_semi"))
-        probes, affordable, earlier_cost = Probes(entries), entries.count(), inf
+        def merged_by(candidates: DataFrame, known: DataFrame) -> DataFrame:
+            found = self._verified(candidates, open_sets)
+            return self._merged(known, found.select("a", "b").union(links.select("a", "b")))
+
+        probes, earlier_cost = self._probes(entries_of(open_sets, self._bands, deletions=True), open_sets), inf
         # A crowd that is still in many groups makes the probes dear. Trials join its groups for as long as that helps.
         for seed in count():
-            if probes.cost <= affordable or probes.cost > 0.9 * earlier_cost:
+            if probes.cost <= self._distinct.metrics["steps"] or probes.cost > 0.9 * earlier_cost:
                 break
-            groups = _merged(groups, links.union(self._verified(probes.trial_candidates(seed)).select("a", "b")))
-            earlier_cost, probes = probes.cost, Probes(entries.drop("group").join(_broadcast_if_few(groups), "node"))
-        return _merged(groups, links.union(self._verified(probes.candidates()).select("a", "b")))
+            groups = merged_by(probes.trial_candidates(seed), groups)
+            regrouped = open_sets.drop("group").join(self._per_node(groups.select("node", "group")), "node")
+            earlier_cost, probes = probes.cost, self._probes(probes.entries, regrouped)
+        return merged_by(probes.candidates(), groups)
 
     def _pivot_candidates(self) -> DataFrame:
         """Each set ``b`` with the most central holder ``a`` of each of its first segments, and that one's oddness."""
-        marks = entries_of(self._sets.withColumn("group", F.col("node")), self._bands, deletions=False)
-        marks = marks.where(F.col("segment") < _PIVOT_SEGMENTS).select("node", "signature")
-        marks = splittable(marks.join(_broadcast_if_few(self._nodes.drop("row")), "node"))
-        pivots = splittable(marks.groupBy("signature").agg(F.min(F.struct("oddness", "node")).alias("pivot")))
-        met = marks.join(pivots, "signature").where(F.col("node") != F.col("pivot.node"))
+        marks = entries_of(self._sets, self._bands, deletions=False, first_segments=_PIVOT_SEGMENTS)
+        marks = splittable(marks.join(self._per_node(self._nodes), "node").select("node", "oddness", "signature"))
+        most_central = F.min(F.struct("oddness", "node"))
+        holders = marks.groupBy("signature").agg(most_central.alias("pivot"), F.count("*").alias("n"))
+        met = marks.join(splittable(holders.where("n > 1")), "signature").where(F.col("node") != F.col("pivot.node"))
         shared = met.groupBy(F.col("pivot.node").alias("a"), F.col("node").alias("b"), "pivot.oddness").count()
         # One segment in common is mostly an empty one or a stock phrase. If it is more, the index will tell.
         return shared.where(F.col("count") > 1).drop("count")
 
-    def _index(self, grouped_sets: DataFrame) -> DataFrame:
-        return stage_as_table(contested(entries_of(grouped_sets, self._bands, deletions=True))).frame
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
+    def _open_sets(self, groups: DataFrame) -> DataFrame:
+        """The sets, cut down to the shingles that occur outside their group, if these suffice for a partner there."""
+        grouped = self._sets.join(self._per_node(groups), "node")
+        held = grouped.select("node", "group", F.explode("shingles").alias("shingle"))
+        holders = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("several"))
+        exposed = held.join(splittable(holders.where("several")), "shingle", "left_semi").select("node", "shingle")
+        sets = exposed.groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
+        sets = sets.join(self._per_node(groups), "node").select("node", "row.doc_id", "size", "shingles", "group")
+        return stage_as_table(sets.where(100 * F.size("shingles").cast("long") >= self.percent * F.col("size"))).frame
+
+    def _probes(self, entries: DataFrame, open_sets: DataFrame) -> Probes:
+        unit = 100 + self.percent
+        budget = F.col("size") * (100 - self.percent) - (F.col("size") - F.size("shingles")) * unit
+        sizes = self._per_node(open_sets.groupBy("group").agg(F.count("*").alias("group_size")))
+        members = stage_as_table(open_sets.select("node", "group", budget.alias("budget")).join(sizes, "group")).frame
+        return Probes(entries, _broadcast_if_few(members, self._distinct.metrics["nodes"]), unit)
+
+    def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that are similar enough, with their documents' ids and ``similarity``."""
-        pairs = candidates = stage_as_table(candidates).frame
+        pairs, sets = candidates, sets.select("node", "doc_id", "size", "shingles")
         for end in ("a", "b"):
-            sets = self._sets.toDF(end, f"{end}_id", f"{end}_set")
-            if candidates.count() <= MAX_BROADCAST_ROWS:
-                sets = sets.join(F.broadcast(candidates.select(end)), end, "left_semi")
-            pairs = pairs.join(sets, end)
-        shared = F.explode(F.array(F.size(F.array_intersect("a_set", "b_set")).cast("long"))).alias("shared")
-        sizes = (F.size("a_set").cast("long") + F.size("b_set")).alias("sizes")
-        union = F.col("sizes") - F.col("shared")
-        measured = pairs.select(*candidates.columns, "a_id", "b_id", sizes, shared)
-        similar = measured.where(100 * F.col("shared") >= self.percent * union)
-        return similar.withColumn("similarity", F.col("shared") / union)
+            pairs = pairs.join(sets.toDF(end, f"{end}_id", f"{end}_size", f"{end}_set"), end)
+        pairs = with_pinned(pairs, "shared", F.size(F.array_intersect("a_set", "b_set")).cast("long"))
+        union = F.col("a_size") + F.col("b_size") - F.col("shared")
+        similar = pairs.where(100 * F.col("shared") >= self.percent * union)
+        return similar.select(*candidates.columns, "a_id", "b_id", (F.col("shared") / union).alias("similarity"))
+
+    def _merged(self, groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after joining those between whose nodes there is a link."""
+        for end in ("a", "b"):
+            links = links.join(self._per_node(groups.select("node", "group").toDF(end, f"group_{end}")), end)
+        renamed = connected_components(links, "group_a", "group_b").toDF("group", "component")
+        merged = groups.join(self._per_node(renamed), "group", "left")
+        return stage_as_table(merged.withColumn("group", F.coalesce("component", "group")).drop("component")).frame
+
+    def _per_node(self, narrow: DataFrame) -> DataFrame:
+        """A table with at most one short row per node, as the side of a join that the other side looks up."""
+        return F.broadcast(narrow) if self._distinct.metrics["nodes"] <= MAX_BROADCAST_ROWS else splittable(narrow)
 
 
 def _row_key() -> Column:
@@ -199,15 +218,5 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(text_or_empty("text")).alias("text"))
 
 
-def _broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after joining those between whose nodes there is a link."""
-    group_of = _broadcast_if_few(groups)
-    for end in ("a", "b"):
-        links = links.join(group_of.toDF(end, f"group_{end}"), end)
-    renamed = splittable(connected_components(links, "group_a", "group_b").toDF("group", "component"))
-    merged = groups.join(renamed, "group", "left").select("node", F.coalesce("component", "group").alias("group"))
-    return stage_as_table(merged).frame
+def _broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
+    return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow

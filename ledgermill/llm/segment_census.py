@@ -6,45 +6,81 @@ per task. Each task first reduces a signature to one entry, which keeps a common
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgermill.functions.columns import or_zero
 from ledgermill.llm.batches import slices
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
+from ledgermill.plans.staging import stage_as_table
 
-SHINGLES_PER_BUCKET = 3_000_000
+TEXT_BYTES_PER_BUCKET = 20_000_000
 _ENTRIES_PER_FLUSH = 500_000
 _SEVERAL_OWNERS = 0
+_SET_FIELDS = ("digest", "digest_rest", "size", "own_slack", "lower_slack")
 
 
-def private_segments(texts: DataFrame, words_per_shingle: int, bands: Bands, total_shingles: int) -> DataFrame:
-    """``owner`` (a set's first digest without its last bit) and its private segments in its ``own`` and ``lower`` band.
+class Census(NamedTuple):
+    """``rows`` gives each ``row`` its set's two digests, its size, and its slack in its own band and the one below.
 
-    Copies of a set are one owner. Signatures are shortened within a bucket, which can only lower a count.
+    ``private`` counts the private segments in those bands for each ``owner``: a first digest without its last bit.
     """
-    buckets = total_shingles // SHINGLES_PER_BUCKET + 1
+
+    rows: DataFrame
+    private: DataFrame
+
+
+def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Census:
+    """Shingle each ``row``'s ``text`` once. Signatures are shortened within a bucket, which can only lower a count."""
+    buckets = texts.agg(or_zero(F.sum(F.octet_length("text") + 64))).first()[0] // TEXT_BYTES_PER_BUCKET + 1
+    described = StructType([texts.schema["row"], *(StructField(name, LongType()) for name in _SET_FIELDS)])
+    described = StructField("described", described.toNullable())
+    sent = StructType([*StructType.fromDDL("bucket long, signatures binary, owners binary"), described])
+    counted = StructType([*StructType.fromDDL("owner long, own int, lower int"), described])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, owners = [], []
         for rows in slices(batches, "text"):
             sets = ShingleSets.of_texts(rows["text"], words_per_shingle)
-            keys = sets.digests()[:, 0] & ~1
+            digest, digest_rest = sets.digests().T
+            slacks = (bands.slack(sets.sizes, lower) for lower in (False, True))
+            figures = map(pa.array, (digest, digest_rest, sets.sizes, *slacks))
+            descriptions = pa.StructArray.from_arrays([rows["row"], *figures], described.dataType.names)
+            # The descriptions only ride along, so that the texts need not be read again. Any bucket will do.
+            yield _padded(sent, bucket=(digest[0] // 2 + np.arange(len(rows))) % buckets, described=descriptions)
             for lower in (False, True):
-                segments = bands.segments(sets, lower)
+                segments = bands.segments(sets, bands.band(sets.sizes, lower))
                 signatures.append(segments.signature[~segments.is_empty])
-                owners.append(keys[segments.row[~segments.is_empty]] | lower)
+                owners.append(digest[segments.row[~segments.is_empty]] & ~1 | lower)
             if sum(map(len, owners)) >= _ENTRIES_PER_FLUSH:
-                yield _parcels(np.concatenate(signatures), np.concatenate(owners), buckets)
+                yield _padded(sent, **_parcels(np.concatenate(signatures), np.concatenate(owners), buckets))
                 signatures, owners = [], []
         if owners:
-            yield _parcels(np.concatenate(signatures), np.concatenate(owners), buckets)
+            yield _padded(sent, **_parcels(np.concatenate(signatures), np.concatenate(owners), buckets))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        counts = _count_private(bucket["signatures"].drop_null(), bucket["owners"].drop_null())
+        descriptions = bucket["described"].combine_chunks().drop_null()
+        return pa.Table.from_batches([_padded(counted, **counts), _padded(counted, described=descriptions)])
+
+    result = stage_as_table(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, counted)).frame
+    totals = (F.sum(band).alias(band) for band in ("own", "lower"))
+    return Census(
+        result.where(F.isnull("owner")).select("described.*"),
+        result.where(F.isnotnull("owner")).groupBy("owner").agg(*totals),
+    )
+
 
-    parcels = texts.select("text").mapInArrow(scatter, "bucket long, signatures binary, owners binary")
-    counts = parcels.groupBy("bucket").applyInArrow(_count_private, "owner long, own int, lower int")
-    return counts.groupBy("owner").agg(F.sum("own").alias("own"), F.sum("lower").alias("lower"))
+def _padded(schema: StructType, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A batch with nulls in the columns that are not given."""
+    fields, rows = to_arrow_schema(schema), len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in fields], schema=fields)
 
 
 def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +91,7 @@ def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
     return signatures[starts], np.where(least == greatest, least, _SEVERAL_OWNERS)
 
 
-def _parcels(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _parcels(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> dict[str, pa.Array | np.ndarray]:
     signatures, owners = _sole_owners(signatures, owners)
     bucket = (signatures >> 32) % buckets
     # Runs of one owner compress well.
@@ -65,17 +101,17 @@ def _parcels(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Rec
     starts = _run_starts(bucket)
     runs = list(pairwise([*starts, len(bucket)]))
     packed = (pa.array([each[at:end].tobytes() for at, end in runs], pa.binary()) for each in (signatures, owners))
-    return pa.record_batch([pa.array(bucket[starts]), *packed], names=["bucket", "signatures", "owners"])
+    return dict(zip(("bucket", "signatures", "owners"), (bucket[starts], *packed)))
 
 
-def _count_private(parcels: pa.Table) -> pa.Table:
-    signatures = np.frombuffer(b"".join(parcels["signatures"].to_pylist()), np.int32)
-    owners = _sole_owners(signatures, np.frombuffer(b"".join(parcels["owners"].to_pylist()), np.int64))[1]
+def _count_private(packed_signatures: pa.ChunkedArray, packed_owners: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    signatures = np.frombuffer(b"".join(packed_signatures.to_pylist()), np.int32)
+    owners = _sole_owners(signatures, np.frombuffer(b"".join(packed_owners.to_pylist()), np.int64))[1]
     owners = np.sort(owners[owners != _SEVERAL_OWNERS])
     starts = _run_starts(owners & ~1)
     lower = np.add.reduceat(owners & 1, starts)
     own = np.diff(starts, append=len(owners)) - lower
-    return pa.table({"owner": owners[starts] & ~1, "own": own.astype(np.int32), "lower": lower.astype(np.int32)})
+    return {"owner": owners[starts] & ~1, "own": own.astype(np.int32), "lower": lower.astype(np.int32)}
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

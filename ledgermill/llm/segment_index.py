@@ -1,17 +1,20 @@
 """The inverted index of segments and their one-deletion neighbourhoods, and the cheapest complete way to probe it.
 
-A set *probes* for partners no larger than itself. Looking up a segment among whole segments (step 1) finds all sets
-that do not differ there. Also looking across one deletion (step 2) finds those that differ by one shingle. A partner
-that escapes ``slack + 1`` steps would differ by more than the slack, so a set may take whichever steps cost least.
+Sets belong to *groups* that are known to be connected, and only partners in other groups are sought. Shingles that no
+other group has are certain differences. They are left out, and what remains of a set's share of the slack is its
+*budget*. Two linked sets differ by no more than their budgets together, and the one with the smaller budget probes.
 
-Sets belong to *groups* that are known to be connected. Partners within a group cost nothing and are never listed.
+Looking up a segment among whole segments (step 1) finds all sets that do not differ there. Also looking across one
+deletion (step 2) finds those that differ by one shingle. A partner that escapes n steps differs by n at least. So a set
+takes its cheapest steps first, and each later one only against the partners whose budget could have got them so far.
 """
 
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
@@ -20,50 +23,32 @@ from ledgermill.llm.shingle_segments import Bands, ShingleSets
 from ledgermill.plans.staging import stage_as_table
 
 _LIST = ["signature", "is_whole"]
-_ENTRY = "node long, group long, size int, lower boolean, spare int, segment int, signature long, is_whole boolean"
+_LEVEL = [*_LIST, "budget"]
 
 
-def entries_of(sets: DataFrame, bands: Bands, *, deletions: bool) -> DataFrame:
-    """One row per segment of the sets (``node``, ``group``, ``shingles``), and optionally per deletion variant.
+def entries_of(sets: DataFrame, bands: Bands, *, deletions: bool, first_segments: float = inf) -> DataFrame:
+    """One row per segment of each ``node``'s ``shingles``, and optionally per deletion variant.
 
-    ``spare`` is how many steps a set can leave out: of two per segment when it probes with deletions, and otherwise of
-    one per segment when it has to rule out smaller and larger partners alike.
+    The bands follow the set's ``size``. ``segments`` is how many it has in its own or in the ``lower`` band.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "shingles"):
-            some = ShingleSets.of_lists(rows["shingles"])
             for lower in (False, True):
-                found = bands.segments(some, lower, deletions=deletions)
-                steps = bands.segment_count(bands.band(some.sizes, lower)) * (2 if deletions else 1)
-                spare = steps - bands.slack(some.sizes, lower, with_larger=not deletions) - 1
-                yield pa.record_batch(
-                    {
-                        "node": rows["node"].take(found.row),
-                        "group": rows["group"].take(found.row),
-                        "size": some.sizes.astype(np.int32)[found.row],
-                        "lower": np.full(len(found.row), lower),
-                        "spare": spare.astype(np.int32)[found.row],
-                        "segment": found.number.astype(np.int32),
-                        "signature": found.signature,
-                        "is_whole": found.is_whole,
-                    }
-                )
-
-    return sets.select("node", "group", "shingles").mapInArrow(explode, _ENTRY)
-
-
-def contested(entries: DataFrame) -> DataFrame:
-    """The entries whose signature could bring two groups together."""
-    matters = (F.min("group") != F.max("group")) & F.bool_or("is_whole")
-    signatures = entries.groupBy("signature").agg(matters.alias("matters")).where("matters").select("signature")
-    return entries.join(splittable(signatures), "signature", "left_semi")
-
-
-def unsettled_nodes(sets: DataFrame, bands: Bands) -> DataFrame:
-    """The sets that whole segments alone cannot clear of having a partner in another group."""
-    shared = contested(entries_of(sets, bands, deletions=False)).groupBy("node", "lower", "spare").count()
-    return shared.where(F.col("count") > F.col("spare")).select("node")
+                band = bands.band(rows["size"].to_numpy(), lower)
+                found = bands.segments(ShingleSets.of_lists(rows["shingles"]), band, deletions=deletions)
+                entries = {
+                    "node": rows["node"].take(found.row),
+                    "lower": np.full(len(found.row), lower),
+                    "segments": bands.segment_count(band)[found.row],
+                    "segment": found.number,
+                    "signature": found.signature,
+                    "is_whole": found.is_whole,
+                }
+                yield pa.record_batch(entries).filter(found.number < first_segments)
+
+    schema = "node long, lower boolean, segments long, segment long, signature long, is_whole boolean"
+    return sets.select("node", "size", "shingles").mapInArrow(explode, schema)
 
 
 def splittable(frame: DataFrame) -> DataFrame:
@@ -72,53 +57,106 @@ def splittable(frame: DataFrame) -> DataFrame:
 
 
 class Probes:
-    """The cheapest steps of every set, given the :func:`contested` entries. ``cost`` counts the postings they read."""
-
-    def __init__(self, entries: DataFrame):
-        self._postings = entries.where(~F.col("lower")).select(*_LIST, "group", "node", "size")
-        self._lists = splittable(self._postings.groupBy(*_LIST, "group").agg(F.count("*").alias("own")))
-        totals = splittable(self._lists.groupBy(*_LIST).agg(F.sum("own").alias("total")))
-
-        # A whole segment is looked up among whole ones and among variants; a variant only among whole ones.
-        step = F.explode(F.when(F.col("is_whole"), F.lit([1, 2])).otherwise(F.lit([2])))
-        lookups = entries.withColumn("step", step).withColumn("is_whole", (F.col("step") == 1) | ~F.col("is_whole"))
-        priced = lookups.join(totals, _LIST).join(self._lists, [*_LIST, "group"], "left")
-        priced = priced.withColumn("cost", F.col("total") - or_zero("own")).where(F.col("cost") > 0)
-        chosen = stage_as_table(_without_dearest_steps(priced), cost=F.sum("cost"))
-        self._chosen = chosen.frame
-        self.cost: int = chosen.metrics["cost"] or 0
+    """The lookups that every set has to make. ``cost`` estimates how many postings they read.
+
+    ``members`` gives each ``node`` of the entries its ``group``, that ``group_size`` and its ``budget``, in which one
+    shingle counts as ``unit``. Only sets without a negative budget are posted, since others are always the probers.
+    """
+
+    def __init__(self, entries: DataFrame, members: DataFrame, unit: int):
+        lengths = splittable(_list_lengths(entries.join(members, "node")))
+        contested = stage_as_table(entries.join(lengths, "signature")).frame
+        self.entries = contested.select(entries.columns)
+        self._postings = self.entries.select(*_LIST, "node").join(members, "node").where(F.col("budget") >= 0)
+
+        groups = {"first_group": F.min("group"), "last_group": F.max("group")}
+        levels = self._postings.groupBy(*_LEVEL).agg(_length(F.lit(True)).alias("length"), *named(groups))
+        lookups = _cheapest_lookups(contested.join(members, "node"), unit)
+        has_others = (F.col("first_group") != F.col("group")) | (F.col("last_group") != F.col("group"))
+        visits = lookups.join(levels, _LIST).where((F.col("budget") >= F.col("least_budget")) & has_others)
+        visits = visits.select("node", "group", *_LEVEL, _cost(F.col("length")).alias("cost"))
+        staged = stage_as_table(visits, cost=or_zero(F.sum("cost")))
+        self._visits = staged.frame
+        self.cost: float = staged.metrics["cost"]
 
     def candidates(self) -> DataFrame:
-        """``a`` and ``b`` for all sets of different groups that a probe brings together.
+        """``a`` and ``b`` for all sets of different groups that a lookup brings together.
 
-        A probe is matched with the other groups on its list before their members, so its own group is never read.
+        A lookup is matched with the other groups on its list before their members, so its own group is never read.
         """
-        others = {"group": "other_group", "node": "other", "size": "other_size"}
-        visits = self._chosen.join(self._lists.withColumnsRenamed(others), _LIST)
-        visits = visits.where(F.col("group") != F.col("other_group"))
-        met = visits.join(self._postings.withColumnsRenamed(others), [*_LIST, "other_group"])
-        is_smaller = F.array("other_size", "other") < F.array("size", "node")
-        return met.where(is_smaller).select(F.col("other").alias("a"), F.col("node").alias("b")).distinct()
+        others = self._postings.select(*_LEVEL, F.col("group").alias("other_group"), F.col("node").alias("other"))
+        met = self._visits.join(others.drop("other").distinct(), _LEVEL).where(F.col("group") != F.col("other_group"))
+        return _distinct_pairs(met.join(others, [*_LEVEL, "other_group"]), "other")
 
     def trial_candidates(self, seed: int) -> DataFrame:
-        """Like :meth:`candidates`, but with one member of each list, drawn by ``seed``."""
+        """Like :meth:`candidates`, but with one member of each list: that with most budget, or as drawn by ``seed``."""
         drawn = F.min_by(F.struct("node", "group"), F.xxhash64(F.lit(seed), "node")).alias("pivot")
-        met = self._chosen.join(splittable(self._postings.groupBy(*_LIST).agg(drawn)), _LIST)
-        met = met.where(F.col("group") != F.col("pivot.group"))
-        return met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
-
-
-def _without_dearest_steps(lookups: DataFrame) -> DataFrame:
-    """Leave out each set's ``spare`` dearest steps. A segment's second step is always left out before its first."""
-    probe = ["node", "lower"]
-    # Free lookups have no rows. A first step gets a row for its second, which has to be given up along with it.
-    stands_for = F.explode(F.sequence("step", F.lit(2)))
-    rows = lookups.select(*probe, "group", "size", "spare", "segment", *_LIST, "step", "cost", stands_for.alias("unit"))
-    rows = rows.withColumn("cost", F.when(F.col("unit") == F.col("step"), F.col("cost"))).repartition(*probe)
-    segment = Window.partitionBy(*probe, "segment")
-    prices = {f"price_{step}": F.sum(F.when(F.col("step") == step, F.col("cost"))).over(segment) for step in (1, 2)}
-    price = F.when(F.col("unit") == 1, F.col("price_1")).otherwise(F.greatest("price_1", "price_2"))
-    dearest_first = Window.partitionBy(*probe).orderBy(price.desc(), "segment", F.desc("unit"))
-    ranked = rows.select("*", *named(prices)).withColumn("place", F.dense_rank().over(dearest_first))
-    taken = ranked.where((F.col("place") > F.col("spare")) & F.isnotnull("cost"))
-    return taken.select("node", "group", "size", *_LIST, "cost")
+        met = self._visits.join(splittable(self._postings.groupBy(*_LEVEL).agg(drawn)), _LEVEL)
+        met = met.where(F.col("group") != F.col("pivot.group")).groupBy("node", *_LIST)
+        return _distinct_pairs(met.agg(F.max_by("pivot.node", "budget").alias("other")), "other")
+
+
+def _distinct_pairs(met: DataFrame, other: str) -> DataFrame:
+    return met.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
+
+
+def _length(is_listed: Column) -> Column:
+    """Aggregate: how many sets and about how many groups are on a list, and the largest budget among them."""
+    figures = {
+        "sets": F.count_if(is_listed),
+        "groups": F.sum(F.when(is_listed, 1 / F.col("group_size"))),
+        "budget": F.max(F.when(is_listed, F.col("budget"))),
+    }
+    return F.struct(*named(figures))
+
+
+def _cost(length: Column) -> Column:
+    """The prober's own group may fill a list, so only the sets beyond its size are sure to be others."""
+    return length["groups"] + F.greatest(length["sets"] - F.col("group_size"), F.lit(0))
+
+
+def _list_lengths(entries: DataFrame) -> DataFrame:
+    """The lists of ``wholes`` and of ``variants`` for each signature that could bring two groups together."""
+    is_posted, is_whole = F.col("budget") >= 0, F.col("is_whole")
+    lengths = {"wholes": _length(is_posted & is_whole), "variants": _length(is_posted & ~is_whole)}
+    matters = (F.min("group") != F.max("group")) & F.bool_or(is_whole) & F.bool_or(is_posted)
+    return entries.groupBy("signature").agg(matters.alias("matters"), *named(lengths)).where("matters").drop("matters")
+
+
+def _cheapest_lookups(entries: DataFrame, unit: int) -> DataFrame:
+    """Each lookup with the ``least_budget`` of a partner that could escape all the set's cheaper steps.
+
+    Steps that meet no other group are free and have no entries. A segment's second step never precedes its first.
+    """
+
+    def lookup(kind: str, applies: Column) -> Column:
+        found = {"is_whole": F.lit(kind == "wholes"), "cost": _cost(F.col(kind)), "most_budget": F.col(kind)["budget"]}
+        return F.when(applies & (found["most_budget"] >= F.abs("budget")), F.struct("signature", *named(found)))
+
+    is_whole = F.col("is_whole")
+    steps = {
+        "step_1": lookup("wholes", is_whole),
+        "step_2": F.coalesce(lookup("variants", is_whole), lookup("wholes", ~is_whole)),
+    }
+    prices = {"step_1": F.sum("step_1.cost"), "step_2": F.greatest(F.sum("step_1.cost"), F.sum("step_2.cost"))}
+    offers = (
+        F.struct(*named({"step": F.lit(step), "price": prices[step], "lookups": F.collect_list(step)}))
+        for step in steps
+    )
+    dearest_first = Window.partitionBy("node", "lower").orderBy(F.desc("price"), "segment", F.desc("step"))
+    cheaper_steps = 2 * F.col("segments") - F.row_number().over(dearest_first)
+    segment = ["node", "group", "group_size", "budget", "lower", "segments", "segment"]
+    return (
+        entries.select(*segment, *named(steps))
+        .dropna("all", subset=list(steps))
+        .repartition("node")
+        .groupBy(*segment)
+        .agg(F.array(*offers).alias("offers"))
+        .select(*segment, F.inline("offers"))
+        .withColumn("least_budget", F.greatest(cheaper_steps * unit - F.col("budget"), "budget"))
+        .select("node", "group", "group_size", "least_budget", F.inline(F.filter("lookups", _is_within_reach)))
+    )
+
+
+def _is_within_reach(lookup: Column) -> Column:
+    return lookup["most_budget"] >= F.col("least_budget")

@@ -92,15 +92,14 @@ class Bands:
         widest_slack = self._tops[band] * (100 - self.percent) / self.percent
         return np.where(band > 0, (_SPARE_SEGMENTS * widest_slack).astype(np.int64) + 2, 0)
 
-    def slack(self, sizes: np.ndarray, lower: bool, *, with_larger: bool) -> np.ndarray:
+    def slack(self, sizes: np.ndarray, lower: bool) -> np.ndarray:
         """The most shingles in which a set can differ from a partner that it meets in the band; -1 without a band."""
         band = self.band(sizes, lower)
-        partner = sizes * 100 // self.percent if with_larger and not lower else np.minimum(sizes, self._tops[band])
+        partner = self._tops[band] if lower else sizes * 100 // self.percent
         return np.where(band > 0, (sizes + partner) * (100 - self.percent) // (100 + self.percent), -1)
 
-    def segments(self, sets: ShingleSets, lower: bool, *, deletions: bool = False) -> Segments:
+    def segments(self, sets: ShingleSets, band: np.ndarray, *, deletions: bool = False) -> Segments:
         """A signature is the sum of the segment's shingles and a tag of its place, so a deletion is a subtraction."""
-        band = self.band(sets.sizes, lower)
         counts = self.segment_count(band)
         firsts = offsets_of(counts)[:-1]
         row = np.repeat(np.arange(len(band)), counts)

@@ -56,9 +56,9 @@ def comparisons(monkeypatch):
     """How many pairs each verification step was given."""
     counts, verify = [], JaccardJoin._verified
 
-    def counted(join, candidates):
+    def counted(join, candidates, sets):
         counts.append(candidates.count())
-        return verify(join, candidates)
+        return verify(join, candidates, sets)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counted)
     return counts
@@ -84,7 +84,7 @@ def test_pairs_equal_brute_force(spark, width, percent, edits_per_word):
 def test_every_size_has_more_segments_than_slack_and_reaches_its_smallest_partner(percent):
     bands, sizes = Bands(percent), np.arange(1, 100_000)
     for lower in (False, True):
-        assert (bands.segment_count(bands.band(sizes, lower)) > bands.slack(sizes, lower, with_larger=True)).all()
+        assert (bands.segment_count(bands.band(sizes, lower)) > bands.slack(sizes, lower)).all()
     smallest = bands.band(-(-sizes * percent // 100), False)
     assert ((smallest == bands.band(sizes, False)) | (smallest == bands.band(sizes, True))).all()
 
