@@ -9,7 +9,7 @@ from ledgermill.catalog import jobs
 from ledgermill.session import build_session
 from ledgermill.sources.tables import publish
 
-_READERS = {int: int, float: float, date: date.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:

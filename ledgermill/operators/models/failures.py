@@ -14,7 +14,7 @@ from ledgermill.functions.columns import or_false
 from ledgermill.functions.dates import utc_midnight
 from ledgermill.functions.money import log_scale
 from ledgermill.functions.rules import is_confirmed, is_failed
-from ledgermill.operators.models.fitting import TAGS, fit_probability, save_and_reload, tags
+from ledgermill.operators.models.fitting import TAGS, fit_probability, probability, save_and_reload, tags
 from ledgermill.plans.joins import lookup
 
 _PROFILE = ("chain", "tx_type", "has_fee", "log_fee", "log_amount")
@@ -34,7 +34,7 @@ def score_failures(model: PipelineModel, transactions: DataFrame) -> DataFrame:
     """Add ``failure_probability``. The status is not looked at."""
     profiled = _with_profile(transactions)
     predictions = model.transform(_with_tags(profiled.select(*_PROFILE).distinct()))
-    scores = predictions.select(*_PROFILE, F.col("prediction").alias("failure_probability"))
+    scores = predictions.select(*_PROFILE, probability().alias("failure_probability"))
     return lookup(profiled, scores, _PROFILE).select(*transactions.columns, "failure_probability")
 
 

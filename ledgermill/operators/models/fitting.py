@@ -1,25 +1,23 @@
-"""Regression pipelines shared by the models.
-
-They are generalised linear models because those fit in a handful of passes over the data, a linear one in a
-single pass, where gradient descent or boosting would take dozens.
-"""
+"""Regression pipelines shared by the models."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, column
-from ledgermill.plans.staging import stage
+from ledgermill.plans.staging import Staged, stage
 from ledgermill.sources.folders import Folder
 
 TAGS = "tags"
 
-# The solver handles at most 4,096 features. The rarest tags beyond this many act like unseen ones.
-_MAX_TAGS = 4000
+# A vocabulary has to be given a size, and no vector can be longer than this.
+_ALL_TAGS = 2**31 - 1
 # The weight of an all-zero example that keeps a fit defined even without any training data.
 _NEUTRAL_WEIGHT = 1e-3
 
@@ -30,16 +28,35 @@ def tags(categories: Mapping[str, ColumnOrName]) -> Column:
 
 
 def fit_probability(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel:
-    """Logistic regression of ``label`` on ``numbers`` and, if the examples have them, ``tags``.
+    """Logistic regression of ``label`` on ``numbers`` and, if the examples have them, any number of ``tags``.
 
     An example may stand for many: then ``weight`` is their count and ``label`` the share of positives.
     """
-    return _fit(examples, numbers, "binomial", neutral_label=0.5)
+    training = _training_set(examples, numbers, neutral_label=0.5)
+    share, weight = F.col("label"), F.col("weight")
+    outcomes = F.stack(F.lit(2), F.lit(1.0), share * weight, F.lit(0.0), (1 - share) * weight).alias("label", "weight")
+    rows = training.frame.select(*training.frame.drop("label", "weight").columns, outcomes).where("weight > 0")
+
+    inputs, encoders = list(numbers), []
+    if TAGS in examples.columns:
+        inputs.append("tag_flags")
+        encoders.append(CountVectorizer(inputCol=TAGS, outputCol="tag_flags", vocabSize=_ALL_TAGS, binary=True))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    regression = LogisticRegression(weightCol="weight", regParam=_penalty(training), tol=1e-5)
+    return Pipeline(stages=[*encoders, assembler, regression]).fit(rows)
+
+
+def probability() -> Column:
+    """The chance of a positive, on rows that a model from :func:`fit_probability` has transformed."""
+    return vector_to_array(F.col("probability"))[1]
 
 
 def fit_value(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel:
-    """Linear regression on examples like those of :func:`fit_probability`."""
-    return _fit(examples, numbers, "gaussian", neutral_label=0.0)
+    """Linear regression of ``label`` on ``numbers``, in a single pass."""
+    training = _training_set(examples, numbers, neutral_label=0.0)
+    regression = GeneralizedLinearRegression(weightCol="weight", regParam=_penalty(training))
+    assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
+    return Pipeline(stages=[assembler, regression]).fit(training.frame)
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
@@ -49,21 +66,16 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _fit(examples: DataFrame, numbers: Sequence[str], family: str, neutral_label: float) -> PipelineModel:
+def _training_set(examples: DataFrame, numbers: Sequence[str], neutral_label: float) -> Staged:
     neutral = {name: F.lit(0.0) for name in numbers} | {"label": F.lit(neutral_label), "weight": F.lit(_NEUTRAL_WEIGHT)}
-    inputs, encoders = list(numbers), []
     if TAGS in examples.columns:
         neutral[TAGS] = F.array(F.lit("neutral"))
-        inputs.append("tag_flags")
-        encoders.append(CountVectorizer(inputCol=TAGS, outputCol="tag_flags", vocabSize=_MAX_TAGS, binary=True))
     if "weight" not in examples.columns:
         examples = examples.withColumn("weight", F.lit(1.0))
-
     neutral_example = examples.sparkSession.range(0, 1, 1, 1).select(*neutral.values())
-    training = stage(examples.select(*neutral).union(neutral_example), weight=F.sum("weight"))
-    # A ridge penalty worth a few examples: it steadies rare categories and fades as the data grows.
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=10 / training.metrics["weight"], tol=1e-4
-    )
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    return Pipeline(stages=[*encoders, assembler, regression]).fit(training.frame)
+    return stage(examples.select(*neutral).union(neutral_example), weight=F.sum("weight"))
+
+
+def _penalty(training: Staged) -> float:
+    """A ridge penalty worth a few examples: it steadies rare categories and fades as the data grows."""
+    return 10 / training.metrics["weight"]

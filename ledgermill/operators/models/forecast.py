@@ -15,11 +15,13 @@ BASELINE_DAYS = 28
 SEASON_DAYS = 84
 
 
-def forecast_fee_revenue(transactions: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_fee_revenue(
+    transactions: DataFrame, first_day: date, days: int = 14, season_days: int = SEASON_DAYS
+) -> DataFrame:
     """Each chain's fee revenue for ``days`` from ``first_day``: actual, naive baseline and forecast.
 
     The baseline is the chain's mean day over the four weeks before. The forecast scales it by the weekday pattern
-    and the trend of the whole market, since a single chain's fees are too noisy to show either.
+    and the trend of the whole market over ``season_days``, since a single chain's fees are too noisy for that.
     """
     daily = stage(
         transactions.where(has_timestamp() & F.isnotnull("chain"))
@@ -38,7 +40,7 @@ def forecast_fee_revenue(transactions: DataFrame, first_day: date, days: int = 1
         .agg(mean_dollars(recent_micros, F.lit(BASELINE_DAYS)).alias("baseline_fee_usd"))
         .withColumn("day", F.explode(horizon))
         .withColumn("weekday", F.weekday("day"))
-        .join(F.broadcast(_market_pattern(history)), "weekday", "left")
+        .join(F.broadcast(_market_pattern(history, season_days)), "weekday", "left")
         .join(daily, ["chain", "day"], "left")
         .select(
             "chain",
@@ -50,17 +52,17 @@ def forecast_fee_revenue(transactions: DataFrame, first_day: date, days: int = 1
     )
 
 
-def _market_pattern(history: DataFrame) -> DataFrame:
+def _market_pattern(history: DataFrame, season_days: int) -> DataFrame:
     """At most seven rows: each weekday's ``weekday_factor`` against a mean day, and the market's ``daily_growth``.
 
     Both come from transaction counts, which are steadier than fees. Both are medians, so that a one-off surge or
-    outage leaves no trace. Growth compares each day with the same weekday six weeks earlier.
+    outage leaves no trace. Growth compares each day with the same weekday half a season earlier.
     """
-    lag_days = SEASON_DAYS // 2
+    lag_days = season_days // 2
     earlier = F.max("txns").over(Window.partitionBy("weekday").orderBy("offset").rangeBetween(-lag_days, -lag_days))
     season = Window.partitionBy()
     return (
-        history.where(F.col("offset") >= -SEASON_DAYS)
+        history.where(F.col("offset") >= -season_days)
         .groupBy("offset", F.weekday("day").alias("weekday"))
         .agg(F.sum("txns").alias("txns"))
         .withColumn("growth", (1 - earlier / F.col("txns")) / lag_days)

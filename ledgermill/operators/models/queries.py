@@ -49,8 +49,14 @@ def fee_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFA
     return forecast.forecast_fee_revenue(read_transactions(spark, data_dir), cutoff)
 
 
-def ab_uplift_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ab_uplift_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_share: float = 0.2,
+    as_of: date | None = None,
+) -> DataFrame:
     """Save a model of who responds to each treatment and mark the wallets worth rolling it out to."""
     model_dir = output_dir or fresh_folder(spark, "uplift-model")
-    assignments = read_table(spark, data_dir, "ab_assignments")
-    return uplift.wallet_uplift(assignments, read_transactions(spark, data_dir), model_dir)
+    assignments, transactions = read_table(spark, data_dir, "ab_assignments"), read_transactions(spark, data_dir)
+    return uplift.wallet_uplift(assignments, transactions, model_dir, holdout_share=holdout_share, as_of=as_of)

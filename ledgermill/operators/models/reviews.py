@@ -9,7 +9,7 @@ from ledgermill.functions.columns import nan_as_null, or_false, or_zero
 from ledgermill.functions.dates import utc_midnight
 from ledgermill.functions.money import log_scale
 from ledgermill.functions.rules import has_sender, has_timestamp, is_failed, is_high_value, is_just_under, needs_review
-from ledgermill.operators.models.fitting import fit_probability, save_and_reload
+from ledgermill.operators.models.fitting import fit_probability, probability, save_and_reload
 from ledgermill.plans.joins import lookup
 from ledgermill.plans.sliced_window import SlicedWindow, running_max, running_sum, sliceable
 from ledgermill.plans.staging import stage
@@ -67,5 +67,5 @@ def prioritise_reviews(reviews: DataFrame, transactions: DataFrame, cutoff: date
     model = fit_probability(verdicts.withColumn("label", (F.col("outcome") == ESCALATED).cast("double")), [*features])
     scored = save_and_reload(model, model_dir).transform(described.where(~is_past))
     return scored.select(
-        "review_id", "address", "prior_txns", "max_amount_usd", F.col("prediction").alias("escalation_probability")
+        "review_id", "address", "prior_txns", "max_amount_usd", probability().alias("escalation_probability")
     )

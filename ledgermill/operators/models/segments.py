@@ -13,7 +13,7 @@ from ledgermill.plans.staging import stage
 _TRAITS = ("txn_count", "volume_usd", "chains_used")
 
 
-def sender_segments(transactions: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def sender_segments(transactions: DataFrame, segments: int = 5, seed: int = 0, max_steps: int = 100) -> DataFrame:
     """Cluster senders by k-means on the standardised logarithms of their confirmed count, volume and chains.
 
     Segments are numbered from 0 by rising volume, so the numbers mean the same from one run to the next.
@@ -37,7 +37,7 @@ def sender_segments(transactions: DataFrame, segments: int = 5, seed: int = 0) -
         return (log_scale(trait) - mean) / spread if spread else F.lit(0.0)
 
     points = senders.frame.withColumn("features", array_to_vector(F.array(*map(standardised, _TRAITS))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=0.005).fit(points)
 
     volumes = [centre[_TRAITS.index("volume_usd")] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=volumes.__getitem__)

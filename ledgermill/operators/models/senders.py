@@ -12,52 +12,55 @@ from ledgermill.functions.columns import has_number, or_zero
 from ledgermill.functions.dates import micros_between, span_micros, utc_midnight
 from ledgermill.functions.money import log_scale, total_usd
 from ledgermill.functions.rules import has_sender, is_confirmed, is_high_value
-from ledgermill.operators.models.fitting import fit_probability, fit_value
+from ledgermill.operators.models.fitting import fit_probability, fit_value, probability
 
 HORIZON_DAYS = 28
 
 # Ages are capped here, so that a longer history at the later snapshot does not shift the features.
-_LOOKBACK_DAYS = 2 * HORIZON_DAYS
+LOOKBACK_DAYS = 2 * HORIZON_DAYS
 _FEATURES = ("idle_time", "tenure", "recent_pace", "earlier_pace", "missed_payments", "typical_size", "large_share")
 
 
-def predict_churn(transactions: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(transactions: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """For each sender who paid in the four weeks before ``cutoff``: the chance of no payment in the next four."""
-    training, current = (snapshot.where(F.col("recent_txns") > 0) for snapshot in _snapshots(transactions, cutoff))
+    snapshots = _snapshots(transactions, cutoff, lookback_days)
+    training, current = (snapshot.where(F.col("recent_txns") > 0) for snapshot in snapshots)
     churned = F.col("future_txns") == 0
     model = fit_probability(training.withColumn("label", churned.cast("double")), _FEATURES)
     return model.transform(current).select(
-        "from_address", "last_active_at", churned.alias("churned"), F.col("prediction").alias("churn_probability")
+        "from_address", "last_active_at", churned.alias("churned"), probability().alias("churn_probability")
     )
 
 
-def predict_volume(transactions: DataFrame, cutoff: date) -> DataFrame:
+def predict_volume(
+    transactions: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS, extrapolate: bool = False
+) -> DataFrame:
     """For each sender who paid before ``cutoff``: their volume in the next four weeks.
 
     The fit is on a log scale, so it predicts a typical outcome. Adding up predictions understates the total.
+    A straight line overshoots wildly for an exchange wallet, so without ``extrapolate`` it keeps to the range it saw.
     """
-    training, current = _snapshots(transactions, cutoff)
+    training, current = _snapshots(transactions, cutoff, lookback_days)
     model = fit_value(training.withColumn("label", log_scale("actual_volume_usd")), _FEATURES)
-    # A straight line would overshoot wildly for an exchange wallet, so it is held to the range that it has seen.
-    largest_seen = model.stages[-1].summary.predictions.agg(F.max("label")).first()[0]
-    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(largest_seen)))
+    ceiling = None if extrapolate else model.stages[-1].summary.predictions.agg(F.max("label")).first()[0]
+    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(ceiling)))
     return model.transform(current).select(
         "from_address", "past_volume_usd", "actual_volume_usd", predicted.alias("predicted_volume_usd")
     )
 
 
-def _snapshots(transactions: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    return _snapshot(transactions, cutoff - timedelta(days=HORIZON_DAYS)), _snapshot(transactions, cutoff)
+def _snapshots(transactions: DataFrame, cutoff: date, lookback_days: int) -> list[DataFrame]:
+    return [_snapshot(transactions, day, lookback_days) for day in (cutoff - timedelta(days=HORIZON_DAYS), cutoff)]
 
 
-def _snapshot(transactions: DataFrame, day: date) -> DataFrame:
+def _snapshot(transactions: DataFrame, day: date, lookback_days: int) -> DataFrame:
     """Each sender known by ``day``, with features from before it and outcomes from the four weeks after."""
     age = micros_between("timestamp", utc_midnight(day)) / span_micros(timedelta(days=1))
     is_past, amount = age > 0, F.col("amount_usd")
     horizon_end = utc_midnight(day + timedelta(days=HORIZON_DAYS))
 
     def capped(days: Column) -> Column:
-        return F.least(days, F.lit(float(_LOOKBACK_DAYS)))
+        return F.least(days, F.lit(float(lookback_days)))
 
     senders = (
         transactions.where(is_confirmed() & has_sender() & (F.col("timestamp") < horizon_end))
@@ -67,7 +70,7 @@ def _snapshot(transactions: DataFrame, day: date) -> DataFrame:
             capped(F.min(F.when(is_past, age))).alias("idle_days"),
             capped(F.max(age)).alias("known_days"),
             F.count_if(is_past & (age <= HORIZON_DAYS)).alias("recent_txns"),
-            F.count_if((age > HORIZON_DAYS) & (age <= _LOOKBACK_DAYS)).alias("earlier_txns"),
+            F.count_if((age > HORIZON_DAYS) & (age <= lookback_days)).alias("earlier_txns"),
             or_zero(F.avg(F.when(is_past & has_number(amount), log_scale(amount)))).alias("typical_size"),
             F.try_divide(F.count_if(is_past & is_high_value()), F.count_if(is_past)).alias("large_share"),
             total_usd(F.when(is_past, amount)).alias("past_volume_usd"),

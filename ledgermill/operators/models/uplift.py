@@ -1,66 +1,118 @@
 """Which wallets a treatment moves, learned from the experiments that tried it."""
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.rules import is_confirmed, is_high_value
+from ledgermill.functions.columns import named
+from ledgermill.functions.dates import micros_between, span_micros, utc_date, utc_midnight
+from ledgermill.functions.rules import has_sender, is_confirmed, is_high_value
 from ledgermill.operators.experiments.arms import ARMS
 from ledgermill.operators.experiments.wallets import OBSERVATION_PERIOD, member_totals
-from ledgermill.operators.models.fitting import TAGS, fit_probability, save_and_reload, tags
+from ledgermill.operators.models.fitting import TAGS, fit_probability, probability, save_and_reload, tags
+from ledgermill.plans.joins import lookup
 from ledgermill.plans.staging import stage
 
-HISTORY = timedelta(days=28)
-# One wallet in this many is kept out of training, so that the targeting can be checked on it.
-HOLDOUT_ONE_IN = 5
-_TOP_ACTIVITY_BAND = 4
+_PROFILE = ("activity", "large")
+
+
+@dataclass(frozen=True)
+class Traits:
+    """What the model knows of a wallet: its payments during ``history``, and whether one of them was large.
+
+    Activity bands double in width: no payment, one, two or three, and so on. ``top_band`` is open-ended.
+    """
+
+    history: timedelta = timedelta(days=28)
+    top_band: int = 4
+
+    def profile(self) -> dict[str, Column]:
+        activity = F.least(F.ceil(F.log2(F.col("prior_txns") + 1)), F.lit(self.top_band))
+        return {"activity": activity, "large": F.col("prior_large_txns") > 0}
+
+
+DEFAULT_TRAITS = Traits()
 
 
 def wallet_uplift(
-    assignments: DataFrame, transactions: DataFrame, model_dir: str, min_uplift: float = 0.05
+    assignments: DataFrame,
+    transactions: DataFrame,
+    model_dir: str,
+    min_uplift: float = 0.05,
+    holdout_share: float = 0.2,
+    as_of: date | None = None,
+    traits: Traits = DEFAULT_TRAITS,
 ) -> DataFrame:
-    """For every member of every experiment: the chance of paying under each arm, and the difference.
+    """For every experiment and wallet: the chance of paying under each arm, and the difference.
 
-    One logistic model is fitted on the wallets' activity before exposure, crossed with experiment and arm, and then
-    asked about both arms. ``target`` marks the wallets whose chance the treatment raises by ``min_uplift`` or more.
+    One logistic model is fitted on the members' traits at exposure, crossed with experiment and arm, and then asked
+    about both arms. ``target`` marks the wallets whose chance the treatment raises by ``min_uplift`` or more.
+    ``holdout_share`` of the members are kept out of training so that the targeting can be checked; 0 uses them all.
+
+    Senders outside an experiment, to whom a rollout would go, have no ``arm`` and no outcome. They are described at
+    the start of ``as_of``, by default the day of the last exposure.
     """
     before = ~F.col("exposed")
+    lottery = F.pmod(F.xxhash64("from_address"), 2**32) / 2**32
     members = stage(
         member_totals(
             assignments,
             transactions.where(is_confirmed()),
-            HISTORY,
+            traits.history,
             OBSERVATION_PERIOD,
             prior_txns=before.cast("int"),
             prior_large_txns=(before & is_high_value()).cast("int"),
             later_txns=F.col("exposed").cast("int"),
-        ).withColumns(
-            {"converted": F.col("later_txns") > 0, "held_out": F.pmod(F.xxhash64("from_address"), HOLDOUT_ONE_IN) == 0}
-        )
-    ).frame
-
+        ).withColumns({"converted": F.col("later_txns") > 0, "held_out": lottery < holdout_share, **traits.profile()}),
+        last_day=utc_date(F.max("start")),
+    )
     combinations = (
-        members.where(~F.col("held_out"))
+        members.frame.where(~F.col("held_out"))
         .groupBy(_tags(F.col("arm")).alias(TAGS))
         .agg(F.avg(F.col("converted").cast("double")).alias("label"), F.count("*").alias("weight"))
     )
     model = save_and_reload(fit_probability(combinations, []), model_dir)
 
-    scored = members
-    for arm in ARMS:
-        predicted = model.transform(scored.withColumn(TAGS, _tags(F.lit(arm))))
-        scored = predicted.select(*scored.columns, F.col("prediction").alias(f"{arm}_probability"))
-    uplift = F.col("treatment_probability") - F.col("control_probability")
-    return scored.withColumns({"uplift": uplift, "target": uplift >= min_uplift}).drop(
-        "start", "prior_large_txns", "later_txns"
+    enrolled = _with_uplift(model, members.frame).drop("start", "prior_large_txns", "later_txns", *_PROFILE)
+    day = as_of or members.metrics["last_day"] or date.today()
+    everyone = score_wallets(model, members.frame, transactions, day, traits)
+    others = everyone.join(members.frame, ["experiment", "from_address"], "left_anti")
+    scored = enrolled.unionByName(others.withColumn("held_out", F.lit(False)), allowMissingColumns=True)
+    return scored.withColumn("target", F.col("uplift") >= min_uplift)
+
+
+def score_wallets(
+    model: PipelineModel, experiments: DataFrame, transactions: DataFrame, as_of: date, traits: Traits = DEFAULT_TRAITS
+) -> DataFrame:
+    """The uplift of each ``experiment``'s treatment for every sender, enrolled or not, at the start of ``as_of``.
+
+    The model is asked once for each experiment and each of the few profiles.
+    """
+    age = micros_between("timestamp", utc_midnight(as_of))
+    is_recent = is_confirmed() & (age > 0) & (age <= span_micros(traits.history))
+    counts = {"prior_txns": F.count_if(is_recent), "prior_large_txns": F.count_if(is_recent & is_high_value())}
+    wallets = stage(transactions.where(has_sender()).groupBy("from_address").agg(*named(counts))).frame
+    profiles = (
+        experiments.select("experiment")
+        .distinct()
+        .withColumn("activity", F.explode(F.sequence(F.lit(0), F.lit(traits.top_band))))
+        .withColumn("large", F.explode(F.lit([False, True])))
     )
+    scored = lookup(wallets.withColumns(traits.profile()), _with_uplift(model, profiles), _PROFILE)
+    return scored.drop("prior_large_txns", *_PROFILE)
+
+
+def _with_uplift(model: PipelineModel, profiles: DataFrame) -> DataFrame:
+    for arm in ARMS:
+        predicted = model.transform(profiles.withColumn(TAGS, _tags(F.lit(arm))))
+        profiles = predicted.select(*profiles.columns, probability().alias(f"{arm}_probability"))
+    return profiles.withColumn("uplift", F.col("treatment_probability") - F.col("control_probability"))
 
 
 def _tags(arm: Column) -> Column:
-    """Activity bands double in width: no payment, one, two or three, four to seven, and more."""
-    activity = F.least(F.ceil(F.log2(F.col("prior_txns") + 1)), F.lit(_TOP_ACTIVITY_BAND))
-    traits = {"activity": activity, "large": F.col("prior_large_txns") > 0}
     variant = F.concat_ws("/", "experiment", arm)
-    crossed = {f"variant_{name}": F.concat_ws("/", variant, value.cast("string")) for name, value in traits.items()}
-    return tags({"experiment": "experiment", "variant": variant, **traits, **crossed})
+    crossed = {f"variant_{name}": F.concat_ws("/", variant, F.col(name).cast("string")) for name in _PROFILE}
+    return tags({"experiment": "experiment", "variant": variant, **dict(zip(_PROFILE, _PROFILE)), **crossed})

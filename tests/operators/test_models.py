@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.models import queries
 from ledgermill.operators.models.failures import backtest_failures, score_failures, train_failure_model
+from ledgermill.operators.models.fitting import fit_probability, probability, tags
 from ledgermill.operators.models.forecast import forecast_fee_revenue
 from ledgermill.operators.models.reviews import prioritise_reviews, wallet_histories
 from ledgermill.operators.models.segments import sender_segments
 from ledgermill.operators.models.senders import predict_churn, predict_volume
+from ledgermill.operators.models.uplift import score_wallets
 from ledgermill.sources.tables import read_table, read_transactions
 from tests.support import NAN, assert_same_rows, at, payment, stored_rows, transactions, tuples
 from tests.textbook import area_under_roc
@@ -181,3 +183,23 @@ def test_uplift_is_defined_for_every_member_of_awkward_experiments(spark, awkwar
     members = frame(queries.ab_uplift_model(spark, awkward_dir))
     assert len(members) > 20 and members.uplift.between(-1, 1).all()
     assert not members.duplicated(["experiment", "from_address"]).any()
+
+
+def test_the_saved_uplift_model_scores_wallets_outside_every_experiment(spark, tiny_dir, tmp_path):
+    scored = frame(queries.ab_uplift_model(spark, tiny_dir, str(tmp_path), holdout_share=0))
+    senders = {row["from_address"] for row in stored_rows(tiny_dir, "chain_transactions")} - {None}
+    assert not scored.held_out.any()
+    assert all(senders <= set(wallets) for _, wallets in scored.groupby("experiment").from_address)
+
+    experiments, stranger = read_table(spark, tiny_dir, "ab_assignments"), transactions(spark, [payment("stranger")])
+    uplifts = frame(score_wallets(PipelineModel.load(str(tmp_path)), experiments, stranger, CUTOFF)).uplift
+    assert len(uplifts) == scored.experiment.nunique() and uplifts.between(-1, 1).all()
+
+
+def test_the_rarest_of_thousands_of_categories_is_learnt(spark):
+    is_rarest = F.col("id") == 10_000
+    category = tags({"category": F.floor(F.col("id") / 2)})
+    label = F.when(is_rarest, 0.9).otherwise(0.1)
+    examples = spark.range(10_001).withColumns({"tags": category, "label": label, "weight": F.lit(100.0)})
+    scored = fit_probability(examples, []).transform(examples.where(is_rarest))
+    assert scored.select(probability()).first()[0] > 0.8
