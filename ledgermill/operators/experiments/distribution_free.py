@@ -1,5 +1,7 @@
 """Comparisons of continuous metrics that assume nothing about their distribution."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from ledgermill.plans.staging import stage
 # About this many distinct values are resampled together, in one task's memory.
 VALUES_PER_BLOCK = 20_000
 
+_BLOCK = ("experiment", "arm", "block")
+
 
 def rank_tests(observations: DataFrame, registry: DataFrame) -> DataFrame:
     """The Mann-Whitney test, corrected for ties, for every continuous experiment with both arms filled.
@@ -48,8 +52,8 @@ def rank_tests(observations: DataFrame, registry: DataFrame) -> DataFrame:
 def bootstrap_intervals(observations: DataFrame, registry: DataFrame, resamples: int = 500, seed: int = 0) -> DataFrame:
     """The lift in means with a percentile bootstrap interval, for arms of at least two values.
 
-    A large arm is split into blocks that each draw a Poisson number of their own values. That is the Poisson
-    bootstrap, and no task needs the whole arm for it. The draws depend only on the seed and the values.
+    Every resample draws as many values as the arm has. A seeded multinomial shares those draws out over the arm's
+    blocks, and each block makes its own, so no task needs a whole arm. The draws depend only on seed and values.
     """
     values = _continuous_values(observations, registry)
     experiments = stage(
@@ -57,29 +61,23 @@ def bootstrap_intervals(observations: DataFrame, registry: DataFrame, resamples:
         .agg(*per_arm("n", F.count, "value"), *per_arm("mean", F.avg, "value"))
         .where((F.col("n_control") > 1) & (F.col("n_treatment") > 1))
     )
+    arm_size = F.when(F.col("arm") == CONTROL, F.col("n_control")).otherwise(F.col("n_treatment"))
+    block_number = F.pmod(F.xxhash64("value"), F.ceil(arm_size / VALUES_PER_BLOCK))
+    tally = lookup(values, experiments, ["experiment"]).withColumn("block", block_number).groupBy(*_BLOCK, "value")
+    tally = stage(tally.agg(F.count("*").alias("copies"))).frame
 
-    def resample(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("value")
-        first, distinct, copies = block.iloc[0], block["value"].to_numpy(), block["copies"].to_numpy()
-        random, size = np.random.default_rng(int(first["stream"]) % 2**64), copies.sum()
-        drawn = np.full(resamples, size) if first["blocks"] == 1 else random.poisson(size, resamples)
-        if size < 10 * len(distinct):
-            pool = np.repeat(distinct, copies)
-            totals = [pool[random.integers(size, size=count)].sum() for count in drawn]
-        else:
-            totals = [(random.multinomial(count, copies / size) * distinct).sum() for count in drawn]
-        runs = {"run": range(resamples), "drawn": drawn, "total": totals}
-        return pd.DataFrame({"experiment": first["experiment"], "arm": first["arm"], **runs})
+    def resample(block: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+        block, order = block.sort_values("value"), draws.iloc[0]
+        distinct, chances = block["value"].to_numpy(), block["copies"].to_numpy() / block["copies"].sum()
+        random = np.random.default_rng(order["stream"])
+        totals = [(random.multinomial(count, chances) * distinct).sum() for count in order["drawn"]]
+        runs = {"run": range(resamples), "drawn": order["drawn"], "total": totals}
+        return pd.DataFrame({"experiment": order["experiment"], "arm": order["arm"], **runs})
 
-    arm_size = F.when(F.col("arm") == CONTROL, F.col("n_control")).otherwise(F.col("n_treatment"))
-    block_number = F.pmod(F.xxhash64("value"), "blocks")
     lift = F.col("mean_treatment") - F.col("mean_control")
     intervals = (
-        lookup(values, experiments, ["experiment"])
-        .groupBy("experiment", "arm", F.ceil(arm_size / VALUES_PER_BLOCK).alias("blocks"), "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("stream", F.xxhash64(F.lit(seed), "experiment", "arm", block_number))
-        .groupBy("experiment", "arm", "stream")
+        tally.groupBy(*_BLOCK)
+        .cogroup(_draws_per_block(tally, resamples, seed).groupBy(*_BLOCK))
         .applyInPandas(resample, "experiment string, arm string, run int, drawn long, total double")
         .groupBy("experiment", "run")
         .agg(*per_arm("mean", lambda total, drawn: F.try_divide(F.sum(total), F.sum(drawn)), "total", "drawn"))
@@ -91,6 +89,30 @@ def bootstrap_intervals(observations: DataFrame, registry: DataFrame, resamples:
     )
 
 
+def _draws_per_block(tally: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """How many values each block is to draw in each resample, and the random ``stream`` that it draws them with."""
+
+    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for arm in (row for batch in batches for row in batch.itertuples()):
+            random, values_left = np.random.default_rng(arm.stream % 2**64), sum(arm.sizes)
+            draws_left = np.full(resamples, values_left)
+            for block, size in zip(arm.blocks, arm.sizes):
+                drawn = random.binomial(draws_left, size / values_left)
+                draws_left, values_left = draws_left - drawn, values_left - size
+                order = {"block": block, "stream": random.integers(2**63), "drawn": drawn}
+                yield pd.DataFrame([{"experiment": arm.experiment, "arm": arm.arm, **order}])
+
+    return (
+        tally.groupBy(*_BLOCK)
+        .agg(F.sum("copies").alias("size"))
+        .groupBy("experiment", "arm")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "size"))).alias("parts"))
+        .withColumns({"blocks": F.col("parts.block"), "sizes": F.col("parts.size")})
+        .select("experiment", "arm", "blocks", "sizes", F.xxhash64(F.lit(seed), "experiment", "arm").alias("stream"))
+        .mapInPandas(share_out, "experiment string, arm string, block long, stream long, drawn array<long>")
+    )
+
+
 def _continuous_values(observations: DataFrame, registry: DataFrame) -> DataFrame:
     values = observations.where(in_an_arm() & has_number("value")).select("experiment", "arm", "value")
     return lookup(values, registered_as(registry, CONTINUOUS), ["experiment"], "left_semi")

@@ -24,8 +24,7 @@ def sequential_tests(looks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFram
     Counts are taken as reported. A look with impossible counts uses up its share of alpha but has no statistics.
     """
     distinct = looks.select("experiment", "observation", *COUNTS).distinct()
-    look_counts = looks.groupBy("experiment").agg(F.count_distinct("observation").alias("looks"))
-    return _test_looks(lookup(distinct, look_counts, ["experiment"]), alpha / F.col("looks")).drop("looks")
+    return _test_looks(distinct, alpha / F.count("*").over(Window.partitionBy("experiment")))
 
 
 def sequential_tests_by_week(observations: DataFrame, registry: DataFrame) -> DataFrame:

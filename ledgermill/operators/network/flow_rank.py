@@ -1,5 +1,7 @@
 """PageRank over the payment network, weighted by amount."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ def flow_rank(transactions: DataFrame, damping: float = 0.85, max_error: float =
 
     A sender hands its score on in proportion to what it paid. An address that pays nobody hands it to all alike,
     which only rescales the solution. So the iteration runs on the senders alone with unscaled scores, and one last
-    step reaches the other addresses.
+    step reaches the other addresses. If a sender has infinite flows, they share its score equally.
 
     It ends when no single score would move by more than ``max_error`` of itself if its latest change kept
     shrinking by ``damping`` per step, the slowest rate that the iteration has in the long run.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    is_edge = is_confirmed() & links_two_addresses() & has_positive_amount() & (F.col("amount_usd") < float("inf"))
+    is_edge = is_confirmed() & links_two_addresses() & has_positive_amount()
     flows = stage(
         transactions.where(is_edge).groupBy("from_address", "to_address").agg(F.sum("amount_usd").alias("amount"))
     ).frame
@@ -42,7 +44,7 @@ def flow_rank(transactions: DataFrame, damping: float = 0.85, max_error: float =
         )
 
     among_senders = Lookup(transitions.where("to_sender"), ["id"])
-    scores, change = addresses.frame.select("id", F.lit(1.0).alias("score")), float("inf")
+    scores, change = addresses.frame.select("id", F.lit(1.0).alias("score")), inf
     while change * damping / (1 - damping) > max_error:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = step(among_senders, scores)
@@ -61,7 +63,11 @@ def _addresses(flows: DataFrame) -> Staged:
     return stage(
         flows.select(ends.alias("address", "paid", "payers"))
         .groupBy("address")
-        .agg(F.sum("paid").alias("paid"), F.sum("payers").alias("payers"))
+        .agg(
+            F.sum("paid").alias("paid"),
+            F.count_if(F.col("paid") == inf).alias("infinite_flows"),
+            F.sum("payers").alias("payers"),
+        )
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -73,10 +79,11 @@ def _transitions(flows: DataFrame, addresses: Staged, damping: float) -> DataFra
     carries the previous score along, so a step needs no second join.
     """
     is_sender = F.isnotnull("paid")
+    share = F.when(F.col("amount") == inf, 1 / F.col("infinite_flows")).otherwise(F.col("amount") / F.col("paid"))
     from_ids = lookup(flows.withColumnRenamed("from_address", "address"), addresses, ["address"]).select(
         F.col("id").alias("sender"),
         F.col("to_address").alias("address"),
-        (damping * F.col("amount") / F.col("paid")).alias("share"),
+        (damping * share).alias("share"),
     )
     edges = lookup(from_ids, addresses, ["address"]).select("sender", "id", "share", is_sender)
     loops = addresses.frame.where(is_sender).select("id", "id", F.lit(None), is_sender)

@@ -101,3 +101,11 @@ def test_flow_rank_waits_for_score_that_travels_far_and_copes_with_tiny_amounts(
     edges = crowd + chain_into_trap
     rows = transactions(spark, [payment(sender, amount, to_address=receiver) for sender, receiver, amount in edges])
     assert dict(tuples(flow_rank(rows), "address", "score")) == pytest.approx(exact_page_rank(edges), rel=0.005)
+
+
+def test_infinite_flows_share_their_sender_s_score_like_equal_huge_ones(spark):
+    def ranks(huge):
+        edges = [("a", "b", 5.0), ("c", "d", huge), ("c", "e", huge), ("c", "b", 5.0)]
+        return tuples(flow_rank(transactions(spark, [payment(a, amount, to_address=b) for a, b, amount in edges])))
+
+    assert_same_rows(ranks(float("inf")), ranks(1e30))
