@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import or_false
-from ledgermill.functions.dates import utc_date, week_start
+from ledgermill.functions.dates import utc_date
 from ledgermill.functions.money import HALF_CENT_MICROS, dollars, total_micros
 from ledgermill.functions.rules import is_confirmed
 from ledgermill.plans.joins import lookup
+from ledgermill.plans.staging import stage
 from ledgermill.plans.top_rows import first_per_key
 from ledgermill.sources.batch_table import BatchTable, Layout
 from ledgermill.sources.schemas import PAYMENT, TABLES, conform
@@ -26,12 +27,11 @@ class CorrectedTransactions:
     """A stored transaction table into which updates are merged by hash, in any order and any number of times.
 
     Every row remembers the update that it came from, and removals stay behind as hidden rows. An older update that
-    arrives late therefore cannot undo a newer one. A batch rewrites only the weeks that it affects.
+    arrives late therefore cannot undo a newer one. A batch writes only its own rows; reading hides those they replace.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = Layout(_UPDATE, ["transaction_hash"], week_start("timestamp"), keys_move=True)
-        self.table = BatchTable(spark, path, layout)
+        self.table = BatchTable(spark, path, Layout(_UPDATE, ["transaction_hash"], resolve=_without_superseded))
 
     def initialise(self, transactions: DataFrame) -> None:
         """Store the uncorrected transactions. Once that is done, further calls change nothing."""
@@ -41,13 +41,20 @@ class CorrectedTransactions:
         """Merge one batch. It needs no id, since applying an update again changes nothing."""
         if not self.table.has_batch("base"):
             raise RuntimeError("Initialise the table before applying updates.")
-        self.table.merge(uuid.uuid4().hex, winning_updates(conform(updates, _UPDATE)), combine=winning_updates)
+        self.table.append(uuid.uuid4().hex, winning_updates(conform(updates, _UPDATE)))
 
     def read(self) -> DataFrame:
         """The current transactions; ``update_id`` is null on those that were never corrected."""
         return self.table.read().where(~or_false("removed")).select(*PAYMENT.names, "update_id")
 
 
+def _without_superseded(versions: DataFrame) -> DataFrame:
+    """The uncorrected rows, which may repeat a hash and are by far the most, are filtered rather than ranked."""
+    winners = stage(winning_updates(versions.where(F.isnotnull("update_id"))))
+    uncorrected = lookup(versions.where(F.isnull("update_id")), winners, ["transaction_hash"], "left_anti")
+    return uncorrected.unionByName(winners.frame)
+
+
 def daily_restatement(transactions: DataFrame, updates: DataFrame) -> DataFrame:
     """The days and chains whose confirmed count or volume the updates change, with both versions of each."""
     corrected_hashes = updates.select("transaction_hash").distinct().withColumn("is_corrected", F.lit(True))

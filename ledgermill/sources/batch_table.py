@@ -1,7 +1,7 @@
 """A Parquet table that batches update exactly once.
 
 Overwriting partitions in place is not safe for running totals: after a stop in mid-write, some partitions hold
-the batch and some do not. Here a batch writes the partitions that it changes to a new folder, and then one small
+the batch and some do not. Here a batch writes its rows to a new folder, and then one small
 commit file that lists the table's current folders. A batch without a commit never happened, a batch with one is
 skipped when it comes again, and readers always see a whole number of batches.
 
@@ -10,15 +10,17 @@ A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` te
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.plans.joins import Lookup, lookup
+from ledgermill.plans.joins import lookup
 from ledgermill.plans.staging import stage
 from ledgermill.sources.folders import Folder
 
@@ -32,14 +34,22 @@ Transform = Callable[[DataFrame], DataFrame]
 class Layout:
     """A table's columns, its key, and optionally a date or bucket number that divides it into a few partitions.
 
-    Set ``keys_move`` if an update can move a key to another partition. A merge then has to search the key columns
-    of the whole table for the partitions to rewrite.
+    With ``resolve``, a batch only appends its changes, and that function folds the versions of each key when the table
+    is read. It must give the same result if some of the rows have been folded before.
     """
 
     schema: StructType | str
     keys: Sequence[str]
     partition: Column | None = None
-    keys_move: bool = False
+    resolve: Transform | None = None
+
+
+class _Commit(NamedTuple):
+    version: int
+    folders: dict[str, list[str]]
+
+    def of(self, partitions: Iterable[str]) -> list[str]:
+        return [folder for partition in sorted(partitions) for folder in self.folders.get(partition, ())]
 
 
 class BatchTable:
@@ -62,10 +72,7 @@ class BatchTable:
 
     def folders(self) -> dict[str, list[str]]:
         """The current folders of each partition, relative to the table's path."""
-        if not (version := self._version()):
-            return {}
-        (latest,) = self._commits.names(f"{version:0{_VERSION_DIGITS}d}-*.json")
-        return json.loads(self._commits.read_text(latest))
+        return self._latest().folders
 
     def unused_folders(self) -> list[str]:
         """Folders that later batches replaced, or that a batch has written but not committed."""
@@ -74,62 +81,81 @@ class BatchTable:
         stored = (folder for write in writes for folder in self._folders_of(write).values())
         return [f"{self._path}/{folder}" for folder in stored if folder not in in_use]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or only of the given ones."""
-        folders = self.folders()
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._path}/{folder}" for partition in sorted(wanted) for folder in folders[partition]]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        return self._resolved(self.stored())
 
-    def append(self, batch_id: int | str, rows: DataFrame, compact: Transform = lambda rows: rows) -> None:
-        """Add rows. A partition that has gathered many folders is rewritten with them, by way of ``compact``."""
-        crowded = [partition for partition, each in self.folders().items() if len(each) >= self.max_folders]
-        self.replace(batch_id, crowded, compact(self.read(crowded)).unionByName(rows.select(self._schema.names)))
+    def stored(self, is_wanted: Callable[[str], bool] = lambda partition: True) -> DataFrame:
+        """The committed rows of the wanted partitions as they are stored, with any versions that await resolving."""
+        commit = self._latest()
+        return self._rows_in(commit.of(filter(is_wanted, commit.folders)))
 
-    def replace(self, batch_id: int | str, partitions: Iterable[str], rows: DataFrame) -> None:
-        """In one commit, drop the contents of ``partitions`` and add ``rows``."""
+    def append(self, batch_id: int | str, rows: DataFrame) -> None:
+        """Add rows. Where a partition has gathered ``max_folders``, its small folders are compacted along with them."""
         if self.has_batch(batch_id):
             return
-        version, dropped = self._version() + 1, set(partitions)
-        folders = {partition: each for partition, each in self.folders().items() if partition not in dropped}
-
-        write = f"write-{uuid.uuid4().hex}"
-        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        partitioned = rows.select(*columns, self._partition.alias(_PART)).hint("rebalance", *self._cluster_by)
-        partitioned.write.partitionBy(_PART).parquet(f"{self._path}/{write}")
-
-        for partition, folder in self._folders_of(write).items():
-            folders.setdefault(partition, []).append(folder)
-        self._commits.write_text(f"{version:0{_VERSION_DIGITS}d}-{_escaped(batch_id)}.json", json.dumps(folders))
+        commit, rows = self._latest(), rows.select(self._schema.names)
+        crowded = (folders for folders in commit.folders.values() if len(folders) >= self.max_folders)
+        if small := [folder for folders in crowded for folder in self._small_ones(folders)]:
+            rows = self._resolved(self._rows_in(small)).unionByName(rows)
+        self._commit(batch_id, commit, small, rows)
 
     def merge(self, batch_id: int | str, changes: DataFrame, combine: Transform | None = None) -> None:
-        """Upsert ``changes``, which has one row per key, rewriting only the partitions that hold those keys.
+        """Upsert ``changes``, which has one row per key, by rewriting the partitions of those keys.
 
-        By default a change replaces the stored rows of its key. With ``combine``, the changes and the stored rows
-        of their keys are passed to it together, and what it returns is stored.
+        This suits tables of totals with small partitions that follow from the key. By default a change replaces the
+        stored row. With ``combine``, changes and stored rows are passed to it together, and what it returns is stored.
         """
         # Staging comes first even for a repeated batch: a stateful stream only saves its state as it is read.
         staged = stage(changes, partitions=F.collect_set(self._partition))
         if self.has_batch(batch_id):
             return
-        keys = self._layout.keys
-        touched = set(staged.metrics["partitions"])
-        elsewhere = self.folders().keys() - touched
-        if self._layout.keys_move and elsewhere:
-            moving = lookup(self.read(elsewhere), staged, keys, "left_semi")
-            touched.update(moving.agg(F.collect_set(self._partition)).first()[0])
-
-        stored, updated = Lookup(self.read(touched), keys), staged.frame
+        commit = self._latest()
+        touched = commit.of(staged.metrics["partitions"])
         if combine:
-            updated = combine(stored.join(staged, "left_semi").unionByName(updated))
-        self.replace(batch_id, touched, stored.join(staged, "left_anti").unionByName(updated))
+            merged = combine(self._rows_in(touched).unionByName(staged.frame))
+        else:
+            merged = lookup(self._rows_in(touched), staged, self._layout.keys, "left_anti").unionByName(staged.frame)
+        self._commit(batch_id, commit, touched, merged)
 
-    def _version(self) -> int:
+    def _latest(self) -> _Commit:
         """Commit files are named ``<version>-<batch id>.json``, counting from 1."""
-        return self._commits.count("*.json")
+        if not (version := self._commits.count("*.json")):
+            return _Commit(0, {})
+        (latest,) = self._commits.names(f"{version:0{_VERSION_DIGITS}d}-*.json")
+        return _Commit(version, json.loads(self._commits.read_text(latest)))
+
+    def _commit(self, batch_id: int | str, previous: _Commit, dropped: Iterable[str], rows: DataFrame) -> None:
+        """In one step, take the ``dropped`` folders out of the table and add ``rows``."""
+        write = f"write-{uuid.uuid4().hex}"
+        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        partitioned = rows.select(*columns, self._partition.alias(_PART)).hint("rebalance", *self._cluster_by)
+        partitioned.write.partitionBy(_PART).parquet(f"{self._path}/{write}")
+
+        dropped, folders = set(dropped), defaultdict(list)
+        earlier = ((partition, folder) for partition, each in previous.folders.items() for folder in each)
+        for partition, folder in (*earlier, *self._folders_of(write).items()):
+            if folder not in dropped:
+                folders[partition].append(folder)
+        name = f"{previous.version + 1:0{_VERSION_DIGITS}d}-{_escaped(batch_id)}.json"
+        self._commits.write_text(name, json.dumps(folders))
+
+    def _small_ones(self, folders: Sequence[str]) -> list[str]:
+        """All but the folders that outweigh all smaller ones together, so that a row is rewritten only a few times."""
+        sizes = {folder: Folder(self._spark, f"{self._path}/{folder}").size_bytes() for folder in folders}
+        small = sorted(folders, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(0).select(*nulls).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return self._layout.resolve(versions).select(self._schema.names) if self._layout.resolve else versions
 
     def _folders_of(self, write: str) -> dict[str, str]:
         names = Folder(self._spark, f"{self._path}/{write}").names(f"{_PART}=*")

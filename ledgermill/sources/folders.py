@@ -23,6 +23,9 @@ class Folder:
         """Far quicker than :meth:`names` for a large folder, since no entry has to leave the JVM."""
         return len(self._entries(pattern))
 
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def check_replaceable(self) -> None:
         """Guard against a mistyped output path: only earlier Spark output may be overwritten."""
         foreign = [name for name in self.names() if not _SPARK_OUTPUT.fullmatch(name)]

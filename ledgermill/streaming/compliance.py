@@ -51,7 +51,7 @@ class SenderRisk(StreamJob):
             from_address string, high_value_count long, high_value_volume_usd double, max_single_txn_usd double,
             chains_used long, risk_tier string
         """
-        return Layout(schema, ["from_address"])
+        return Layout(schema, ["from_address"], resolve=self._latest)
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         return (
@@ -69,10 +69,7 @@ class SenderRisk(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Staging reads even a repeated batch to its end, which the stream needs in order to save its state.
-        self.table.append(batch_id, stage(batch).frame, compact=self._latest)
-
-    def read(self) -> DataFrame:
-        return self._latest(self.table.read())
+        self.table.append(batch_id, stage(batch).frame)
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.functions.dates import month_start, week_start
+from ledgermill.functions.dates import month_start
 from ledgermill.plans.staging import stage
 from ledgermill.sources.batch_table import BatchTable, Layout
 from ledgermill.sources.feed import has_hash, parse_feed
@@ -26,10 +26,9 @@ class FeedIngest(StreamJob):
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", rejected)
 
     def layout(self) -> Layout:
-        """Partitioning by arrival lets a batch leave alone all weeks from which it repeats no hash."""
         origin = (_LINE[name] for name in ("line_id", "gateway", "received_at"))
         schema = StructType([*PAYMENT, *origin]).add("deliveries", "long")
-        return Layout(schema, ["transaction_hash"], week_start("received_at"), keys_move=True)
+        return Layout(schema, ["transaction_hash"], resolve=_latest_lines)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_feed(lines)
@@ -39,7 +38,7 @@ class FeedIngest(StreamJob):
         reason = F.when(F.col("is_object"), "no_hash").otherwise("malformed")
         self.quarantine.append(batch_id, lines.where(~has_hash()).withColumn("reason", reason))
         usable = lines.where(has_hash()).drop("payload", "is_object").withColumn("deliveries", F.lit(1))
-        self.table.merge(batch_id, _latest_lines(usable), combine=_latest_lines)
+        self.table.append(batch_id, _latest_lines(usable))
 
 
 def _latest_lines(lines: DataFrame) -> DataFrame:

@@ -39,10 +39,10 @@ class SenderLifetimeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "from_address string, cohort_date date, txn_count long, volume_micros double"
-        self.table = BatchTable(spark, path, Layout(schema, ["from_address"]))
+        self.table = BatchTable(spark, path, Layout(schema, ["from_address"], resolve=self._add_up))
 
     def apply(self, transactions: DataFrame, batch_id: int | str) -> None:
-        self.table.merge(batch_id, sender_totals(transactions), combine=self._add_up)
+        self.table.append(batch_id, sender_totals(transactions))
 
     def cohorts(self) -> DataFrame:
         """Users, payments and volume per first date."""

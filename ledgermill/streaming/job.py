@@ -13,10 +13,12 @@ from ledgermill.sources.folders import Folder
 from ledgermill.sources.schemas import TABLES
 from ledgermill.sources.tables import publish
 
+BATCH_BYTES = 64 * 2**30
 
-def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+def read_landing_folder(spark: SparkSession, path: str, schema: StructType, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``path``, about ``max_bytes`` at most in a micro-batch."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(path)
 
 
 class StreamJob(ABC):
@@ -31,6 +33,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "update"
 
+    batch_bytes: int = BATCH_BYTES
+    """A backlog in a landing folder is worked off in micro-batches of about this size."""
+
     state_partitions: int | None = None
     """Set by jobs with few keys, for which a state store in every shuffle partition would be pure overhead."""
 
@@ -73,7 +78,10 @@ class StreamJob(ABC):
         """One stream for each of ``inputs``, from the job's own landing folders."""
         spark = _session_with_partitions(self.spark, self.state_partitions) if self.state_partitions else self.spark
         schemas = {table: StructType([TABLES[table][name] for name in names]) for table, names in self.inputs.items()}
-        return [read_landing_folder(spark, self.landing_dir(table), schema) for table, schema in schemas.items()]
+        return [
+            read_landing_folder(spark, self.landing_dir(table), schema, self.batch_bytes)
+            for table, schema in schemas.items()
+        ]
 
     def catch_up(self) -> None:
         """Resume from the saved progress, process the new files in the landing folders, and stop."""

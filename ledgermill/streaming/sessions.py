@@ -9,7 +9,6 @@ from ledgermill.functions.columns import or_false, or_zero
 from ledgermill.functions.dates import micros_between, span_micros, time_block, week_start
 from ledgermill.functions.money import dollars, micros
 from ledgermill.functions.rules import has_sender, has_timestamp, is_failed
-from ledgermill.plans.staging import stage
 from ledgermill.sources.batch_table import Layout
 from ledgermill.streaming.job import StreamJob
 
@@ -19,7 +18,8 @@ class SenderSessions(StreamJob):
 
     Spark's ``session_window`` would need a watermark and sort all rows of a sender in one task. Here rows are first
     added up in time blocks of ``max_gap``, which never hold a break. However busy a sender is, the calendar then
-    limits how many pieces have to be joined up.
+    limits how many pieces have to be joined up. A batch stores the sessions of its own rows, and reading joins up
+    those that touch.
     """
 
     inputs = {"chain_transactions": ("from_address", "timestamp", "status", "amount_usd")}
@@ -31,7 +31,7 @@ class SenderSessions(StreamJob):
             from_address string, session_start timestamp, session_end timestamp, txn_count long, failed_count long,
             volume_micros double
         """
-        return Layout(schema, ["from_address", "session_start"], week_start("session_end"))
+        return Layout(schema, ["from_address", "session_start"], week_start("session_end"), resolve=self._join_up)
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         """Every transaction as a session of its own."""
@@ -45,13 +45,7 @@ class SenderSessions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reach = F.timestamp_micros(F.unix_micros(F.min("session_start")) - span_micros(self.max_gap))
-        pieces = stage(_unite(batch, time_block("session_start", self.max_gap)), first_week=week_start(reach))
-        if not pieces.row_count:
-            return
-        # A session that ended more than a gap before the batch's oldest row cannot change.
-        open_weeks = [week for week in self.table.folders() if week >= str(pieces.metrics["first_week"])]
-        self.table.replace(batch_id, open_weeks, self._join_up(self.table.read(open_weeks).unionByName(pieces.frame)))
+        self.table.append(batch_id, self._join_up(_unite(batch, time_block("session_start", self.max_gap))))
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("volume_usd", dollars("volume_micros")).drop("volume_micros")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import micros_between, month_start, span_micros
+from ledgermill.functions.dates import micros_between, span_micros, week_start
 from ledgermill.functions.rules import PENDING, is_confirmed, is_failed
 from ledgermill.plans.joins import lookup
 from ledgermill.plans.staging import stage
@@ -24,6 +24,7 @@ class PendingSettlement(StreamJob):
 
     An outer stream-stream join would need watermarks and would hold back the newest rows. Instead all settlements
     are kept in a table, and every hash that a batch mentions is decided afresh. So either stream may be first.
+    A batch reads only what is stored within a deadline of its own rows, and appends its outcomes.
     """
 
     inputs = {
@@ -37,12 +38,14 @@ class PendingSettlement(StreamJob):
         super().__init__(spark, output_dir)
         schema = "transaction_hash string, settled_at timestamp, update_id long, outcome string"
         self.settlements = BatchTable(
-            spark, f"{output_dir}/settlements", Layout(schema, ["update_id"], month_start("settled_at"))
+            spark, f"{output_dir}/settlements", Layout(schema, ["update_id"], week_start("settled_at"))
         )
 
     def layout(self) -> Layout:
-        schema = "transaction_hash string, pending_since timestamp, outcome string, settled_at timestamp"
-        return Layout(schema, _HASH, month_start("pending_since"), keys_move=True)
+        schema = """
+            transaction_hash string, pending_since timestamp, outcome string, settled_at timestamp, update_id long
+        """
+        return Layout(schema, _HASH, week_start("pending_since"), resolve=_decisive)
 
     def transform(self, transactions: DataFrame, updates: DataFrame) -> DataFrame:
         sightings = transactions.where(F.col("status") == PENDING).select(
@@ -57,21 +60,35 @@ class PendingSettlement(StreamJob):
         return sightings.unionByName(settlements, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = stage(batch).frame
-        self.settlements.append(batch_id, events.where(F.isnotnull("outcome")))
+        # A sighting looks one deadline ahead for its settlement, and a settlement as far back for its sighting.
+        reach, seen, settled = span_micros(self.deadline), F.unix_micros("pending_since"), F.unix_micros("settled_at")
+        ends = {"first": F.min(F.coalesce(seen, settled - reach)), "last": F.max(F.coalesce(settled, seen + reach))}
+        weeks = {f"{name}_week": week_start(F.timestamp_micros(end)).cast("string") for name, end in ends.items()}
+        staged = stage(batch, **ends, **weeks)
+        if not staged.row_count:
+            return
+        events, span = staged.frame, staged.metrics
+
+        def within_reach(table: BatchTable, time: str) -> DataFrame:
+            rows = table.stored(lambda week: span["first_week"] <= week <= span["last_week"])
+            return rows.where(F.col(time).between(*(F.timestamp_micros(F.lit(span[end])) for end in ends)))
 
-        known = lookup(self.table.read(), events.select(_HASH).distinct(), _HASH, "left_semi")
+        self.settlements.append(batch_id, events.where(F.isnotnull("outcome")))
+        known = lookup(within_reach(self.table, "pending_since"), events.select(_HASH).distinct(), _HASH, "left_semi")
         pending = stage(
-            known.unionByName(events.where(F.isnull("outcome")), allowMissingColumns=True)
+            known.unionByName(events.where(F.isnull("outcome")))
             .groupBy(*_HASH)
             .agg(F.min("pending_since").alias("pending_since"))
         )
-        in_time = micros_between("pending_since", "settled_at").between(0, span_micros(self.deadline))
-        candidates = lookup(self.settlements.read(), pending, _HASH).where(in_time)
+        in_time = micros_between("pending_since", "settled_at").between(0, reach)
+        candidates = lookup(within_reach(self.settlements, "settled_at"), pending, _HASH).where(in_time)
         fallbacks = pending.frame.withColumn("outcome", F.lit(UNSETTLED))
-        outcomes = first_per_key(
-            candidates.unionByName(fallbacks, allowMissingColumns=True),
-            _HASH,
-            [F.asc_nulls_last("settled_at"), "update_id"],
-        )
-        self.table.merge(batch_id, outcomes.drop("update_id"))
+        self.table.append(batch_id, _decisive(candidates.unionByName(fallbacks, allowMissingColumns=True)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("update_id")
+
+
+def _decisive(outcomes: DataFrame) -> DataFrame:
+    """Of a hash's outcomes, that of its earliest sighting with the earliest settlement."""
+    return first_per_key(outcomes, _HASH, ["pending_since", F.asc_nulls_last("settled_at"), "update_id"])

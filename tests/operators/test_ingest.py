@@ -7,7 +7,7 @@ from ledgermill.operators.ingest.corrections import CorrectedTransactions
 from ledgermill.operators.ingest.reconciliation import reconcile
 from ledgermill.operators.ingest.validation import ingest_feed_files
 from ledgermill.sources.tables import publish_json
-from tests.support import at, payment, table, transactions, tuples
+from tests.support import at, payment, rows_in_files, table, transactions, tuples
 
 
 def feed(spark, payloads):
@@ -84,3 +84,13 @@ def test_updates_give_the_same_table_in_any_order_and_twice(spark, tmp_path, ord
 def test_updates_cannot_come_before_the_transactions(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Initialise"):
         CorrectedTransactions(spark, str(tmp_path)).apply(table(spark, "txn_updates", []))
+
+
+def test_updates_are_stored_without_rewriting_the_transactions(spark, tmp_path):
+    corrected = CorrectedTransactions(spark, str(tmp_path))
+    corrected.initialise(transactions(spark, [payment()] * 2000))
+    changed = {"amount": 2.0, "updated_at": at("2024-02-01"), "removed": False}
+    updates = [payment(transaction_hash=f"t{number}", update_id=number, **changed) for number in range(100, 110)]
+    corrected.apply(table(spark, "txn_updates", updates))
+    assert rows_in_files(tmp_path) == 2010
+    assert dict(tuples(corrected.read().groupBy("amount_usd").count())) == {1.0: 1990, 2.0: 10}

@@ -3,14 +3,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.sources.batch_table import BatchTable, Layout
 from ledgermill.sources.folders import Folder
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_in_files, tuples
 
 SCHEMA = "key string, shelf int, total long"
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: BatchTable(spark, str(tmp_path), Layout(SCHEMA, ["key"], F.col("shelf"), keys_move=True))
+    return lambda resolve=None: BatchTable(spark, str(tmp_path), Layout(SCHEMA, ["key"], F.col("shelf"), resolve))
 
 
 @pytest.fixture
@@ -37,11 +37,21 @@ def test_a_merge_rewrites_only_the_partitions_of_its_keys(open_table, rows):
     assert len(table.unused_folders()) == 2
 
 
-def test_a_key_that_moves_leaves_its_old_partition(open_table, rows):
-    table = open_table()
-    table.merge(0, rows(("a", 1, 1)))
-    table.merge(1, rows(("a", 2, 7)))
-    assert (tuples(table.read()), list(table.folders())) == ([("a", 2, 7)], ["2"])
+def test_versions_in_different_partitions_are_resolved_on_reading(open_table, rows):
+    table = open_table(add_up)
+    table.append(0, rows(("a", 1, 1)))
+    table.append(1, rows(("a", 2, 7)))
+    assert (tuples(table.read()), table.stored().count()) == ([("a", 2, 8)], 2)
+
+
+def test_compaction_folds_the_small_folders_and_leaves_a_large_one_alone(open_table, rows, tmp_path):
+    table = open_table(add_up)
+    table.max_folders = 3
+    table.append("large", rows(*((str(key), 1, 1) for key in range(5000))))
+    for batch_id in range(5):
+        table.append(batch_id, rows(("0", 1, 1)))
+    assert tuples(table.read().where("key = '0'")) == [("0", 1, 6)]
+    assert len(table.folders()["1"]) <= 3 and rows_in_files(tmp_path) < 5010
 
 
 def test_a_batch_counts_once_even_after_later_ones(open_table, rows):

@@ -10,7 +10,7 @@ from ledgermill.sources.tables import read_transactions
 from ledgermill.streaming.incremental import DailyVolumeTable, SenderLifetimeTable
 from ledgermill.streaming.job import read_landing_folder
 from ledgermill.streaming.queries import update_daily_volume, update_user_cohorts
-from tests.support import assert_matches_sql, assert_same_rows, payment, transactions, tuples
+from tests.support import assert_matches_sql, assert_same_rows, payment, rows_in_files, transactions, tuples
 
 OUT_OF_ORDER_WITH_A_REPLAY = (2, 0, 3, 0, 1)
 
@@ -57,3 +57,11 @@ def test_a_scheduled_update_can_be_retried(spark, awkward_dir, tmp_path, update)
     first, retried = (tuples(update(spark, awkward_dir, str(tmp_path), "2024-03-29")) for _ in range(2))
     assert first
     assert_same_rows(retried, first)
+
+
+def test_a_batch_writes_only_its_own_senders(spark, tmp_path):
+    senders = SenderLifetimeTable(spark, str(tmp_path))
+    for count in (2000, 10):
+        senders.apply(transactions(spark, [payment(f"s{number}") for number in range(count)]), count)
+    assert rows_in_files(tmp_path) == 2010
+    assert tuples(senders.cohorts(), "new_users", "total_txns") == [(2000, 2010)]

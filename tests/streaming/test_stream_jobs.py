@@ -12,7 +12,7 @@ from ledgermill.streaming.counters import ArmStatistics, DailyKpis
 from ledgermill.streaming.feed import FeedIngest
 from ledgermill.streaming.sessions import SenderSessions
 from ledgermill.streaming.settlement import PendingSettlement
-from tests.support import assert_matches_sql, at, payment, table, tuples
+from tests.support import assert_matches_sql, at, payment, rows_in_files, table, tuples
 
 
 def deliver(job, name, rows):
@@ -79,7 +79,7 @@ def test_tiers_rise_as_payments_arrive_and_survive_compaction(spark, tmp_path):
         deliver(job, "chain_transactions", [payment(None, 1e4, None, chain=chain)] * 4)
         tiers += tuples(job.read(), "risk_tier")
     assert tiers == [("LOW",), ("MEDIUM",), ("HIGH",)]
-    assert job.table.read().count() == 2
+    assert job.table.stored().count() == 2
 
 
 def test_a_settlement_may_come_first_and_an_earlier_sighting_may_void_it(spark, tmp_path):
@@ -147,3 +147,29 @@ def test_a_streamed_variance_survives_a_huge_mean(spark, tmp_path):
         observations = [{"experiment": "e", "arm": "control", "value": 1e9 + offset} for offset in offsets]
         deliver(job, "ab_observations", observations)
     assert tuples(job.read(), "n", "value_mean", "value_variance") == [(5, 1e9 + 3, pytest.approx(2.5))]
+
+
+@pytest.mark.parametrize("job_type", [FeedIngest, PendingSettlement, SenderSessions])
+def test_a_small_batch_writes_no_more_than_its_own_rows(spark, tmp_path, job_type):
+    def rows(numbers):
+        for number in numbers:
+            key = f"k{number % 2000}"
+            line = {"line_id": number, "payload": json.dumps({"transaction_hash": key})}
+            yield payment(key, transaction_hash=key, status="pending", received_at=at("2024-01-01"), **line)
+
+    job = job_type(spark, str(tmp_path))
+    source, *others = job.inputs
+    for other in others:
+        table(spark, other, []).write.parquet(job.landing_dir(other))
+    deliver(job, source, rows(range(2000)))
+    deliver(job, source, rows(range(2000, 2010)))
+    assert (rows_in_files(tmp_path / "table"), job.read().count()) == (2010, 2000)
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path):
+    job = SenderSessions(spark, str(tmp_path))
+    job.batch_bytes = 1
+    backlog = table(spark, "chain_transactions", [payment()] * 3)
+    backlog.write.option("maxRecordsPerFile", 1).parquet(job.landing_dir("chain_transactions"))
+    job.catch_up()
+    assert job.table.has_batch(2) and tuples(job.read(), "txn_count") == [(3,)]

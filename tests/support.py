@@ -1,7 +1,7 @@
 """Builders for small tables, and comparisons of results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermill.sources.schemas import TABLES
@@ -98,6 +99,18 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def passes_over(rows: DataFrame, job: Callable[[DataFrame], DataFrame]) -> float:
+    """How many times ``job`` reads ``rows``, including the Spark jobs that it runs while it builds its result."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+    job(rows.where(count_row())).write.format("noop").mode("overwrite").save()
+    return seen.value / rows.count()
+
+
+def rows_in_files(folder: Path | str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """An input table as plain dicts with NaN as None, for brute-force versions of the jobs."""
     rows = pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
