@@ -1,20 +1,24 @@
 """Totals over a trailing span of time, as of every event of a key.
 
-Spark adds up a sliding range frame afresh for every row, which is quadratic in the size of a key. Both methods here
-use running sums instead, and cost no more than a sort.
+Spark adds up a sliding range frame afresh for every row, which is quadratic in the size of a key. The difference of
+two running sums is cheap, but one huge amount would spoil every later total. So time is cut into blocks one span long:
+a window is then the start of its own block plus the end of the block before, and holds only its own rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import or_zero
 from ledgermill.functions.dates import span_micros
 from ledgermill.functions.money import total_micros
-from ledgermill.plans.sliced_window import RowSample, SlicedWindow, running_sum
+from ledgermill.plans.joins import join_null_safe
+from ledgermill.plans.sliced_window import RowSample
 
+_LANES = 3600
 _MEASURES = ("count", "micros")
 
 
@@ -31,39 +35,63 @@ def trailing_totals(
 
     events = events.select(key, F.unix_micros(timestamp).alias("_at"), amount)
     lengths = {label: span_micros(span) for label, span in spans.items()}
-    sample = RowSample.of(_entries_and_exits(events.drop(amount), lengths))
-    is_hot = sample.is_hot(key)
+    is_hot = RowSample.of(events.select(key)).is_hot(key)
 
-    # An ordinary key fits one task, so its aggregation and its window can share a shuffle.
-    ordinary = _by_differences(per_instant(events.where(~is_hot).repartition(key)), key, lengths)
-    hot = _by_entries_and_exits(per_instant(events.where(is_hot)), sample, key, lengths)
+    # An ordinary key fits one task, so its aggregation and its windows can share a shuffle.
+    ordinary = _with_window_ends(per_instant(events.where(~is_hot).repartition(key)), [key], lengths)
+    hot = _in_lanes(per_instant(events.where(is_hot)), key, lengths)
     return ordinary.unionByName(hot).withColumn(timestamp, F.timestamp_micros("_at")).drop("_at")
 
 
-def _by_differences(instants: DataFrame, key: str, lengths: Mapping[str, int]) -> DataFrame:
-    """Everything up to now, less everything up to one span ago. Needs all of a key's rows in one place."""
-    history = Window.partitionBy(key).orderBy("_at")
-    totals = {}
+def _with_window_ends(
+    rows: DataFrame, keys: Sequence[str], lengths: Mapping[str, int], width: int | None = None, *, with_own: bool = True
+) -> DataFrame:
+    """Add up the parts of each row's windows that lie in the blocks where they begin and end.
+
+    Blocks are ``width`` long. By default they are as long as the window, which then has no other parts.
+    """
+    timeline, totals = Window.partitionBy(*keys).orderBy("_at"), rows
+    block = Window.partitionBy(*keys, "_block")
+    from_start = block.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
+    to_end = block.orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.struct("_block", *(F.sum(f"{measure}_now").over(to_end).alias(measure) for measure in _MEASURES))
     for label, length in lengths.items():
-        expired = history.rangeBetween(Window.unboundedPreceding, -length)
-        for measure in _MEASURES:
-            total = F.sum(f"{measure}_now")
-            totals[f"{measure}_{label}"] = total.over(history) - or_zero(total.over(expired))
-    return instants.withColumns(totals)
-
-
-def _by_entries_and_exits(instants: DataFrame, sample: RowSample, key: str, lengths: Mapping[str, int]) -> DataFrame:
-    """An event enters a running sum when it happens and leaves it one span later. More rows, but it can be sliced."""
-    is_entry = F.col("_step") == len(lengths)
-    totals = {}
-    for exit_step, label in enumerate(lengths):
-        sign = F.when(is_entry, 1).when(F.col("_step") == exit_step, -1)
-        totals |= {f"{measure}_{label}": running_sum(sign * F.col(f"{measure}_now")) for measure in _MEASURES}
-    timeline = SlicedWindow(_entries_and_exits(instants, lengths), sample, key, ["_at", "_step"])
-    return timeline.running(**totals).where(is_entry).select(*instants.columns, *totals)
-
-
-def _entries_and_exits(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    """Each row at its exit from every span and, as the last ``_step``, at its entry. So exits go first on ties."""
-    times = F.array(*(F.col("_at") + length for length in lengths.values()), "_at")
-    return rows.select(*rows.drop("_at").columns, F.posexplode(times).alias("_step", "_at"))
+        # The oldest row of a window follows the last one that has expired.
+        after_expired = F.last("_next_rest").over(timeline.rangeBetween(Window.unboundedPreceding, -length))
+        opening = F.when(F.col("_oldest._block") == _start_of(F.col("_at") - length, width or length), F.col("_oldest"))
+        sums = {
+            f"{measure}_{label}": or_zero(opening[measure]) + or_zero(F.sum(f"{measure}_now").over(from_start))
+            for measure in _MEASURES
+        }
+        totals = (
+            totals.withColumn("_block", _start_of(F.col("_at"), width or length))
+            .withColumn("_rest", rest)
+            .withColumn("_next_rest", F.lead("_rest").over(timeline))
+            .withColumn("_oldest", F.coalesce(after_expired, F.first("_rest").over(timeline)))
+            .withColumns(sums)
+        )
+    return totals.drop("_block", "_rest", "_next_rest", "_oldest")
+
+
+def _in_lanes(instants: DataFrame, key: str, lengths: Mapping[str, int]) -> DataFrame:
+    """For hot keys, time is cut into short cells that are dealt out in turn, so both ends of a window share a lane.
+
+    The whole cells between those ends come from a table of cell totals, whose size the calendar limits.
+    """
+    cycle = gcd(*lengths.values())
+    width = cycle // gcd(cycle, _LANES)
+    in_cells = instants.withColumn("_cell", _start_of(F.col("_at"), width))
+    in_lanes = in_cells.withColumn("_lane", F.pmod("_cell", cycle)).repartition(key, "_lane")
+    ends = _with_window_ends(in_lanes, [key, "_lane"], lengths, width)
+
+    cells = in_cells.groupBy(key, F.col("_cell").alias("_at"))
+    cells = cells.agg(*(F.sum(f"{measure}_now").alias(f"{measure}_now") for measure in _MEASURES)).repartition(key)
+    names = [f"{measure}_{label}" for label in lengths for measure in _MEASURES]
+    middles = _with_window_ends(cells, [key], lengths, with_own=False)
+    middles = middles.select(key, F.col("_at").alias("_cell"), F.struct(*names).alias("_middle"))
+    whole = {name: F.col(name) + F.col("_middle")[name] for name in names}
+    return join_null_safe(ends, middles, [key, "_cell"]).withColumns(whole).drop("_cell", "_lane", "_middle")
+
+
+def _start_of(instant: Column, width: int) -> Column:
+    return instant - F.pmod(instant, width)

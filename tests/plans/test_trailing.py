@@ -25,3 +25,15 @@ def test_totals_equal_looking_back_from_every_event_for_hot_and_ordinary_keys(sp
     totals = trailing_totals(rows, "key", "time", "amount", SPANS)
     shown = ("key", "time", "count_short", "micros_short", "count_long", "micros_long")
     assert_same_rows(tuples(totals, *shown), expected)
+
+
+def test_a_huge_amount_leaves_no_trace_in_later_windows(spark):
+    start, later = at("2024-01-01"), at("2024-01-01T00:41")
+    events = []
+    for huge in (1e12, 1e15, 1e18, float("inf")):
+        events += [(f"hot {huge}", start - timedelta(seconds=second), 1.0) for second in range(300)]
+        for key in (f"hot {huge}", f"ordinary {huge}"):
+            events += [(key, start, huge), (key, later, 12.34)]
+    rows = spark.createDataFrame(events, "key string, time timestamp, amount double")
+    totals = tuples(trailing_totals(rows, "key", "time", "amount", SPANS), "time", "micros_short", "micros_long")
+    assert [row for row in totals if row[0] == later] == [(later, 12_340_000, 12_340_000)] * 8
