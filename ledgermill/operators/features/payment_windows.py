@@ -4,6 +4,7 @@ An exchange wallet can send a third of all payments, so every window here is a `
 time order is timestamp, then hash, then amount. Payments without a sender count as one sender's.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,14 @@ from ledgermill.functions.dates import utc_date
 from ledgermill.functions.money import dollars, mean_dollars, micros
 from ledgermill.functions.rules import has_sender, is_confirmed
 from ledgermill.plans.sliced_window import SlicedWindow, row_number, running_sum, sliceable
+from ledgermill.plans.staging import stage_as_table
+from ledgermill.plans.tiles import AmountTiles
 from ledgermill.plans.top_rows import top_per_key
 
 MOVING_AVERAGE_PAYMENTS = 7
 TIME_ORDER = ("timestamp", "transaction_hash", "amount_usd")
 
+_SIZE_ORDER = ("smallness", *TIME_ORDER)
 _PAYMENT = ("from_address", "transaction_hash", "timestamp", "amount_usd")
 
 
@@ -31,18 +35,20 @@ class PaymentWindows:
         payments = transactions.where(is_confirmed()).withColumns(
             {"amount_usd": amount, "smallness": largest_first_then_unpriced}
         )
-        self._payments, self._sample = sliceable(payments.select(*_PAYMENT, "smallness"))
+        self._quartiles = AmountTiles(payments, "amount_usd", 4)
+        self._payments, self._sample = sliceable(payments.select(*_PAYMENT, "smallness"), self._quartiles.row_count)
 
     def all_metrics(self) -> DataFrame:
         """All of the figures below for every payment, sorted by sender and time, in two full shuffles.
 
         Each window breaks ties by the result of the one before it, so that copies of a payment keep one
-        order in all columns.
+        order in all columns. The few rows that are needed several times are set aside in one pass.
         """
-        by_time = self._window("from_address", TIME_ORDER, then_by=["txn_rank_by_amount"])
-        ranked = self._by_size(then_by=["amount_quartile"]).running(
-            self._with_quartile(), txn_rank_by_amount=row_number()
-        )
+        is_needed_again = self._sample.is_hot("from_address") | self._quartiles.is_undecided
+        aside = stage_as_table(self._payments.where(is_needed_again)).frame
+        by_time = self._per_sender(TIME_ORDER, then_by=["txn_rank_by_amount"], hot_rows=aside)
+        by_size = self._per_sender(_SIZE_ORDER, then_by=["amount_quartile"], hot_rows=aside)
+        ranked = by_size.running(self._with_quartile(aside), txn_rank_by_amount=row_number())
         rows = self._with_running_total(by_time, by_time.in_sorted_layout(ranked))
         return (
             self._with_recent_figures(by_time, rows)
@@ -74,25 +80,26 @@ class PaymentWindows:
 
     def rank_by_amount(self) -> DataFrame:
         """Each payment's place among its sender's, largest first, with ties in time order."""
-        return self._by_size().running(txn_rank_by_amount=row_number()).select(*_PAYMENT, "txn_rank_by_amount")
+        ranked = self._per_sender(_SIZE_ORDER).running(txn_rank_by_amount=row_number())
+        return ranked.select(*_PAYMENT, "txn_rank_by_amount")
 
     def amount_quartiles(self) -> DataFrame:
         """Each payment's size quartile among the payments of all senders."""
-        return self._with_quartile().select(*_PAYMENT, "amount_quartile")
+        return self._with_quartile(self._payments).select(*_PAYMENT, "amount_quartile")
 
-    def _window(self, key: str | None, order: tuple[str, ...], then_by: list[str] | None = None) -> SlicedWindow:
-        return SlicedWindow(self._payments, self._sample, key, order, then_by or ())
+    def _per_sender(
+        self, order: Sequence[str], then_by: Sequence[str] = (), hot_rows: DataFrame | None = None
+    ) -> SlicedWindow:
+        return SlicedWindow(self._payments, self._sample, "from_address", order, then_by, hot_rows)
 
     @cached_property
     def _by_time(self) -> SlicedWindow:
-        return self._window("from_address", TIME_ORDER)
-
-    def _by_size(self, then_by: list[str] | None = None) -> SlicedWindow:
-        return self._window("from_address", ("smallness", *TIME_ORDER), then_by)
+        return self._per_sender(TIME_ORDER)
 
-    def _with_quartile(self) -> DataFrame:
-        overall = self._window(None, ("amount_usd", "timestamp", "transaction_hash", "from_address"))
-        return overall.ntile(4, "amount_quartile")
+    def _with_quartile(self, with_undecided: DataFrame) -> DataFrame:
+        order = ("amount_usd", "timestamp", "transaction_hash", "from_address")
+        undecided = SlicedWindow(with_undecided.where(self._quartiles.is_undecided), self._sample, None, order)
+        return self._quartiles.assign(self._payments, undecided, "amount_quartile")
 
     @staticmethod
     def _with_running_total(by_time: SlicedWindow, rows: DataFrame | None = None) -> DataFrame:

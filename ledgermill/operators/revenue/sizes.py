@@ -8,7 +8,9 @@ from ledgermill.functions.dates import month_start, utc_date
 from ledgermill.functions.money import total_usd
 from ledgermill.functions.rules import has_timestamp, is_confirmed
 from ledgermill.plans.selection import money_quantiles
-from ledgermill.plans.sliced_window import SlicedWindow, sliceable
+from ledgermill.plans.sliced_window import RowSample, SlicedWindow
+from ledgermill.plans.staging import stage
+from ledgermill.plans.tiles import AmountTiles
 
 
 def daily_fee_percentiles(transactions: DataFrame) -> DataFrame:
@@ -35,16 +37,14 @@ def approx_amount_quantiles(transactions: DataFrame, rank_error: float = 0.0005)
 
 def amount_quartile_bands(transactions: DataFrame) -> DataFrame:
     """Cut all priced payments into four size bands of equal count, and total each band per chain."""
-    payments, sample = sliceable(
-        transactions.where(is_confirmed() & has_number("amount_usd")).select(
-            "amount_usd", "timestamp", "transaction_hash", "chain", nan_as_null("gas_fee_usd").alias("fee_usd")
-        )
-    )
-    by_size = SlicedWindow(
-        payments, sample, key=None, order=["amount_usd", "timestamp", "transaction_hash", "chain", "fee_usd"]
-    )
+    order = ["amount_usd", "timestamp", "transaction_hash", "chain", "fee_usd"]
+    priced = transactions.where(is_confirmed() & has_number("amount_usd"))
+    quartiles = AmountTiles(priced, "amount_usd", 4)
+    payments = priced.withColumn("fee_usd", nan_as_null("gas_fee_usd")).select(order)
+    undecided = stage(payments.where(quartiles.is_undecided).withColumn("_copy", F.monotonically_increasing_id()))
+    by_size = SlicedWindow(undecided.frame, RowSample.of(undecided.frame, undecided.row_count), None, order)
     return (
-        by_size.ntile(4, "amount_quartile")
+        quartiles.assign(payments, by_size, "amount_quartile")
         .groupBy("amount_quartile", "chain")
         .agg(
             F.count("*").alias("txn_count"),

@@ -6,6 +6,7 @@ distinct values of those few bands. Both passes aggregate before they shuffle, s
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import ColumnOrName, named, or_zero
 from ledgermill.functions.dates import span_micros
 from ledgermill.functions.money import mean_dollars, micros
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import join_null_safe, lookup
+from ledgermill.plans.staging import stage
 
 # A band of money is 0.2% wide: a group that spans cents to billions has about 13,000 bands.
 _BANDS_PER_LOG_UNIT = 512
@@ -25,10 +27,27 @@ Rank = Callable[[Column], Column]
 """Gives a wanted rank, counted from 1, for a group's number of values."""
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """Groups that share rows. Rows are added up by ``cells``, and ``spread`` repeats a total for each of its groups."""
+
+    cells: Sequence[str]
+    spread: Callable[[DataFrame], DataFrame]
+
+
 def money_quantiles(
-    rows: DataFrame, by: Sequence[str], amount: ColumnOrName, levels: Mapping[str, float]
+    rows: DataFrame,
+    by: Sequence[str],
+    amount: ColumnOrName,
+    levels: Mapping[str, float],
+    histogram: DataFrame | None = None,
+    overlap: Overlap | None = None,
 ) -> DataFrame:
-    """Per group with amounts: ``value_count`` and one linearly interpolated quantile for each named level."""
+    """Per group with amounts: ``value_count`` and one linearly interpolated quantile for each named level.
+
+    A ``histogram`` saves the first pass: it counts the amounts of each group by ``_band`` in the column ``_copies``.
+    Groups with an ``overlap`` need one.
+    """
     ranks: dict[str, Rank] = {}
     quantiles: dict[str, Column] = {}
     for name, level in levels.items():
@@ -42,7 +61,7 @@ def money_quantiles(
         blend = F.col(f"_below_{name}") * (denominator - weight) + F.col(f"_above_{name}") * weight
         quantiles[name] = mean_dollars(blend, F.lit(denominator))
 
-    candidates = _values_near_ranks(rows, by, micros(amount), _money_band, list(ranks.values()))
+    candidates = _values_near_ranks(rows, by, micros(amount), money_band, list(ranks.values()), histogram, overlap)
     picked = {name: _at_rank(rank, F.col("_value")) for name, rank in ranks.items()}
     neighbours = candidates.groupBy(*by).agg(or_zero(F.max("_count")).alias("value_count"), *named(picked))
     return neighbours.select(*by, "value_count", *named(quantiles))
@@ -50,7 +69,7 @@ def money_quantiles(
 
 def sum_of_largest(rows: DataFrame, by: Sequence[str], micro_dollars: str, how_many: Rank, name: str) -> DataFrame:
     """Per group with values: the total of the ``how_many(n)`` largest of its n values."""
-    candidates = _values_near_ranks(rows, by, -F.col(micro_dollars), _money_band, [how_many])
+    candidates = _values_near_ranks(rows, by, -F.col(micro_dollars), money_band, [how_many])
     taken = how_many(F.col("_count")) - F.col("_count_before")
     total = -(F.col("_sum_before") + taken * F.col("_value"))
     return candidates.groupBy(*by).agg(_at_rank(how_many, total).alias(name))
@@ -70,14 +89,20 @@ def nth_earliest(rows: DataFrame, by: Sequence[str], timestamp: str, n: str, nam
 
 
 def _values_near_ranks(
-    rows: DataFrame, by: Sequence[str], value: Column, band: Callable[[Column], Column], ranks: Sequence[Rank]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    band: Callable[[Column], Column],
+    ranks: Sequence[Rank],
+    histogram: DataFrame | None = None,
+    overlap: Overlap | None = None,
 ) -> DataFrame:
     """The distinct ``_value``s of the bands that hold a wanted rank. ``band`` must never fall as values rise.
 
     Each has its number of ``_copies``, the group's ``_count``, and the ``_count_before`` and ``_sum_before``
-    of the group's smaller values.
+    of the group's smaller values. A ``histogram`` has no sums, so with it the latter covers only the value's band.
     """
-    values = rows.select(*by, value.alias("_value")).where(F.isnotnull("_value"))
+    values = rows.select(*(overlap.cells if overlap else by), value.alias("_value")).where(F.isnotnull("_value"))
     values = values.withColumn("_band", band(F.col("_value")))
     tally = [F.count("*").alias("_copies"), F.sum(F.col("_value").cast("double")).alias("_sum")]
 
@@ -88,13 +113,24 @@ def _values_near_ranks(
         "_count_before": or_zero(F.sum("_copies").over(lower_bands)),
         "_sum_before": or_zero(F.sum("_sum").over(lower_bands)),
     }
-    bands = values.groupBy(*by, "_band").agg(*tally).withColumns(position)
+    add_up = [F.sum(name).alias(name) for name in ("_copies", "_sum")]
+    if histogram is None:
+        bands = values.groupBy(*by, "_band").agg(*tally).withColumns(position)
+    else:
+        bands = histogram.withColumn("_sum", F.lit(0.0)).groupBy(*by, "_band").agg(*add_up).withColumns(position)
     wanted = bands.where(F.array_contains(F.array(*map(_holds, ranks)), True)).select(*by, "_band", *position)
 
     lower_values = Window.partitionBy(*by, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
-    # A single group wants at most one band per rank; with more groups, the size has to be measured.
-    inside = lookup(values, wanted, [*by, "_band"]) if by else values.join(F.broadcast(wanted), "_band")
-    distinct = inside.groupBy(*by, "_band", *position, "_value").agg(*tally)
+    if overlap:
+        wanted = stage(wanted).frame
+        # There are only so many bands, however many groups want them.
+        near = values.join(F.broadcast(wanted.select("_band").distinct()), "_band", "left_semi")
+        near = overlap.spread(near.groupBy(*overlap.cells, "_band", "_value").agg(*tally))
+        distinct = join_null_safe(near, wanted, [*by, "_band"]).groupBy(*by, "_band", *position, "_value").agg(*add_up)
+    else:
+        # A single group wants at most one band per rank; with more groups, the size has to be measured.
+        inside = lookup(values, wanted, [*by, "_band"]) if by else values.join(F.broadcast(wanted), "_band")
+        distinct = inside.groupBy(*by, "_band", *position, "_value").agg(*tally)
     return distinct.withColumns(
         {
             "_count_before": F.col("_count_before") + or_zero(F.sum("_copies").over(lower_values)),
@@ -103,7 +139,7 @@ def _values_near_ranks(
     )
 
 
-def _money_band(micro_dollars: Column) -> Column:
+def money_band(micro_dollars: Column) -> Column:
     return F.rint(F.signum(micro_dollars) * F.log1p(F.abs(micro_dollars)) * _BANDS_PER_LOG_UNIT)
 
 

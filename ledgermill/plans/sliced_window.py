@@ -12,13 +12,12 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import ColumnOrName, column, named, or_zero
+from ledgermill.functions.columns import ColumnOrName, column, named
 from ledgermill.plans.joins import join_null_safe
 from ledgermill.plans.range_buckets import RangeBuckets
 from ledgermill.plans.staging import shuffle_partitions, stage
@@ -71,13 +70,13 @@ class RowSample:
         return max(copies.to_pylist(), default=0) > 2 * self.table.num_rows / self.slices
 
 
-def sliceable(rows: DataFrame) -> tuple[DataFrame, RowSample]:
+def sliceable(rows: DataFrame, row_count: int | None = None) -> tuple[DataFrame, RowSample]:
     """Sample rows that may repeat, and return the rows to use with that sample.
 
     No cut can fall between equal rows. So if one row has very many copies, all rows get a number that tells
     them apart, pinned by a checkpoint.
     """
-    sample = RowSample.of(rows)
+    sample = RowSample.of(rows, row_count)
     if not sample.has_crowded_copies():
         return rows, sample
     numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
@@ -115,7 +114,7 @@ class SlicedWindow:
     The order is ascending with nulls first. Ties are broken by the sample's other columns and last by
     ``then_by``, which may name columns that are added later. Without a key, all rows form one partition.
     The sample may come from a cheaper table with a similar distribution, such as the rows before an
-    aggregation.
+    aggregation. ``hot_rows`` is a cheaper table that has all rows of the hot keys, from which to take slice totals.
 
     Methods with a ``target`` add their columns to it: the same rows, possibly with more columns.
     """
@@ -127,9 +126,10 @@ class SlicedWindow:
         key: str | None,
         order: Sequence[str],
         then_by: Sequence[str] = (),
+        hot_rows: DataFrame | None = None,
     ):
         self._rows = rows
-        self._row_count = sample.row_count
+        self._with_hot_keys = rows if hot_rows is None else hot_rows
         self._keys = [key] if key else []
         position = list(dict.fromkeys([*self._keys, *order, *sample.table.column_names]))
         self._order = position[len(self._keys) :]
@@ -190,28 +190,6 @@ class SlicedWindow:
         joined = self._with_slice_figures(local, tails, carried)
         return joined.withColumn(name, F.array(*values)).drop("_row", *carried, *lags)
 
-    def ntile(self, tiles: int, name: str) -> DataFrame:
-        """Add ``ntile(tiles)``. Needs a window without a key, and a sample of the rows themselves.
-
-        Only the few slices in which a tile ends are shuffled; all other rows take their slice's tile.
-        """
-        if self._keys:
-            raise ValueError("ntile needs a window without a key")
-        size, longer = divmod(self._row_count, tiles)
-        tile_ends = list(accumulate(size + (tile < longer) for tile in range(tiles - 1)))
-
-        def tile_of(row_in_slice: Column) -> Column:
-            return sum(((F.col("_before") + row_in_slice > end).cast("int") for end in tile_ends), F.lit(1))
-
-        before = or_zero(F.sum("count").over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1)))
-        sizes = self._hot_rows.groupBy(self._slice).count()
-        located = self._with_slice_figures(self._sliced(), sizes, {"_before": before, "_size": F.col("count")})
-        in_one_tile = tile_of(F.lit(1)) == tile_of(F.col("_size"))
-        whole = located.where(in_one_tile).withColumn(name, tile_of(F.lit(1)))
-        divided = located.where(~in_one_tile).withColumn("_row", F.row_number().over(self._within_slice))
-        divided = divided.withColumn(name, tile_of(F.col("_row"))).drop("_row")
-        return whole.unionByName(divided).drop("_before", "_size", self._slice)
-
     def _sliced(self, target: DataFrame | None = None) -> DataFrame:
         """Add the slice number: how many cuts lie at or before the row, or 0 if its key is not hot.
 
@@ -222,7 +200,7 @@ class SlicedWindow:
 
     @cached_property
     def _hot_rows(self) -> DataFrame:
-        return self._sliced(self._rows.where(self._is_hot))
+        return self._sliced(self._with_hot_keys.where(self._is_hot))
 
     def _with_slice_figures(self, rows: DataFrame, slices: DataFrame, figures: dict[str, Column]) -> DataFrame:
         """Attach per-slice figures. Each hot key has at least two cuts, so under ``2 * MAX_SLICES`` rows."""

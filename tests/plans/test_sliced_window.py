@@ -13,6 +13,7 @@ from ledgermill.plans.sliced_window import (
     running_sum,
     sliceable,
 )
+from ledgermill.plans.tiles import AmountTiles
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "key string, place int, value double"
@@ -53,18 +54,15 @@ def test_an_unrepresentative_sample_changes_no_result(rows):
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 10, 1001])
-def test_ntile_equals_the_built_in(spark, count):
-    numbers, sample = sliceable(spark.range(count).select((F.col("id") % 50).alias("number")))
-    tiled = SlicedWindow(numbers, sample, None, ["number"]).ntile(4, "tile")
+@pytest.mark.parametrize("amount", ["id % 50", "if(id % 5 = 0, -id, NULL)"])
+def test_tiles_equal_the_built_in_ntile(spark, count, amount):
+    numbers, sample = sliceable(spark.range(count).selectExpr(f"double({amount}) AS number"))
+    tiles = AmountTiles(numbers, "number", 4)
+    tiled = tiles.assign(numbers, SlicedWindow(numbers.where(tiles.is_undecided), sample, None, ["number"]), "tile")
     expected = numbers.select("number", F.ntile(4).over(Window.orderBy("number")))
     assert_same_rows(tuples(tiled, "number", "tile"), tuples(expected))
 
 
-def test_ntile_refuses_a_key(rows):
-    with pytest.raises(ValueError, match="without a key"):
-        SlicedWindow(rows, RowSample.of(rows), "key", ["place"]).ntile(4, "tile")
-
-
 @pytest.mark.parametrize("hot_place", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_a_key_with_a_third_of_the_rows_is_spread_thin(spark, hot_place):
     skewed = spark.range(60_000).selectExpr(
