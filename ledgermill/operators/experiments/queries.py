@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.experiments import distribution_free, planning, scoring, sequential, wallets
+from ledgermill.operators.experiments.arms import DEFAULT_ALPHA, DEFAULT_POWER
 from ledgermill.plans.staging import fresh_folder
 from ledgermill.sources.tables import publish_json, read_table, read_transactions
 
 
-def sample_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_size_plan(
+    spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA, power: float = DEFAULT_POWER
+) -> DataFrame:
     """How many trials it takes to show a given rise in the success rate, per chain and transaction type."""
-    return planning.sample_size_plan(read_transactions(spark, data_dir))
+    return planning.sample_size_plan(read_transactions(spark, data_dir), alpha=alpha, power=power)
 
 
 def experiment_enrolment_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +47,10 @@ def ab_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.segment_lifts(*_observations_and_registry(spark, data_dir))
 
 
-def ab_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_sequential(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """A verdict for every interim look that shops report, without inflating the false-alarm rate."""
     shown = ("absolute_lift", "statistic", "p_value", "alpha_corrected", "significant", "recommendation")
-    results = sequential.sequential_tests(read_table(spark, data_dir, "ab_looks"))
+    results = sequential.sequential_tests(read_table(spark, data_dir, "ab_looks"), alpha)
     return results.select("experiment", "observation", *shown)
 
 

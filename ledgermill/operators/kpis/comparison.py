@@ -10,16 +10,10 @@ from ledgermill.functions.dates import week_start
 from ledgermill.functions.money import share_pct
 from ledgermill.functions.rules import has_timestamp
 from ledgermill.operators.kpis.families import headline_figures, transaction_counters, transaction_kpis
-from ledgermill.operators.kpis.periods import (
-    CURRENT,
-    PRIOR,
-    of_role,
-    requested_periods,
-    rows_per_period,
-    wants_comparison,
-)
+from ledgermill.operators.kpis.periods import CURRENT, PRIOR, Periods, of_role, wants_comparison
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.plans.joins import side_by_side
+from ledgermill.plans.staging import stage
 
 
 def changes(current: Column, prior: Column) -> dict[str, Column]:
@@ -93,15 +87,12 @@ def compare_requested_periods(transactions: DataFrame, requests: DataFrame) -> D
 
     Transactions are reduced to daily totals per chain first, so overlapping periods cost next to nothing.
     """
-    counters = transaction_counters()
-    days = STANDARD_COLUMNS.facts(transactions, ["chain"]).groupBy("chain", "_day").agg(*named(counters))
-    requests = requests.where(wants_comparison())
+    counters, periods = transaction_counters(), Periods(requests.where(wants_comparison()))
+    facts = STANDARD_COLUMNS.facts(transactions.where(periods.may_hold(F.col("timestamp"))), ["chain"])
+    days = stage(facts.groupBy("chain", "_day").agg(*named(counters)), first_day=F.min("_day"), last_day=F.max("_day"))
+    totals = periods.spreader(days)(days.frame).groupBy("_period").agg(*(F.sum(name).alias(name) for name in counters))
     compared = (
-        rows_per_period(days, F.col("_day"), requests)
-        # A blank row for every period keeps those without transactions.
-        .unionByName(requested_periods(requests), allowMissingColumns=True)
-        .groupBy("request_id", "role")
-        .agg(*(F.sum(name).alias(name) for name in counters))
+        periods.per_request(totals)
         .groupBy("request_id")
         .agg(*(of_role(role, F.struct(*named(headline_figures()))).alias(role) for role in (CURRENT, PRIOR)))
     )

@@ -5,63 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import named, or_zero
+from ledgermill.functions.columns import named
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.money import dollars, total_micros
-from ledgermill.functions.rules import has_sender, is_confirmed
-from ledgermill.plans.joins import lookup
-from ledgermill.plans.staging import stage
+from ledgermill.functions.rules import is_confirmed
 
 DIMENSIONS = ("month_start", "chain", "token_symbol", "tx_type")
 
 
 def kpi_cube(transactions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Counts, volume, fees and exact users for every subset of ``dimensions``, which must have few values each.
+    """Counts, volume, fees and exact users for every subset of ``dimensions``.
 
     ``rolled_up`` has one bit for each dimension that is totalled over, the first dimension highest. It tells a
     subtotal from a null in the data.
     """
     rows = transactions.withColumn("month_start", month_start("timestamp"))
-    cells = rows.groupBy(*dimensions).agg(
-        F.struct(*dimensions).alias("cell"),
-        F.count("*").alias("txns"),
-        F.count_if(is_confirmed()).alias("confirmed_txns"),
-        total_micros(F.when(is_confirmed(), F.col("amount_usd"))).alias("confirmed_micros"),
-        total_micros("gas_fee_usd").alias("fee_micros"),
-    )
-    totals = {
-        "total_transactions": F.sum("txns"),
-        "confirmed_transactions": F.sum("confirmed_txns"),
-        "confirmed_volume_usd": dollars(F.sum("confirmed_micros")),
-        "fee_revenue_usd": dollars(F.sum("fee_micros")),
+    counters = {
+        "total_transactions": F.count("*"),
+        "confirmed_transactions": F.count_if(is_confirmed()),
+        "confirmed_micros": total_micros(F.when(is_confirmed(), F.col("amount_usd"))),
+        "fee_micros": total_micros("gas_fee_usd"),
     }
-    cube = stage(
-        cells.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.collect_list("cell").alias("cells"), *named(totals))
-        .withColumn("cube_row", F.monotonically_increasing_id())
-    ).frame
-    return cube.join(_users_per_cube_row(rows, cube, dimensions), "cube_row", "left").select(
-        "rolled_up", *dimensions, *totals, or_zero("users").alias("unique_users")
-    )
-
-
-def _users_per_cube_row(rows: DataFrame, cube: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """A distinct count inside the cube would shuffle every sender once for each cube row that they appear in.
-
-    Instead only a sender's cells are shuffled, and the numbers of their cube rows are made distinct on the spot. The
-    size of the cube limits that list, however many transactions the sender has.
-    """
-    cube_rows_of_cell = (
-        cube.select(F.inline("cells"), "cube_row")
-        .groupBy(*dimensions)
-        .agg(F.collect_list("cube_row").alias("cube_rows"))
-    )
-    sender_cells = rows.where(has_sender()).select("from_address", *dimensions).distinct()
+    sums = [F.sum(name).alias(name) for name in counters]
+    cube_key = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    # Spark's own cube would shuffle a sender once for every cube row. Here only their cells are brought together, and
+    # multiplied and added up again on the spot.
     return (
-        lookup(sender_cells.repartition("from_address"), cube_rows_of_cell, dimensions)
-        .groupBy("from_address")
-        .agg(F.array_distinct(F.flatten(F.collect_list("cube_rows"))).alias("cube_rows"))
-        .select(F.explode("cube_rows").alias("cube_row"))
-        .groupBy("cube_row")
-        .agg(F.count("*").alias("users"))
+        rows.groupBy("from_address", *dimensions)
+        .agg(*named(counters))
+        .repartition("from_address")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(cube_key)
+        .groupBy("from_address", "rolled_up", *dimensions)
+        .agg(*sums)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*sums, F.count("from_address").alias("unique_users"))
+        .withColumns({name: dollars(name) for name in ("confirmed_micros", "fee_micros")})
+        .withColumnsRenamed({"confirmed_micros": "confirmed_volume_usd", "fee_micros": "fee_revenue_usd"})
     )

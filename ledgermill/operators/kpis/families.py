@@ -8,7 +8,8 @@ The families differ in what they count. Transaction amounts are those of confirm
 user figures cover all statuses.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from ledgermill.functions.money import (
     dollars,
     growth_pct,
     mean_dollars,
+    micros,
     money_share_pct,
     share_pct,
     total_micros,
@@ -28,21 +30,36 @@ from ledgermill.functions.rules import HIGH_VALUE_USD, is_high_value, needs_revi
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.operators.users.concentration import top_count
 from ledgermill.plans.joins import side_by_side
-from ledgermill.plans.selection import money_quantiles, sum_of_largest
-from ledgermill.plans.staging import stage
+from ledgermill.plans.selection import Overlap, money_band, money_quantiles, sum_of_largest
+from ledgermill.plans.staging import Staged, stage
 
 FAMILIES = ("transaction", "revenue", "compliance", "users")
 
 _AMOUNT_LEVELS = {"_median": 0.5, "_p95": 0.95, "_p99": 0.99}
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """Groups that share rows. The rows are added up by ``cells`` and day first, and only the totals are repeated.
+
+    ``spreader`` is given the first of those tables, with the metrics ``first_day`` and ``last_day``. It returns the
+    function that repeats a total for each of its groups. ``needs_users`` can spare groups their user figures.
+    """
+
+    cells: Sequence[str]
+    spreader: Callable[[Staged], Callable[[DataFrame], DataFrame]]
+    needs_users: str = "true"
+
+
 def transaction_kpis(
     table: DataFrame, by: Sequence[str] = (), columns: SourceColumns = STANDARD_COLUMNS
 ) -> DataFrame:
     """Counts, the success rate, and the sum, mean and exact quantiles of confirmed amounts."""
     facts = columns.facts(table, by)
-    totals = facts.groupBy(*by).agg(*named(transaction_counters()))
-    return side_by_side([totals, _amount_quantiles(facts, by)], by).select(*by, *named(_transaction_figures()))
+    counters = transaction_counters()
+    bands = stage(_by_amount_band(facts, by, counters)).frame
+    totals = bands.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counters))
+    return side_by_side([totals, _amount_quantiles(facts, by, bands)], by).select(*by, *named(_transaction_figures()))
 
 
 def revenue_kpis(table: DataFrame, by: Sequence[str] = (), columns: SourceColumns = STANDARD_COLUMNS) -> DataFrame:
@@ -50,8 +67,9 @@ def revenue_kpis(table: DataFrame, by: Sequence[str] = (), columns: SourceColumn
 
     Growth compares two single days, the last and the one a week before it, so it needs eight days.
     """
-    totals = _totals_with_daily_series(columns.facts(table, by), by, {})
-    return totals.select(*by, *named(_revenue_figures()))
+    counters = _revenue_counters()
+    days = columns.facts(table, by).groupBy(*by, "_day").agg(*named(counters))
+    return _totals_with_daily_series(days, by, counters).select(*by, *named(_revenue_figures()))
 
 
 def compliance_kpis(
@@ -67,7 +85,9 @@ def compliance_kpis(
 
 def user_kpis(table: DataFrame, by: Sequence[str] = (), columns: SourceColumns = STANDARD_COLUMNS) -> DataFrame:
     """Activity and volume per user, daily actives over the dates with rows, and the top tenth's share."""
-    return side_by_side(_user_measures(columns.facts(table, by), by), by).select(*by, *named(_user_figures()))
+    each_row = {"_txns": F.isnotnull("_amount").cast("long"), "_user_micros": or_zero(micros("_amount"))}
+    activity = columns.facts(table, by).withColumns(each_row)
+    return side_by_side(_user_measures(activity, by), by).select(*by, *named(_user_figures()))
 
 
 def all_kpis(
@@ -79,22 +99,41 @@ def all_kpis(
     *,
     amount_statistics: bool = True,
     users: bool = True,
+    six_decimals: bool = False,
+    rollup: Rollup | None = None,
 ) -> DataFrame:
     """One struct per family, the ``period`` from the first to the last date with rows, and the time of the run.
 
-    The mean and quantiles of the amounts, and the user family, each take further passes over the table. Without
-    them a single aggregation is left.
+    One pass over the table gives all totals. The amounts' mean and quantiles take a second, and the user family a
+    third. With ``six_decimals``, sums and quantiles are rounded to micro-dollars before they are rounded to cents.
     """
-    facts = columns.facts(table, by)
-    measures = [_totals_with_daily_series(facts, by, transaction_counters() | _compliance_counters(threshold))]
+    cells = [*(rollup.cells if rollup else by), "_day"]
+    facts = columns.facts(table, cells[:-1])
+    counters = transaction_counters() | _compliance_counters(threshold) | _revenue_counters()
     figures = {"transaction": headline_figures(), "revenue": _revenue_figures(), "compliance": _compliance_figures()}
-    if amount_statistics:
-        measures.append(_amount_quantiles(facts, by))
-        figures["transaction"] = _transaction_figures()
+    measures, overlap = [], None
+    if amount_statistics or rollup:
+        staged = stage(_by_amount_band(facts, cells, counters), first_day=F.min("_day"), last_day=F.max("_day"))
+        overlap = rollup and Overlap(cells, rollup.spreader(staged))
+        spread = overlap.spread if overlap else lambda totals: totals
+        sums = [F.sum(name).alias(name) for name in counters]
+        days = spread(staged.frame.groupBy(*cells).agg(*sums)).groupBy(*by, "_day").agg(*sums)
+        if amount_statistics:
+            measures.append(_amount_quantiles(facts, by, spread(staged.frame), overlap))
+            figures["transaction"] = _transaction_figures()
+    else:
+        days = facts.groupBy(*cells).agg(*named(counters))
     if users:
-        measures += _user_measures(facts, by)
+        activity = _activity(facts, cells)
+        measures += _user_measures(overlap.spread(activity).where(rollup.needs_users) if overlap else activity, by)
         figures["users"] = _user_figures()
-    return side_by_side(measures, by).select(
+
+    measured = side_by_side([_totals_with_daily_series(days, by, counters), *measures], by)
+    if six_decimals:
+        whole = {name: F.rint(name) for name in measured.columns if name.endswith("_micros") and name not in by}
+        quantiles = {name: F.bround(name, 6) for name in measured.columns if name in _AMOUNT_LEVELS}
+        measured = measured.withColumns(whole | quantiles)
+    return measured.select(
         *by,
         F.struct(F.col("_first_day").alias("start"), F.col("_last_day").alias("end")).alias("period"),
         *(F.struct(*named(family)).alias(name) for name, family in figures.items()),
@@ -109,11 +148,16 @@ def flatten_kpis(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flat.select("*", *(f"{name}.*" for name in FAMILIES[1:])).drop(*FAMILIES)
 
 
-def kpis_overall_and_per_chain(transactions: DataFrame) -> DataFrame:
+def kpis_overall_and_per_chain(transactions: DataFrame, threshold: float = HIGH_VALUE_USD) -> DataFrame:
     """All KPIs in one job for the whole table (scope ``all``) and for every chain (scope ``chain``)."""
-    scopes = F.stack(F.lit(2), F.lit("all"), F.lit(None), F.lit("chain"), F.col("chain")).alias("scope", "chain")
-    scoped = transactions.select(scopes, *(name for name in transactions.columns if name != "chain"))
-    return flatten_kpis(all_kpis(scoped, ["scope", "chain"]), ["scope", "chain"])
+    keys = ["scope", "chain"]
+
+    def in_both_scopes(totals: DataFrame) -> DataFrame:
+        scopes = F.stack(F.lit(2), F.lit("all"), F.lit(None), F.lit("chain"), F.col("chain")).alias(*keys)
+        return totals.select(scopes, *totals.drop("chain").columns)
+
+    rollup = Rollup(["chain"], lambda _: in_both_scopes)
+    return flatten_kpis(all_kpis(transactions, keys, threshold=threshold, rollup=rollup), keys)
 
 
 def transaction_counters() -> dict[str, Column]:
@@ -146,10 +190,12 @@ def _compliance_counters(threshold: float) -> dict[str, Column]:
     }
 
 
-def _totals_with_daily_series(facts: DataFrame, by: Sequence[str], counters: dict[str, Column]) -> DataFrame:
-    """Add up ``counters`` by way of daily totals, from which the revenue measures are taken in passing."""
-    counters = counters | {"_volume_micros": total_micros("_amount"), "_fee_micros": total_micros("_fee")}
-    days = facts.groupBy(*by, "_day").agg(*named(counters))
+def _revenue_counters() -> dict[str, Column]:
+    return {"_volume_micros": total_micros("_amount"), "_fee_micros": total_micros("_fee")}
+
+
+def _totals_with_daily_series(days: DataFrame, by: Sequence[str], counters: dict[str, Column]) -> DataFrame:
+    """Add up the daily totals of ``counters``, and take the revenue measures from them in passing."""
     days_before_last = F.datediff(F.max("_day").over(Window.partitionBy(*by)), "_day")
 
     def largest_volume(condition: Column) -> Column:
@@ -172,15 +218,29 @@ def _totals_with_daily_series(facts: DataFrame, by: Sequence[str], counters: dic
     )
 
 
-def _amount_quantiles(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return money_quantiles(facts.where("_confirmed"), by, "_amount", _AMOUNT_LEVELS)
+def _by_amount_band(facts: DataFrame, keys: Sequence[str], counters: dict[str, Column]) -> DataFrame:
+    """Totals that double as the histogram of confirmed amounts. All other rows have a null ``_band``."""
+    band = F.when(F.col("_confirmed"), money_band(micros("_amount")))
+    return facts.groupBy(*keys, band.alias("_band")).agg(*named(counters))
+
+
+def _amount_quantiles(
+    facts: DataFrame, by: Sequence[str], bands: DataFrame, overlap: Overlap | None = None
+) -> DataFrame:
+    histogram = bands.where(F.isnotnull("_band")).withColumnRenamed("_rows", "_copies")
+    return money_quantiles(facts.where("_confirmed"), by, "_amount", _AMOUNT_LEVELS, histogram, overlap)
+
+
+def _activity(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = {"_txns": F.count("_amount"), "_user_micros": total_micros("_amount")}
+    return stage(facts.groupBy(*keys, "_user").agg(*named(totals))).frame
 
 
-def _user_measures(facts: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+def _user_measures(activity: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     users = stage(
-        facts.where(F.isnotnull("_user"))
+        activity.where(F.isnotnull("_user"))
         .groupBy(*by, "_user")
-        .agg(F.count("_amount").alias("_txns"), total_micros("_amount").alias("_user_micros"))
+        .agg(F.sum("_txns").alias("_txns"), F.sum("_user_micros").alias("_user_micros"))
         .drop("_user")
     ).frame
     per_user = users.groupBy(*by).agg(
@@ -191,7 +251,7 @@ def _user_measures(facts: DataFrame, by: Sequence[str]) -> list[DataFrame]:
         F.sum("_user_micros").alias("_user_micros"),
     )
     daily_actives = (
-        facts.where(F.isnotnull("_day"))
+        activity.where(F.isnotnull("_day"))
         .groupBy(*by, "_day")
         .agg(F.count_distinct("_user").alias("_dau"))
         .groupBy(*by)

@@ -1,13 +1,19 @@
 """Matching dated rows with the periods of report requests, which may overlap."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import join_null_safe, lookup
+from ledgermill.plans.staging import Staged, stage
 
 CURRENT = "current"
 PRIOR = "prior"
 
+_SCOPE = ("chain", "start", "end")
+_DAY_SECONDS = 86_400
+
 
 def wants_comparison() -> Column:
     """True for a request that gives both ends of its prior period."""
@@ -25,20 +31,43 @@ def of_role(role: str, figures: Column) -> Column:
     return F.first(F.when(F.col("role") == role, figures), ignorenulls=True)
 
 
-def rows_per_period(rows: DataFrame, day: Column, requests: DataFrame) -> DataFrame:
-    """Repeat each row for every period that holds it, with the ``request_id`` and the period's ``role``.
+class Periods:
+    """The distinct periods that requests ask for, numbered by ``_period``, so that each is computed only once.
 
-    Both ends of a period are inclusive, and a request without a chain covers all rows. Periods are spelled out
-    day by day, which turns the range condition into an equi-join.
+    Both ends of a period are inclusive, and one without a chain covers all rows.
     """
-    period_days = (
-        requested_periods(requests)
-        .where(F.col("start") <= F.col("end"))
-        .withColumn("_period_day", F.explode(F.sequence("start", "end")))
-        .select("request_id", "role", F.col("chain").alias("_wanted_chain"), "_period_day")
-    )
-    return (
-        lookup(rows.withColumn("_period_day", day), period_days, ["_period_day"])
-        .where(F.isnull("_wanted_chain") | (F.col("_wanted_chain") == F.col("chain")))
-        .drop("_wanted_chain", "_period_day")
-    )
+
+    def __init__(self, requests: DataFrame):
+        self._requested = requested_periods(requests)
+        distinct = self._requested.where(F.col("start") <= F.col("end")).groupBy(*_SCOPE)
+        distinct = distinct.agg(F.bool_or(F.col("role") == CURRENT).alias("_is_current"))
+        self._periods = stage(
+            distinct.withColumn("_period", F.monotonically_increasing_id()),
+            first_day=F.unix_date(F.min("start")),
+            day_after=F.unix_date(F.max("end")) + 1,
+        )
+
+    def may_hold(self, timestamp: Column) -> Column:
+        """A filter with which a scan can skip what lies before or after all periods."""
+        start, end = (F.timestamp_seconds(F.lit((day or 0) * _DAY_SECONDS)) for day in self._periods.metrics.values())
+        return (timestamp >= start) & (timestamp < end)
+
+    def spreader(self, days: Staged) -> Callable[[DataFrame], DataFrame]:
+        """A function that repeats totals by ``chain`` and ``_day`` for every period that holds them.
+
+        Periods are spelled out day by day, which turns the range condition into an equi-join, but only between the
+        metrics ``first_day`` and ``last_day`` of the data.
+        """
+        first, last = (F.lit(days.metrics[name]).cast("date") for name in ("first_day", "last_day"))
+        period_days = stage(
+            self._periods.frame.where((F.col("start") <= last) & (F.col("end") >= first))
+            .withColumn("_day", F.explode(F.sequence(F.greatest("start", first), F.least("end", last))))
+            .select("_period", "_is_current", F.col("chain").alias("_wanted_chain"), "_day")
+        )
+        is_wanted = F.isnull("_wanted_chain") | (F.col("_wanted_chain") == F.col("chain"))
+        return lambda totals: lookup(totals, period_days, ["_day"]).where(is_wanted)
+
+    def per_request(self, results: DataFrame) -> DataFrame:
+        """One row per ``request_id`` and ``role`` with its period's result, or with nulls if that has none."""
+        numbered = join_null_safe(self._requested, self._periods.frame, _SCOPE, "left")
+        return numbered.select("request_id", "role", "_period").join(results, "_period", "left")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.functions.rules import HIGH_VALUE_USD
 from ledgermill.operators.kpis import comparison, cube, families
 from ledgermill.operators.kpis.source import SourceColumns
 from ledgermill.plans.staging import fresh_folder
@@ -20,9 +21,9 @@ def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.revenue_kpis(read_transactions(spark, data_dir))
 
 
-def compliance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_kpis(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_USD) -> DataFrame:
     """The load on compliance: high-value transactions, those to be reviewed, and failures."""
-    return families.compliance_kpis(read_transactions(spark, data_dir))
+    return families.compliance_kpis(read_transactions(spark, data_dir), threshold=threshold)
 
 
 def user_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +31,15 @@ def user_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.user_kpis(read_transactions(spark, data_dir))
 
 
-def all_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_kpis(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_USD) -> DataFrame:
     """Every KPI, once for the business as a whole and once per chain."""
-    return families.kpis_overall_and_per_chain(read_transactions(spark, data_dir))
+    return families.kpis_overall_and_per_chain(read_transactions(spark, data_dir), threshold)
 
 
 def mapped_column_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key KPIs per provider of the bank payouts, which name their columns differently and lack status and fee."""
-    kpis = families.all_kpis(read_table(spark, data_dir, "offchain_payouts"), ["provider"], PAYOUT_COLUMNS)
+    payouts = read_table(spark, data_dir, "offchain_payouts")
+    kpis = families.all_kpis(payouts, ["provider"], PAYOUT_COLUMNS, six_decimals=True)
     return kpis.select(
         "provider",
         "transaction.total_transactions",

@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import as_timestamp, utc_date, week_start
+from ledgermill.functions.dates import as_timestamp, week_start
 from ledgermill.functions.rules import HIGH_VALUE_USD
 from ledgermill.operators.kpis.comparison import comparison, or_empty_period, packed_transaction_kpis, previous_week
-from ledgermill.operators.kpis.families import FAMILIES, all_kpis
-from ledgermill.operators.kpis.periods import CURRENT, PRIOR, of_role, rows_per_period, wants_comparison
+from ledgermill.operators.kpis.families import FAMILIES, Rollup, all_kpis
+from ledgermill.operators.kpis.periods import CURRENT, PRIOR, Periods, of_role, wants_comparison
 from ledgermill.operators.kpis.source import STANDARD_COLUMNS, SourceColumns
 from ledgermill.operators.reports.narrative import narrative
 from ledgermill.plans.joins import side_by_side
@@ -66,19 +66,17 @@ def requested_reports(
     transactions: DataFrame, requests: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """A report for every request whose period holds transactions, with the request's own title and author."""
-    keys = ["request_id"]
-    day = utc_date(as_timestamp(transactions, options.columns.timestamp))
-    # A prior period needs no user KPIs, and without its users it adds next to nothing to the shuffles.
-    user = options.columns.user
-    rows = rows_per_period(transactions, day, requests).withColumn(user, F.when(F.col("role") == CURRENT, F.col(user)))
+    keys, periods = ["request_id"], Periods(requests)
+    rows = transactions.where(periods.may_hold(as_timestamp(transactions, options.columns.timestamp)))
+    rollup = Rollup(["chain"], periods.spreader, needs_users="_is_current")
     kpis = (
-        _kpis(rows, [*keys, "role"], options)
+        periods.per_request(_kpis(rows, ["_period"], options, rollup=rollup))
         .groupBy(*keys)
         .agg(
             of_role(CURRENT, F.struct("period", *FAMILIES, "generated_at")).alias("_current"),
             of_role(PRIOR, F.col("transaction")).alias("_prior"),
         )
-        .where(F.isnotnull("_current"))
+        .where(F.isnotnull("_current.period"))
         .select(*keys, "_current.*", "_prior")
         .join(requests, keys)
     )
@@ -105,7 +103,7 @@ def headlines(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _kpis(table: DataFrame, by: Sequence[str], options: ReportOptions, **parts: bool) -> DataFrame:
+def _kpis(table: DataFrame, by: Sequence[str], options: ReportOptions, **parts: bool | Rollup) -> DataFrame:
     return all_kpis(table, by, options.columns, options.threshold, options.as_of, **parts)
 
 

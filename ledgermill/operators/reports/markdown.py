@@ -62,11 +62,13 @@ def _transaction_table() -> Column:
 
 def _revenue_table() -> Column:
     kpis = F.col("kpis.revenue")
+    # Growth within a period takes eight days, so a week shows its growth over the period before it.
+    compared = F.when(kpis["days_analyzed"] <= 7, F.col("period_over_period.volume_growth_pct"))
     rows = {
         "Fee Revenue (USD)": usd(kpis["total_fee_revenue_usd"], 2),
         "Fee Rate": percent(kpis["fee_revenue_pct"], 4),
         "Avg Daily Volume (USD)": usd(kpis["avg_daily_volume_usd"], 2),
-        "WoW Volume Growth": percent(kpis["wow_volume_growth_pct"], 2),
+        "WoW Volume Growth": percent(F.coalesce(kpis["wow_volume_growth_pct"], compared), 2),
     }
     return _table("Revenue KPIs", rows)
 

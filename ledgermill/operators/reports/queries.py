@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.rules import HIGH_VALUE_USD
-from ledgermill.operators.reports.executive import headlines, requested_reports, weekly_reports
+from ledgermill.operators.reports.executive import ReportOptions, headlines, requested_reports, weekly_reports
 from ledgermill.operators.reports.markdown import write_markdown
 from ledgermill.operators.reports.narrative import numbered_sentences
 from ledgermill.operators.reports.standard import publish_standard_reports
@@ -36,28 +36,52 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = TOKEN_USAGE_SQL) ->
     return query_transactions(conform(read_transactions(spark, data_dir)), sql)
 
 
-def weekly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str = ReportOptions.title,
+    author: str = ReportOptions.author,
+    threshold: float = HIGH_VALUE_USD,
+) -> DataFrame:
     """Store an executive report for each week in the data, replacing its earlier one, and list their headlines."""
-    reports = weekly_reports(read_transactions(spark, data_dir))
+    reports = weekly_reports(read_transactions(spark, data_dir), options=ReportOptions(title, author, threshold))
     stored = publish_partitions(reports, output_dir or fresh_folder(spark, "weekly-reports"), ["week_start"])
     return headlines(stored, ["week_start"])
 
 
-def report_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_narrative(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_USD) -> DataFrame:
     """Each week's executive summary, one sentence per row."""
-    reports = weekly_reports(read_transactions(spark, data_dir), amount_statistics=False, users=False)
-    return numbered_sentences(reports, ["week_start"], HIGH_VALUE_USD)
+    options = ReportOptions(threshold=threshold)
+    reports = weekly_reports(read_transactions(spark, data_dir), options=options, amount_statistics=False, users=False)
+    return numbered_sentences(reports, ["week_start"], threshold)
 
 
-def report_markdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_markdown(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str = ReportOptions.title,
+    author: str = ReportOptions.author,
+    threshold: float = HIGH_VALUE_USD,
+) -> DataFrame:
     """Write each week's executive report as a Markdown file, and return the documents."""
-    reports = weekly_reports(read_transactions(spark, data_dir), users=False)
-    return write_markdown(reports, ["week_start"], output_dir or fresh_folder(spark, "markdown-reports"))
+    options = ReportOptions(title, author, threshold)
+    reports = weekly_reports(read_transactions(spark, data_dir), options=options, users=False)
+    return write_markdown(reports, ["week_start"], output_dir or fresh_folder(spark, "markdown-reports"), threshold)
 
 
-def report_json_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_json_sink(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str = ReportOptions.title,
+    author: str = ReportOptions.author,
+    threshold: float = HIGH_VALUE_USD,
+) -> DataFrame:
     """Save a nested JSON report for every report request, and list what was saved."""
-    reports = requested_reports(read_transactions(spark, data_dir), read_table(spark, data_dir, "report_requests"))
+    requests = read_table(spark, data_dir, "report_requests")
+    reports = requested_reports(read_transactions(spark, data_dir), requests, ReportOptions(title, author, threshold))
     return publish_json(reports, output_dir or fresh_folder(spark, "json-reports")).select(
         "request_id",
         "title",

@@ -98,3 +98,10 @@ def test_a_group_missing_from_one_period_is_compared_with_zero(spark):
 def test_an_older_week_never_stands_in_for_the_previous_one(spark):
     rows = transactions(spark, [payment(time=day) for day in ("2024-01-07", "2024-01-08", "2024-01-22")])
     assert tuples(compare_weeks(rows).orderBy("week_start"), "volume_delta_usd") == [(None,), (0,), (None,)]
+
+
+def test_figures_can_be_taken_at_six_decimals_before_they_are_rounded(spark):
+    rows = transactions(spark, [payment(amount=0.1250001)])
+    shown = ("revenue.total_volume_usd", "transaction.median_transaction_usd", "revenue.peak_daily_volume_usd")
+    assert tuples(all_kpis(rows, users=False, six_decimals=True), *shown) == [(0.12, 0.12, 0.12)]
+    assert tuples(all_kpis(rows, users=False), *shown) == [(0.13, 0.13, 0.13)]

@@ -39,7 +39,7 @@ SECOND_WEEK = """\
 | Fee Revenue (USD) | $10.00 |
 | Fee Rate | 0.0333% |
 | Avg Daily Volume (USD) | $30,000.00 |
-| WoW Volume Growth | N/A |
+| WoW Volume Growth | 197.03% |
 
 ## Compliance KPIs
 | Metric | Value |

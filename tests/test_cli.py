@@ -31,3 +31,18 @@ def test_runs_a_job_and_saves_its_result(spark, tiny_dir, tmp_path):
 def test_shows_the_result_by_default(spark, tiny_dir, capsys):
     main(["compliance_kpis", tiny_dir])
     assert "flagged_for_review" in capsys.readouterr().out
+
+
+def test_title_author_and_threshold_reach_the_documents(spark, tiny_dir, tmp_path):
+    options = ["--title", "Board pack", "--author", "Finance", "--threshold", "2000"]
+    main(["report_markdown", tiny_dir, *options, "--save", str(tmp_path)])
+    document = spark.read.parquet(str(tmp_path)).first()["markdown"]
+    assert all(text in document for text in ("# Board pack", "**Author:** Finance", "≥$2K"))
+
+
+def test_power_and_alpha_reach_the_sample_sizes(spark, tiny_dir, tmp_path):
+    def trials(*options):
+        main(["sample_size_plan", tiny_dir, *options, "--save", str(tmp_path)])
+        return spark.read.parquet(str(tmp_path)).groupBy().sum("n_total").first()[0]
+
+    assert trials("--alpha", "0.2") < trials() < trials("--power", "0.95")
