@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import HALF_CENT_MICROS, micros
-from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup
+from ledgermill.plans.sliced_window import RowSample
 from ledgermill.plans.staging import stage
 from ledgermill.sources.feed import has_hash, parse_feed
 
@@ -18,36 +18,19 @@ def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
 
     Amounts agree if they are less than half a cent apart or both missing; statuses if they are equal or both missing.
     """
-    feed = stage(_records(parse_feed(lines).where(has_hash()), "feed")).frame
-    stored = _records(transactions, "stored")
-    also_in_feed = lookup(stored, feed.select(FINGERPRINT).distinct(), [FINGERPRINT], "left_semi")
-
-    outcome = (
-        F.when(F.col("stored_rows") == 0, "feed_only")
-        .when(F.col("feed_rows") == 0, "stored_only")
-        .when(F.col("status_agrees"), "matched")
-        .when(~F.col("status_agrees"), "status_differs")
-        .otherwise("amount_differs")
-    )
-    return (
-        feed.unionByName(stored)
-        .unionByName(_amount_matches(feed.unionByName(also_in_feed)), allowMissingColumns=True)
-        .groupBy("transaction_hash")
-        .agg(
-            *(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in _SIDES),
-            F.bool_or("status_agrees").alias("status_agrees"),
-        )
-        .select("transaction_hash", "feed_rows", "stored_rows", outcome.alias("outcome"))
-    )
+    records = stage(_records(parse_feed(lines).where(has_hash()), "feed")).frame.union(_records(transactions, "stored"))
+    is_hot = RowSample.of(records.select("transaction_hash")).is_hot("transaction_hash")
+    # One shuffle serves all steps for an ordinary hash. A much-repeated one is added up before each of its shuffles.
+    return _outcomes(records.where(~is_hot).repartition("transaction_hash")).union(_outcomes(records.where(is_hot)))
 
 
 def _records(payments: DataFrame, side: str) -> DataFrame:
     records = payments.withColumns({"side": F.lit(side), "amount": micros("amount_usd")})
-    return records.select("side", "transaction_hash", "status", "amount", fingerprint("transaction_hash"))
+    return records.select("side", "transaction_hash", "status", "amount")
 
 
-def _amount_matches(records: DataFrame) -> DataFrame:
-    """At least one row for each hash whose sides agree on an amount, telling whether the ``status_agrees`` too.
+def _outcomes(records: DataFrame) -> DataFrame:
+    """Count and compare the records of each hash.
 
     Comparing all pairs of a much-repeated hash would be quadratic. Picture a ruler with a mark every half cent
     instead: two amounts that agree lie next to a common mark. So it is enough to compare, at each mark, the nearest
@@ -57,21 +40,31 @@ def _amount_matches(records: DataFrame) -> DataFrame:
     slots = {f"{side}_{position}": (side, position) for side, position in product(_SIDES, nearest)}
     closest = F.least(*(F.abs(F.col(f"feed_{a}") - F.col(f"stored_{b}")) for a, b in product(nearest, nearest)))
     amounts_agree = closest < HALF_CENT_MICROS
+    is_left = F.col("position") == "left"
 
     # Missing amounts meet at a null mark, where they all count as 0.
-    mark = F.floor(F.col("amount") / HALF_CENT_MICROS).cast("double") + (F.col("position") == "left").cast("int")
+    mark = F.floor(F.col("amount") / HALF_CENT_MICROS).cast("double") + is_left.cast("int")
     amount = F.coalesce("amount", F.lit(0.0))
     per_status = (
         nearest[position](F.when((F.col("side") == side) & (F.col("position") == position), amount)).alias(slot)
         for slot, (side, position) in slots.items()
     )
     over_all_statuses = (nearest[position](slot).alias(slot) for slot, (_, position) in slots.items())
+    counts = (F.count_if((F.col("side") == side) & is_left).alias(f"{side}_rows") for side in _SIDES)
+    sums = [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in _SIDES]
+    outcome = (
+        F.when(F.sum("stored_rows") == 0, "feed_only")
+        .when(F.sum("feed_rows") == 0, "stored_only")
+        .when(F.bool_or("status_agrees"), "matched")
+        .when(F.bool_or(amounts_agree), "status_differs")
+        .otherwise("amount_differs")
+    )
     return (
         records.withColumn("position", F.explode(F.lit(list(nearest))))
         .groupBy("transaction_hash", mark.alias("mark"), "status")
-        .agg(*per_status)
+        .agg(*counts, *per_status)
         .groupBy("transaction_hash", "mark")
-        .agg((F.count_if(amounts_agree) > 0).alias("status_agrees"), *over_all_statuses)
-        .where(amounts_agree)
-        .select("transaction_hash", "status_agrees")
+        .agg(*sums, F.bool_or(amounts_agree).alias("status_agrees"), *over_all_statuses)
+        .groupBy("transaction_hash")
+        .agg(*sums, outcome.alias("outcome"))
     )

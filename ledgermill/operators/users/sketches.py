@@ -51,13 +51,17 @@ def heavy_senders(transactions: DataFrame, share: float = 0.01) -> DataFrame:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     candidates = math.ceil(2 / share)
     counters = math.ceil(_MISCOUNT_PER_COUNTER / (share / 4))
-    top = F.call_function("approx_top_k", F.col("from_address"), F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("from_address"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
         transactions.where(has_sender())
-        # One task merges a chain's sketches, so there should not be one for every input split.
-        .coalesce(shuffle_partitions(transactions.sparkSession))
+        # The sketches are merged in two steps, or one task would get one for every input split.
+        .withColumn("lane", F.spark_partition_id() % shuffle_partitions(transactions.sparkSession))
+        .groupBy("chain", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("txns"))
         .groupBy("chain")
-        .agg(top.alias("top"), F.count("*").alias("chain_txns"))
+        .agg(top.alias("top"), F.sum("txns").alias("chain_txns"))
         .select("chain", F.inline("top").alias("from_address", "estimated_txns"), "chain_txns")
         .where(F.col("estimated_txns") >= 0.75 * share * F.col("chain_txns"))
     )

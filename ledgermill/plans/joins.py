@@ -13,6 +13,7 @@ from ledgermill.plans.staging import Staged, shuffle_partitions, stage
 MAX_LANES = 2048
 FINGERPRINT = "_fingerprint"
 
+_SAMPLED_SHARE = 0.02
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -52,10 +53,10 @@ class Lookup:
 
     @cached_property
     def _is_hot(self) -> Column:
-        """True for about ``lanes`` keys at most, among them every key with more than a lane's share of rows."""
-        # One task merges the tallies of all partitions, so their number is capped first.
-        fingerprints = self._facts.select(fingerprint(*self._keys)).coalesce(self._lanes)
-        return fingerprint(*self._keys).isin(fingerprints.stat.freqItems([FINGERPRINT], 1 / self._lanes).first()[0])
+        """True for the ``lanes`` most frequent keys of a sample, which decides only how evenly the work is shared."""
+        sample = self._facts.select(fingerprint(*self._keys)).sample(_SAMPLED_SHARE, seed=0)
+        frequent = sample.groupBy(FINGERPRINT).count().where(F.col("count") > 1).orderBy(F.desc("count")).limit(self._lanes)
+        return fingerprint(*self._keys).isin([row[FINGERPRINT] for row in frequent.collect()])
 
 
 def lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,7 +1,8 @@
 """The first few rows of every key.
 
 A plain window is safe for this even if one key holds most rows. Spark applies a small limit on ``row_number``
-within every task before the shuffle, so a key contributes only that many rows per task.
+within every task before the shuffle, so a key contributes only that many rows per task. A larger limit is first
+applied within lanes that share the key out.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName
+from ledgermill.plans.staging import shuffle_partitions
 
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, number: str
 ) -> DataFrame:
     """Each key's first ``count`` rows in ``order``, numbered from 1 in the column ``number``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(number, place).where(F.col(number) <= count)
+
+    def leading(candidates: DataFrame, *partition: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return candidates.withColumn(number, place).where(F.col(number) <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % shuffle_partitions(spark))
+        rows = leading(in_lanes, *keys, "_lane").drop("_lane")
+    return leading(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

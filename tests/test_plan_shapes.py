@@ -1,13 +1,22 @@
 """Properties of the physical plans that small results cannot reveal."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.catalog import jobs
+from ledgermill.operators.features.payment_windows import window_metrics
 from ledgermill.operators.ingest.quality import latest_deliveries
-from ledgermill.sources.tables import read_transactions
-from tests.support import NO_BROADCAST, physical_plan, settings
+from ledgermill.operators.kpis.cube import kpi_cube
+from ledgermill.operators.kpis.families import kpis_overall_and_per_chain, transaction_kpis
+from ledgermill.operators.kpis.periods import Periods
+from ledgermill.operators.reports.executive import requested_reports, weekly_reports
+from ledgermill.plans.staging import stage
+from ledgermill.plans.top_rows import top_per_key
+from ledgermill.sources.tables import read_table, read_transactions
+from tests.support import NO_BROADCAST, passes_over, physical_plan, settings, table, tuples
 
 
 @pytest.fixture
@@ -66,3 +75,44 @@ def test_deduplication_shuffles_whole_rows_at_most_once(spark, data_dir):
 
 def test_the_feed_is_parsed_once_per_line(plan_of):
     assert plan_of("conform_transactions").count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [(transaction_kpis, 2), (kpis_overall_and_per_chain, 3), (weekly_reports, 3), (window_metrics, 4)],
+)
+def test_passes_over_the_transactions(spark, tiny_dir, job, passes):
+    assert passes_over(read_transactions(spark, tiny_dir), job) == passes
+
+
+def test_any_number_of_requested_reports_takes_three_passes(spark, tiny_dir):
+    requests = read_table(spark, tiny_dir, "report_requests")
+    assert passes_over(read_transactions(spark, tiny_dir), lambda rows: requested_reports(rows, requests)) == 3
+
+
+def test_requested_periods_reach_the_scan_and_are_spelled_out_once_and_only_over_the_data(spark, tiny_dir):
+    open_ended = {"current_start": date(2024, 1, 1), "current_end": date.max}
+    periods = Periods(table(spark, "report_requests", [{"request_id": number, **open_ended} for number in range(50)]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(read_transactions(spark, tiny_dir).where(periods.may_hold(F.col("timestamp"))))
+    assert "GreaterThanOrEqual(timestamp,2024-01-01" in plan
+
+    one_day = spark.sql("SELECT 'alpha' AS chain, DATE '2024-02-01' AS _day")
+    days = stage(one_day, first_day=F.min("_day"), last_day=F.max("_day"))
+    assert periods.spreader(days)(one_day).count() == 1
+
+
+def test_the_cube_takes_one_scan_and_gathers_no_lists(spark, data_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = physical_plan(kpi_cube(read_transactions(spark, data_dir)))
+    assert plan.count("FileScan") == 1 and not re.search("collect_|Join", plan)
+
+
+def test_reconciliation_shuffles_ordinary_hashes_once(plan_of):
+    assert plan_of("feed_reconciliation").count("Exchange") == 1
+
+
+def test_a_large_number_of_top_rows_is_first_found_in_lanes(spark):
+    top = top_per_key(spark.range(20_000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1001, "place")
+    assert "_lane" in physical_plan(top)
+    assert sorted(tuples(top, "id", "place")) == [(number, number // 2 + 1) for number in range(2002)]
