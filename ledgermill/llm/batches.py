@@ -20,6 +20,7 @@ from ledgermill.sources.folders import Folder
 
 SLICE_BYTES = 2**20
 _ROW_OVERHEAD = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _contexts_with_library: WeakSet = WeakSet()
 
@@ -31,7 +32,7 @@ def with_computed(
 
     The first input, a text or an array, decides how many rows make a slice.
     """
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     new = StructType.fromDDL(added)
     kept = frame.drop(*new.names).columns
     # Inside the task the columns go by position, so no name can clash.
@@ -68,7 +69,14 @@ def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches near the size of a slice unless the session has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, whether or not it is installed on their machines."""
     context = spark.sparkContext
     if context in _contexts_with_library:

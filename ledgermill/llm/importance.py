@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import ship_library, slices, with_computed
+from ledgermill.llm.batches import prepare_workers, slices, with_computed
 from ledgermill.llm.frames import number_within, text_or_empty
 from ledgermill.llm.hashing import GOLDEN, Terms, scramble
 from ledgermill.plans.staging import stage_as_table
@@ -40,7 +40,7 @@ def ngram_counts(documents: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
             counts += np.bincount(_ngrams(rows["text"], buckets)[1], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngrams": counts[counts > 0]})
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     tallies = documents.select(text_or_empty("text").alias("text")).mapInArrow(tally, "bucket long, ngrams long")
     totals = np.zeros(buckets, np.int64)
     for bucket, ngrams in tallies.groupBy("bucket").sum("ngrams").collect():

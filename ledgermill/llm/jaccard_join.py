@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
-from ledgermill.llm.batches import list_array, ship_library, with_computed
+from ledgermill.llm.batches import list_array, prepare_workers, with_computed
 from ledgermill.llm.frames import text_or_empty, unused_name, with_pinned
 from ledgermill.llm.segment_census import Census, take_census
 from ledgermill.llm.segment_index import Probes, entries_of, splittable
@@ -94,7 +94,7 @@ class JaccardJoin:
 
     @cached_property
     def _census(self) -> Census:
-        ship_library(self.documents.sparkSession)
+        prepare_workers(self.documents.sparkSession)
         return take_census(self._texts, self.words_per_shingle, self._bands)
 
     @cached_property

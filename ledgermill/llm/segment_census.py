@@ -41,8 +41,7 @@ def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Censu
     buckets = texts.agg(or_zero(F.sum(F.octet_length("text") + 64))).first()[0] // TEXT_BYTES_PER_BUCKET + 1
     described = StructType([texts.schema["row"], *(StructField(name, LongType()) for name in _SET_FIELDS)])
     described = StructField("described", described.toNullable())
-    sent = StructType([*StructType.fromDDL("bucket long, signatures binary, owners binary"), described])
-    counted = StructType([*StructType.fromDDL("owner long, own int, lower int"), described])
+    sent = StructType([*StructType.fromDDL("bucket long, owners binary, values binary"), described])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, owners = [], []
@@ -59,21 +58,28 @@ def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Censu
                 signatures.append(segments.signature[~segments.is_empty])
                 owners.append(digest[segments.row[~segments.is_empty]] & ~1 | lower)
             if sum(map(len, owners)) >= _ENTRIES_PER_FLUSH:
-                yield _padded(sent, **_parcels(np.concatenate(signatures), np.concatenate(owners), buckets))
+                yield flush(signatures, owners)
                 signatures, owners = [], []
         if owners:
-            yield _padded(sent, **_parcels(np.concatenate(signatures), np.concatenate(owners), buckets))
+            yield flush(signatures, owners)
 
-    def gather(bucket: pa.Table) -> pa.Table:
-        counts = _count_private(bucket["signatures"].drop_null(), bucket["owners"].drop_null())
-        descriptions = bucket["described"].combine_chunks().drop_null()
-        return pa.Table.from_batches([_padded(counted, **counts), _padded(counted, described=descriptions)])
+    def flush(some_signatures: list[np.ndarray], their_owners: list[np.ndarray]) -> pa.RecordBatch:
+        signatures, owners = _sole_owners(np.concatenate(some_signatures), np.concatenate(their_owners))
+        return _padded(sent, **_parcels((signatures >> 32) % buckets, owners, signatures))
 
-    result = stage_as_table(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, counted)).frame
-    totals = (F.sum(band).alias(band) for band in ("own", "lower"))
+    def gather(bucket: pa.Table) -> pa.Table:
+        owners, signatures = _unpacked(bucket)
+        owners = _sole_owners(signatures, owners)[1]
+        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
+        by_owner = _padded(sent, **_parcels((owners >> 32) % buckets, owners, counts))
+        descriptions = _padded(sent, described=bucket["described"].combine_chunks().drop_null())
+        return pa.Table.from_batches([by_owner, descriptions])
+
+    result = stage_as_table(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, sent)).frame
+    counted = result.where(F.isnotnull("bucket")).drop("described").groupBy("bucket")
     return Census(
-        result.where(F.isnull("owner")).select("described.*"),
-        result.where(F.isnotnull("owner")).groupBy("owner").agg(*totals),
+        result.where(F.isnull("bucket")).select("described.*"),
+        counted.applyInArrow(_add_up_counts, "owner long, own long, lower long"),
     )
 
 
@@ -91,27 +97,28 @@ def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
     return signatures[starts], np.where(least == greatest, least, _SEVERAL_OWNERS)
 
 
-def _parcels(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> dict[str, pa.Array | np.ndarray]:
-    signatures, owners = _sole_owners(signatures, owners)
-    bucket = (signatures >> 32) % buckets
+def _parcels(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """One row per bucket with its ``owners`` and their 32-bit ``values``: signatures or counts."""
     # Runs of one owner compress well.
     order = np.argsort(owners)
-    order = order[np.argsort(bucket[order].astype(np.min_scalar_type(buckets)), kind="stable")]
-    bucket, signatures, owners = bucket[order], signatures[order].astype(np.int32), owners[order]
+    order = order[np.argsort(bucket[order].astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")]
+    bucket, owners, values = bucket[order], owners[order], values[order].astype(np.int32)
     starts = _run_starts(bucket)
     runs = list(pairwise([*starts, len(bucket)]))
-    packed = (pa.array([each[at:end].tobytes() for at, end in runs], pa.binary()) for each in (signatures, owners))
-    return dict(zip(("bucket", "signatures", "owners"), (bucket[starts], *packed)))
-
-
-def _count_private(packed_signatures: pa.ChunkedArray, packed_owners: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    signatures = np.frombuffer(b"".join(packed_signatures.to_pylist()), np.int32)
-    owners = _sole_owners(signatures, np.frombuffer(b"".join(packed_owners.to_pylist()), np.int64))[1]
-    owners = np.sort(owners[owners != _SEVERAL_OWNERS])
-    starts = _run_starts(owners & ~1)
-    lower = np.add.reduceat(owners & 1, starts)
-    own = np.diff(starts, append=len(owners)) - lower
-    return {"owner": owners[starts] & ~1, "own": own.astype(np.int32), "lower": lower.astype(np.int32)}
+    packed = (pa.array([each[at:end].tobytes() for at, end in runs], pa.binary()) for each in (owners, values))
+    return dict(zip(("bucket", "owners", "values"), (bucket[starts], *packed)))
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(parcels[name].drop_null().to_pylist()) for name in ("owners", "values"))
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.int32)
+
+
+def _add_up_counts(parcels: pa.Table) -> pa.Table:
+    owners, counts = _unpacked(parcels)
+    distinct, numbers = np.unique(owners & ~1, return_inverse=True)
+    totals = np.bincount(2 * numbers + (owners & 1), counts, minlength=2 * len(distinct)).astype(np.int64)
+    return pa.table({"owner": distinct, "own": totals[0::2], "lower": totals[1::2]})
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ledgermill.llm.batches import ship_library, slices
+from ledgermill.llm.batches import prepare_workers, slices
 from ledgermill.llm.frames import text_or_empty
 
 ID_BYTES = 4
-CACHE_BYTES = 100 * 2**20
+CACHE_BYTES = 48 * 2**20
 _ENTRY_OVERHEAD = 130
 _WORDS_PER_CALL = 256
 _DIVIDER = b" \x01 "
@@ -34,7 +34,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     if capacity < 1:
         raise ValueError(f"The capacity must be positive, not {capacity}")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     ending = end_id.to_bytes(ID_BYTES, "little")
 
