@@ -18,7 +18,7 @@ from ledgermill.llm.batches import prepare_workers, slices
 from ledgermill.llm.frames import text_or_empty
 
 ID_BYTES = 4
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 160 * 2**20
 _ENTRY_OVERHEAD = 130
 _WORDS_PER_CALL = 256
 _DIVIDER = b" \x01 "
