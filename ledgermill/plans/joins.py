@@ -55,7 +55,7 @@ class Lookup:
     def _is_hot(self) -> Column:
         """True for the ``lanes`` most frequent keys of a sample, which decides only how evenly the work is shared."""
         sample = self._facts.select(fingerprint(*self._keys)).sample(_SAMPLED_SHARE, seed=0)
-        frequent = sample.groupBy(FINGERPRINT).count().where(F.col("count") > 1).orderBy(F.desc("count")).limit(self._lanes)
+        frequent = sample.groupBy(FINGERPRINT).count().where("count > 1").orderBy(F.desc("count")).limit(self._lanes)
         return fingerprint(*self._keys).isin([row[FINGERPRINT] for row in frequent.collect()])
 
 
