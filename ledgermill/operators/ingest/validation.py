@@ -44,16 +44,21 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines as transactions with their ``line_id``, and the others as they came, with a ``reason``."""
+    validated = validate_lines(lines).withColumns(calendar_parts("timestamp"))
+    is_accepted = F.col("outcome") == ACCEPTED
+    evidence = (*TABLES["txn_feed"].names, "transaction_hash", F.col("outcome").alias("reason"))
+    accepted = validated.where(is_accepted).select("line_id", *TRANSACTION.names)
+    return accepted, validated.where(~is_accepted).select(*evidence)
+
+
 def ingest_feed_files(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Validate a folder of JSON feed files into the tables ``accepted`` and ``quarantine`` under ``output_dir``.
 
     Both tables are rebuilt from the whole folder, so a rerun adds nothing. Returns every line's stored outcome.
     """
-    feed = TABLES["txn_feed"]
-    lines = validate_lines(read_json(spark, feed_dir, feed)).withColumns(calendar_parts("timestamp"))
-    is_accepted = F.col("outcome") == ACCEPTED
-    accepted = lines.where(is_accepted).select("line_id", *TRANSACTION.names)
-    rejected = lines.where(~is_accepted).select(*feed.names, "transaction_hash", F.col("outcome").alias("reason"))
+    accepted, rejected = sort_lines(read_json(spark, feed_dir, TABLES["txn_feed"]))
     return (
         publish(accepted, f"{output_dir}/accepted")
         .select("line_id", "transaction_hash", F.lit(ACCEPTED).alias("outcome"))

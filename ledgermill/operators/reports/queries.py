@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.rules import HIGH_VALUE_USD
+from ledgermill.operators.reports.closing import close_books
 from ledgermill.operators.reports.executive import ReportOptions, headlines, requested_reports, weekly_reports
 from ledgermill.operators.reports.markdown import write_markdown
 from ledgermill.operators.reports.narrative import numbered_sentences
@@ -31,6 +32,21 @@ def sql_report_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_standard_reports(read_transactions(spark, data_dir), output_dir)
 
 
+def ledger_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str = ReportOptions.title,
+    author: str = ReportOptions.author,
+    threshold: float = HIGH_VALUE_USD,
+) -> DataFrame:
+    """Merge corrections, indexer rows and the gateway feed into one ledger, and publish all reports from it."""
+    sources = (read_table(spark, data_dir, name) for name in ("txn_updates", "chain_transactions", "txn_feed"))
+    output_dir = output_dir or fresh_folder(spark, "closed-books")
+    weeks = close_books(*sources, output_dir, ReportOptions(title, author, threshold))
+    return weeks.drop("period_start", "period_end", "p99_transaction_usd", "narrative_sentences")
+
+
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = TOKEN_USAGE_SQL) -> DataFrame:
     """Answer any SQL question about ``transactions``; by default, what each token is used for."""
     return query_transactions(conform(read_transactions(spark, data_dir)), sql)

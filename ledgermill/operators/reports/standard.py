@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import total_usd
+from ledgermill.functions.rules import HIGH_VALUE_USD
 from ledgermill.operators.compliance.tiers import top_risk_senders
 from ledgermill.operators.features.payment_windows import window_metrics
 from ledgermill.operators.revenue.daily import daily_revenue
@@ -17,14 +18,18 @@ from ledgermill.sources.tables import publish
 
 
 class StandardReport(NamedTuple):
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     volume_column: str
+    takes_threshold: bool = False
+
+    def of(self, transactions: DataFrame, threshold: float) -> DataFrame:
+        return self.build(transactions, threshold) if self.takes_threshold else self.build(transactions)
 
 
 STANDARD_REPORTS = {
     "daily_revenue": StandardReport(daily_revenue, "total_volume_usd"),
     "user_cohorts": StandardReport(user_cohorts, "cohort_volume_usd"),
-    "compliance_risk_tiers": StandardReport(top_risk_senders, "high_value_volume_usd"),
+    "compliance_risk_tiers": StandardReport(top_risk_senders, "high_value_volume_usd", takes_threshold=True),
     "window_metrics": StandardReport(window_metrics, "amount_usd"),
 }
 
@@ -37,9 +42,13 @@ def publish_standard_reports(transactions: DataFrame, output_dir: str) -> DataFr
     """
     store = TransactionStore(transactions.sparkSession, f"{output_dir}/transactions")
     store.load(transactions)
-    stored = store.read()
+    return write_standard_reports(store.read(), f"{output_dir}/reports")
+
+
+def write_standard_reports(stored: DataFrame, folder: str, threshold: float = HIGH_VALUE_USD) -> DataFrame:
+    """Write each report on a table that is already stored to ``<folder>/<name>``, and return the control totals."""
     control_totals = [
-        publish(report.build(stored), f"{output_dir}/reports/{name}").agg(
+        publish(report.of(stored, threshold), f"{folder}/{name}").agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             total_usd(report.volume_column).alias("volume_usd"),
