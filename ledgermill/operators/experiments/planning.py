@@ -16,6 +16,11 @@ from ledgermill.plans.selection import nth_earliest
 DEFAULT_EFFECTS = (0.005, 0.01, 0.02, 0.05)
 
 
+def check_error_rates(alpha: float, power: float) -> None:
+    if not (0 < alpha < 1 and 0 < power < 1):
+        raise ValueError("alpha and power must lie between 0 and 1")
+
+
 def with_sample_sizes(plans: DataFrame) -> DataFrame:
     """Add ``expected_treatment_rate``, ``n_per_variant`` and ``n_total`` to a table of plans.
 
@@ -49,8 +54,7 @@ def sample_size_plan(
     power: float = DEFAULT_POWER,
 ) -> DataFrame:
     """The one- and two-tailed sample sizes needed to detect each effect on each segment's measured success rate."""
-    if not (0 < alpha < 1 and 0 < power < 1):
-        raise ValueError("alpha and power must lie between 0 and 1")
+    check_error_rates(alpha, power)
     plans = (
         transactions.groupBy(*segment)
         .agg(F.try_divide(F.count_if(is_confirmed()), F.count("*")).alias("baseline_rate"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators.experiments import distribution_free, planning, scoring, sequential, wallets
+from ledgermill.operators.experiments import distribution_free, planning, readout, scoring, sequential, wallets
 from ledgermill.operators.experiments.arms import DEFAULT_ALPHA, DEFAULT_POWER
 from ledgermill.plans.staging import fresh_folder
 from ledgermill.sources.tables import publish_json, read_table, read_transactions
@@ -97,6 +97,24 @@ def ab_failure_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.failure_guardrail(*_assignments_and_transactions(spark, data_dir))
 
 
+def experiment_readout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    effect: float = readout.DEFAULT_EFFECT,
+    power: float = DEFAULT_POWER,
+    alpha: float = DEFAULT_ALPHA,
+) -> DataFrame:
+    """Size, check, test and decide every wallet experiment in one run, and save each readout as JSON."""
+    registry = read_table(spark, data_dir, "ab_experiments")
+    assignments, transactions = _assignments_and_transactions(spark, data_dir)
+    results = readout.conversion_readout(assignments, transactions, registry, effect, power, alpha)
+    saved = publish_json(results, output_dir or fresh_folder(spark, "experiment-readouts"))
+    checks = ("baseline_rate", "n_per_variant", "n_control", "n_treatment", "size_reached", "mismatch")
+    test = ("control_metric", "treatment_metric", "absolute_lift", "relative_lift_pct", "p_value", "ci_low", "ci_high")
+    return saved.select("experiment", *checks, *test, "recommendation")
+
+
 def _observations_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ab_observations"), read_table(spark, data_dir, "ab_experiments")
 

@@ -13,6 +13,7 @@ from ledgermill.functions.statistics import sample_variance
 from ledgermill.operators.experiments.arms import (
     ARMS,
     CONTROL,
+    DEFAULT_TREATMENT_SHARE,
     TREATMENT,
     conversion_counts,
     in_an_arm,
@@ -26,6 +27,7 @@ from ledgermill.plans.staging import stage
 
 BOTH_ARMS = "both"
 OBSERVATION_PERIOD = timedelta(days=14)
+SPLIT_ALARM = 0.001
 
 
 def wallet_arms(assignments: DataFrame) -> DataFrame:
@@ -41,17 +43,24 @@ def wallet_arms(assignments: DataFrame) -> DataFrame:
     )
 
 
-def sample_ratio_check(assignments: DataFrame, registry: DataFrame, alarm_p_value: float = 0.001) -> DataFrame:
+def sample_ratio_check(assignments: DataFrame, registry: DataFrame, alarm_p_value: float = SPLIT_ALARM) -> DataFrame:
     """Count the wallets exposed to both arms, and test the split of the others against the planned one."""
     counts = (
         wallet_arms(assignments)
         .groupBy("experiment")
         .agg(*(F.count_if(F.col("arm") == arm).alias(f"n_{arm}") for arm in (*ARMS, BOTH_ARMS)))
     )
+    return with_split_test(counts, registry, alarm_p_value)
+
+
+def with_split_test(counts: DataFrame, registry: DataFrame, alarm_p_value: float = SPLIT_ALARM) -> DataFrame:
+    """Add ``planned_share``, ``chi_square``, ``p_value`` and ``mismatch`` to each experiment's ``n_<arm>``."""
+    registered = with_defaults(registry).select("experiment", "treatment_share")
     wallets, share = F.col("n_control") + F.col("n_treatment"), F.col("treatment_share")
     chi_square = F.try_divide((F.col("n_treatment") - wallets * share) ** 2, wallets * share * (1 - share))
     return (
-        with_defaults(counts.join(registry, "experiment", "left"))
+        counts.join(registered, "experiment", "left")
+        .fillna({"treatment_share": DEFAULT_TREATMENT_SHARE})
         .select(
             *counts.columns,
             share.alias("planned_share"),
