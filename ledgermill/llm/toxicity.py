@@ -19,6 +19,9 @@ from ledgermill.plans.staging import Staged, stage_as_table
 
 # A word also counts as its first letters, so that what is learnt from one inflection carries over to the others.
 STEM_LETTERS = (4, 6)
+# A text dwells on a word or stem that recurs and comes at least once in this many words. That is a term of its own,
+# since a long text mentions almost anything in passing.
+DWELLING_WORDS = 200
 # A log-likelihood ratio that chance reaches for about one term in 200.
 _CONVINCING_EVIDENCE = 4.0
 _HASH_BITS = 40
@@ -173,17 +176,22 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem."""
+    """The row and the hash of each text's distinct terms, sorted. The last bit tells dwelling from a mention."""
     terms = Terms.of(texts)
-    hashes = np.concatenate([terms.hashes(), *map(terms.hashes, STEM_LETTERS)]) >> (64 - _HASH_BITS)
-    return np.tile(terms.rows, 1 + len(STEM_LETTERS)), hashes.view(np.int64)
+    lengths, found = np.bincount(terms.rows, minlength=len(texts)), []
+    for letters in (None, *STEM_LETTERS):
+        hashes = (terms.hashes(letters) >> (64 - _HASH_BITS)).view(np.int64) & ~1
+        mentions, counts = np.unique(terms.rows << _HASH_BITS | hashes, return_counts=True)
+        dwells = (counts > 1) & (counts * DWELLING_WORDS >= lengths[mentions >> _HASH_BITS])
+        found += [mentions, mentions[dwells] | 1]
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> _HASH_BITS, pairs & (2**_HASH_BITS - 1)
 
 
 def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
     rows, hashes = _hashed_terms(texts)
-    pairs = np.sort(rows << _HASH_BITS | hashes)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return [list_array(pairs & (2**_HASH_BITS - 1), np.bincount(pairs >> _HASH_BITS, minlength=len(texts)))]
+    return [list_array(hashes, np.bincount(rows, minlength=len(texts)))]
 
 
 def _presence(rows: np.ndarray, hashes: np.ndarray, terms: np.ndarray, row_count: int) -> np.ndarray:

@@ -29,11 +29,23 @@ def test_learns_a_pairing_that_additive_weights_cannot(spark):
     assert accuracy(fit(training, Training(factors=0)), held_out) < 0.7
 
 
+def test_tells_dwelling_on_a_word_from_mentioning_it(spark):
+    def remarks(seeds):
+        # An invented word, harmless once and abusive when repeated.
+        rows = [(f"{prose(seed, 30)} {'glorp ' * (3 if seed % 2 else 1)}", seed % 2) for seed in seeds]
+        return spark.createDataFrame(rows, "text string, label int")
+
+    model = fit(remarks(range(400)))
+    assert accuracy(model, remarks(range(400, 600))) > 0.98
+    in_passing = spark.createDataFrame([(f"glorp {prose(0, 2000)} glorp", 0)], "text string, label int")
+    assert accuracy(model, in_passing) == 1
+
+
 def test_finds_held_out_toxic_documents(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).join(read_corpus_table(spark, large_dir, "labels"), "doc_id")
     outcomes = tuples(scored.where("held_out"), "toxic", "predicted")
     found, missed, false_alarms = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
-    assert found / (found + missed) > 0.85 and found / (found + false_alarms) > 0.95
+    assert found / (found + missed) > 0.92 and found / (found + false_alarms) > 0.95
 
 
 def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
