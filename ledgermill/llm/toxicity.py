@@ -30,14 +30,16 @@ _BATCH_ROWS = 128
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` distinct texts and ``max_terms`` terms bound the fit, at one bit for each pair of them.
+    """``max_examples`` distinct texts bound the fit, at one bit for each text and slot.
 
-    The terms are those most tied to the label, and ``common_terms`` frequent ones that may matter only in company.
+    The ``own_slots`` go to the terms most tied to the label, and to ``common_terms`` frequent ones that may matter only
+    in company. However many more terms the labels speak for or against, all are hashed into the ``shared_slots``.
     ``dropout`` hides a share of each example's terms, so that the model does not come to need several clues at once.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2048
+    own_slots: int = 2048
+    shared_slots: int = 512
     common_terms: int = 128
     factors: int = 8
     steps: int = 1200
@@ -47,22 +49,41 @@ class Training:
     dropout: float = 0.25
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.shared_slots < 2 or not 0 <= self.common_terms <= self.own_slots:
+            raise ValueError("There must be two shared slots at least, and a slot of its own for every common term")
+
 
 @dataclass(frozen=True)
-class FactorizationMachine:
-    """``terms`` holds sorted hashes; ``weights`` and ``vectors`` have a row for each."""
+class TermTable:
+    """The hashes of the known ``terms``, and their ``slots``, which are numbered from 0 without gaps."""
 
     terms: np.ndarray
+    slots: np.ndarray
+
+    def presence(self, rows: np.ndarray, hashes: np.ndarray, row_count: int) -> np.ndarray:
+        """A matrix that says which slots the terms of each row fall into."""
+        found = pc.index_in(pa.array(hashes), pa.array(self.terms)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        present = np.zeros((row_count, self.slots.max(initial=-1) + 1), bool)
+        present[rows[known], self.slots[found[known]]] = True
+        return present
+
+
+@dataclass(frozen=True)
+class FactorizationMachine:
+    """``weights`` and ``vectors`` have a row for each slot of the ``table``."""
+
+    table: TermTable
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        present = _presence(*_hashed_terms(texts), self.terms, len(texts))
-        rows, terms = np.nonzero(present)
+        rows, slots = np.nonzero(self.table.presence(*_hashed_terms(texts), len(texts)))
 
         def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values[terms], minlength=len(texts))
+            return np.bincount(rows, values[slots], minlength=len(texts))
 
         # Half the square of the sum, less the squares, is the sum over all pairs.
         pairs = (sum(total(factor) ** 2 for factor in self.vectors.T) - total((self.vectors**2).sum(axis=1))) / 2
@@ -81,18 +102,19 @@ def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMa
     toxic, count = sample.metrics["toxic"] or 0, sample.row_count
     prior = float(np.log((toxic + 1) / (count - toxic + 1)))
     if toxic in (0, count):
-        return FactorizationMachine(np.zeros(0, np.int64), prior, np.zeros(0), np.zeros((0, training.factors)))
-    terms, evidence = _choose_terms(sample, training)
+        no_terms = TermTable(np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return FactorizationMachine(no_terms, prior, np.zeros(0), np.zeros((0, training.factors)))
+    table, evidence = _assign_slots(sample, training)
 
     def as_bits(lists: pa.Array) -> list[pa.Array]:
         rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        packed = np.packbits(_presence(rows, lists.flatten().to_numpy(), terms, len(lists)), axis=1)
+        packed = np.packbits(table.presence(rows, lists.flatten().to_numpy(), len(lists)), axis=1)
         return [pa.array([row.tobytes() for row in packed], pa.binary())]
 
     packed = with_computed(sample.frame, [F.col("terms")], "bits binary", as_bits)
     bits, labels = zip(*sorted(packed.select("bits", "label").collect()))
-    matrix = np.frombuffer(b"".join(bits), np.uint8).reshape(count, (len(terms) + 7) // 8)
-    return FactorizationMachine(terms, *_descend(matrix, np.array(labels), evidence, prior, training))
+    matrix = np.frombuffer(b"".join(bits), np.uint8).reshape(count, (len(evidence) + 7) // 8)
+    return FactorizationMachine(table, *_descend(matrix, np.array(labels), evidence, prior, training))
 
 
 def score(documents: DataFrame, model: FactorizationMachine, threshold: float = 0.7, text: str = "text") -> DataFrame:
@@ -114,8 +136,11 @@ def _distinct_sample(examples: DataFrame, max_examples: int) -> Staged:
     return stage_as_table(sample, toxic=F.sum("label"))
 
 
-def _choose_terms(sample: Staged, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted terms and their evidence: the log-likelihood ratio of their own share of toxic texts to the overall."""
+def _assign_slots(sample: Staged, training: Training) -> tuple[TermTable, np.ndarray]:
+    """The table, and each slot's mean evidence: the log-likelihood ratio of a term's toxic share to the overall one.
+
+    Only terms that lean the same way share a slot, so that they do not cancel out.
+    """
     counts = (
         sample.frame.select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
@@ -131,9 +156,16 @@ def _choose_terms(sample: Staged, training: Training) -> tuple[np.ndarray, np.nd
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("texts") - F.col("toxic"), 1 - share)
     rated = counts.withColumn("evidence", evidence)
     common = rated.orderBy(F.desc("texts"), "term").limit(training.common_terms)
-    telling = rated.orderBy(F.desc("evidence"), "term").limit(training.max_terms - training.common_terms)
-    chosen = dict(sorted(common.union(telling).select("term", "evidence").collect()))
-    return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), np.float64)
+    telling = rated.orderBy(F.desc("evidence"), "term").limit(training.own_slots - training.common_terms)
+    leaning = (F.col("toxic") > share * F.col("texts")).cast("int")
+    # Shared slots are negative, so the larger of a term's two offers is the slot of its own.
+    shared_slot = -1 - leaning - 2 * F.pmod(F.xxhash64("term"), F.lit(training.shared_slots // 2))
+    shared = rated.where(F.col("evidence") >= _CONVINCING_EVIDENCE).withColumn("slot", shared_slot)
+    offers = common.union(telling).withColumn("slot", F.col("term")).union(shared)
+    chosen = offers.groupBy("term", "evidence").agg(F.max("slot").alias("slot")).toArrow().sort_by("term")
+    slots = np.unique(chosen["slot"].to_numpy(), return_inverse=True)[1]
+    mean_evidence = np.bincount(slots, chosen["evidence"].to_numpy()) / np.bincount(slots)
+    return TermTable(chosen["term"].to_numpy(), slots), mean_evidence
 
 
 def _descend(
@@ -192,11 +224,3 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
     rows, hashes = _hashed_terms(texts)
     return [list_array(hashes, np.bincount(rows, minlength=len(texts)))]
-
-
-def _presence(rows: np.ndarray, hashes: np.ndarray, terms: np.ndarray, row_count: int) -> np.ndarray:
-    """A matrix that says which of ``terms`` each row holds."""
-    columns = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(len(terms)).to_numpy()
-    present = np.zeros((row_count, len(terms) + 1), bool)
-    present[rows, columns] = True
-    return present[:, :-1]

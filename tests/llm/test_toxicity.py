@@ -1,4 +1,5 @@
 from random import Random
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,23 @@ def test_tells_dwelling_on_a_word_from_mentioning_it(spark):
     assert accuracy(model, in_passing) == 1
 
 
+def test_learns_more_telling_words_than_it_has_slots(spark):
+    def remarks(seeds):
+        # Every fourth remark holds one of 500 invented slurs.
+        slurs = {seed: "".join(Random(seed % 2000).choices(ascii_lowercase, k=9)) for seed in seeds if seed % 4 == 0}
+        rows = [(f"{prose(seed, 8)} {slurs.get(seed, '')}", int(seed in slurs)) for seed in seeds]
+        return spark.createDataFrame(rows, "text string, label int")
+
+    model = fit(remarks(range(8000)), Training(own_slots=64, shared_slots=32, common_terms=16))
+    assert len(model.weights) <= 96
+    assert accuracy(model, remarks(range(8000, 10_000))) > 0.99
+
+
+def test_texts_without_a_term_in_common_teach_only_the_bias(spark):
+    examples = spark.createDataFrame([("one", 1), ("two", 0), ("six", 0)], "text string, label int")
+    assert len(set(tuples(score(examples, fit(examples, Training(steps=50))), "score"))) == 1
+
+
 def test_finds_held_out_toxic_documents(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).join(read_corpus_table(spark, large_dir, "labels"), "doc_id")
     outcomes = tuples(scored.where("held_out"), "toxic", "predicted")
