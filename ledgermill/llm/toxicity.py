@@ -34,7 +34,7 @@ class Training:
 
     The ``own_slots`` go to the terms most tied to the label, and to ``common_terms`` frequent ones that may matter only
     in company. However many more terms the labels speak for or against, all are hashed into the ``shared_slots``.
-    ``dropout`` hides a share of each example's terms, so that the model does not come to need several clues at once.
+    ``dropout`` hides a share of the examples' terms, so that the model does not come to need several clues at once.
     """
 
     max_examples: int = 20_000
@@ -174,15 +174,21 @@ def _descend(
     """Proximal AdaGrad on the log loss, with penalties that fade as the examples grow in number.
 
     A term's weight is penalised the more, the less ``evidence`` ties it to the label (the adaptive lasso).
+
+    The sum over pairs grows with the square of a text's slots. So the vectors start with smaller steps the more slots
+    the texts have, and every second example is shown whole while the others bear all the dropout. A model that saw
+    only thinned texts would overrate the pairs of whole ones.
     """
     random, width = np.random.default_rng(training.seed), len(evidence)
     weight_penalties = training.weight_penalty / len(labels) / (1 + (evidence / _CONVINCING_EVIDENCE) ** 4)
     weights = np.zeros(width, np.float32)
     vectors = random.normal(0, 0.01, (width, training.factors)).astype(np.float32)
-    bias_squares, weight_squares, vector_squares = 1e-2, np.full_like(weights, 1e-3), np.full_like(weights, 1.0)
+    bias_squares, weight_squares = 1e-2, np.full_like(weights, 1e-3)
+    vector_squares = np.full_like(weights, 1 + np.mean([np.count_nonzero(np.unpackbits(row)) for row in bits]))
+    hidden_below = np.resize([0, round(2 * 256 * training.dropout)], (_BATCH_ROWS, 1))
     for _ in range(training.steps):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
-        shown = random.integers(256, size=(_BATCH_ROWS, width), dtype=np.uint8) >= round(256 * training.dropout)
+        shown = random.integers(256, size=(_BATCH_ROWS, width), dtype=np.uint8) >= hidden_below
         present = (np.unpackbits(bits[batch], axis=1, count=width) & shown).astype(np.float32)
         sums = present @ vectors
         log_odds = bias + present @ (weights - (vectors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
