@@ -43,8 +43,8 @@ class UrlRule:
 class Propagation:
     """Every seed gives out one unit, so the thresholds mean the same however many seeds there are.
 
-    A host passes ``damping`` of what it receives on, until less than ``tolerance`` of the seeds' units is still
-    moving. It is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    A host passes ``damping`` of what it receives on, until no score can grow by more than ``max_error``. It is blocked
+    if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -55,6 +55,11 @@ class Propagation:
         if not (0 < self.damping < 1 and self.tolerance > 0):
             raise ValueError("Propagation needs a damping between 0 and 1 and a positive tolerance")
 
+    @property
+    def max_error(self) -> float:
+        """``tolerance`` of ``min_distrust``, or of one seed's unit if that threshold is not a fraction of it."""
+        return self.tolerance * (self.min_distrust if 0 < self.min_distrust < 1 else 1)
+
 
 def judge_pages(
     pages: DataFrame,
@@ -121,6 +126,7 @@ def _spread(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> Dat
     """The terms of personalised PageRank's power series: the ``mass`` that reaches each host at each step.
 
     Both directions share every step. A step touches only the hosts that the previous one reached, and hubs are salted.
+    All later steps together add less to the scores than the mass still moving, even if it all flows to one host.
     """
     edges = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     both_ways = F.stack(F.lit(2), F.lit(ALLOW), "source", "target", F.lit(BLOCK), "target", "source")
@@ -129,7 +135,7 @@ def _spread(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> Dat
     along_arcs = Lookup(arcs, ["seed", "host"])
 
     waves = [stage_as_table(seeds.withColumn("mass", F.lit(1.0)), mass=F.sum("mass"))]
-    while (waves[-1].metrics["mass"] or 0) > propagation.tolerance * waves[0].row_count:
+    while (waves[-1].metrics["mass"] or 0) > propagation.max_error:
         portion = (F.col("mass") * propagation.damping / F.col("degree")).alias("mass")
         portions = waves[-1].frame.join(degrees, ["seed", "host"]).select("seed", "host", portion)
         sent = along_arcs.join_sized(portions, waves[-1].size_bytes())

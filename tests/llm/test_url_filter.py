@@ -50,6 +50,16 @@ def test_distrust_falls_on_those_who_link_to_a_blocked_host_unless_trust_outweig
     assert blocked == {"bad.test", "feeder.test", "outer.test"}
 
 
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_unrelated_seeds_change_no_score_and_no_verdict(spark, unrelated):
+    chain = ["bad.test", "feeder.test", "outer.test", "far.test"]
+    rows = [(0, f"https://{host}/", f'<a href="https://{to}/">') for host, to in zip(chain, ["victim.test", *chain])]
+    rows += [(1, f"https://{'casino' if at % 2 else 'site'}{at}.org/", None) for at in range(unrelated)]
+    judged = judge_pages(pages(spark, rows), [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "bad.test")]).where("page_id = 0")
+    found = {host: (verdict, distrust) for host, verdict, distrust in tuples(judged, "host", "verdict", "distrust")}
+    assert found == {host: (BLOCK, pytest.approx(0.15 * 0.85**hops)) for hops, host in enumerate(chain)}
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark):
     random, hosts, damping = Random(0), 40, 0.4
     edges = [(random.randrange(hosts), random.choice([0, random.randrange(hosts)])) for _ in range(150)]
