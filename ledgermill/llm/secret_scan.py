@@ -30,12 +30,21 @@ DICTIONARY = """
 """.split()
 
 _SECRET_NAME = "password|passwd|pwd|secret|token|key|credential"
-_ASSIGNS = r"""[=:]\s{0,2}["']?"""
-_CANDIDATE = "(?<![A-Za-z0-9_+/-])(?:{})".format(
+_NAME_END = rf"(?i:{_SECRET_NAME})\w{{0,16}}"
+_SIGN = r"""["']?\s*+[=:]"""
+_NAMED_VALUE = r"""[^\s"']{6,}+"""
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,24}PRIVATE KEY-----)?"
+# What leads from a name to its value. It is matched, since a look-behind cannot span any amount of white space.
+_LEAD = (
+    # The name may be a candidate itself, and may have taken the sign with it.
+    rf"(?:(?<=\w)(?={_SIGN})(?<={_NAME_END}){_SIGN}|\G(?<={_NAME_END}[=:]))"
+    # A later line that assigns a credential of its own is not the value.
+    rf"""(?:[ \t]*+|\s*+(?!["']?[\w.-]++(?<={_NAME_END}){_SIGN}\s*+["']?{_NAMED_VALUE}))["']?"""
+)
+_CANDIDATE = f"({_LEAD})(?:{_PRIVATE_KEY}|{_NAMED_VALUE})|" + "(?<![A-Za-z0-9_+/-])(?:{})".format(
     "|".join(
         [
-            r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,24}PRIVATE KEY-----)?",
-            rf"""(?<={_ASSIGNS})(?<=(?i:{_SECRET_NAME})\w{{0,16}}["']?\s{{0,2}}{_ASSIGNS})[^\s"']{{6,}}+""",
+            _PRIVATE_KEY,
             r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
             r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9\x22\x27]))?",
         ]
@@ -105,7 +114,7 @@ def scan(
     file_path = text_or_empty(path) if path else F.lit("")
 
     def describe(value: Column, at: Column) -> Column:
-        return features(value, *_context(gaps, at), file_path, forest.dictionary)
+        return features(value, *_context(F.col(cut), at), file_path, forest.dictionary)
 
     def spans(ends: Column) -> Column:
         def span(value: Column, at: Column) -> Column:
@@ -132,7 +141,7 @@ def list_findings(documents: DataFrame, text: str = "text", path: str | None = N
     """Every candidate as a finding with its ``doc_id``, for people to label and :func:`fit_forest` to learn from."""
 
     def findings(cut: Column) -> Column:
-        return F.transform(cut["values"], lambda value, at: F.struct(value.alias("value"), *_context(cut["gaps"], at)))
+        return F.transform(cut["values"], lambda value, at: F.struct(value.alias("value"), *_context(cut, at)))
 
     file_path = text_or_empty(path) if path else F.lit("")
     found = let(_cut_at_candidates(text_or_empty(text)), findings)
@@ -169,16 +178,25 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
 def _cut_at_candidates(text: Column) -> Column:
     """The candidate ``values`` and the ``gaps`` around them, which together spell the text."""
 
-    def cut(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
-        return F.struct(values.alias("values"), gaps.alias("gaps"))
+    def cut(matches: Column) -> Column:
+        def with_leads_in_gaps(leads: Column) -> Column:
+            values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+            gaps = F.zip_with(F.split(text, _CANDIDATE), leads, lambda gap, lead: F.concat_ws("", gap, lead))
+            return F.struct(values.alias("values"), gaps.alias("gaps"))
+
+        pieces = let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 1), with_leads_in_gaps)
+        uncut = F.struct(matches.alias("values"), F.array(text).alias("gaps"))
+        return F.when(F.size(matches) > 0, pieces).otherwise(uncut)
 
     return let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), cut)
 
 
-def _context(gaps: Column, at: Column) -> list[Column]:
-    reach = F.lit(CONTEXT_CHARS)
-    return named({"before": F.right(gaps[at], reach), "after": F.left(gaps[at + 1], reach)})
+def _context(cut: Column, at: Column) -> list[Column]:
+    """The text around a value. Its name stays in sight however far it is padded, and if it is a candidate itself."""
+    gaps, reach = cut["gaps"], F.lit(CONTEXT_CHARS)
+    name = F.regexp_extract(F.right(F.get(cut["values"], at - 1), reach), f"{_NAME_END}[=:]?$", 0)
+    before = F.concat_ws("", name, F.regexp_replace(gaps[at], r"(\s)\s++", "$1"))
+    return named({"before": F.right(before, reach), "after": F.left(gaps[at + 1], reach)})
 
 
 def _running_sums(values: Column) -> Column:
