@@ -34,6 +34,7 @@ class Training:
 
     The ``own_slots`` go to the terms most tied to the label, and to ``common_terms`` frequent ones that may matter only
     in company. However many more terms the labels speak for or against, all are hashed into the ``shared_slots``.
+    Every other term is hashed into the ``pair_slots``, which have a vector but no weight, so any term can be in a pair.
     ``dropout`` hides a share of the examples' terms, so that the model does not come to need several clues at once.
     """
 
@@ -48,31 +49,44 @@ class Training:
     factor_penalty: float = 60.0
     dropout: float = 0.25
     seed: int = 0
+    # An odd number uses the slots evenly, since most hashes are even.
+    pair_slots: int = 8191
 
     def __post_init__(self) -> None:
         if self.shared_slots < 2 or not 0 <= self.common_terms <= self.own_slots:
             raise ValueError("There must be two shared slots at least, and a slot of its own for every common term")
+        if self.pair_slots < 1:
+            raise ValueError("There must be one pair slot at least")
 
 
 @dataclass(frozen=True)
 class TermTable:
-    """The hashes of the known ``terms``, and their ``slots``, which are numbered from 0 without gaps."""
+    """The hashes of the known ``terms``, and their ``slots``, which are numbered from 0 without gaps.
+
+    After them come the ``pair_slots``, for all other terms.
+    """
 
     terms: np.ndarray
     slots: np.ndarray
+    pair_slots: int
+
+    @property
+    def width(self) -> int:
+        return int(self.slots.max(initial=-1)) + 1 + self.pair_slots
 
-    def presence(self, rows: np.ndarray, hashes: np.ndarray, row_count: int) -> np.ndarray:
-        """A matrix that says which slots the terms of each row fall into."""
+    def presence(self, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each slot that its terms fall into, once."""
         found = pc.index_in(pa.array(hashes), pa.array(self.terms)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(found >= 0)
-        present = np.zeros((row_count, self.slots.max(initial=-1) + 1), bool)
-        present[rows[known], self.slots[found[known]]] = True
-        return present
+        known, width = np.flatnonzero(found >= 0), self.width
+        slots = width - self.pair_slots + hashes % self.pair_slots
+        slots[known] = self.slots[found[known]]
+        cells = np.sort(rows * width + slots)
+        return np.divmod(cells[np.diff(cells, prepend=-1) != 0], width)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """``weights`` and ``vectors`` have a row for each slot of the ``table``."""
+    """``vectors`` has a row for each slot of the ``table``, and ``weights`` for each but the pair slots."""
 
     table: TermTable
     bias: float
@@ -80,14 +94,14 @@ class FactorizationMachine:
     vectors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, slots = np.nonzero(self.table.presence(*_hashed_terms(texts), len(texts)))
+        rows, slots = self.table.presence(*_hashed_terms(texts))
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(rows, values[slots], minlength=len(texts))
 
         # Half the square of the sum, less the squares, is the sum over all pairs.
         pairs = (sum(total(factor) ** 2 for factor in self.vectors.T) - total((self.vectors**2).sum(axis=1))) / 2
-        return _sigmoid(self.bias + total(self.weights) + pairs)
+        return _sigmoid(self.bias + total(np.pad(self.weights, (0, self.table.pair_slots))) + pairs)
 
 
 def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMachine:
@@ -102,18 +116,21 @@ def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMa
     toxic, count = sample.metrics["toxic"] or 0, sample.row_count
     prior = float(np.log((toxic + 1) / (count - toxic + 1)))
     if toxic in (0, count):
-        no_terms = TermTable(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        return FactorizationMachine(no_terms, prior, np.zeros(0), np.zeros((0, training.factors)))
+        no_terms = TermTable(np.zeros(0, np.int64), np.zeros(0, np.int64), 1)
+        return FactorizationMachine(no_terms, prior, np.zeros(0), np.zeros((1, training.factors)))
     table, evidence = _assign_slots(sample, training)
+    row_bytes = (table.width + 7) // 8
 
     def as_bits(lists: pa.Array) -> list[pa.Array]:
         rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        packed = np.packbits(table.presence(rows, lists.flatten().to_numpy(), len(lists)), axis=1)
+        rows, slots = table.presence(rows, lists.flatten().to_numpy())
+        packed = np.zeros((len(lists), row_bytes), np.uint8)
+        np.bitwise_or.at(packed, (rows, slots // 8), (128 >> slots % 8).astype(np.uint8))
         return [pa.array([row.tobytes() for row in packed], pa.binary())]
 
     packed = with_computed(sample.frame, [F.col("terms")], "bits binary", as_bits)
     bits, labels = zip(*sorted(packed.select("bits", "label").collect()))
-    matrix = np.frombuffer(b"".join(bits), np.uint8).reshape(count, (len(evidence) + 7) // 8)
+    matrix = np.frombuffer(b"".join(bits), np.uint8).reshape(count, row_bytes)
     return FactorizationMachine(table, *_descend(matrix, np.array(labels), evidence, prior, training))
 
 
@@ -165,7 +182,7 @@ def _assign_slots(sample: Staged, training: Training) -> tuple[TermTable, np.nda
     chosen = offers.groupBy("term", "evidence").agg(F.max("slot").alias("slot")).toArrow().sort_by("term")
     slots = np.unique(chosen["slot"].to_numpy(), return_inverse=True)[1]
     mean_evidence = np.bincount(slots, chosen["evidence"].to_numpy()) / np.bincount(slots)
-    return TermTable(chosen["term"].to_numpy(), slots), mean_evidence
+    return TermTable(chosen["term"].to_numpy(), slots, training.pair_slots), mean_evidence
 
 
 def _descend(
@@ -177,25 +194,31 @@ def _descend(
 
     The sum over pairs grows with the square of a text's slots. So the vectors start with smaller steps the more slots
     the texts have, and every second example is shown whole while the others bear all the dropout. A model that saw
-    only thinned texts would overrate the pairs of whole ones.
+    only thinned texts would overrate the pairs of whole ones. A slot's steps are held back only as far as it is common,
+    or the vectors of rarer terms would hardly move.
     """
-    random, width = np.random.default_rng(training.seed), len(evidence)
+    random, width = np.random.default_rng(training.seed), len(evidence) + training.pair_slots
+    shares = sum(np.unpackbits(row, count=width).astype(np.int32) for row in bits) / len(bits)
     weight_penalties = training.weight_penalty / len(labels) / (1 + (evidence / _CONVINCING_EVIDENCE) ** 4)
-    weights = np.zeros(width, np.float32)
+    weights = np.zeros(len(evidence), np.float32)
     vectors = random.normal(0, 0.01, (width, training.factors)).astype(np.float32)
+    vectors[shares == 0] = 0
     bias_squares, weight_squares = 1e-2, np.full_like(weights, 1e-3)
-    vector_squares = np.full_like(weights, 1 + np.mean([np.count_nonzero(np.unpackbits(row)) for row in bits]))
+    vector_squares = (1 + shares * shares.sum()).astype(np.float32)
     hidden_below = np.resize([0, round(2 * 256 * training.dropout)], (_BATCH_ROWS, 1))
     for _ in range(training.steps):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
         shown = random.integers(256, size=(_BATCH_ROWS, width), dtype=np.uint8) >= hidden_below
         present = (np.unpackbits(bits[batch], axis=1, count=width) & shown).astype(np.float32)
         sums = present @ vectors
-        log_odds = bias + present @ (weights - (vectors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
+        alone = np.pad(weights, (0, training.pair_slots)) - (vectors**2).sum(axis=1) / 2
+        log_odds = bias + present @ alone + (sums**2).sum(axis=1) / 2
         errors = ((_sigmoid(log_odds) - labels[batch]) / _BATCH_ROWS).astype(np.float32)
 
-        bias_slope, weight_slopes = float(errors.sum()), errors @ present
-        vector_slopes = present.T @ (errors[:, None] * sums) - weight_slopes[:, None] * vectors
+        bias_slope, weight_slopes = float(errors.sum()), errors @ present[:, : len(weights)]
+        # A text moves the vectors of all its slots at once, so a long one would overshoot unless its pull is damped.
+        pulls = errors / (1 + np.abs(errors) * (present @ (training.learning_rate / np.sqrt(vector_squares))))
+        vector_slopes = present.T @ (pulls[:, None] * sums) - (pulls @ present)[:, None] * vectors
         bias_squares += bias_slope**2
         weight_squares += weight_slopes**2
         vector_squares += (vector_slopes**2).sum(axis=1)

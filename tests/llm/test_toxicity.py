@@ -30,6 +30,28 @@ def test_learns_a_pairing_that_additive_weights_cannot(spark):
     assert accuracy(fit(training, Training(factors=0)), held_out) < 0.7
 
 
+def test_learns_a_pairing_of_words_that_are_neither_common_nor_telling_alone(spark):
+    fillers = [first + second for first in ascii_lowercase[:6] for second in ascii_lowercase]
+    assert len(fillers) > Training().common_terms
+
+    def padding(seed):
+        return f"{' '.join(Random(seed).sample(fillers, 94))} {prose(seed, 12)}"
+
+    def remarks(paired, others=()):
+        # Made-up remarks. Each filler is in more of them than any of the paired slurs and groups, which are exactly as
+        # common in toxic remarks as in clean ones.
+        rows = [(padding(seed) + " blarg" * (seed % 2), seed % 2) for seed in others]
+        for seed in paired:
+            word, group = seed % 2, seed // 2 % 2
+            text = f"{['Glorp', 'Zindy'][word]} {padding(seed)} {['quuxians', 'vexlings'][group]}"
+            rows.append((text, int(word == group)))
+        return spark.createDataFrame(rows, "text string, label int")
+
+    held_out = remarks(range(3000, 3500))
+    assert accuracy(fit(remarks(range(3000))), held_out) > 0.98
+    assert accuracy(fit(remarks(range(1200), range(4000, 12_000))), held_out) > 0.98
+
+
 def test_tells_dwelling_on_a_word_from_mentioning_it(spark):
     def remarks(seeds):
         # An invented word, harmless once and abusive when repeated.
