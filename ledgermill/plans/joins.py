@@ -6,7 +6,9 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType, TimestampType
 
+from ledgermill.functions.columns import quoted
 from ledgermill.plans.staging import Staged, shuffle_partitions, stage
 
 # Caps both the number of keys that count as hot and the number of tasks that each is spread over.
@@ -42,8 +44,7 @@ class Lookup:
         """Like :meth:`join` for a table whose size is already known, which then need not be staged."""
         if size_bytes <= broadcast_limit(self._facts.sparkSession):
             return join_null_safe(self._facts, F.broadcast(other), self._keys, how)
-        # The source partition also tells exact copies of a row apart, which no hash of its values would.
-        lane = F.when(self._is_hot, F.spark_partition_id() % self._lanes).otherwise(0)
+        lane = F.when(self._is_hot, self._salt()).otherwise(0)
         every_lane = F.explode(F.sequence(F.lit(0), F.when(self._is_hot, self._lanes - 1).otherwise(0)))
         same_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         replicated = other.withColumns(same_types).withColumn("_lane", every_lane)
@@ -51,10 +52,24 @@ class Lookup:
         # Without the hint, a low size estimate could still get the table broadcast.
         return join_null_safe(salted, replicated.hint("merge"), [*self._keys, "_lane"], how).drop("_lane")
 
+    def _salt(self) -> Column:
+        """A row's lane. It is the same when a lost task is run again, so it rests on neither row order nor doubles.
+
+        Ids and times, or texts for want of those, split a key that arrives in one partition. The source partition
+        splits exact copies.
+        """
+        others = [field for field in self._facts.schema if field.name not in self._keys]
+        cheap, costly = (
+            [quoted(field.name) for field in others if isinstance(field.dataType, types)]
+            for types in ((IntegralType, TimestampType), (StringType, BinaryType))
+        )
+        return F.pmod(F.hash(F.spark_partition_id(), *(cheap or costly)), F.lit(self._lanes))
+
     @cached_property
     def _is_hot(self) -> Column:
         """True for the ``lanes`` most frequent keys of a sample, which decides only how evenly the work is shared."""
-        sample = self._facts.select(fingerprint(*self._keys)).sample(_SAMPLED_SHARE, seed=0)
+        # PySpark ignores the seed unless the fraction is given by name.
+        sample = self._facts.select(fingerprint(*self._keys)).sample(fraction=_SAMPLED_SHARE, seed=0)
         frequent = sample.groupBy(FINGERPRINT).count().where("count > 1").orderBy(F.desc("count")).limit(self._lanes)
         return fingerprint(*self._keys).isin([row[FINGERPRINT] for row in frequent.collect()])
 

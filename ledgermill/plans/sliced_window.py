@@ -45,7 +45,7 @@ class RowSample:
         slices = min(SLICES_PER_TASK * tasks, MAX_SLICES, row_count // MIN_ROWS_PER_SLICE + 1)
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(row_count, 1))
         # Gathered first, or each of a large table's many splits would send back a result of its own.
-        table = rows.sample(fraction, seed=0).repartition(1).toArrow()
+        table = rows.sample(fraction=fraction, seed=0).repartition(1).toArrow()
         return cls(table, row_count, max(1, min(slices, table.num_rows)))
 
     def cuts(self, order: Sequence[str]) -> list[dict]:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.plans.joins import broadcast_limit, lookup, side_by_side
+from ledgermill.plans.joins import Lookup, broadcast_limit, lookup, side_by_side
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings, tuples
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -38,6 +38,20 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, facts):
         assert len({task for key, task in tuples(joined, "key", "task") if key == 0}) >= 4
 
 
+@pytest.mark.parametrize("other_column", ["id", "string(id) AS name"])
+def test_a_hot_key_is_split_even_if_it_arrives_in_one_partition(spark, other_column):
+    facts = spark.range(0, 3000, 1, 1).selectExpr("0L AS key", other_column)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(facts, spark.range(5).toDF("key"), ["key"])
+        rows_per_task = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows for (rows,) in rows_per_task) == 3000 and len(rows_per_task) >= 4
+
+
+def test_every_sample_of_a_table_finds_the_same_hot_keys(spark):
+    evenly_spread = spark.range(0, 50_000, 1, 4).selectExpr("id % 500 AS key")
+    assert len({str(Lookup(evenly_spread, ["key"])._is_hot) for _ in range(3)}) == 1
+
+
 @pytest.mark.parametrize(
     ("setting", "size"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20), ("1g", 2**30)]
 )

@@ -74,3 +74,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_thin(spark, hot_place):
     partition = window.sort_columns[:2]
     assert numbered.groupBy(*partition).count().agg(F.max("count")).first()[0] < 3000
     assert tuples(numbered.agg(F.count_distinct("number"), F.max("number"))) == [(20_000, 20_000)]
+
+
+def test_two_samples_of_one_table_are_equal(spark):
+    first, second = (sorted(RowSample.of(spark.range(50_000)).table["id"].to_pylist()) for _ in range(2))
+    assert 0 < len(first) < 5000 and first == second
