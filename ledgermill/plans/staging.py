@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder. Those of one application lie together, for a retention rule to find."""
+    return f"{shared_folder(spark)}/run-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -27,7 +27,8 @@ def test_an_empty_frame_can_be_staged(spark):
 def test_fresh_folders_differ_and_lie_in_the_shared_folder(spark):
     folders = {fresh_folder(spark, "job") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(shared_folder(spark)) for folder in folders)
+    run_folder = f"{shared_folder(spark)}/run-{spark.sparkContext.applicationId}"
+    assert {folder.rpartition("/")[0] for folder in folders} == {run_folder}
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
