@@ -55,8 +55,15 @@ def ab_uplift_model(
     output_dir: str | None = None,
     holdout_share: float = 0.2,
     as_of: date | None = None,
+    experiments: str | None = None,
 ) -> DataFrame:
-    """Save a model of who responds to each treatment and mark the wallets worth rolling it out to."""
+    """Save a model of who responds to each treatment and mark the wallets worth rolling it out to.
+
+    ``experiments`` names those to score, separated by commas; by default all are.
+    """
     model_dir = output_dir or fresh_folder(spark, "uplift-model")
     assignments, transactions = read_table(spark, data_dir, "ab_assignments"), read_transactions(spark, data_dir)
-    return uplift.wallet_uplift(assignments, transactions, model_dir, holdout_share=holdout_share, as_of=as_of)
+    chosen = experiments.split(",") if experiments else None
+    return uplift.wallet_uplift(
+        assignments, transactions, model_dir, holdout_share=holdout_share, as_of=as_of, experiments=chosen
+    )

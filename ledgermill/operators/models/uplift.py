@@ -1,5 +1,6 @@
 """Which wallets a treatment moves, learned from the experiments that tried it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -7,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import named
+from ledgermill.functions.columns import named, or_false
 from ledgermill.functions.dates import micros_between, span_micros, utc_date, utc_midnight
 from ledgermill.functions.rules import has_sender, is_confirmed, is_high_value
 from ledgermill.operators.experiments.arms import ARMS
@@ -45,6 +46,7 @@ def wallet_uplift(
     holdout_share: float = 0.2,
     as_of: date | None = None,
     traits: Traits = DEFAULT_TRAITS,
+    experiments: Sequence[str] | None = None,
 ) -> DataFrame:
     """For every experiment and wallet: the chance of paying under each arm, and the difference.
 
@@ -53,7 +55,8 @@ def wallet_uplift(
     ``holdout_share`` of the members are kept out of training so that the targeting can be checked; 0 uses them all.
 
     Senders outside an experiment, to whom a rollout would go, have no ``arm`` and no outcome. They are described at
-    the start of ``as_of``, by default the day of the last exposure.
+    the start of ``as_of``, by default the day of the last exposure. The model learns from all experiments; name the
+    ``experiments`` that are up for rollout to have only those scored.
     """
     before = ~F.col("exposed")
     lottery = F.pmod(F.xxhash64("from_address"), 2**32) / 2**32
@@ -76,33 +79,53 @@ def wallet_uplift(
     )
     model = save_and_reload(fit_probability(combinations, []), model_dir)
 
-    enrolled = _with_uplift(model, members.frame).drop("start", "prior_large_txns", "later_txns", *_PROFILE)
+    wanted = members.frame if experiments is None else members.frame.where(F.col("experiment").isin(*experiments))
+    enrolled = _with_uplift(model, wanted).drop("start", "prior_large_txns", "later_txns", *_PROFILE)
     day = as_of or members.metrics["last_day"] or date.today()
-    everyone = score_wallets(model, members.frame, transactions, day, traits)
-    others = everyone.join(members.frame, ["experiment", "from_address"], "left_anti")
+    others = score_wallets(model, wanted, transactions, day, traits, except_for=wanted)
     scored = enrolled.unionByName(others.withColumn("held_out", F.lit(False)), allowMissingColumns=True)
     return scored.withColumn("target", F.col("uplift") >= min_uplift)
 
 
 def score_wallets(
-    model: PipelineModel, experiments: DataFrame, transactions: DataFrame, as_of: date, traits: Traits = DEFAULT_TRAITS
+    model: PipelineModel,
+    experiments: DataFrame,
+    transactions: DataFrame,
+    as_of: date,
+    traits: Traits = DEFAULT_TRAITS,
+    except_for: DataFrame | None = None,
 ) -> DataFrame:
     """The uplift of each ``experiment``'s treatment for every sender, enrolled or not, at the start of ``as_of``.
 
-    The model is asked once for each experiment and each of the few profiles.
+    ``except_for`` lists pairs of ``experiment`` and ``from_address`` to leave out. The model is asked once for each
+    experiment and each of the few profiles. A wallet stays one row through all joins, with lists no longer than the
+    registry of experiments, and is multiplied only in the task that writes it.
     """
     age = micros_between("timestamp", utc_midnight(as_of))
     is_recent = is_confirmed() & (age > 0) & (age <= span_micros(traits.history))
     counts = {"prior_txns": F.count_if(is_recent), "prior_large_txns": F.count_if(is_recent & is_high_value())}
-    wallets = stage(transactions.where(has_sender()).groupBy("from_address").agg(*named(counts))).frame
+    wallets = transactions.where(has_sender()).groupBy("from_address").agg(*named(counts))
+    if except_for is None:
+        wallets = wallets.withColumn("left_out", F.lit(None).cast("array<string>"))
+    else:
+        left_out = except_for.groupBy("from_address").agg(F.collect_set("experiment").alias("left_out"))
+        wallets = wallets.join(left_out, "from_address", "left")
+
     profiles = (
         experiments.select("experiment")
         .distinct()
         .withColumn("activity", F.explode(F.sequence(F.lit(0), F.lit(traits.top_band))))
         .withColumn("large", F.explode(F.lit([False, True])))
     )
-    scored = lookup(wallets.withColumns(traits.profile()), _with_uplift(model, profiles), _PROFILE)
-    return scored.drop("prior_large_txns", *_PROFILE)
+    predicted = _with_uplift(model, profiles)
+    outlook = F.collect_list(F.struct(*predicted.drop(*_PROFILE).columns)).alias("outlook")
+    described = stage(wallets).frame.withColumns(traits.profile())
+    return (
+        lookup(described, predicted.groupBy(*_PROFILE).agg(outlook), _PROFILE)
+        .select("from_address", "prior_txns", "left_out", F.inline("outlook"))
+        .where(~or_false(F.array_contains("left_out", F.col("experiment"))))
+        .drop("left_out")
+    )
 
 
 def _with_uplift(model: PipelineModel, profiles: DataFrame) -> DataFrame:

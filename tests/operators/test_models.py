@@ -196,6 +196,14 @@ def test_the_saved_uplift_model_scores_wallets_outside_every_experiment(spark, t
     assert len(uplifts) == scored.experiment.nunique() and uplifts.between(-1, 1).all()
 
 
+def test_scoring_one_experiment_gives_its_rows_of_the_whole_result(spark, tiny_dir):
+    everything = queries.ab_uplift_model(spark, tiny_dir)
+    chosen = everything.agg(F.min("experiment")).first()[0]
+    columns = ("experiment", "from_address", "arm", "prior_txns", F.round("uplift", 4))
+    alone = queries.ab_uplift_model(spark, tiny_dir, experiments=f"{chosen},unknown")
+    assert_same_rows(tuples(alone, *columns), tuples(everything.where(F.col("experiment") == chosen), *columns))
+
+
 def test_the_rarest_of_thousands_of_categories_is_learnt(spark):
     is_rarest = F.col("id") == 10_000
     category = tags({"category": F.floor(F.col("id") / 2)})
