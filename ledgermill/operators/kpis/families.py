@@ -43,11 +43,13 @@ class Rollup:
     """Groups that share rows. The rows are added up by ``cells`` and day first, and only the totals are repeated.
 
     ``spreader`` is given the first of those tables, with the metrics ``first_day`` and ``last_day``. It returns the
-    function that repeats a total for each of its groups. ``needs_users`` can spare groups their user figures.
+    function that repeats a total for each of its groups. On any day a group has one of the cells, or all of them if
+    the condition ``has_all_cells`` holds. ``needs_users`` can spare groups their user figures.
     """
 
     cells: Sequence[str]
     spreader: Callable[[Staged], Callable[[DataFrame], DataFrame]]
+    has_all_cells: str
     needs_users: str = "true"
 
 
@@ -87,7 +89,8 @@ def user_kpis(table: DataFrame, by: Sequence[str] = (), columns: SourceColumns =
     """Activity and volume per user, daily actives over the dates with rows, and the top tenth's share."""
     each_row = {"_txns": F.isnotnull("_amount").cast("long"), "_user_micros": or_zero(micros("_amount"))}
     activity = columns.facts(table, by).withColumns(each_row)
-    return side_by_side(_user_measures(activity, by), by).select(*by, *named(_user_figures()))
+    measures = _user_measures(activity, _daily_actives(activity, by), by)
+    return side_by_side(measures, by).select(*by, *named(_user_figures()))
 
 
 def all_kpis(
@@ -125,7 +128,10 @@ def all_kpis(
         days = facts.groupBy(*cells).agg(*named(counters))
     if users:
         activity = _activity(facts, cells)
-        measures += _user_measures(overlap.spread(activity).where(rollup.needs_users) if overlap else activity, by)
+        if overlap:
+            measures += _rolled_up_user_measures(activity, by, rollup, overlap)
+        else:
+            measures += _user_measures(activity, _daily_actives(activity, by), by)
         figures["users"] = _user_figures()
 
     measured = side_by_side([_totals_with_daily_series(days, by, counters), *measures], by)
@@ -156,7 +162,7 @@ def kpis_overall_and_per_chain(transactions: DataFrame, threshold: float = HIGH_
         scopes = F.stack(F.lit(2), F.lit("all"), F.lit(None), F.lit("chain"), F.col("chain")).alias(*keys)
         return totals.select(scopes, *totals.drop("chain").columns)
 
-    rollup = Rollup(["chain"], lambda _: in_both_scopes)
+    rollup = Rollup(["chain"], lambda _: in_both_scopes, has_all_cells="scope = 'all'")
     return flatten_kpis(all_kpis(transactions, keys, threshold=threshold, rollup=rollup), keys)
 
 
@@ -236,7 +242,35 @@ def _activity(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stage(facts.groupBy(*keys, "_user").agg(*named(totals))).frame
 
 
-def _user_measures(activity: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+def _daily_actives(activity: DataFrame, by: Sequence[str]) -> DataFrame:
+    return activity.where(F.isnotnull("_day")).groupBy(*by, "_day").agg(F.count_distinct("_user").alias("_dau"))
+
+
+def _rolled_up_user_measures(
+    activity: DataFrame, by: Sequence[str], rollup: Rollup, overlap: Overlap
+) -> list[DataFrame]:
+    """However many groups share a user's rows, these are shuffled before they are repeated and never after.
+
+    A user has at most one row per cell and day. Once they lie together, they are repeated and added up on the spot.
+    Daily actives are counted per cell first, with each user also counted in just one of the day's cells.
+    """
+
+    def spread(totals: DataFrame) -> DataFrame:
+        return overlap.spread(totals).where(rollup.needs_users)
+
+    cell_number = F.row_number().over(Window.partitionBy("_user", "_day").orderBy(*rollup.cells))
+    per_cell = (
+        activity.where(F.isnotnull("_day"))
+        .withColumn("_user_once", F.when(cell_number == 1, F.col("_user")))
+        .groupBy(*overlap.cells)
+        .agg(F.count("_user").alias("_in_cell"), F.count("_user_once").alias("_first_in_cell"))
+    )
+    actives = F.when(F.expr(rollup.has_all_cells), F.col("_first_in_cell")).otherwise(F.col("_in_cell"))
+    daily_actives = spread(per_cell).groupBy(*by, "_day").agg(F.sum(actives).alias("_dau"))
+    return _user_measures(spread(activity.repartition("_user")), daily_actives, by)
+
+
+def _user_measures(activity: DataFrame, daily_actives: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     users = stage(
         activity.where(F.isnotnull("_user"))
         .groupBy(*by, "_user")
@@ -250,14 +284,8 @@ def _user_measures(activity: DataFrame, by: Sequence[str]) -> list[DataFrame]:
         F.median("_txns").alias("_median_txns"),
         F.sum("_user_micros").alias("_user_micros"),
     )
-    daily_actives = (
-        activity.where(F.isnotnull("_day"))
-        .groupBy(*by, "_day")
-        .agg(F.count_distinct("_user").alias("_dau"))
-        .groupBy(*by)
-        .agg(F.avg("_dau").alias("_avg_dau"), F.max("_dau").alias("_peak_dau"))
-    )
-    return [per_user, daily_actives, sum_of_largest(users, by, "_user_micros", top_count, "_top_micros")]
+    per_day = daily_actives.groupBy(*by).agg(F.avg("_dau").alias("_avg_dau"), F.max("_dau").alias("_peak_dau"))
+    return [per_user, per_day, sum_of_largest(users, by, "_user_micros", top_count, "_top_micros")]
 
 
 def _cents(micro_dollars: Column | str) -> Column:

@@ -68,7 +68,7 @@ def requested_reports(
     """A report for every request whose period holds transactions, with the request's own title and author."""
     keys, periods = ["request_id"], Periods(requests)
     rows = transactions.where(periods.may_hold(as_timestamp(transactions, options.columns.timestamp)))
-    rollup = Rollup(["chain"], periods.spreader, needs_users="_is_current")
+    rollup = Rollup(["chain"], periods.spreader, has_all_cells="_wanted_chain IS NULL", needs_users="_is_current")
     kpis = (
         periods.per_request(_kpis(rows, ["_period"], options, rollup=rollup))
         .groupBy(*keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermill.catalog import jobs
 from ledgermill.operators.features.payment_windows import window_metrics
 from ledgermill.operators.ingest.quality import latest_deliveries
+from ledgermill.operators.kpis import families
 from ledgermill.operators.kpis.cube import kpi_cube
 from ledgermill.operators.kpis.families import kpis_overall_and_per_chain, transaction_kpis
 from ledgermill.operators.kpis.periods import Periods
@@ -90,6 +91,20 @@ def test_any_number_of_requested_reports_takes_three_passes(spark, tiny_dir):
     assert passes_over(read_transactions(spark, tiny_dir), lambda rows: requested_reports(rows, requests)) == 3
 
 
+def test_users_are_shuffled_before_they_are_repeated_for_requested_periods(spark, tiny_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(families, "stage", lambda rows, **more: plans.append(physical_plan(rows)) or stage(rows, **more))
+    reports = requested_reports(read_transactions(spark, tiny_dir), read_table(spark, tiny_dir, "report_requests"))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)\)", "".join([*plans, physical_plan(reports)]))
+    with_users = [keys for keys in shuffle_keys if "_user#" in keys]
+    assert len(with_users) == 3 and not any("_period" in keys for keys in with_users)
+
+
+def test_no_shuffle_follows_the_product_of_wallets_and_experiments(plan_of):
+    above_the_product, found, _ = plan_of("ab_uplift_model").partition("Generate inline(outlook")
+    assert found and "Exchange" not in above_the_product
+
+
 def test_requested_periods_reach_the_scan_and_are_spelled_out_once_and_only_over_the_data(spark, tiny_dir):
     open_ended = {"current_start": date(2024, 1, 1), "current_end": date.max}
     periods = Periods(table(spark, "report_requests", [{"request_id": number, **open_ended} for number in range(50)]))
