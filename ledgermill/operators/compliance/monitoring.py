@@ -21,6 +21,7 @@ from ledgermill.functions.rules import (
 )
 from ledgermill.operators.compliance.tiers import high_value_payments
 from ledgermill.operators.features.payment_windows import TIME_ORDER
+from ledgermill.plans.joins import lookup
 from ledgermill.plans.sliced_window import RowSample, SlicedWindow, row_number, running_min, sliceable
 from ledgermill.plans.staging import stage
 from ledgermill.plans.trailing import trailing_totals
@@ -86,11 +87,7 @@ def structuring_alerts(
 
     Splitting a large sum into such payments is the usual way to stay out of high-value monitoring.
     """
-    payments = stage(
-        transactions.where(is_confirmed() & has_sender() & has_timestamp() & is_just_under(threshold))
-        .select("from_address", *TIME_ORDER)
-        .distinct()
-    ).frame
+    payments = _just_under(transactions, threshold)
     fullest_then_earliest = F.struct((-F.col("count_span")).alias("emptiness"), "timestamp", "micros_span")
     return (
         trailing_totals(payments, "from_address", "timestamp", "amount_usd", {"span": within})
@@ -107,6 +104,18 @@ def structuring_alerts(
     )
 
 
+def structured_payments(
+    transactions: DataFrame,
+    threshold: float = HIGH_VALUE_USD,
+    within: timedelta = timedelta(hours=24),
+    min_payments: int = 3,
+) -> DataFrame:
+    """The payments behind :func:`structuring_alerts`: each one that ends a span with ``min_payments`` or more."""
+    payments, instant = _just_under(transactions, threshold), ["from_address", "timestamp"]
+    spans = trailing_totals(payments, *instant, "amount_usd", {"span": within})
+    return lookup(payments, spans.where(F.col("count_span") >= min_payments).select(instant), instant, "left_semi")
+
+
 def pass_through_transfers(
     transactions: DataFrame,
     threshold: float = HIGH_VALUE_USD,
@@ -144,3 +153,8 @@ def pass_through_transfers(
             F.col("amount_usd").alias("out_amount_usd"),
         )
     )
+
+
+def _just_under(transactions: DataFrame, threshold: float) -> DataFrame:
+    near = transactions.where(is_confirmed() & has_sender() & has_timestamp() & is_just_under(threshold))
+    return stage(near.select("from_address", *TIME_ORDER).distinct()).frame

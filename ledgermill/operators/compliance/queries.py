@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators.compliance import audit, monitoring, tiers
-from ledgermill.sources.tables import read_transactions
+from ledgermill.functions.rules import HIGH_VALUE_USD
+from ledgermill.operators.compliance import audit, cases, monitoring, tiers
+from ledgermill.plans.staging import fresh_folder
+from ledgermill.sources.tables import read_table, read_transactions
 
 
 def compliance_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,11 @@ def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible, weighted sample of up to 50 payments from each chain and size band."""
     return audit.audit_sample(read_transactions(spark, data_dir))
+
+
+def compliance_case_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = HIGH_VALUE_USD
+) -> DataFrame:
+    """Store every payment alert, and one case per wallet with its risk tier, verdict and open alerts."""
+    transactions, reviews = read_transactions(spark, data_dir), read_table(spark, data_dir, "address_reviews")
+    return cases.open_cases(transactions, reviews, output_dir or fresh_folder(spark, "compliance-cases"), threshold)
