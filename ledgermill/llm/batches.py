@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 import ledgermill
 from ledgermill.functions.columns import quoted
-from ledgermill.plans.staging import fresh_folder
+from ledgermill.plans.staging import Staged, fresh_folder, stage_as_table
 from ledgermill.sources.folders import Folder
 
 SLICE_BYTES = 2**20
@@ -69,14 +69,22 @@ def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship this package, and keep Arrow batches near the size of a slice unless the session has chosen a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
-    _ship_package(spark)
+def stage_computed(frame: DataFrame, **metrics: Column) -> Staged:
+    """Stage what Python computes from texts, in batches of a few slices unless the session has chosen a size.
+
+    The session's settings are afterwards as they were.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is not None:
+        return stage_as_table(frame, **metrics)
+    settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    try:
+        return stage_as_table(frame, **metrics)
+    finally:
+        settings.unset(_BATCH_BYTES_SETTING)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, whether or not it is installed on their machines."""
     context = spark.sparkContext
     if context in _contexts_with_library:

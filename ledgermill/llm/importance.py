@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import prepare_workers, slices, with_computed
+from ledgermill.llm.batches import prepare_workers, slices, stage_computed, with_computed
 from ledgermill.llm.frames import number_within, text_or_empty
 from ledgermill.llm.hashing import GOLDEN, Terms, scramble
-from ledgermill.plans.staging import stage_as_table
 
 BUCKETS = 10_000
 
@@ -66,7 +65,7 @@ def resample(documents: DataFrame, ratios: np.ndarray, share: float, seed: int =
     texts = documents.select("doc_id", "text")
     weighed = with_computed(texts, [text_or_empty("text")], "n_ngrams long, log_weight double", weigh)
     key = F.col("log_weight") + _gumbel(F.xxhash64(F.lit(seed), "doc_id", "text"))
-    keyed = stage_as_table(weighed.withColumns({"gumbel_key": key, "urn": F.lit(0)}).drop("text"))
+    keyed = stage_computed(weighed.withColumns({"gumbel_key": key, "urn": F.lit(0)}).drop("text"))
     drawn = number_within(keyed.frame, "urn", [F.desc("gumbel_key"), F.col("doc_id")], "draw").drop("urn")
     return drawn.withColumn("selected", F.col("draw") < round(share * keyed.row_count))
 

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.llm.batches import stage_computed
 from ledgermill.llm.frames import number_within, unused_name
 from ledgermill.llm.length_patterns import Pattern, choose_patterns
-from ledgermill.plans.staging import stage_as_table
 
 _SEAT_FIELDS = ("length", "first_number", "pieces", "per_sequence", "first_sequence", "offset")
 
@@ -24,7 +24,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0, and the pieces of each follow one another from offset 0. Pieces of one length are
     seated in a fixed pseudo-random order. Every row gets a seat of its own, also if it is repeated or has a null id.
     """
-    staged = stage_as_table(pieces).frame
+    staged = stage_computed(pieces).frame
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(staged.groupBy(fitting).count().collect())
     if None in histogram:

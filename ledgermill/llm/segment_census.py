@@ -16,9 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgermill.functions.columns import or_zero
-from ledgermill.llm.batches import slices
+from ledgermill.llm.batches import slices, stage_computed
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
-from ledgermill.plans.staging import stage_as_table
 
 TEXT_BYTES_PER_BUCKET = 20_000_000
 _ENTRIES_PER_FLUSH = 500_000
@@ -75,7 +74,7 @@ def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Censu
         descriptions = _padded(sent, described=bucket["described"].combine_chunks().drop_null())
         return pa.Table.from_batches([by_owner, descriptions])
 
-    result = stage_as_table(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, sent)).frame
+    result = stage_computed(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, sent)).frame
     counted = result.where(F.isnotnull("bucket")).drop("described").groupBy("bucket")
     return Census(
         result.where(F.isnull("bucket")).select("described.*"),
