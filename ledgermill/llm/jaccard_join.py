@@ -16,12 +16,13 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
 from ledgermill.llm.batches import list_array, prepare_workers, with_computed
-from ledgermill.llm.frames import text_or_empty, unused_name, with_pinned
+from ledgermill.llm.frames import text_or_empty, with_pinned
+from ledgermill.llm.leaders import MAX_BROADCAST_ROWS, keep_leaders, row_key
 from ledgermill.llm.segment_census import Census, take_census
 from ledgermill.llm.segment_index import Probes, entries_of, splittable
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
@@ -29,8 +30,6 @@ from ledgermill.plans.components import connected_components
 from ledgermill.plans.staging import Staged, stage_as_table
 from ledgermill.plans.top_rows import first_per_key
 
-# Narrow tables of up to this many rows are broadcast, which spares texts and shingle sets a shuffle.
-MAX_BROADCAST_ROWS = 500_000
 _PIVOT_SEGMENTS = 8
 _DIGEST = ["digest", "digest_rest"]
 
@@ -73,16 +72,7 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input with one row left of each component: that with the smallest id, and one of its repeats."""
-        rows = self._classified.groupBy("row", (F.col("row") == F.col("leader")).alias("leads")).count()
-        special = stage_as_table(rows.where(~F.col("leads") | (F.col("count") > 1)), repeated=F.bool_or("leads"))
-        key = unused_name(self.documents, "_row")
-        keyed = self.documents.withColumn(key, _row_key())
-        listed = _broadcast_if_few(special.frame.withColumnRenamed("row", key), special.row_count)
-        kept = keyed.join(listed, key, "left_anti")
-        if special.metrics["repeated"]:
-            repeats = keyed.join(listed.where("leads"), key, "left_semi").select(key, F.struct("*").alias("whole"))
-            kept = kept.unionByName(first_per_key(repeats, [key], [key]).select("whole.*"))
-        return kept.drop(key)
+        return keep_leaders(self.documents, self._classified, MAX_BROADCAST_ROWS)
 
     @cached_property
     def _bands(self) -> Bands:
@@ -90,7 +80,7 @@ class JaccardJoin:
 
     @cached_property
     def _texts(self) -> DataFrame:
-        return self.documents.select(_row_key().alias("row"), text_or_empty("text").cast("binary").alias("text"))
+        return self.documents.select(row_key().alias("row"), text_or_empty("text").cast("binary").alias("text"))
 
     @cached_property
     def _census(self) -> Census:
@@ -213,10 +203,5 @@ class JaccardJoin:
         return F.broadcast(narrow) if self._distinct.metrics["nodes"] <= MAX_BROADCAST_ROWS else splittable(narrow)
 
 
-def _row_key() -> Column:
-    """Tells rows apart unless they repeat both id and text, and sorts them by id with nulls last."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(text_or_empty("text")).alias("text"))
-
-
 def _broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow
