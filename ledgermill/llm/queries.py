@@ -1,4 +1,7 @@
-"""The corpus operators as jobs over a data folder with ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""The corpus operators as jobs over a data folder.
+
+They read its tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
+"""
 
 import os
 
@@ -10,7 +13,10 @@ from ledgermill.llm import importance, merge_dropout, neighbours, quality_rules,
 from ledgermill.llm.frames import labelled_sample, read_corpus_table, text_or_empty
 from ledgermill.llm.jaccard_join import JaccardJoin
 from ledgermill.llm.packing import pack
+from ledgermill.llm.simhash import SimHashJoin, as_hex
+from ledgermill.llm.source_divergence import SourceAudit
 from ledgermill.llm.starter_findings import starter_findings
+from ledgermill.llm.target_resampling import Features, resample
 from ledgermill.llm.token_pieces import cut_into_pieces
 from ledgermill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_pages
 
@@ -109,6 +115,33 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: i
     return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k)
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of three-word shingles are at most ``max_distance`` bits apart."""
+    join = SimHashJoin(read_corpus_table(spark, data_dir, "documents"), max_distance=max_distance)
+    return join.components().withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+def target_sample(
+    spark: SparkSession, data_dir: str, percent: int = 10, seed: int = 2024, features: Features = Features()
+) -> DataFrame:
+    """Weigh every document by how far its words lean towards the ``benchmark`` texts, and draw ``percent`` of them."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(documents, benchmark, percent, seed=seed, features=features)
+
+
+def source_divergence(spark: SparkSession, data_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
+    """Rank, for each language and source, the other sources by distance and its own terms by excess.
+
+    ``part`` is ``pair`` for the former and ``term`` for the latter, and ``item`` is the other source or the term.
+    """
+    audit = SourceAudit(read_corpus_table(spark, data_dir, "documents"), min_documents)
+    pairs, terms = (
+        ranking.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, ranking in (("pair", audit.distances()), ("term", audit.telling_terms(top_terms)))
+    )
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
 def toxicity_model(
     spark: SparkSession, data_dir: str, training: toxicity.Training = toxicity.Training()
 ) -> toxicity.FactorizationMachine:
