@@ -93,7 +93,12 @@ def test_any_number_of_requested_reports_takes_three_passes(spark, tiny_dir):
 
 def test_users_are_shuffled_before_they_are_repeated_for_requested_periods(spark, tiny_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr(families, "stage", lambda rows, **more: plans.append(physical_plan(rows)) or stage(rows, **more))
+
+    def recorded(rows, **metrics):
+        plans.append(physical_plan(rows))
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(families, "stage", recorded)
     reports = requested_reports(read_transactions(spark, tiny_dir), read_table(spark, tiny_dir, "report_requests"))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)\)", "".join([*plans, physical_plan(reports)]))
     with_users = [keys for keys in shuffle_keys if "_user#" in keys]
