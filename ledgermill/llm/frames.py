@@ -27,6 +27,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of an array's integers combined with all before it, starting from 0.
+
+    This works by doubling. Appending the results one by one would copy the array at every step.
+    """
+
+    def reach_back(results: Column, step: Column) -> Column:
+        return F.transform(results, lambda own, at: combine(own, or_zero(F.get(results, at - (2**step).cast("int")))))
+
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, reach_back))
+
+
+def running_sums(values: Column) -> Column:
+    return running(values, lambda own, earlier: own + earlier)
+
+
 def with_pinned(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once. The optimiser would copy a plain one into later filters."""
     return frame.withColumn(name, F.explode(F.array(value)))

@@ -1,6 +1,6 @@
-"""Finding and redacting credentials. A wide pattern proposes candidates and a random forest removes the false ones.
+"""Finding and redacting credentials. Wide patterns propose candidates and a random forest removes the false ones.
 
-The forest is trained with MLlib and then compiled to SQL, so a scan is one pass over the text with no shuffle and no
+The forest is trained with MLlib and then compiled to SQL, so a scan is one pass over the table with no shuffle and no
 Python. A *finding* is a ``value`` with the text just ``before`` and ``after`` it and the ``path`` of its file.
 """
 
@@ -8,51 +8,17 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
-from ledgermill.llm.frames import let, text_or_empty, unused_name, with_pinned
+from ledgermill.llm.frames import let, running, running_sums, text_or_empty, unused_name, with_pinned
+from ledgermill.llm.secret_candidates import candidates, text_between
+from ledgermill.llm.secret_features import DICTIONARY, features
 from ledgermill.plans.staging import stage
 
-CONTEXT_CHARS = 40
-
-# Words that are common in identifiers, placeholders and file names.
-DICTIONARY = """
-    access account admin api application auth base build cache change class client code config connection content
-    count create data default demo dummy element enter env error event example factory fake file form function get
-    handler here hidden home host image index input insert item key lib list load local main manager message model
-    module name none null number object optional output page password path placeholder private project public read
-    redacted replace request required resource response result sample secret server service session settings source
-    string system table test text the time todo token type unknown update user value version view write your
-""".split()
-
-_SECRET_NAME = "password|passwd|pwd|secret|token|key|credential"
-_NAME_END = rf"(?i:{_SECRET_NAME})\w{{0,16}}"
-_SIGN = r"""["']?\s*+[=:]"""
-_NAMED_VALUE = r"""[^\s"']{6,}+"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,24}PRIVATE KEY-----)?"
-# What leads from a name to its value. It is matched, since a look-behind cannot span any amount of white space.
-_LEAD = (
-    # The name may be a candidate itself, and may have taken the sign with it.
-    rf"(?:(?<=\w)(?={_SIGN})(?<={_NAME_END}){_SIGN}|\G(?<={_NAME_END}[=:]))"
-    # A later line that assigns a credential of its own is not the value.
-    rf"""(?:[ \t]*+|\s*+(?!["']?[\w.-]++(?<={_NAME_END}){_SIGN}\s*+["']?{_NAMED_VALUE}))["']?"""
-)
-_CANDIDATE = f"({_LEAD})(?:{_PRIVATE_KEY}|{_NAMED_VALUE})|" + "(?<![A-Za-z0-9_+/-])(?:{})".format(
-    "|".join(
-        [
-            _PRIVATE_KEY,
-            r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
-            r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9\x22\x27]))?",
-        ]
-    )
-)
-# How the keys of well-known providers, web tokens and private key files begin.
-_ISSUER_PREFIX = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|-----BEGIN )"
-
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -61,6 +27,11 @@ class SecretForest:
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    @classmethod
+    def compiled(cls, model: RandomForestClassificationModel, dictionary: Sequence[str]) -> "SecretForest":
+        trees = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
+        return cls(tuple(trees), tuple(dictionary))
+
     @property
     def vote_share_sql(self) -> str:
         return f"({' + '.join(self.trees)}) / {len(self.trees)}"
@@ -70,7 +41,7 @@ def fit_forest(
     findings: DataFrame,
     dictionary: Sequence[str] = DICTIONARY,
     trees: int = 25,
-    depth: int = 8,
+    depth: int = 12,
     max_findings: int = 200_000,
     seed: int = 0,
 ) -> SecretForest:
@@ -81,18 +52,15 @@ def fit_forest(
     """
     usable = findings.where((F.col("value") != "") & F.isnotnull("is_secret"))
     parts = [text_or_empty(name) for name in ("value", "before", "after", "path")]
-    described = usable.select(
-        F.xxhash64(*parts).alias("order"),
-        features(*parts, dictionary).alias("features"),
-        F.col("is_secret").cast("double").alias("label"),
-    )
-    examples = stage(described.orderBy("order", "label").limit(max_findings)).frame
+    chosen = usable.orderBy(F.xxhash64(*parts), "is_secret").limit(max_findings)
+    label = F.col("is_secret").cast("double").alias("label")
+    examples = stage(chosen.select(array_to_vector(features(*parts, dictionary)).alias("features"), label)).frame
     if examples.isEmpty():
         return SecretForest(("1",), tuple(dictionary))
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    forest = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    compiled = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
-    return SecretForest(tuple(compiled), tuple(dictionary))
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed
+    )
+    return SecretForest.compiled(learner.fit(examples), dictionary)
 
 
 def scan(
@@ -106,106 +74,74 @@ def scan(
     """Add ``n_candidates``, the ``secrets`` among them, and the ``redacted`` text with ``mask`` in their place.
 
     A secret has a ``start`` from 0 and a ``length``, both in code points, and a ``score``: the share of trees that
-    voted for it, which is ``threshold`` at least. Each row is scanned on its own. A null text has no candidates and
-    stays null, and a null path counts as empty.
+    voted for it, which is ``threshold`` at least. Secrets that overlap become one, with the score of the first.
+
+    Each row is scanned whole and on its own, repeated or not. A null text has no candidates and stays null, and a null
+    path counts as empty. Columns named like the results are replaced, and an empty table stays empty.
     """
-    cut, described, scores = (unused_name(documents, name) for name in ("_cut", "_described", "_scores"))
-    values, gaps = F.col(cut)["values"], F.col(cut)["gaps"]
+    valid, found, described, scores, spans = (
+        unused_name(documents, name) for name in ("_valid", "_found", "_described", "_scores", "_spans")
+    )
     file_path = text_or_empty(path) if path else F.lit("")
 
-    def describe(value: Column, at: Column) -> Column:
-        return features(value, *_context(F.col(cut), at), file_path, forest.dictionary)
-
-    def spans(ends: Column) -> Column:
-        def span(value: Column, at: Column) -> Column:
-            length = F.length(value)
-            return F.struct(*named({"start": ends[at] - length, "length": length, "score": F.col(scores)[at]}))
+    def describe(finding: Column) -> Column:
+        return features(finding["value"], finding["before"], finding["after"], file_path, forest.dictionary)
 
-        return F.filter(F.transform(values, span), lambda found: found["score"] >= threshold)
+    def accepted(finding: Column, score: Column) -> Column:
+        return F.when(score >= threshold, finding.dropFields("value", "before", "after").withField("score", score))
 
-    rows = with_pinned(documents, cut, _cut_at_candidates(text_or_empty(text)))
-    rows = with_pinned(rows, described, F.transform(values, describe))
+    rows = with_pinned(documents, valid, F.make_valid_utf8(text_or_empty(text)))
+    rows = with_pinned(rows, found, candidates(F.col(valid)))
+    rows = with_pinned(rows, described, F.transform(found, describe))
     rows = with_pinned(rows, scores, F.expr(f"transform({described}, features -> {forest.vote_share_sql})"))
-    shown = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, mask).otherwise(value))
-    rejoined = F.concat_ws("", F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)))
-    strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    rows = with_pinned(rows, spans, let(F.array_compact(F.zip_with(found, scores, accepted)), _merged))
+    utf8 = F.col(valid).cast("binary")
+    masked = let(utf8, lambda whole: F.concat_ws(mask, _gaps(whole, F.col(spans))))
     outcome = {
-        "n_candidates": F.size(values),
-        "secrets": let(_running_sums(strides), spans),
-        "redacted": F.when(F.isnotnull(text), rejoined),
+        "n_candidates": F.size(found),
+        "secrets": let(utf8, lambda whole: _in_code_points(whole, F.col(spans))),
+        "redacted": F.when(F.size(spans) > 0, masked).otherwise(F.col(text).cast("string")),
     }
-    return rows.withColumns(outcome).drop(cut, described, scores)
+    return rows.withColumns(outcome).drop(valid, found, described, scores, spans)
 
 
 def list_findings(documents: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
     """Every candidate as a finding with its ``doc_id``, for people to label and :func:`fit_forest` to learn from."""
-
-    def findings(cut: Column) -> Column:
-        return F.transform(cut["values"], lambda value, at: F.struct(value.alias("value"), *_context(cut, at)))
-
     file_path = text_or_empty(path) if path else F.lit("")
-    found = let(_cut_at_candidates(text_or_empty(text)), findings)
-    return documents.select("doc_id", F.inline(found), file_path.alias("path"))
-
-
-def features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:
-    """What the forest knows of a finding, as an array of doubles."""
-    length = F.length(value)
-    any_word = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
-
-    def rate(pattern: str) -> Column:
-        return F.regexp_count(value, F.lit(pattern)) / length
-
-    described = {
-        "length": length,
-        "distinct_characters": F.size(F.array_distinct(F.split(value, ""))),
-        "digits": rate("[0-9]"),
-        "capitals": rate("[A-Z]"),
-        "separators": rate("[-_./]"),
-        "class_transitions": rate("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"),
-        "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){any_word}", "")) / length,
-        "issuer_prefix": value.rlike(_ISSUER_PREFIX),
-        "path_of_samples": path.rlike(r"(?i)(^|[^a-z])(test|example|sample|fixture|mock|doc|lock)s?([^a-z]|$)"),
-        "path_of_settings": path.rlike(r"(?i)\.env|config|settings|credentials|secrets"),
-        "named_as_secret": before.rlike(rf"""(?i)(({_SECRET_NAME})\w*["']?\s*[=:]\s*["']?|bearer |://[^\s:/]+:)$"""),
-        "named_as_digest": before.rlike(r"(?i)(^|[^a-z])(sha\d*|md5|commit|checksum|digest|hash|uuid|id|base64)\W+$"),
-        "called_an_example": F.concat_ws(" ", before, after).rlike(r"(?i)\b(for example|dummy|fake|placeholder)\b"),
-    }
-    return F.array(*(feature.cast("double") for feature in described.values()))
+    found = let(F.make_valid_utf8(text_or_empty(text)), candidates)
+    return documents.select("doc_id", F.inline(found), file_path.alias("path")).drop("start", "stop")
+
 
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap. They come sorted by ``start``."""
 
-def _cut_at_candidates(text: Column) -> Column:
-    """The candidate ``values`` and the ``gaps`` around them, which together spell the text."""
+    def merge(reach: Column) -> Column:
+        def opens(at: Column) -> Column:
+            return F.coalesce(F.get(spans, at)["start"] >= F.get(reach, at - 1), F.lit(True))
 
-    def cut(matches: Column) -> Column:
-        def with_leads_in_gaps(leads: Column) -> Column:
-            values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
-            gaps = F.zip_with(F.split(text, _CANDIDATE), leads, lambda gap, lead: F.concat_ws("", gap, lead))
-            return F.struct(values.alias("values"), gaps.alias("gaps"))
+        firsts, stops = F.filter(spans, lambda _, at: opens(at)), F.filter(reach, lambda _, at: opens(at + 1))
+        return F.zip_with(firsts, stops, lambda first, stop: first.withField("stop", stop))
 
-        pieces = let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 1), with_leads_in_gaps)
-        uncut = F.struct(matches.alias("values"), F.array(text).alias("gaps"))
-        return F.when(F.size(matches) > 0, pieces).otherwise(uncut)
+    return let(running(spans["stop"], F.greatest), merge)
 
-    return let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), cut)
 
+def _gaps(utf8: Column, spans: Column) -> Column:
+    """The text before each span, and that after the last."""
+    ends = F.array_append(spans["start"], F.octet_length(utf8))
+    return F.transform(ends, lambda end, at: text_between(utf8, _previous_stop(spans, at), end))
 
-def _context(cut: Column, at: Column) -> list[Column]:
-    """The text around a value. Its name stays in sight however far it is padded, and if it is a candidate itself."""
-    gaps, reach = cut["gaps"], F.lit(CONTEXT_CHARS)
-    name = F.regexp_extract(F.right(F.get(cut["values"], at - 1), reach), f"{_NAME_END}[=:]?$", 0)
-    before = F.concat_ws("", name, F.regexp_replace(gaps[at], r"(\s)\s++", "$1"))
-    return named({"before": F.right(before, reach), "after": F.left(gaps[at + 1], reach)})
 
+def _in_code_points(utf8: Column, spans: Column) -> Column:
+    def secret(span: Column, end: Column) -> Column:
+        length = F.length(text_between(utf8, span["start"], span["stop"]))
+        return F.struct(*named({"start": end - length, "length": length, "score": span["score"]}))
 
-def _running_sums(values: Column) -> Column:
-    """Prefix sums by doubling. Appending them one by one would copy the array at every step."""
+    strides = F.transform(spans, lambda span, at: F.length(text_between(utf8, _previous_stop(spans, at), span["stop"])))
+    return F.zip_with(spans, running_sums(strides), secret)
 
-    def add_from(sums: Column, step: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - F.pow(2, step).cast("int"))))
 
-    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, add_from))
+def _previous_stop(spans: Column, at: Column) -> Column:
+    return or_zero(F.get(spans, at - 1)["stop"])
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

@@ -10,18 +10,44 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.llm.secret_scan import DICTIONARY
+from ledgermill.llm.secret_features import DICTIONARY, SENTENCE_WORDS
 
 _HEX = tuple(digits + "abcdef")
 _BASE32 = tuple(ascii_uppercase + "234567")
 _BASE62 = tuple(ascii_letters + digits)
 _BASE64 = (*_BASE62, "+", "/")
 _SYLLABLES = (*"aeiou", *(consonant + vowel for consonant in "bcdfghklmnprstvwz" for vowel in "aeinr"))
-
-# Text that stands before a value.
-_PROSE = ("", "and then ", "it was in the ", "see\n", "of (")
-_KEY_NAMES = ("api_key=", 'token = "', "SECRET_KEY: ", '"client_secret": "', "password=", "Authorization: Bearer ")
-_PASSWORD_NAMES = ("password=", "DB_PASSWORD = '", "pwd: ", "postgres://app:")
+_KEYBOARD = (*_BASE62, *digits, *"!#$%&*@^?+" * 2, *"-_.()=")
+_WORD_STARTS = ("", "", *"ABEST")
+_LINKING_WORDS = tuple(f" {word} " for word in SENTENCE_WORDS)
+_BRACKETS = ("(", "()", "(x)", "[0]", "[", "(32)", "[i])")
+_NUMBERS = ("1", "2", "7", "42", "99", "123", "007", "1984", "2020")
+
+# Text that stands before a value. A form holds a name, and says what kind of text it is in.
+_QUOTED = ('{} = "', '"{}": "', "{} => '", '{} := "', "{}='", "\n{}: '", 'and then {} = "', "const {} = '", "<{}>")
+_SETTINGS = ("{}=", "\n{}=", "export {}=", "?{}=", "log in with {}=", " --{}=")
+_SPACED = ("{} = ", "{}: ", "\n{} = ", "\n{}: ", "run --{} ")
+_SENTENCES = ("and here is the {}: ", "The {}: ", "this is our {}:\n", "it. {}: ")
+_ANY_FORM = _QUOTED + _SETTINGS + _SPACED
+
+_PLAIN_KEYS = ("key", "token", "Key", "keys", "secret", "auth", "credentials")
+_KEYS = ("api_key", "token", "SECRET_KEY", "client_secret", "accessToken", "SECRET_OF_THE_BILLING_SERVICE", "key")
+_PASSWORDS = ("password", "Password", "DB_PASSWORD", "pwd", "adminPass", "passphrase")
+_DETAILS = ("key_id", "token_url", "password_file", "secretName", "public_key", "cache_key", "max_tokens")
+
+
+def _leads(forms: tuple[str, ...], names: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(form.format(name) for form in forms for name in names)
+
+
+_PROSE = ("", "and then ", "it was in the ", "see\n", "of (", 'name = "', "https://")
+_URL_USERS = ("postgres://app:", "redis://:") * 4
+_KEY_NAMES = _leads(_ANY_FORM, _KEYS) + ("Authorization: Bearer ", "Authorization: Basic ") * 4
+_PASSWORD_NAMES = _leads(_ANY_FORM, _PASSWORDS) + _URL_USERS + ("the password is ",) * 8
+_ALL_NAMES = _KEY_NAMES + _PASSWORD_NAMES
+_IN_SENTENCES = _leads(_SENTENCES, _PLAIN_KEYS + _PASSWORDS[:2]) + ("the password is ",) * 4
+_ENDS_OF_STRINGS = _leads(('"Enter {}: "', '"&{}="'), _PLAIN_KEYS + _PASSWORDS)
+_IN_CODE = _leads(("{} = ", "rows, {}=", "({}=", "{}: ", "if {} == ", "let {} = "), _PLAIN_KEYS + _PASSWORDS)
 _DIGEST_NAMES = ("commit ", "sha256: ", 'checksum = "', "md5=", '"id": "', "request_id=", "image/png;base64,")
 
 _LIVE_PATHS = ("", "", "src/app.py", ".env", "config/production.yml", "notes.txt")
@@ -30,7 +56,7 @@ _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js", "
 
 @dataclass(frozen=True)
 class _Shape:
-    """A value is one of ``prefixes`` and from ``fewest`` to ``most`` of ``parts``. Other tuples hold choices too."""
+    """A value is a prefix, from ``fewest`` to ``most`` of the ``parts``, and an ending. Every tuple holds choices."""
 
     is_secret: bool
     before: tuple[str, ...]
@@ -38,7 +64,8 @@ class _Shape:
     fewest: int
     most: int
     prefixes: tuple[str, ...] = ("",)
-    after: tuple[str, ...] = ("", " and so on", '"\n')
+    endings: tuple[str, ...] = ("",)
+    after: tuple[str, ...] = ("", " and so on", '"\n', "\nport: 5432")
     paths: tuple[str, ...] = _LIVE_PATHS + _SAMPLE_PATHS
 
 
@@ -46,37 +73,83 @@ def _words(form: str) -> tuple[str, ...]:
     return tuple(form.format(lower=word, upper=word.upper(), title=word.title()) for word in DICTIONARY)
 
 
-_SHAPES = (
-    _Shape(True, _PROSE, _BASE32, 16, 16, ("AKIA", "ASIA")),
-    _Shape(True, _PROSE + _KEY_NAMES + _DIGEST_NAMES, tuple(ascii_uppercase), 16, 16, ("AKIA", "ASIA")),
-    _Shape(True, _PROSE + _KEY_NAMES, _BASE62, 20, 48, ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ")),
-    _Shape(True, _PROSE, _BASE64, 100, 300, ("-----BEGIN PRIVATE KEY-----\n",)),
-    _Shape(True, _KEY_NAMES, _HEX, 10, 24),
-    _Shape(True, _KEY_NAMES, _HEX, 24, 64),
-    _Shape(True, _KEY_NAMES, _BASE64, 16, 64),
+_KEY_BLOCK_STARTS = ("-----BEGIN PRIVATE KEY-----\n", "-----BEGIN EC PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n")
+_CREDENTIALS = (
+    # Keys that their issuers mark.
+    _Shape(True, _PROSE + _KEY_NAMES[::8] + _leads(_ANY_FORM, _DETAILS[:1]), _BASE32, 16, 16, ("AKIA", "ASIA")),
+    _Shape(True, _PROSE + _DIGEST_NAMES, tuple(ascii_uppercase), 16, 16, ("AKIA", "ASIA")),
+    _Shape(True, _PROSE + _KEY_NAMES[::8], _BASE62, 20, 48, ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza")),
+    _Shape(True, _PROSE + _KEY_NAMES[::8], (*_BASE62, *"-_."), 60, 200, ("eyJ",)),
+    _Shape(True, _PROSE + _KEY_NAMES[::8], (*_BASE64, "\n"), 40, 300, _KEY_BLOCK_STARTS, ("", "\n-----END KEY-----")),
+    # Random keys.
+    _Shape(True, _ALL_NAMES, _HEX, 10, 24),
+    _Shape(True, _ALL_NAMES, _HEX, 24, 64),
+    _Shape(True, _KEY_NAMES, (*_HEX, "-", "-"), 36, 36),
+    _Shape(True, _ALL_NAMES, _BASE62, 10, 24),
+    _Shape(True, _KEY_NAMES, _BASE64, 16, 64, endings=("", "=", "==")),
+    _Shape(True, _KEY_NAMES, _KEYBOARD, 8, 16),
+    _Shape(True, _ALL_NAMES, tuple(part.lower() for part in _KEYBOARD), 12, 50),
     _Shape(True, _PROSE, _BASE62, 28, 64, paths=_LIVE_PATHS),
-    _Shape(True, _PASSWORD_NAMES, (*_BASE62, *"!#%^*"), 8, 20),
-    _Shape(True, _PASSWORD_NAMES, (*_SYLLABLES, *(digits * 3)), 5, 10, paths=_LIVE_PATHS),
-    _Shape(True, _PASSWORD_NAMES, tuple(digits), 10, 20, paths=_LIVE_PATHS),
+    # Random passwords, and those that people think up.
+    _Shape(True, _PASSWORD_NAMES, _KEYBOARD, 4, 8),
+    _Shape(True, _PASSWORD_NAMES, _KEYBOARD, 8, 24),
+    _Shape(True, _leads(_QUOTED, _PASSWORDS + _KEYS), (*_KEYBOARD, *" " * 12), 10, 30),
+    _Shape(True, _PASSWORD_NAMES, (*_SYLLABLES, *digits * 3), 4, 10, _WORD_STARTS, _NUMBERS, paths=_LIVE_PATHS),
+    _Shape(True, _PASSWORD_NAMES, _SYLLABLES, 2, 5, _WORD_STARTS, (*_NUMBERS, "1!", "#12", "@2019"), paths=_LIVE_PATHS),
+    _Shape(True, _PASSWORD_NAMES, _words("{lower}") + _words("{title}"), 1, 2, endings=_NUMBERS[4:], paths=_LIVE_PATHS),
+    _Shape(True, _PASSWORD_NAMES, tuple(digits), 5, 20, paths=_LIVE_PATHS),
+    _Shape(True, _leads(_QUOTED + _SETTINGS, _PASSWORDS) + _URL_USERS, _SYLLABLES, 3, 7, paths=_LIVE_PATHS),
+    _Shape(True, _leads(_QUOTED, _PASSWORDS), (*_SYLLABLES, *("ter ", "ing ", "ock ") * 12), 8, 14, paths=_LIVE_PATHS),
+)
+_LOOK_ALIKES = (
+    # Examples and placeholders.
     _Shape(False, _PASSWORD_NAMES, _SYLLABLES, 4, 6, paths=_SAMPLE_PATHS),
     _Shape(False, _KEY_NAMES, _BASE62, 16, 40, after=(" (dummy)", '"  # fake', ", for example"), paths=_SAMPLE_PATHS),
-    _Shape(False, _PROSE, _SYLLABLES, 8, 18, ("", *"ABEST")),
-    _Shape(False, _PROSE, tuple(ascii_lowercase), 16, 40, ("", *"ABEST")),
-    _Shape(False, _PROSE, tuple(syllable.upper() for syllable in _SYLLABLES), 8, 14),
+    _Shape(False, _ALL_NAMES, _words("_{lower}") + _words("-{lower}"), 1, 4, ("your", "my", "sk-your", "<your")),
+    _Shape(False, _ALL_NAMES, _words("_{upper}"), 1, 4, ("YOUR", "$APP", "${DB", "<MY", "%S3")),
+    _Shape(False, _ALL_NAMES, _words("{lower}") + _words("{title}"), 1, 1, endings=("", "", ")", "):")),
+    _Shape(False, _PASSWORD_NAMES, _words("{lower}"), 1, 2, endings=("", "", "me")),
+    _Shape(False, _ALL_NAMES, ("xxxx", "XXXX", "****", "...."), 1, 8, ("", "", "", "ghp_", "sk-")),
+    _Shape(False, _leads(_QUOTED + _SETTINGS, _PASSWORDS) + _URL_USERS, ("x",), 3, 24),
+    # Long words, numbers, digests, names and paths.
+    _Shape(False, _PROSE, (*_SYLLABLES, *"éüñß"), 8, 18, _WORD_STARTS),
+    _Shape(False, _PROSE, tuple(ascii_lowercase), 16, 70, _WORD_STARTS),
+    _Shape(False, _PROSE, (*(syllable.upper() for syllable in _SYLLABLES), *"_" * 15), 8, 24, endings=("", "=")),
     _Shape(False, _PROSE + _DIGEST_NAMES, tuple(digits), 16, 24),
     _Shape(False, _PROSE + _DIGEST_NAMES, _HEX, 16, 64),
     _Shape(False, _PROSE + _DIGEST_NAMES, (*_HEX, "-", "-"), 36, 36),
     _Shape(False, _DIGEST_NAMES, _BASE64, 20, 90),
-    _Shape(False, _PROSE + _KEY_NAMES, _words("_{lower}") + _words("-{lower}"), 1, 4, ("your", "my", "sk-your")),
-    _Shape(False, _PROSE + _KEY_NAMES, _words("_{upper}"), 1, 4, ("YOUR", "$APP", "${DB", "<MY")),
-    _Shape(False, _PROSE + _KEY_NAMES, _words("{title}"), 1, 5, ("get", "self.", "os.environ.", "changeme")),
-    _Shape(False, _PROSE, (*_words("/{lower}"), *(f"/v{number}" for number in range(20))), 3, 6, ("", "com", "/usr")),
-    _Shape(False, _KEY_NAMES, _words("{lower}"), 1, 2),
-    _Shape(False, _KEY_NAMES, ("xxxx", "XXXX", "****", "0000"), 2, 8, ("", "", "ghp_", "sk-")),
+    _Shape(False, _PROSE, _words("{title}") + _words("_{lower}") + _words("-{lower}") + _NUMBERS * 4, 4, 9),
+    _Shape(False, _PROSE * 20 + _KEY_NAMES, _words("/{lower}") + ("/v2", "/2020") * 9, 3, 6, ("", "com", "https:/")),
+    _Shape(False, _leads(_ANY_FORM, _DETAILS), (*_SYLLABLES, *_HEX * 4, *"-_/." * 4), 2, 12),
+    # Prose.
+    _Shape(False, _IN_SENTENCES, (*_SYLLABLES, *"é-'"), 1, 7, _WORD_STARTS, ("", "", ".", "!", "?", ")")),
+    _Shape(False, _IN_SENTENCES + _IN_CODE, _SYLLABLES, 1, 7, _WORD_STARTS, after=(" and so on", ", or else")),
+    _Shape(False, _IN_SENTENCES + _IN_CODE, tuple(digits), 1, 4, endings=("", "", "", ".", "%", ")", "th", "-A", ".5")),
+    _Shape(False, _leads(_QUOTED, _PLAIN_KEYS + _PASSWORDS), _words(" {lower}"), 1, 2, _words("{title}")),
+    _Shape(
+        False,
+        _leads(_QUOTED, _PLAIN_KEYS + _PASSWORDS),
+        _SYLLABLES + _LINKING_WORDS,
+        2,
+        24,
+        ("Do not ", "must be ", "The "),
+        ("", ".", "!", " 8 times"),
+    ),
+    _Shape(False, _leads(_QUOTED, _DETAILS), _KEYBOARD + _LINKING_WORDS, 9, 40, ("It is ",)),
+    # Code.
+    _Shape(False, _leads(_ANY_FORM, _PLAIN_KEYS), _SYLLABLES, 1, 6, _WORD_STARTS, ("", "", ")", "1", "_2", "-10")),
+    _Shape(False, _leads(_ANY_FORM, _PLAIN_KEYS), (*_SYLLABLES, *("_", "-", ".", "Co", "Li", "Re") * 5), 3, 12),
+    _Shape(False, _IN_CODE, tuple(ascii_letters + "{}[]()?*%<>/"), 1, 2),
+    _Shape(False, _ALL_NAMES, _words("{title}"), 1, 4, ("get", "self.", "os.environ.", "new")),
+    _Shape(False, _IN_CODE, _SYLLABLES, 1, 5, ("", "re.", "args.", "a_"), _BRACKETS),
+    _Shape(False, _ALL_NAMES, _SYLLABLES, 2, 5, ("$", "${", "{", "{{ ", "<", "$(", "%(", "this.", "$row->"), ("", "}")),
+    _Shape(False, _ENDS_OF_STRINGS, _SYLLABLES, 0, 3, (") ", " + "), (" + ",)),
 )
+_SHAPES = _CREDENTIALS + _LOOK_ALIKES
 _SHAPES_TYPE = """array<struct<
     is_secret: boolean, before: array<string>, parts: array<string>, fewest: int, most: int,
-    prefixes: array<string>, after: array<string>, paths: array<string>
+    prefixes: array<string>, endings: array<string>, after: array<string>, paths: array<string>
 >>"""
 
 
@@ -94,6 +167,6 @@ def starter_findings(spark: SparkSession, per_shape: int = 150, seed: int = 0) -
 
     count = F.col("fewest") + roll(F.col("most") - F.col("fewest") + 1, "count")
     parts = F.transform(F.sequence(F.lit(1), count), lambda at: pick("parts", at))
-    value = F.concat_ws("", pick("prefixes"), parts)
+    value = F.concat_ws("", pick("prefixes"), parts, pick("endings"))
     columns = [value, pick("before"), pick("after"), pick("paths"), "is_secret"]
     return rows.select(columns).toDF("value", "before", "after", "path", "is_secret")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for results or for working columns, and one that needs quoting.
 CLASHING_COLUMNS = """
     kept n_words score predicted shard slot ids length secrets redacted row node group size label terms document whole
-    _row _place _task _shift _measures _cut _scores features c0 dotted.name fingerprint first leader weight rank buckets
+    _row _place _task _shift _measures _found _scores features c0 dotted.name
+    fingerprint first leader weight rank buckets
 """.split()
 
 
