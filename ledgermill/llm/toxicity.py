@@ -2,6 +2,9 @@
 
 Besides a weight, each term has a short vector, and every two terms of a text add the inner product of their vectors to
 its log odds. The model can so learn that an insult and the name of a group are toxic together and harmless apart.
+
+A text is as toxic as its worst passage. So no length of harmless text hides abuse, and stray words that lie pages apart
+do not add up to it.
 """
 
 from dataclasses import dataclass
@@ -12,16 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import list_array, with_computed
+from ledgermill.llm.batches import list_array, offsets_of, stage_computed, with_computed
 from ledgermill.llm.frames import text_or_empty
 from ledgermill.llm.hashing import Terms
 from ledgermill.plans.staging import Staged, stage_as_table
 
 # A word also counts as its first letters, so that what is learnt from one inflection carries over to the others.
 STEM_LETTERS = (4, 6)
-# A text dwells on a word or stem that recurs and comes at least once in this many words. That is a term of its own,
-# since a long text mentions almost anything in passing.
-DWELLING_WORDS = 200
+# A text dwells on a word or stem that comes again within this many terms, anywhere and whatever the text's length.
+# That is a term of its own, since a long text mentions almost anything in passing.
+DWELLING_DISTANCE = 100
+# Passages have this many terms, and each begins in the middle of the one before.
+PASSAGE_TERMS = 512
 # A log-likelihood ratio that chance reaches for about one term in 200.
 _CONVINCING_EVIDENCE = 4.0
 _HASH_BITS = 40
@@ -80,8 +85,7 @@ class TermTable:
         known, width = np.flatnonzero(found >= 0), self.width
         slots = width - self.pair_slots + hashes % self.pair_slots
         slots[known] = self.slots[found[known]]
-        cells = np.sort(rows * width + slots)
-        return np.divmod(cells[np.diff(cells, prepend=-1) != 0], width)
+        return np.divmod(_distinct(rows * width + slots), width)
 
 
 @dataclass(frozen=True)
@@ -94,14 +98,26 @@ class FactorizationMachine:
     vectors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, slots = self.table.presence(*_hashed_terms(texts))
-
+        """The highest of each text's passages. A text has one at least, and its last may be short."""
+        terms, half, width = Terms.of(texts), PASSAGE_TERMS // 2, self.table.width
+        lengths = np.bincount(terms.rows, minlength=len(texts))
+        firsts = offsets_of(np.maximum(-(-lengths // half), 2))
+        places = np.arange(len(terms.rows)) - offsets_of(lengths)[terms.rows]
+        halves, slots = self.table.presence(*_hashed_terms(terms, firsts[terms.rows] + places // half))
+
+        # Passage n has the halves n - 1 and n, so the one numbered like a text's first half belongs to no text.
+        cells = halves * width + slots
+        log_odds = self._log_odds(*np.divmod(_distinct(np.concatenate([cells, cells + width])), width), firsts[-1] + 1)
+        log_odds[firsts] = -np.inf
+        return _sigmoid(np.maximum.reduceat(log_odds, firsts[:-1]))
+
+    def _log_odds(self, passages: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
         def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values[slots], minlength=len(texts))
+            return np.bincount(passages, values[slots], minlength=count)
 
         # Half the square of the sum, less the squares, is the sum over all pairs.
         pairs = (sum(total(factor) ** 2 for factor in self.vectors.T) - total((self.vectors**2).sum(axis=1))) / 2
-        return _sigmoid(self.bias + total(np.pad(self.weights, (0, self.table.pair_slots))) + pairs)
+        return self.bias + total(np.pad(self.weights, (0, self.table.pair_slots))) + pairs
 
 
 def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMachine:
@@ -112,7 +128,7 @@ def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMa
     """
     labelled = examples.select("text", F.col("label").cast("int")).where(F.isnotnull("label"))
     hashed = with_computed(labelled, [text_or_empty("text")], "terms array<long>", _distinct_terms)
-    sample = _distinct_sample(stage_as_table(hashed.select("terms", "label")).frame, training.max_examples)
+    sample = _distinct_sample(stage_computed(hashed.select("terms", "label")).frame, training.max_examples)
     toxic, count = sample.metrics["toxic"] or 0, sample.row_count
     prior = float(np.log((toxic + 1) / (count - toxic + 1)))
     if toxic in (0, count):
@@ -137,7 +153,8 @@ def fit(examples: DataFrame, training: Training = Training()) -> FactorizationMa
 def score(documents: DataFrame, model: FactorizationMachine, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
-    Each row is scored on its own and on its whole text. A null or empty text gets the score of the bias alone.
+    Each row is scored on its own and on its whole text, repeated or not. A null or empty text gets the score of the
+    bias alone. Columns named like the results are replaced, and an empty table stays empty.
     """
     scored = with_computed(
         documents, [text_or_empty(text)], "score double", lambda texts: [pa.array(model.probabilities(texts))]
@@ -190,7 +207,8 @@ def _descend(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Proximal AdaGrad on the log loss, with penalties that fade as the examples grow in number.
 
-    A term's weight is penalised the more, the less ``evidence`` ties it to the label (the adaptive lasso).
+    A term's weight is penalised the more, the less ``evidence`` ties it to the label (the adaptive lasso). No weight
+    falls below 0, or enough harmless words would excuse the abuse among them.
 
     The sum over pairs grows with the square of a text's slots. So the vectors start with smaller steps the more slots
     the texts have, and every second example is shown whole while the others bear all the dropout. A model that saw
@@ -203,7 +221,8 @@ def _descend(
     weights = np.zeros(len(evidence), np.float32)
     vectors = random.normal(0, 0.01, (width, training.factors)).astype(np.float32)
     vectors[shares == 0] = 0
-    bias_squares, weight_squares = 1e-2, np.full_like(weights, 1e-3)
+    # Without this head start, AdaGrad would give a rare inflection as much weight as the stem that many texts share.
+    bias_squares, weight_squares = 1e-2, np.full_like(weights, 1e-2)
     vector_squares = (1 + shares * shares.sum()).astype(np.float32)
     hidden_below = np.resize([0, round(2 * 256 * training.dropout)], (_BATCH_ROWS, 1))
     for _ in range(training.steps):
@@ -225,8 +244,7 @@ def _descend(
 
         bias -= training.learning_rate * bias_slope / bias_squares**0.5
         rates = training.learning_rate / np.sqrt(weight_squares)
-        weights -= rates * weight_slopes
-        weights -= np.clip(weights, -rates * weight_penalties, rates * weight_penalties)
+        weights -= np.minimum(rates * (weight_slopes + weight_penalties), weights)
         rates = training.learning_rate / np.sqrt(vector_squares)[:, None]
         vectors = (vectors - rates * vector_slopes) / (1 + rates * training.factor_penalty / len(labels))
     return bias, weights.astype(np.float64), vectors.astype(np.float64)
@@ -236,20 +254,30 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each text's distinct terms, sorted. The last bit tells dwelling from a mention."""
-    terms = Terms.of(texts)
-    lengths, found = np.bincount(terms.rows, minlength=len(texts)), []
+def _distinct(values: np.ndarray) -> np.ndarray:
+    in_order = np.sort(values)
+    return in_order[np.diff(in_order, prepend=-1) != 0]
+
+
+def _hashed_terms(terms: Terms, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each part with the hashes of its distinct terms, sorted. The last bit of a hash tells dwelling from a mention.
+
+    ``parts`` says which text, or which stretch of one, each of the ``terms`` is in.
+    """
+    found = []
     for letters in (None, *STEM_LETTERS):
         hashes = (terms.hashes(letters) >> (64 - _HASH_BITS)).view(np.int64) & ~1
-        mentions, counts = np.unique(terms.rows << _HASH_BITS | hashes, return_counts=True)
-        dwells = (counts > 1) & (counts * DWELLING_WORDS >= lengths[mentions >> _HASH_BITS])
-        found += [mentions, mentions[dwells] | 1]
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        numbers = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        mentions = np.sort(numbers << 32 | np.arange(len(hashes)))
+        is_near = np.diff(mentions) <= DWELLING_DISTANCE
+        earlier, later = (side[is_near] & 0xFFFFFFFF for side in (mentions[:-1], mentions[1:]))
+        placed = parts << _HASH_BITS | hashes
+        found += [placed, placed[later[terms.rows[earlier] == terms.rows[later]]] | 1]
+    pairs = _distinct(np.concatenate(found))
     return pairs >> _HASH_BITS, pairs & (2**_HASH_BITS - 1)
 
 
 def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
-    rows, hashes = _hashed_terms(texts)
+    terms = Terms.of(texts)
+    rows, hashes = _hashed_terms(terms, terms.rows)
     return [list_array(hashes, np.bincount(rows, minlength=len(texts)))]
