@@ -17,25 +17,29 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# The commonest function words of English, French, German and Spanish.
+# Every white-space character of Unicode; the last is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_BULLETS = [bullet + space for bullet in "-*•" for space in " \t"]
+
+# The commonest function words of English, French, German, Spanish and Russian.
 STOP_WORDS = """
     the of and to a in is that it for was on with as be by this are at from have not or
     de la le et les des en un du que une est pour qui dans par sur au pas avec
     der die und den von zu das sich mit für im auf nicht ist ein dem eine als
     el y los se del las por con su una no para es al lo
+    и в не на что с по как это он она они к из у за от но для мы
 """.split()
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Inclusive limits on ``measure``, or on ``measure / per``, for texts with at least ``from_words`` words."""
+    """Inclusive limits on ``measure``, or on ``measure / per``, for texts of every length."""
 
     name: str
     measure: str
     per: str | None = None
     at_least: float | None = None
     at_most: float | None = None
-    from_words: int = 0
 
     def is_broken(self) -> Column:
         """Compared in whole numbers, so a ratio exactly on a limit passes, and so does 0 out of 0."""
@@ -44,7 +48,7 @@ class Rule:
             outside |= self._excess_over(self.at_least) < 0
         if self.at_most is not None:
             outside |= self._excess_over(self.at_most) > 0
-        return outside & (F.col("n_words") >= self.from_words)
+        return outside
 
     def _excess_over(self, limit: float) -> Column:
         numerator, denominator = Fraction(limit).limit_denominator(1_000_000).as_integer_ratio()
@@ -60,7 +64,7 @@ DEFAULT_RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=3, at_most=10),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("shouting", "n_exclamations", per="n_words", at_most=0.5),
-    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.02, from_words=50),
+    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.02),
     Rule("doubled_words", "n_doubled_words", per="n_words", at_most=0.25),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
@@ -77,6 +81,7 @@ def apply_rules(
     """Add the :func:`measures`, the names of the ``failed_rules``, and ``kept``, which is true if there are none.
 
     Each row is judged on its own, repeated or not. A null text is measured like an empty one: all counts are 0.
+    Columns named like the results are replaced, and an empty table stays empty.
     """
     working = unused_name(documents, "_measures")
     measured = with_pinned(documents, working, measures(text_or_empty(text), stop_words))
@@ -91,6 +96,7 @@ def measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize(), word.upper())})
 
     def count(words: Column, lines: Column) -> Column:
+        trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -101,8 +107,8 @@ def measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.size(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.ltrim(line).substr(1, 2).isin("- ", "* ", "• "))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.substr(-8, 8).rlike(r"(\.\.\.|…)\s*$"))),
+            "n_bullet_lines": F.size(F.filter(trimmed, lambda line: line.substr(1, 2).isin(_BULLETS))),
+            "n_ellipsis_lines": F.size(F.filter(trimmed, lambda line: line.endswith("...") | line.endswith("…"))),
         }
         return F.struct(*named({name: value.cast("long") for name, value in counts.items()}))
 
