@@ -3,10 +3,11 @@
 1. Equal shingle sets are folded into one. A census of segments clears the sets that can have no partner.
 2. Each remaining set is compared with the most central holder of a few of its segments. That gathers a crowd of near
    copies into a group with about one comparison each.
-3. The index of segments and deletion variants yields every remaining candidate between different groups.
+3. The index of segments and deletion variants yields every remaining candidate between different groups, and
+   bitmaps of the sets rule most of them out.
 
-Each candidate's overlap is counted exactly, and no list is ever cut short. Words are runs of anything but ASCII white
-space, with A to Z lower-cased. Shingles are compared by 64-bit hashes.
+Each other candidate's overlap is counted exactly and once, and no list is ever cut short. Words are runs of anything
+but ASCII white space, with A to Z lower-cased. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
-from ledgermill.llm.batches import list_array, prepare_workers, with_computed
+from ledgermill.llm.batches import list_array, prepare_workers, stage_computed, with_computed
 from ledgermill.llm.frames import text_or_empty, with_pinned
 from ledgermill.llm.leaders import MAX_BROADCAST_ROWS, keep_leaders, row_key
 from ledgermill.llm.segment_census import Census, take_census
 from ledgermill.llm.segment_index import Probes, entries_of, splittable
+from ledgermill.llm.set_bitmaps import with_bitmaps
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
 from ledgermill.plans.components import connected_components
 from ledgermill.plans.staging import Staged, stage_as_table
@@ -39,7 +41,8 @@ class JaccardJoin:
     """Links the ``documents`` (``doc_id``, ``text``) whose shingle sets share at least ``percent`` of their union.
 
     A text with too few words for a shingle has them all as one. A null or wordless text has none and is linked with
-    nothing. Every row is a document, also if its id is null or repeated. The work is done once, on first use.
+    nothing. Every row is a document, also if its id is null or repeated. Other columns are ignored, and an empty table
+    gives empty results. The work is done once, on first use.
     """
 
     documents: DataFrame
@@ -118,7 +121,7 @@ class JaccardJoin:
 
         texts = first_per_key(self._texts.join(self._per_node(self._nodes), "row"), ["node"], ["node"])
         sets = with_computed(texts, [F.col("text")], "shingles array<long>", shingle)
-        return stage_as_table(sets.select("node", "row.doc_id", "size", "shingles")).frame
+        return stage_computed(sets.select("node", "row.doc_id", "size", "shingles")).frame
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -132,14 +135,17 @@ class JaccardJoin:
 
     def _connected_groups(self) -> DataFrame:
         """The nodes with their ``group``, of which there is one for each component."""
-        links = stage_as_table(self._verified(self._pivot_candidates(), self._sets).select("a", "b", "oddness")).frame
+        pivots = stage_as_table(self._pivot_candidates()).frame
+        links = stage_as_table(self._verified(pivots, self._sets).select("a", "b", "oddness")).frame
         joined = links.groupBy(F.col("b").alias("node")).agg(F.min(F.struct("oddness", "a"))["a"].alias("group"))
         groups = self._nodes.join(self._per_node(joined), "node", "left")
         groups = stage_as_table(groups.withColumn("group", F.coalesce("group", "node"))).frame
-        open_sets = self._open_sets(groups)
+        open_sets, tried = self._open_sets(groups), pivots.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
         def merged_by(candidates: DataFrame, known: DataFrame) -> DataFrame:
-            found = self._verified(candidates, open_sets)
+            nonlocal tried
+            untried = stage_as_table(candidates.join(tried, ["a", "b"], "left_anti")).frame
+            found, tried = self._verified(untried, open_sets), tried.union(untried)
             return self._merged(known, found.select("a", "b").union(links.select("a", "b")))
 
         probes, earlier_cost = self._probes(entries_of(open_sets, self._bands, deletions=True), open_sets), inf
@@ -175,10 +181,11 @@ class JaccardJoin:
 
     def _probes(self, entries: DataFrame, open_sets: DataFrame) -> Probes:
         unit = 100 + self.percent
-        budget = F.col("size") * (100 - self.percent) - (F.col("size") - F.size("shingles")) * unit
+        budget = F.col("size") * (100 - self.percent) - (F.col("size") - F.col("held")) * unit
         sizes = self._per_node(open_sets.groupBy("group").agg(F.count("*").alias("group_size")))
-        members = stage_as_table(open_sets.select("node", "group", budget.alias("budget")).join(sizes, "group")).frame
-        return Probes(entries, _broadcast_if_few(members, self._distinct.metrics["nodes"]), unit)
+        members = with_bitmaps(open_sets.select("node", "group", "size", "shingles"), self.percent)
+        members = stage_computed(members.withColumn("budget", budget).join(sizes, "group"))
+        return Probes(entries, members, unit, self._per_node)
 
     def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that are similar enough, with their documents' ids and ``similarity``."""
@@ -201,7 +208,3 @@ class JaccardJoin:
     def _per_node(self, narrow: DataFrame) -> DataFrame:
         """A table with at most one short row per node, as the side of a join that the other side looks up."""
         return F.broadcast(narrow) if self._distinct.metrics["nodes"] <= MAX_BROADCAST_ROWS else splittable(narrow)
-
-
-def _broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow

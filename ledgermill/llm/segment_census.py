@@ -2,14 +2,17 @@
 
 This is a group-by on signatures. There is about one for every two words, so they travel packed into a few large rows
 per task. Each task first reduces a signature to one entry, which keeps a common passage from crowding any reducer.
+With very many reducers these parcels would be nearly empty, so they then travel in several hops of bounded fan-out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +23,8 @@ from ledgermill.llm.batches import slices, stage_computed
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
 
 TEXT_BYTES_PER_BUCKET = 20_000_000
+MAX_FAN_OUT = 2048
+
 _ENTRIES_PER_FLUSH = 500_000
 _SEVERAL_OWNERS = 0
 _SET_FIELDS = ("digest", "digest_rest", "size", "own_slack", "lower_slack")
@@ -35,15 +40,32 @@ class Census(NamedTuple):
     private: DataFrame
 
 
+class Routes(NamedTuple):
+    """A bucket's number has ``hops`` digits in base ``fan_out``, and each hop settles one more of them."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int) -> "Routes":
+        hops = max(ceil(log(buckets, MAX_FAN_OUT)), 1)
+        return cls(ceil(buckets ** (1 / hops)), hops)
+
+    def next_stop(self, hashes: np.ndarray, here: int, hop: int) -> np.ndarray:
+        """The bucket that entries reach in their ``hop``-th hop. The unsettled digits stay those of ``here``."""
+        unsettled = self.fan_out ** (self.hops - hop)
+        return (hashes >> 32) // unsettled % self.fan_out**hop * unsettled + here % unsettled
+
+
 def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Census:
     """Shingle each ``row``'s ``text`` once. Signatures are shortened within a bucket, which can only lower a count."""
-    buckets = texts.agg(or_zero(F.sum(F.octet_length("text") + 64))).first()[0] // TEXT_BYTES_PER_BUCKET + 1
+    routes = Routes.to(texts.agg(or_zero(F.sum(F.octet_length("text") + 64))).first()[0] // TEXT_BYTES_PER_BUCKET + 1)
     described = StructType([texts.schema["row"], *(StructField(name, LongType()) for name in _SET_FIELDS)])
     described = StructField("described", described.toNullable())
     sent = StructType([*StructType.fromDDL("bucket long, owners binary, values binary"), described])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures, owners = [], []
+        owners, signatures, task = [], [], TaskContext.get().partitionId()
         for rows in slices(batches, "text"):
             sets = ShingleSets.of_texts(rows["text"], words_per_shingle)
             digest, digest_rest = sets.digests().T
@@ -51,34 +73,45 @@ def take_census(texts: DataFrame, words_per_shingle: int, bands: Bands) -> Censu
             figures = map(pa.array, (digest, digest_rest, sets.sizes, *slacks))
             descriptions = pa.StructArray.from_arrays([rows["row"], *figures], described.dataType.names)
             # The descriptions only ride along, so that the texts need not be read again. Any bucket will do.
-            yield _padded(sent, bucket=(digest[0] // 2 + np.arange(len(rows))) % buckets, described=descriptions)
+            yield _padded(sent, bucket=(digest // 2 + task) % routes.fan_out**routes.hops, described=descriptions)
             for lower in (False, True):
                 segments = bands.segments(sets, bands.band(sets.sizes, lower))
                 signatures.append(segments.signature[~segments.is_empty])
                 owners.append(digest[segments.row[~segments.is_empty]] & ~1 | lower)
             if sum(map(len, owners)) >= _ENTRIES_PER_FLUSH:
-                yield flush(signatures, owners)
-                signatures, owners = [], []
+                yield send_signatures(np.concatenate(owners), np.concatenate(signatures), task, 1)
+                owners, signatures = [], []
         if owners:
-            yield flush(signatures, owners)
-
-    def flush(some_signatures: list[np.ndarray], their_owners: list[np.ndarray]) -> pa.RecordBatch:
-        signatures, owners = _sole_owners(np.concatenate(some_signatures), np.concatenate(their_owners))
-        return _padded(sent, **_parcels((signatures >> 32) % buckets, owners, signatures))
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        owners, signatures = _unpacked(bucket)
-        owners = _sole_owners(signatures, owners)[1]
-        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-        by_owner = _padded(sent, **_parcels((owners >> 32) % buckets, owners, counts))
-        descriptions = _padded(sent, described=bucket["described"].combine_chunks().drop_null())
-        return pa.Table.from_batches([by_owner, descriptions])
-
-    result = stage_computed(texts.mapInArrow(scatter, sent).groupBy("bucket").applyInArrow(gather, sent)).frame
-    counted = result.where(F.isnotnull("bucket")).drop("described").groupBy("bucket")
+            yield send_signatures(np.concatenate(owners), np.concatenate(signatures), task, 1)
+
+    def send_signatures(owners: np.ndarray, signatures: np.ndarray, here: int, hop: int) -> pa.RecordBatch:
+        signatures, owners = _sole_owners(signatures, owners)
+        if hop > routes.hops:
+            return send_counts(*np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True), here, 1)
+        values = signatures.astype(np.int32) if hop == routes.hops else signatures
+        return _padded(sent, **_parcels(routes.next_stop(signatures, here, hop), owners, values))
+
+    def send_counts(owners: np.ndarray, counts: np.ndarray, here: int, hop: int) -> pa.RecordBatch:
+        return _padded(sent, **_parcels(routes.next_stop(owners, here, hop), owners, counts.astype(np.int32)))
+
+    def relayed(parcels: DataFrame, send: Callable[..., pa.RecordBatch], hop: int) -> DataFrame:
+        def relay(bucket: pa.Table) -> pa.Table:
+            here, riding = bucket["bucket"][0].as_py(), bucket["described"].combine_chunks().drop_null()
+            descriptions = _padded(sent, bucket=np.full(len(riding), here), described=riding)
+            return pa.Table.from_batches([send(*_unpacked(bucket), here, hop), descriptions])
+
+        return parcels.groupBy("bucket").applyInArrow(relay, sent)
+
+    parcels = texts.mapInArrow(scatter, sent)
+    for hop in range(2, routes.hops + 2):
+        parcels = relayed(parcels, send_signatures, hop)
+    result = stage_computed(parcels).frame
+    counts = result.where(F.isnotnull("owners"))
+    for hop in range(2, routes.hops + 1):
+        counts = relayed(counts, send_counts, hop)
     return Census(
-        result.where(F.isnull("bucket")).select("described.*"),
-        counted.applyInArrow(_add_up_counts, "owner long, own long, lower long"),
+        result.where(F.isnotnull("described.size")).select("described.*"),
+        counts.drop("described").groupBy("bucket").applyInArrow(_add_up_counts, "owner long, own long, lower long"),
     )
 
 
@@ -97,11 +130,11 @@ def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
 
 
 def _parcels(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-    """One row per bucket with its ``owners`` and their 32-bit ``values``: signatures or counts."""
+    """One row per bucket with its ``owners`` and their ``values``: signatures or counts, of 32 or 64 bits."""
     # Runs of one owner compress well.
     order = np.argsort(owners)
     order = order[np.argsort(bucket[order].astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")]
-    bucket, owners, values = bucket[order], owners[order], values[order].astype(np.int32)
+    bucket, owners, values = bucket[order], owners[order], values[order]
     starts = _run_starts(bucket)
     runs = list(pairwise([*starts, len(bucket)]))
     packed = (pa.array([each[at:end].tobytes() for at, end in runs], pa.binary()) for each in (owners, values))
@@ -110,7 +143,7 @@ def _parcels(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray) -> dict
 
 def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     owners, values = (b"".join(parcels[name].drop_null().to_pylist()) for name in ("owners", "values"))
-    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.int32)
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.int64 if len(values) == len(owners) else np.int32)
 
 
 def _add_up_counts(parcels: pa.Table) -> pa.Table:

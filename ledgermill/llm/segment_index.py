@@ -7,9 +7,12 @@ other group has are certain differences. They are left out, and what remains of
 Looking up a segment among whole segments (step 1) finds all sets that do not differ there. Also looking across one
 deletion (step 2) finds those that differ by one shingle. A partner that escapes n steps differs by n at least. So a set
 takes its cheapest steps first, and each later one only against the partners whose budget could have got them so far.
+
+Texts from one template have no cheap steps: all their lists are long. Such lists are cut into blocks of sets, and the
+index says which blocks meet. Two blocks are compared once, by their bitmaps, and only the pairs that pass become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
@@ -19,9 +22,18 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
 from ledgermill.llm.batches import slices
+from ledgermill.llm.set_bitmaps import MEMBER, may_link, pairs_that_may_link
 from ledgermill.llm.shingle_segments import Bands, ShingleSets
-from ledgermill.plans.staging import stage_as_table
+from ledgermill.plans.joins import Lookup, lookup
+from ledgermill.plans.staging import Staged, stage_as_table
+
+# A list of up to this many sets is joined with its lookups set by set.
+SHORT_LIST = 64
+# A block holds about this many sets, or fewer if their bitmaps would have more than so many words.
+BLOCK_SETS, BLOCK_WORDS = 512, 2**14
 
+_POSTING_BYTES = 48
+_NO_CROWD = -1
 _LIST = ["signature", "is_whole"]
 _LEVEL = [*_LIST, "budget"]
 
@@ -59,41 +71,86 @@ def splittable(frame: DataFrame) -> DataFrame:
 class Probes:
     """The lookups that every set has to make. ``cost`` estimates how many postings they read.
 
-    ``members`` gives each ``node`` of the entries its ``group``, that ``group_size`` and its ``budget``, in which one
-    shingle counts as ``unit``. Only sets without a negative budget are posted, since others are always the probers.
+    ``members`` describes each ``node`` of the entries as in :mod:`set_bitmaps`, and adds its ``group_size``. Only sets
+    without a negative budget are posted, since others are always the probers. ``per_node`` prepares a narrow table of
+    nodes for being looked up.
     """
 
-    def __init__(self, entries: DataFrame, members: DataFrame, unit: int):
-        lengths = splittable(_list_lengths(entries.join(members, "node")))
+    def __init__(self, entries: DataFrame, members: Staged, unit: int, per_node: Callable[[DataFrame], DataFrame]):
+        self._members, self._unit, self._per_node = members, unit, per_node
+        standing = per_node(members.frame.select("node", "group", "group_size", "budget"))
+        lengths = splittable(_list_lengths(entries.join(standing, "node")))
         contested = stage_as_table(entries.join(lengths, "signature")).frame
         self.entries = contested.select(entries.columns)
-        self._postings = self.entries.select(*_LIST, "node").join(members, "node").where(F.col("budget") >= 0)
+        self._postings = self.entries.select(*_LIST, "node").join(standing, "node").where(F.col("budget") >= 0)
 
         groups = {"first_group": F.min("group"), "last_group": F.max("group")}
         levels = self._postings.groupBy(*_LEVEL).agg(_length(F.lit(True)).alias("length"), *named(groups))
-        lookups = _cheapest_lookups(contested.join(members, "node"), unit)
+        lookups = _cheapest_lookups(contested.join(standing, "node"), unit)
         has_others = (F.col("first_group") != F.col("group")) | (F.col("last_group") != F.col("group"))
         visits = lookups.join(levels, _LIST).where((F.col("budget") >= F.col("least_budget")) & has_others)
-        visits = visits.select("node", "group", *_LEVEL, _cost(F.col("length")).alias("cost"))
-        staged = stage_as_table(visits, cost=or_zero(F.sum("cost")))
-        self._visits = staged.frame
+        visits = visits.select("node", "group", *_LEVEL, "length.sets", _cost(F.col("length")).alias("cost"))
+        staged = stage_as_table(visits, cost=or_zero(F.sum("cost")), longest=or_zero(F.max("sets")))
+        self._visits, self._longest_list = staged.frame, staged.metrics["longest"]
         self.cost: float = staged.metrics["cost"]
 
     def candidates(self) -> DataFrame:
-        """``a`` and ``b`` for all sets of different groups that a lookup brings together.
-
-        A lookup is matched with the other groups on its list before their members, so its own group is never read.
-        """
-        others = self._postings.select(*_LEVEL, F.col("group").alias("other_group"), F.col("node").alias("other"))
-        met = self._visits.join(others.drop("other").distinct(), _LEVEL).where(F.col("group") != F.col("other_group"))
-        return _distinct_pairs(met.join(others, [*_LEVEL, "other_group"]), "other")
+        """``a`` and ``b`` for all sets of different groups that a lookup brings together, and no bitmap rules out."""
+        visits = Lookup(self._visits.where(F.col("sets") <= SHORT_LIST).select(*_LEVEL, "node", "group"), _LEVEL)
+        others = self._postings.select(*_LEVEL, F.col("node").alias("other"), F.col("group").alias("other_group"))
+        met = visits.join_sized(others, self.entries.count() * _POSTING_BYTES).where("group != other_group")
+        pairs = self._not_ruled_out(_distinct_pairs(met, "other"))
+        return pairs.union(self._pairs_of_long_lists()).distinct() if self._longest_list > SHORT_LIST else pairs
 
     def trial_candidates(self, seed: int) -> DataFrame:
         """Like :meth:`candidates`, but with one member of each list: that with most budget, or as drawn by ``seed``."""
         drawn = F.min_by(F.struct("node", "group"), F.xxhash64(F.lit(seed), "node")).alias("pivot")
         met = self._visits.join(splittable(self._postings.groupBy(*_LEVEL).agg(drawn)), _LEVEL)
         met = met.where(F.col("group") != F.col("pivot.group")).groupBy("node", *_LIST)
-        return _distinct_pairs(met.agg(F.max_by("pivot.node", "budget").alias("other")), "other")
+        return self._not_ruled_out(_distinct_pairs(met.agg(F.max_by("pivot.node", "budget").alias("other")), "other"))
+
+    def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
+        members = self._members.frame.select("node", F.struct("budget", "held", "bitmap"))
+        for end in ("a", "b"):
+            pairs = pairs.join(members.toDF(end, f"{end}_member"), end)
+        return pairs.where(may_link(F.col("a_member"), F.col("b_member"), self._unit)).select("a", "b")
+
+    def _pairs_of_long_lists(self) -> DataFrame:
+        """Every block with a lookup of a long list meets every block that is posted on it, unless both are one crowd.
+
+        A block is matched with the other crowds on a list before their blocks, so its own crowd is never read.
+        """
+        visits = self._visits.where(F.col("sets") > SHORT_LIST).select(*_LEVEL, "node", "sets")
+        posted = lookup(self._postings.select(*_LEVEL, "node"), visits.drop("node").distinct(), _LEVEL)
+        seats = visits.withColumn("visits", F.lit(True)).unionByName(posted.withColumn("visits", F.lit(False)))
+        seats = stage_as_table(seats).frame
+        placed = self._in_blocks(seats)
+        present = seats.join(self._per_node(placed.select("node", "crowd", "block")), "node")
+        present = stage_as_table(present.select(*_LEVEL, "visits", "crowd", "block").distinct()).frame
+
+        hosts = present.where(~F.col("visits")).drop("visits").toDF(*_LEVEL, "host_crowd", "host")
+        met = present.where("visits").join(splittable(hosts.drop("host").distinct()), _LEVEL)
+        met = met.where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("host_crowd")))
+        tiles = _distinct_pairs(met.join(hosts, [*_LEVEL, "host_crowd"]).withColumnRenamed("block", "node"), "host")
+
+        blocks = stage_as_table(placed.groupBy("block").agg(F.collect_list(F.struct(*MEMBER)).alias("members"))).frame
+        for end, side in (("a", "left"), ("b", "right")):
+            tiles = tiles.join(blocks.toDF(end, side), end)
+        return pairs_that_may_link(tiles, self._unit)
+
+    def _in_blocks(self, seats: DataFrame) -> DataFrame:
+        """The members with a ``block``, and with a ``crowd`` if their group alone could fill a short list.
+
+        A block holds a part of a crowd, or of the sets whose longest list is the same, so that few blocks meet.
+        """
+        longest = seats.groupBy("node").agg(F.max(F.struct("sets", "signature"))["signature"].alias("longest"))
+        crowd = F.when(F.col("group_size") > SHORT_LIST, F.col("group"))
+        shelf = F.xxhash64(F.coalesce(crowd, "longest"), F.size("bitmap"))
+        shelved = self._members.frame.join(longest, "node").withColumn("shelf", shelf)
+        shelved = stage_as_table(shelved.withColumn("crowd", F.coalesce(crowd, F.lit(_NO_CROWD)))).frame
+        blocks = F.ceil(F.sum(F.greatest(F.lit(1 / BLOCK_SETS), F.size("bitmap") / BLOCK_WORDS))).alias("blocks")
+        counted = shelved.join(self._per_node(shelved.groupBy("shelf").agg(blocks)), "shelf")
+        return counted.select(*MEMBER, "crowd", F.xxhash64("shelf", F.pmod(F.hash("node"), "blocks")).alias("block"))
 
 
 def _distinct_pairs(met: DataFrame, other: str) -> DataFrame:

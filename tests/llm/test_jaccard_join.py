@@ -4,8 +4,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from ledgermill.llm import jaccard_join
+from ledgermill.llm import jaccard_join, segment_census, segment_index
 from ledgermill.llm.jaccard_join import JaccardJoin
+from ledgermill.llm.segment_census import Routes
 from ledgermill.llm.shingle_segments import Bands
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import NO_BROADCAST, assert_same_rows, settings, tuples
@@ -17,8 +18,10 @@ def shingles(text, width=5):
 
 
 def links_by_brute_force(sets, percent):
-    pairs = combinations([(row, found) for row, found in sorted(sets.items()) if found], 2)
-    return [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in pairs if 100 * len(x & y) >= percent * len(x | y)]
+    bits = {shingle: 1 << at for at, shingle in enumerate(frozenset().union(*sets.values()))}
+    pairs = combinations([(row, sum(map(bits.get, found))) for row, found in sorted(sets.items()) if found], 2)
+    sizes = ((a, b, (x & y).bit_count(), (x | y).bit_count()) for (a, x), (b, y) in pairs)
+    return [(a, b, shared / union) for a, b, shared, union in sizes if 100 * shared >= percent * union]
 
 
 def components_by_brute_force(rows, width=5, percent=80):
@@ -38,6 +41,11 @@ def edited(text, edits, random):
     return " ".join(words)
 
 
+def filled_in(template, random):
+    """Every twentieth word takes one of six values, so two such texts have a similarity of about 0.65."""
+    return " ".join(word if at % 20 != 10 else f"v{random.randrange(6)}" for at, word in enumerate(template))
+
+
 def families(edits_per_word):
     """Chains of edited copies, of many sizes, whose similarities lie on both sides of the threshold."""
     random, texts = Random(0), []
@@ -53,15 +61,15 @@ def families(edits_per_word):
 
 @pytest.fixture
 def comparisons(monkeypatch):
-    """How many pairs each verification step was given."""
-    counts, verify = [], JaccardJoin._verified
+    """Every pair whose sets were intersected."""
+    pairs, verify = [], JaccardJoin._verified
 
-    def counted(join, candidates, sets):
-        counts.append(candidates.count())
+    def recorded(join, candidates, sets):
+        pairs.extend(map(frozenset, tuples(candidates, "a", "b")))
         return verify(join, candidates, sets)
 
-    monkeypatch.setattr(JaccardJoin, "_verified", counted)
-    return counts
+    monkeypatch.setattr(JaccardJoin, "_verified", recorded)
+    return pairs
 
 
 def test_components_equal_brute_force_without_broadcasts(spark, monkeypatch):
@@ -72,9 +80,10 @@ def test_components_equal_brute_force_without_broadcasts(spark, monkeypatch):
     assert_same_rows(found, components_by_brute_force(rows))
 
 
-@pytest.mark.parametrize(("width", "percent", "edits_per_word"), [(1, 80, 0.4), (3, 55, 0.4)])
-def test_pairs_equal_brute_force(spark, width, percent, edits_per_word):
-    rows = families(edits_per_word)
+@pytest.mark.parametrize(("width", "percent", "short_list"), [(1, 80, 64), (3, 55, 64), (2, 60, 0)])
+def test_pairs_equal_brute_force(spark, monkeypatch, width, percent, short_list):
+    monkeypatch.setattr(segment_index, "SHORT_LIST", short_list)
+    rows = families(0.4)
     first_holders = {shingles(text, width): row for row, text in reversed(rows)}
     expected = links_by_brute_force({row: found for found, row in first_holders.items()}, percent)
     assert_same_rows(tuples(JaccardJoin(documents(spark, rows), width, percent).pairs()), expected)
@@ -99,7 +108,7 @@ def test_a_crowd_linked_only_through_its_original_and_a_common_passage_cost_few_
     quoting = [f"{prose(1, 90)} {prose(seed, 60)}" for seed in range(2, 1002)]
     components = JaccardJoin(documents(spark, enumerate([*crowd, " ".join(words), *quoting]))).components()
     assert sorted(tuples(components, "component_id")) == [(0,)] * 1001 + [(row,) for row in range(1001, 2001)]
-    assert sum(comparisons) < 5000
+    assert len(comparisons) < 5000
 
 
 def test_a_crowd_without_its_original_is_not_compared_pair_by_pair(spark, comparisons):
@@ -107,7 +116,38 @@ def test_a_crowd_without_its_original_is_not_compared_pair_by_pair(spark, compar
     rows = [(row, edited(prose(0, 150), 5, random)) for row in range(600)]
     found = tuples(JaccardJoin(documents(spark, rows)).components(), "doc_id", "n_shingles", "component_id")
     assert_same_rows(found, components_by_brute_force(rows))
-    assert sum(comparisons) < 600 * 599 / 2 / 5
+    assert len(comparisons) < 600 * 599 / 2 / 5
+
+
+def test_texts_from_short_and_long_templates_are_rarely_intersected_and_never_twice(spark, comparisons, monkeypatch):
+    monkeypatch.setattr(segment_index, "BLOCK_SETS", 128)
+    random, rows, expected = Random(0), [], []
+    for words, count in ((prose(0, 300).split(), 1000), (prose(1, 3000).split(), 100)):
+        family = [(len(rows) + number, filled_in(words, random)) for number in range(count)]
+        rows, expected = rows + family, expected + components_by_brute_force(family)
+    found = tuples(JaccardJoin(documents(spark, rows)).components(), "doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, expected)
+    assert len(set(comparisons)) == len(comparisons) < 0.01 * (1000 * 999 + 100 * 99) / 2
+
+
+def test_the_census_is_the_same_in_several_hops(spark, monkeypatch):
+    rows = documents(spark, families(0.12))
+    direct = JaccardJoin(rows)._census
+    monkeypatch.setattr(segment_census, "TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(segment_census, "MAX_FAN_OUT", 4)
+    relayed = JaccardJoin(rows)._census
+    assert relayed.rows.count() == rows.count() and sorted(tuples(relayed.private)) == sorted(tuples(direct.private))
+
+
+@pytest.mark.parametrize("buckets", [1, 2048, 2049, 5_000_000])
+def test_parcels_reach_one_bucket_from_anywhere_with_a_bounded_fan_out(buckets):
+    routes, hashes = Routes.to(buckets), np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    stops = [np.full(len(hashes), task) for task in (0, 12_345)]
+    for hop in range(1, routes.hops + 1):
+        in_one_bucket = stops[0] == stops[0][0]
+        stops = [routes.next_stop(hashes, here, hop) for here in stops]
+        assert len(set(stops[0][in_one_bucket])) <= segment_census.MAX_FAN_OUT
+    assert (stops[0] == stops[1]).all() and len(set(stops[0])) > 0.9 * min(buckets, len(hashes))
 
 
 def test_odd_rows(odd_documents):
