@@ -1,115 +1,189 @@
-"""Largest inner products, found through randomly rotated one-bit codes (RaBitQ; Gao and Long, SIGMOD 2024).
+"""Largest inner products, found through the one-bit codes of :mod:`bit_codes` and scored on the original vectors.
 
-A vector's offset from the centre is rotated at random and only its signs are kept. With one correction factor these
-bits give an unbiased estimate of any inner product, and with a second, a bound on that estimate's error. Only vectors
-whose upper bound reaches the k-th best exact score are scored exactly.
+Queries and codes are cut into blocks, and a task scans one block of each. The original vectors stay out of that.
+
+1. A quick scan with the queries' signs names a few likely matches. Their exact scores set each query's *bar*.
+2. A finer scan keeps the rows whose estimate, raised by its error bound, reaches the bar.
+3. Only those are joined to their originals, scored exactly and ranked.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import with_computed
-from ledgermill.plans.staging import stage_as_table
+from ledgermill.functions.columns import or_zero
+from ledgermill.llm.batches import stage_computed, with_computed
+from ledgermill.llm.bit_codes import CODE_COLUMNS, CodeBlock, Quantiser, as_matrix
+from ledgermill.plans.joins import Lookup
+from ledgermill.plans.staging import shuffle_partitions, stage_as_table
 from ledgermill.plans.top_rows import top_per_key
 
 BLOCK_VALUES = 2**20
-_QUERIES_AT_ONCE = 128
-_MATCH_TYPES = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+# Queries with up to this many components in all are broadcast for the exact scores.
+MAX_BROADCAST_VALUES = 2**21
 
+_LEADERS_PER_MATCH = 5
+_QUERY_PLANES = 3
+_FEWEST_QUERIES_PER_TASK = 256
 
-@dataclass(frozen=True)
-class Quantiser:
-    """``rotation`` has orthonormal rows: it pads vectors to the length of a code and rotates them in one step."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centre: np.ndarray, min_bits: int, seed: int) -> "Quantiser":
-        bits = 64 * ceil(max(len(centre), min_bits, 1) / 64)
-        return cls(centre, np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(centre))))[0].T)
-
-    def matrix(self, vectors: pa.Array) -> np.ndarray:
-        """The vectors as rows, short ones padded with zeros."""
-        rows = np.zeros((len(vectors), len(self.centre)))
-        vectors = pc.list_slice(vectors, 0, len(self.centre))
-        rows[np.arange(len(self.centre)) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
-        return rows
-
-    def encode(self, vectors: pa.Array) -> list[pa.Array]:
-        """Each vector's ``code``, the ``scale`` that unbiases its estimates, and their ``spread`` for a unit query."""
-        rotated = (self.matrix(vectors) - self.centre) @ self.rotation
-        bits = rotated.shape[1]
-        squares = (rotated**2).sum(axis=1)
-        scale = squares / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-        spread = np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1))
-        codes = pa.array([code.tobytes() for code in np.packbits(rotated > 0, axis=1)], pa.binary())
-        return [codes, pa.array(scale), pa.array(spread)]
-
-    def stand_ins(self, codes: pa.Array, scale: np.ndarray) -> np.ndarray:
-        """Vectors whose inner products with a query are the estimates; this spares rotating every query."""
-        packed = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-        signs = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
-        return self.centre + scale[:, None] * (signs @ self.rotation.T.astype(np.float32))
+Choice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+"""Given the ceilings of some queries and their bars, the places of the pairs to keep: query and row."""
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """``rows`` has ``vec_id``, ``embedding``, ``code``, ``scale`` and ``spread``."""
+    """Two tables with each vector's ``vec_id`` and a unique ``row`` number.
+
+    ``codes`` adds the columns of its code and a ``digest`` of the vector, and ``originals`` the ``embedding`` itself.
+    """
 
-    rows: DataFrame
+    codes: DataFrame
+    originals: DataFrame
     quantiser: Quantiser
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIndex:
-    """Encode every usable row of ``vec_id`` and ``embedding``.
+def build_index(
+    vectors: DataFrame, min_bits: int = 512, cells: int = 16, sample_rows: int = 2048, seed: int = 0
+) -> BitIndex:
+    """Encode every usable row of ``vec_id`` and ``embedding``, around centres fitted on at most ``sample_rows``.
 
     Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite component.
-    Repeated rows count once. Vectors of different lengths are compared as if padded with zeros.
+    Repeated rows count once. Vectors of different lengths are compared as if padded with zeros. Other columns are
+    ignored, and an empty table gives an empty index, in which nothing is found.
     """
-    usable = _usable(vectors)
-    means = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect()
-    quantiser = Quantiser.around(np.array([mean for _, mean in sorted(means)] or [0.0]), min_bits, seed)
-    columns = "code binary, scale double, spread double"
-    encoded = with_computed(usable.distinct(), [F.col("embedding")], columns, quantiser.encode)
-    return BitIndex(stage_as_table(encoded).frame, quantiser)
+    numbered = {"row": F.monotonically_increasing_id(), "digest": F.xxhash64("embedding")}
+    usable = stage_as_table(_usable(vectors).distinct().withColumns(numbered)).frame
+    count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "digest"), F.lit(count + 1))
+    sample = usable.where(lot < 2 * sample_rows).orderBy(lot, "vec_id", "digest").limit(sample_rows).toArrow()
+    quantiser = Quantiser.fitted(as_matrix(sample["embedding"], width), cells, min_bits, seed)
+    columns = ", ".join(map(" ".join, CODE_COLUMNS.items()))
+    encoded = with_computed(usable, [F.col("embedding")], columns, quantiser.encode).drop("embedding")
+    return BitIndex(stage_computed(encoded).frame, usable.drop("digest"), quantiser)
 
 
-def search(
-    index: BitIndex, queries: DataFrame, k: int, confidence: float = 3.0, block_values: int = BLOCK_VALUES
-) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` of each query's ``k`` best matches found.
+@dataclass(frozen=True)
+class Search:
+    """The ``k`` best matches in ``index`` for each of the ``queries`` (``vec_id``, ``embedding``).
 
     Ties go to the smaller id, and rows with the query's own id are left out. Unusable queries get no rows, and a
-    repeated query id is searched once, with its least vector. ``confidence`` is the error bound in standard deviations.
-    Both sides are cut by hash into blocks of about ``block_values`` numbers, and a task meets one block of each.
+    repeated query id is searched once, with its least vector. ``confidence`` is the error bound in standard errors, and
+    a block holds about ``block_values`` numbers.
     """
-    quantiser = index.quantiser
-    queries = stage_as_table(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))).frame
-    block_rows = max(1, block_values // max(len(quantiser.centre), quantiser.rotation.shape[1] // 4))
-    index_blocks, query_blocks = (max(1, ceil(side.count() / block_rows)) for side in (index.rows, queries))
-
-    def own_block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
 
-    def every_block(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    index: BitIndex
+    queries: DataFrame
+    k: int
+    confidence: float = 3.0
+    block_values: int = BLOCK_VALUES
+
+    def matches(self) -> DataFrame:
+        """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``, in double precision."""
+        others = self.shortlist().join(self._leaders, ["query_id", "row"], "left_anti")
+        return self._best(self._scored(others).union(self._leaders)).select("query_id", "rank", "vec_id", "score")
+
+    def shortlist(self) -> DataFrame:
+        """``query_id`` and ``row`` for the pairs that the error bound cannot rule out."""
+
+        def within_reach(ceilings: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.nonzero(ceilings >= (bars - 1e-9 * np.abs(bars))[:, None])
+
+        bars = self._best(self._leaders).where(F.col("rank") == self.k).select("query_id", F.col("score").alias("bar"))
+        asking = self._queries.join(bars, "query_id", "left")
+        return stage_as_table(self._scan(asking, _QUERY_PLANES, self.confidence, within_reach)).frame
+
+    @cached_property
+    def _queries(self) -> DataFrame:
+        by_id = _usable(self.queries).groupBy(F.col("vec_id").alias("query_id"))
+        return stage_as_table(by_id.agg(F.min("embedding").alias("query"))).frame
+
+    @cached_property
+    def _codes(self) -> DataFrame:
+        """Of equal vectors, those beyond the first k + 1 ids lose every tie, so a crowd of copies costs nothing."""
+        first_copies = top_per_key(self.index.codes, ["digest", "code"], ["vec_id"], self.k + 1, "copy")
+        return stage_as_table(first_copies.drop("digest", "copy")).frame
+
+    @cached_property
+    def _counts(self) -> tuple[int, int, int]:
+        """How many queries, scanned codes and indexed rows there are."""
+        return self._queries.count(), self._codes.count(), self.index.originals.count()
+
+    @cached_property
+    def _blocks(self) -> tuple[int, int]:
+        """Into how many blocks the queries and the codes are cut."""
+        (queries, codes, _), (width, bits) = self._counts, self.index.quantiser.rotation.shape
+        code_blocks = ceil(codes * (bits // 64 + len(CODE_COLUMNS)) / self.block_values) or 1
+        to_use_all_tasks = shuffle_partitions(self.queries.sparkSession) // code_blocks
+        fewest = min(to_use_all_tasks, queries // _FEWEST_QUERIES_PER_TASK) or 1
+        return max(ceil(queries * width / self.block_values), fewest), code_blocks
+
+    @cached_property
+    def _leaders(self) -> DataFrame:
+        """Exact scores of each query's likeliest matches. Blocks are dealt at random, so each holds its share."""
+        wanted = _LEADERS_PER_MATCH * self.k
+        per_block = ceil(wanted / self._blocks[1])
+
+        def likeliest(estimates: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            taken = min(per_block, estimates.shape[1])
+            return np.arange(len(estimates)).repeat(taken), np.argpartition(estimates, -taken)[:, -taken:].ravel()
+
+        named = self._scan(self._queries.withColumn("bar", F.lit(None).cast("double")), 1, 0, likeliest)
+        leaders = top_per_key(named, ["query_id"], [F.desc("ceiling"), "row"], wanted, "place")
+        return stage_as_table(self._scored(stage_as_table(leaders.select("query_id", "row")).frame)).frame
+
+    def _scan(self, queries: DataFrame, planes: int, confidence: float, choose: Choice) -> DataFrame:
+        """``query_id``, ``row`` and ``ceiling`` for the chosen pairs of every block of queries and block of codes."""
+        quantiser = queries.sparkSession.sparkContext.broadcast(self.index.quantiser)
+
+        def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(list(batches))
+            asking, stored = (tile.filter(pc.is_valid(tile[name])) for name in ("query_id", "row"))
+            if len(asking) and len(stored):
+                block = CodeBlock(quantiser.value, stored)
+                matrix = as_matrix(asking["query"], len(quantiser.value.rotation))
+                yield from _chosen_pairs(asking, block.rows, block.ceilings(matrix, planes, confidence), choose)
+
+        def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+            side = side.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
+            return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+        blocks = dict(zip(("across", "down"), self._blocks))
+        asked, offered = dealt(queries, "query_id", "across", "down"), dealt(self._codes, "row", "down", "across")
+        tiles = asked.unionByName(offered, allowMissingColumns=True).groupBy("across", "down")
+        return tiles.applyInArrow(scan_tile, "query_id long, row long, ceiling double")
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        """The pairs go to the originals, and a row that is on many shortlists is spread over several tasks."""
+        (queries, _, rows), width = self._counts, len(self.index.quantiser.rotation)
+
+        def with_originals(asked: DataFrame) -> DataFrame:
+            return Lookup(asked, ["row"]).join_sized(self.index.originals, 8 * rows * (width + 5))
+
+        pairs = pairs.select("query_id", "row")
+        if queries * width <= MAX_BROADCAST_VALUES:
+            pairs = with_originals(pairs).join(F.broadcast(self._queries), "query_id")
+        else:
+            pairs = with_originals(pairs.join(self._queries, "query_id"))
+        products = F.zip_with("query", "embedding", lambda asked, stored: or_zero(asked.cast("double") * stored))
+        score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return pairs.select("query_id", "row", "vec_id", score.alias("score"))
+
+    def _best(self, scored: DataFrame) -> DataFrame:
+        return top_per_key(scored, ["query_id"], [F.desc("score"), "vec_id"], self.k, "rank")
 
-    def match(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        return _search_block(quantiser, asking, stored, k, confidence)
 
-    asked = queries.select("*", own_block(query_blocks).alias("across"), every_block(index_blocks).alias("down"))
-    offered = index.rows.select("*", every_block(query_blocks).alias("across"), own_block(index_blocks).alias("down"))
-    cells = asked.groupBy("across", "down").cogroup(offered.groupBy("across", "down"))
-    found = cells.applyInArrow(match, "query_id long, vec_id long, score double")
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+def search(
+    index: BitIndex, queries: DataFrame, k: int, confidence: float = 3.0, block_values: int = BLOCK_VALUES
+) -> DataFrame:
+    """The :meth:`Search.matches`."""
+    return Search(index, queries, k, confidence, block_values).matches()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,39 +192,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(is_usable)
 
 
-def _search_block(quantiser: Quantiser, queries: pa.Table, rows: pa.Table, k: int, confidence: float) -> pa.Table:
-    found: dict[str, list[np.ndarray]] = {name: [] for name in _MATCH_TYPES}
-    if not len(queries) or not len(rows):
-        return pa.schema(_MATCH_TYPES).empty_table()
-    ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    originals, asked = (quantiser.matrix(side["embedding"].combine_chunks()) for side in (rows, queries))
-    stand_ins = quantiser.stand_ins(rows["code"], rows["scale"].to_numpy())
-    margins = confidence * rows["spread"].to_numpy()
-
-    for first in range(0, len(asked), _QUERIES_AT_ONCE):
-        some = asked[first : first + _QUERIES_AT_ONCE]
-        for query_id, query, estimates in zip(query_ids[first:], some, some @ stand_ins.T):
-            ceilings = estimates + np.linalg.norm(query) * margins
-            ceilings[ids == query_id] = -np.inf
-            chosen, scores = _rerank(originals, query, ceilings, k)
-            best = np.lexsort((ids[chosen], -scores))[:k]
-            for name, values in zip(found, (np.full(len(best), query_id), ids[chosen[best]], scores[best])):
-                found[name].append(values)
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
-
-
-def _rerank(originals: np.ndarray, query: np.ndarray, ceilings: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that their upper bounds cannot rule out, with exact scores. The most promising few set the bar."""
-
-    def exact(rows: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this rounds equal vectors equally, so that they tie.
-        return (originals[rows] * query).sum(axis=1)
-
-    leaders = np.argpartition(ceilings, max(len(ceilings) - 2 * k, 0))[-2 * k :]
-    leaders = leaders[ceilings[leaders] > -np.inf]
-    if len(leaders) >= k:
-        bar = np.sort(exact(leaders))[-k]
-        in_reach = ceilings >= bar - 1e-9 * abs(bar)
-        in_reach[leaders] = True
-        leaders = np.flatnonzero(in_reach)
-    return leaders, exact(leaders)
+def _chosen_pairs(
+    asking: pa.Table, stored: pa.Table, scanned: Iterator[tuple[slice, np.ndarray]], choose: Choice
+) -> Iterator[pa.RecordBatch]:
+    query_ids, bars = asking["query_id"].to_numpy(), asking["bar"].fill_null(-np.inf).to_numpy()
+    ids, rows = stored["vec_id"].to_numpy(), stored["row"].to_numpy()
+    for some, ceilings in scanned:
+        query, row = choose(ceilings, bars[some])
+        pairs = {"query_id": query_ids[some][query], "row": rows[row], "ceiling": ceilings[query, row]}
+        yield pa.record_batch(pairs).filter(pairs["query_id"] != ids[row])

@@ -2,9 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm.neighbours import Quantiser, build_index, search
+from ledgermill.llm import neighbours
+from ledgermill.llm.bit_codes import CODE_COLUMNS, CodeBlock, Quantiser
+from ledgermill.llm.frames import read_corpus_table
+from ledgermill.llm.neighbours import Search, build_index, search
 from ledgermill.llm.queries import nearest_neighbours
-from tests.support import NAN, assert_same_rows, stored_rows, tuples
+from tests.support import NAN, NO_BROADCAST, assert_same_rows, physical_plan, settings, stored_rows, tuples
 
 
 def vectors(spark, rows):
@@ -34,20 +37,47 @@ def test_blocks_ties_and_unequal_norms(spark):
     matrix[::3] = matrix[0] * 9
     by_id = dict(enumerate(matrix.tolist()))
     rows = vectors(spark, list(by_id.items()))
-    found = search(build_index(rows), rows, 5, confidence=6, block_values=6400)
+    found = search(build_index(rows), rows, 5, confidence=6, block_values=1000)
     assert_same_rows(tuples(found), list(brute_force(by_id, by_id, 5)))
 
 
-def test_estimates_are_unbiased_and_keep_to_their_error_bound():
+@pytest.mark.parametrize("planes", [1, 3])
+def test_estimates_are_unbiased_and_keep_to_their_error_bound(planes):
     random = np.random.default_rng(0)
-    matrix, query = 3 + random.normal(size=(5000, 48)), random.normal(size=48)
-    quantiser = Quantiser.around(matrix.mean(axis=0), 256, seed=1)
-    codes, scale, spread = quantiser.encode(pa.array(matrix.tolist()))
-    errors = (quantiser.stand_ins(codes, scale.to_numpy()) - matrix) @ query
-    deviations = errors / (spread.to_numpy() * np.linalg.norm(query))
+    matrix, queries = 3 + random.normal(size=(5000, 48)), random.normal(size=(4, 48))
+    quantiser = Quantiser.fitted(matrix, 4, 256, seed=1)
+    codes = dict(zip(CODE_COLUMNS, quantiser.encode(pa.array(matrix.tolist()))))
+    block = CodeBlock(quantiser, pa.table({"row": np.arange(len(matrix)), **codes}))
+    (_, estimates), (_, ceilings) = (next(block.ceilings(queries, planes, confidence)) for confidence in (0, 1))
+    deviations = (estimates - queries @ matrix[block.rows["row"]].T) / (ceilings - estimates)
     assert abs(deviations.mean()) < 0.1 and 0.8 < deviations.std() < 1.1 and (abs(deviations) < 3).mean() > 0.99
 
 
+def test_recall_with_several_blocks_on_both_sides_and_no_original_among_them(spark, large_dir, monkeypatch):
+    by_id = {row["vec_id"]: row["embedding"] for row in stored_rows(large_dir, "embeddings")}
+    exact = {(query, row) for query, _, row, _ in brute_force(by_id, [row for row in by_id if row % 10 == 0], 20)}
+    scans, scan = [], Search._scan
+    monkeypatch.setattr(Search, "_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_VALUES", 0)
+    rows = read_corpus_table(spark, large_dir, "embeddings")
+    with settings(spark, NO_BROADCAST):
+        blockwise = Search(build_index(rows), rows.where("vec_id % 10 = 0"), 20, block_values=5000)
+        assert len(exact & set(tuples(blockwise.matches(), "query_id", "vec_id"))) > 0.99 * len(exact)
+    assert min(blockwise._blocks) >= 3
+    assert len(scans) == 2 and not any("embedding" in physical_plan(each) for each in scans)
+
+
+def test_few_pairs_are_reranked_even_in_crowds_of_exact_and_near_copies(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(9000, 32))
+    matrix[::3], matrix[1::3] = matrix[0], matrix[1] + 1e-3 * matrix[1::3]
+    by_id = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    rows = spark.createDataFrame(pa.table({"vec_id": list(by_id), "embedding": list(by_id.values())}))
+    crowded = Search(build_index(rows), rows.where("vec_id < 60"), 5, confidence=4)
+    assert crowded.shortlist().count() < 0.02 * 60 * 9000
+    assert_same_rows(tuples(crowded.matches()), list(brute_force(by_id, range(60), 5)))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [3.0]), (12, [-1.0, 0.0])]
