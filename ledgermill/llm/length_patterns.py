@@ -21,9 +21,12 @@ class Pattern(NamedTuple):
 
 
 def choose_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold exactly the pieces of ``histogram``, which counts them by length."""
+    """Patterns that together hold exactly the pieces of ``histogram``, which counts them by length.
+
+    They never take more sequences than :func:`best_fit` alone would.
+    """
     stock = _Stock(histogram, capacity)
-    patterns, residuals = [], {}
+    patterns, residuals = [], Counter()
     for longest in sorted(histogram, reverse=True):
         while stock.counts[longest]:
             if lengths := stock.take_full_sequence(longest):
@@ -34,7 +37,7 @@ def choose_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern
             else:
                 residuals[longest] = int(stock.counts[longest])
                 stock.change(longest, -residuals[longest])
-    return patterns + best_fit(residuals, capacity)
+    return _with_residuals(patterns, residuals, capacity)
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -57,6 +60,30 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for _, pattern in by_room]
 
 
+def _with_residuals(exact: list[Pattern], residuals: Counter[int], capacity: int) -> list[Pattern]:
+    """Best-fit the residuals, together with the pieces of those exact patterns whose release saves sequences.
+
+    Short pieces that fill a sequence exactly may have been the only company for long ones. Patterns are tried one by
+    one, then in runs of doubling length, and last all at once, unless the lower bound is met before.
+    """
+
+    def sequences(patterns: list[Pattern]) -> int:
+        return sum(repeats for _, repeats in patterns)
+
+    fitted = best_fit(residuals, capacity)
+    for run in [2**doublings for doublings in range(len(exact).bit_length() + 1)]:
+        for start in reversed(range(0, len(exact), run)):
+            if (sequences(fitted) - 1) * capacity < sum(length * count for length, count in residuals.items()):
+                return exact + fitted
+            released, widened = exact[start : start + run], residuals.copy()
+            for lengths, repeats in released:
+                widened.update({length: uses * repeats for length, uses in lengths.items()})
+            refitted = best_fit(widened, capacity)
+            if sequences(refitted) < sequences(fitted) + sequences(released):
+                exact, residuals, fitted = exact[:start] + exact[start + run :], widened, refitted
+    return exact + fitted
+
+
 class _Stock:
     """The pieces that are left, indexed by the sums of their lengths.
 

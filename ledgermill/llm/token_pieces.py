@@ -29,7 +29,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, packed as little-endian unsigned 32-bit integers.
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is one token long. Only a document
-    longer than ``capacity`` is cut, into full pieces and a rest. Every row is a document, whatever its id.
+    longer than ``capacity`` is cut, into full pieces and a rest. Every row is a document, whatever its id. Other
+    columns are ignored, and no documents give no pieces.
     """
     if capacity < 1:
         raise ValueError(f"The capacity must be positive, not {capacity}")

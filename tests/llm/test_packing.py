@@ -3,6 +3,7 @@ from array import array
 from collections import Counter
 from math import ceil
 from random import Random
+from zlib import crc32
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from ledgermill.llm.packing import assemble, pack
 from ledgermill.llm.queries import packed_sequences
 from ledgermill.llm.token_pieces import cut_into_pieces
 from tests.llm.corpus import ODD_ROWS
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, stored_rows, tuples
 
 histograms = st.dictionaries(st.integers(1, 40), st.integers(1, 9))
 
@@ -48,6 +49,16 @@ def test_best_fit_on_the_histogram_equals_best_fit_piece_by_piece(histogram):
     assert sorted(map(sum, sequences_of(best_fit(histogram, 40)))) == best_fit_piece_by_piece(histogram, 40)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.dictionaries(st.integers(1, 100), st.integers(1, 300), max_size=8))
+def test_complements_never_take_more_sequences_than_best_fit(histogram):
+    assert len(sequences_of(choose_patterns(histogram, 100))) <= len(sequences_of(best_fit(histogram, 100)))
+
+
+def test_a_complement_is_released_if_long_pieces_need_its_short_ones():
+    assert len(sequences_of(choose_patterns({270: 300, 619: 300, 1006: 100, 1191: 300, 1260: 300}, 2048))) == 650
+
+
 def test_exact_complements_beat_best_fit_at_any_count():
     histogram = {length: count * 10**9 for length, count in {51: 6, 27: 6, 26: 6, 23: 12}.items()}
     assert sum(repeats for _, repeats in choose_patterns(histogram, 100)) == 9 * 10**9
@@ -86,6 +97,16 @@ def test_the_corpus_fills_gapless_sequences_close_to_the_lower_bound(spark, data
     assert max(filled.values()) <= 2048 and len(filled) <= ceil(filled.total() / 2048) + 1
 
 
+def test_checksums_are_those_of_the_tokenizer_s_ids(spark, tiny_dir, tokenizer_dir):
+    tokenizer, expected = Tokenizer.from_file(os.path.join(tokenizer_dir, "word_bpe_49k.json")), []
+    for row in stored_rows(tiny_dir, "documents"):
+        ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0]
+        for at in range(0, len(ids), 2048):
+            packed = b"".join(each.to_bytes(4, "little") for each in ids[at : at + 2048])
+            expected.append((row["doc_id"], at, crc32(packed)))
+    assert_same_rows(tuples(packed_sequences(spark, tiny_dir), "doc_id", "start", "ids_crc32"), expected)
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark, no_documents, tokenizer_dir):
     pieces = cut_into_pieces(no_documents, os.path.join(tokenizer_dir, "word_bpe_49k.json"), 8, end_id=0)
     assert assemble(pack(pieces, 8)).count() == 0
