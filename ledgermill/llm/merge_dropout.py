@@ -6,6 +6,7 @@ word is cut differently from place to place and from seed to seed, but the same
 """
 
 import heapq
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from ledgermill.llm.batches import list_array, offsets_of, with_computed
 from ledgermill.llm.frames import text_or_empty
 from ledgermill.llm.hashing import GOLDEN, scramble
-from ledgermill.llm.piece_vocabulary import PieceVocabulary, load_vocabulary
+from ledgermill.llm.piece_vocabulary import PieceVocabulary, code_points, load_vocabulary
+
+# Merging takes about 80 bytes for each character, so it works through texts in runs of about this many.
+RUN_CHARS = 2**19
 
 _GONE = -1
 _PLACE_BITS = 6
@@ -34,19 +38,21 @@ def encode(
 
     Without dropout the ids are SentencePiece's own, except that a literal ``▁`` is spelled in bytes so that it does
     not come back as a space. A null text is encoded like an empty one, as no ids. Rows with equal key and text get
-    equal ids, and null is a key like any other.
+    equal ids, and null is a key like any other. Columns named like the results are replaced, and an empty table stays
+    empty. Beyond a few copies of a text and its ids, a worker's memory depends on ``RUN_CHARS``, or on the longest
+    stretch in which every two neighbouring characters occur together in some piece.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"The dropout rate must lie between 0 and 1, not {dropout}")
     model = _broadcast_model(documents, model_path)
 
-    def segment(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
+    def encode_slice(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
         vocabulary, originals = load_vocabulary(model.value), texts.to_pylist()
-        ids = _Segmentation(vocabulary, originals, keys.to_numpy().view(np.uint64), dropout).ids()
+        ids = segment(vocabulary, originals, keys.to_numpy().view(np.uint64), dropout)
         return [ids, pa.array([back == original for back, original in zip(_spell(vocabulary, ids), originals)])]
 
     inputs = [text_or_empty(text), F.xxhash64(F.lit(seed), F.col(key).cast("string"))]
-    return with_computed(documents, inputs, "ids array<int>, round_trips boolean", segment)
+    return with_computed(documents, inputs, "ids array<int>, round_trips boolean", encode_slice)
 
 
 def decode(encoded: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -63,6 +69,27 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     return with_computed(encoded, [F.col(ids)], "decoded string", spell)
 
 
+def segment(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
+    """The ids of each text. A run takes its key from its place in the text, so the cuts between runs change no id."""
+    found = [(row, *run) for row, text in enumerate(texts) for run in _runs(vocabulary, text and f" {text}")]
+    rows, starts, runs = map(list, zip(*found))
+    run_keys = keys[rows] + np.array(starts, np.uint64) * GOLDEN
+    cuts = np.flatnonzero(np.diff(np.cumsum(list(map(len, runs))) // RUN_CHARS)) + 1
+    parts = (slice(*ends) for ends in pairwise([0, *cuts, len(runs)]))
+    ids = pa.concat_arrays([_Segmentation(vocabulary, runs[part], run_keys[part], dropout).ids() for part in parts])
+    return list_array(ids.flatten(), np.bincount(rows, pc.list_value_length(ids).to_numpy()).astype(np.int64))
+
+
+def _runs(vocabulary: PieceVocabulary, text: str) -> Iterator[tuple[int, str]]:
+    """Consecutive parts of the text that no piece can span, each with its start."""
+    start = 0
+    for mark in range(RUN_CHARS, len(text), RUN_CHARS):
+        for seam in vocabulary.seams(code_points(text[mark : mark + RUN_CHARS]))[:1].tolist():
+            yield start, text[start : mark + seam]
+            start = mark + seam
+    yield start, text[start:]
+
+
 def _broadcast_model(frame: DataFrame, model_path: str) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
@@ -75,17 +102,17 @@ def _spell(vocabulary: PieceVocabulary, lists: pa.ListArray) -> list[str]:
 
 
 class _Segmentation:
-    """A slice of texts as one linked list of symbols, with a separator that merges with nothing around each text."""
+    """Runs of text as one linked list of symbols, with a separator that merges with nothing around each run."""
 
-    def __init__(self, vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarray, dropout: float):
+    def __init__(self, vocabulary: PieceVocabulary, runs: list[str], keys: np.ndarray, dropout: float):
         self._vocabulary = vocabulary
         self._skip_below = round(dropout * 2**32)
-        parts = [*(f"\0 {text}" if text else "\0" for text in texts), "\0"]
+        parts = [*(f"\0{run}" for run in runs), "\0"]
         self._joined = "".join(parts)
         sizes = list(map(len, parts))
         self._separators = offsets_of(sizes)[:-1]
 
-        characters = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32)
+        characters = code_points(self._joined)
         self._symbols = vocabulary.of_character[characters].astype(np.int64)
         self._symbols[self._separators] = vocabulary.unknown
         self._previous, self._next = np.arange(-1, len(characters) - 1), np.arange(1, len(characters) + 1)
@@ -93,9 +120,12 @@ class _Segmentation:
         origins = np.append(keys, np.uint64(0)) - self._separators.view(np.uint64) * GOLDEN
         self._keys = np.repeat(origins, sizes) + np.arange(len(characters), dtype=np.uint64) * GOLDEN
 
-        # No piece spans a word's start or a character without a piece, so each word can have an agenda of its own.
+        # No piece spans a word's start, a character without a piece or a seam, so each word between these can have an
+        # agenda of its own. The seams give short words even to scripts without spaces.
         is_space, is_wall = characters == ord(" "), self._symbols == vocabulary.unknown
-        bounds = np.flatnonzero(is_space[1:] & ~is_space[:-1] | is_wall[1:] | is_wall[:-1]) + 1
+        ends_word = is_space[1:] & ~is_space[:-1] | is_wall[1:] | is_wall[:-1]
+        ends_word[vocabulary.seams(characters) - 1] = True
+        bounds = np.flatnonzero(ends_word) + 1
         starts, widths = bounds[:-1], np.diff(bounds)
         for narrower, width in pairwise(_WORD_WIDTHS):
             words = np.flatnonzero((widths > narrower) & (widths <= width))
@@ -104,7 +134,7 @@ class _Segmentation:
             self._merge_long_word(starts[word], starts[word] + widths[word])
 
     def ids(self) -> pa.ListArray:
-        """Each text's pieces, with characters that have none spelled in bytes."""
+        """Each run's pieces, with characters that have none spelled in bytes."""
         self._symbols[self._separators] = _GONE
         utf8 = np.frombuffer(self._joined.encode(), np.uint8)
         is_lead = utf8 & 0xC0 != 0x80

@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
 _HASH_MULTIPLIER = 0x2545F4914F6CDD1D
+_NEIGHBOUR_BITS = 20
 _PROBE = " Ａ  ﬁ\t① "
 
 
@@ -50,9 +51,19 @@ class PieceVocabulary:
                     merges[pieces[text[:cut]] * self.size + pieces[text[cut:]]] = piece
         self._merges = merges
         self._build_pair_table()
+        self._neighbours = np.zeros(2**_NEIGHBOUR_BITS, bool)
+        neighbours = "".join({text[at : at + 2] for text in pieces for at in range(len(text) - 1)})
+        self._neighbours[_neighbour_slots(code_points(neighbours))[::2]] = True
         self.rank = np.unique([-source.get_score(piece) for piece in range(self.size)], return_inverse=True)[1]
         self.rank[self.unknown] = self.size
 
+    def seams(self, characters: np.ndarray) -> np.ndarray:
+        """Places that no merge can cross, since no piece has the characters on either side next to each other.
+
+        Pairs are looked up by hash, so a few such places go unnoticed.
+        """
+        return np.flatnonzero(~self._neighbours[_neighbour_slots(characters)]) + 1
+
     def merged_one(self, left: int, right: int) -> int:
         return self._merges.get(left * self.size + right, self.unknown)
 
@@ -83,6 +94,15 @@ class PieceVocabulary:
         return (pairs * _HASH_MULTIPLIER >> 36) & self._mask
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _neighbour_slots(characters: np.ndarray) -> np.ndarray:
+    pairs = characters[:-1].astype(np.uint64) << 32 | characters[1:]
+    return pairs * _HASH_MULTIPLIER >> 64 - _NEIGHBOUR_BITS
+
+
 @lru_cache(maxsize=2)
 def load_vocabulary(model: bytes) -> PieceVocabulary:
     """Built once per worker process."""

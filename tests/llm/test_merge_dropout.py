@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from ledgermill.llm import merge_dropout
+from ledgermill.llm.hashing import GOLDEN, scramble
 from ledgermill.llm.merge_dropout import decode, encode
 from ledgermill.llm.piece_vocabulary import load_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -32,7 +34,7 @@ def segment(library):
 
     def ids(texts, dropout):
         keys = np.arange(len(texts), dtype=np.uint64)
-        return merge_dropout._Segmentation(vocabulary, texts, keys, dropout).ids().to_pylist()
+        return merge_dropout.segment(vocabulary, texts, keys, dropout).to_pylist()
 
     return ids
 
@@ -66,6 +68,48 @@ def test_long_and_short_words_skip_the_same_merges(segment, monkeypatch):
     assert segment(texts, 0.3) == in_step
 
 
+def merged_by_hand(library, text, key, dropout):
+    """Make the best merge that the hash does not skip, until none is left. Every character must have a piece."""
+    symbols = list(f" {text}".replace(" ", "▁"))
+    while True:
+        offers = []
+        for at, (left, right) in enumerate(zip(symbols, symbols[1:])):
+            piece, place = library.piece_to_id(left + right), 1 + len("".join(symbols[:at]))
+            keyed = (key + place * int(GOLDEN)) % 2**64 ^ (piece << 32 | library.piece_to_id(left))
+            if piece != library.unk_id() and scramble(np.array([keyed], np.uint64))[0] / 2**64 >= dropout:
+                offers.append((-library.get_score(piece), at))
+        if not offers:
+            return list(map(library.piece_to_id, symbols))
+        at = min(offers)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropout_equals_merging_by_hand(segment, library, dropout):
+    texts = ["The  quick brown fox, internationalisation == 42!", "the" * 40, *(prose(seed, 12) for seed in range(6))]
+    assert segment(texts, dropout) == [merged_by_hand(library, text, key, dropout) for key, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("run_chars", [2, 7, 100])
+def test_cutting_texts_into_runs_changes_no_id(segment, monkeypatch, run_chars):
+    texts = [prose(0), "", "中文的一个句子，" * 30, "ab" * 200, "a    b" * 40, ODD_ROWS[9][1]]
+    whole = segment(texts, 0.2)
+    monkeypatch.setattr(merge_dropout, "RUN_CHARS", run_chars)
+    assert segment(texts, 0.2) == whole
+
+
+@pytest.mark.parametrize("passage", [prose(0), "中文的一个句子，"], ids=["spaced", "unspaced"])
+def test_working_memory_does_not_follow_the_length_of_a_text(library, monkeypatch, passage):
+    vocabulary, text = load_vocabulary(library.serialized_model_proto()), passage * (1_000_000 // len(passage))
+    monkeypatch.setattr(merge_dropout, "RUN_CHARS", 20_000)
+    tracemalloc.start()
+    try:
+        merge_dropout.segment(vocabulary, [text], np.zeros(1, np.uint64), 0.1)
+        assert tracemalloc.get_traced_memory()[1] < 12 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_lone_merge_is_skipped_at_the_dropout_rate(segment):
     (ids,) = segment([" ".join("a" * 20_000)], 0.1)
     assert len(ids) == pytest.approx(22_000, abs=150)
