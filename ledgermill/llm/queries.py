@@ -4,6 +4,7 @@ They read its tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``e
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from ledgermill.functions.columns import named
 from ledgermill.llm import importance, merge_dropout, neighbours, quality_rules, secret_scan, sharding, toxicity
 from ledgermill.llm.frames import labelled_sample, read_corpus_table, text_or_empty
 from ledgermill.llm.jaccard_join import JaccardJoin
-from ledgermill.llm.packing import pack
+from ledgermill.llm.link_propagation import ALLOW, BLOCK
+from ledgermill.llm.packing import assemble, pack
 from ledgermill.llm.simhash import SimHashJoin, as_hex
 from ledgermill.llm.source_divergence import SourceAudit
 from ledgermill.llm.starter_findings import starter_findings
 from ledgermill.llm.target_resampling import Features, resample
 from ledgermill.llm.token_pieces import cut_into_pieces
-from ledgermill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_pages
+from ledgermill.llm.url_filter import SUSPECT_HOST_WORDS, UrlRule, judge_pages
+from ledgermill.sources.tables import publish
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -47,17 +50,32 @@ def importance_sample(
     return importance.resample(documents, importance.log_ratios(target, documents), share, seed)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[quality_rules.Rule] = quality_rules.DEFAULT_RULES,
+    stop_words: Sequence[str] = quality_rules.STOP_WORDS,
+) -> DataFrame:
     """Measure every document and say whether it passes the quality rules, and which it fails."""
-    judged = quality_rules.apply_rules(read_corpus_table(spark, data_dir, "documents"))
+    judged = quality_rules.apply_rules(read_corpus_table(spark, data_dir, "documents"), rules, stop_words)
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in quality_rules.BASE_RULES]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the URL rules or else by the trust and distrust that reach its host."""
-    return judge_pages(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[UrlRule] = URL_RULES,
+    suspect_words: Sequence[str] = SUSPECT_HOST_WORDS,
+    seeds_path: str | None = None,
+) -> DataFrame:
+    """Allow or block every page, by the URL rules or else by the trust and distrust that reach its host.
+
+    ``seeds_path`` names a Parquet table of reviewed hosts, each with the ``seed`` ``allow`` or ``block``.
+    """
+    seeds = spark.read.parquet(seeds_path) if seeds_path else None
+    return judge_pages(read_corpus_table(spark, data_dir, "pages"), rules, suspect_words, seeds=seeds)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
@@ -81,10 +99,10 @@ def dropout_encoding(
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trips")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, training: toxicity.Training = toxicity.Training()) -> DataFrame:
     """Score every document for toxicity. The labels of the ``held_out`` third are never learnt from."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score(documents, toxicity_model(spark, data_dir))
+    scored = toxicity.score(documents, toxicity_model(spark, data_dir, training))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -153,9 +171,23 @@ def toxicity_model(
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece's place, with a checksum in place of its ids."""
+    return pack(_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def store_sequences(documents: DataFrame, output_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Replace the tables ``sequences`` and ``manifest`` under ``output_dir``, and return the latter.
+
+    A sequence's ``ids`` are little-endian unsigned 32-bit integers. The manifest is that of :func:`packing_manifest`.
+    """
+    packed = pack(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
+    publish(assemble(packed), f"{output_dir}/sequences")
+    return publish(packed.drop("ids"), f"{output_dir}/manifest")
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out() -> Column:

@@ -1,12 +1,10 @@
 """Allowing or blocking pages by rules, and where no rule speaks, by the company that their host keeps.
 
-Trust flows from trusted hosts along links (TrustRank; Gyöngyi et al., VLDB 2004). Distrust flows from blocked hosts
-against the links, to those who point at them (Anti-TrustRank; Krishnan and Raj, AIRWeb 2006).
+The rules and the hosts' names give the seeds, and :mod:`link_propagation` spreads them over the links between hosts.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
 from ledgermill.llm.frames import text_or_empty
-from ledgermill.plans.joins import Lookup, lookup, side_by_side
-from ledgermill.plans.staging import stage_as_table
+from ledgermill.llm.link_propagation import ALLOW, BLOCK, SCORES, SUSPECT, Propagation, judge_hosts
+from ledgermill.plans.joins import lookup
 
-ALLOW, BLOCK = "allow", "block"
-
-# Words that mark a host name as gambling, adult content, pharmacy spam or advertising.
-BLOCKED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
+# Words in a host name that suggest gambling, adult content, pharmacy spam or advertising.
+SUSPECT_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)\bhref\s*+=\s*+["']?(?:https?:)?//([^/?#\s"'<>]++)"""
-_MAILED_HOST = r"@(?<=\w@)([A-Za-z0-9-]++\.[A-Za-z0-9.-]*[A-Za-z])"
 
 
 @dataclass(frozen=True)
@@ -39,49 +34,30 @@ class UrlRule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class Propagation:
-    """Every seed gives out one unit, so the thresholds mean the same however many seeds there are.
-
-    A host passes ``damping`` of what it receives on, until no score can grow by more than ``max_error``. It is blocked
-    if its distrust reaches ``min_distrust`` and exceeds its trust.
-    """
-
-    damping: float = 0.85
-    tolerance: float = 1e-3
-    min_distrust: float = 0.01
-
-    def __post_init__(self) -> None:
-        if not (0 < self.damping < 1 and self.tolerance > 0):
-            raise ValueError("Propagation needs a damping between 0 and 1 and a positive tolerance")
-
-    @property
-    def max_error(self) -> float:
-        """``tolerance`` of ``min_distrust``, or of one seed's unit if that threshold is not a fraction of it."""
-        return self.tolerance * (self.min_distrust if 0 < self.min_distrust < 1 else 1)
-
-
 def judge_pages(
     pages: DataFrame,
     rules: Sequence[UrlRule],
-    blocked_words: Sequence[str] = BLOCKED_HOST_WORDS,
+    suspect_words: Sequence[str] = SUSPECT_HOST_WORDS,
     propagation: Propagation = Propagation(),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust`` for each row.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's three scores for each row.
 
     The longest rule that fits decides, and a block beats an equally long allow. Other pages get their host's verdict.
+    ``seeds`` (``host``, ``seed``) lists reviewed hosts, and overrides what :func:`seed_hosts` would make of them.
+
     A url that is null or has no ``://`` has an empty host and path; it takes no part in the graph and is allowed.
-    A null ``html`` has no links. Repeated rows are all returned.
+    A null ``html`` has no links. Repeated rows are all returned, other columns are ignored, and no pages give no rows.
     """
     located = pages.select("page_id", "html", *named(url_parts(text_or_empty("url"))))
     ruled = located.select("page_id", "host", "path", _longest_rule(rules).alias("fit"))
     ruled = ruled.select("page_id", "host", "path", "fit.rule", "fit.ruling")
-    hosts = judge_hosts(host_links(located), seed_hosts(ruled, blocked_words), propagation)
-    outcome = {
-        "verdict": F.coalesce("ruling", "verdict", F.lit(ALLOW)),
-        "trust": or_zero("trust"),
-        "distrust": or_zero("distrust"),
-    }
+    all_seeds = seed_hosts(ruled, suspect_words)
+    if seeds is not None:
+        reviewed = seeds.select(_fold_case(F.col("host")).alias("host"), "seed").where("host != ''").dropna()
+        all_seeds = all_seeds.join(reviewed, "host", "left_anti").union(reviewed)
+    hosts = judge_hosts(host_links(located), all_seeds, propagation)
+    outcome = {"verdict": F.coalesce("ruling", "verdict", F.lit(ALLOW))} | {name: or_zero(name) for name in SCORES}
     return lookup(ruled, hosts, ["host"], "left").select("page_id", "host", "path", "rule", *named(outcome))
 
 
@@ -91,57 +67,21 @@ def url_parts(url: Column) -> dict[str, Column]:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` for every other host that the ``html`` on a ``host`` links or writes to."""
-    targets = (F.regexp_extract_all(text_or_empty("html"), F.lit(each), 1) for each in (_LINKED_HOST, _MAILED_HOST))
-    found = pages.where(F.col("host") != "").select("host", F.explode(F.array_distinct(F.concat(*targets))).alias("to"))
+    """``source`` and ``target`` for every host that the ``html`` on a ``host`` links to. A mere mention is no link."""
+    targets = F.array_distinct(F.regexp_extract_all(text_or_empty("html"), F.lit(_LINKED_HOST), 1))
+    found = pages.where(F.col("host") != "").select("host", F.explode(targets).alias("to"))
     return found.select(F.col("host").alias("source"), _fold_case(F.col("to")).alias("target"))
 
 
-def seed_hosts(ruled_pages: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    """``host`` and ``seed`` for hosts with a blocked word in their name, or one ``ruling`` on most of their pages."""
-    most = {each: 2 * F.count_if(F.col("ruling") == each) > F.count("*") for each in (ALLOW, BLOCK)}
-    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(blocked_words)).cast("array<string>"))
-    seed = F.when(has_word | F.col(BLOCK), BLOCK).when(F.col(ALLOW), ALLOW)
-    return ruled_pages.groupBy("host").agg(*named(most)).select("host", seed.alias("seed")).dropna()
-
-
-def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` and ``verdict`` for every host that a seed reaches. Seeds keep their verdict.
+def seed_hosts(ruled_pages: DataFrame, suspect_words: Sequence[str]) -> DataFrame:
+    """``host`` and ``seed`` for hosts with one ``ruling`` on most of their pages, or a suspect word in their name.
 
-    ``links`` has ``source`` and ``target``; repeated links count once, and self-links and nulls not at all. ``seeds``
-    has ``host`` and ``seed``, which is ``allow`` or ``block``; a host listed as both is blocked.
-    """
-    seeds = stage_as_table(seeds.select("host", "seed").dropna().groupBy("host").agg(F.max("seed").alias("seed"))).frame
-    received = _spread(links, seeds, propagation)
-    kept = {
-        name: or_zero(F.sum(F.when(F.col("seed") == seed, F.col("mass")))) * (1 - propagation.damping)
-        for name, seed in (("trust", ALLOW), ("distrust", BLOCK))
-    }
-    scored = side_by_side([received.groupBy("host").agg(*named(kept)), seeds], ["host"])
-    is_suspect = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
-    return scored.withColumn("verdict", F.coalesce("seed", F.when(is_suspect, BLOCK).otherwise(ALLOW))).drop("seed")
-
-
-def _spread(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
-    """The terms of personalised PageRank's power series: the ``mass`` that reaches each host at each step.
-
-    Both directions share every step. A step touches only the hosts that the previous one reached, and hubs are salted.
-    All later steps together add less to the scores than the mass still moving, even if it all flows to one host.
+    A host with such a word is never a trusted seed.
     """
-    edges = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
-    both_ways = F.stack(F.lit(2), F.lit(ALLOW), "source", "target", F.lit(BLOCK), "target", "source")
-    arcs = stage_as_table(edges.select(both_ways.alias("seed", "host", "next"))).frame
-    degrees = stage_as_table(arcs.groupBy("seed", "host").agg(F.count("*").alias("degree"))).frame
-    along_arcs = Lookup(arcs, ["seed", "host"])
-
-    waves = [stage_as_table(seeds.withColumn("mass", F.lit(1.0)), mass=F.sum("mass"))]
-    while (waves[-1].metrics["mass"] or 0) > propagation.max_error:
-        portion = (F.col("mass") * propagation.damping / F.col("degree")).alias("mass")
-        portions = waves[-1].frame.join(degrees, ["seed", "host"]).select("seed", "host", portion)
-        sent = along_arcs.join_sized(portions, waves[-1].size_bytes())
-        arrived = sent.groupBy("seed", F.col("next").alias("host")).agg(F.sum("mass").alias("mass"))
-        waves.append(stage_as_table(arrived, mass=F.sum("mass")))
-    return reduce(lambda earlier, later: earlier.unionByName(later), (wave.frame for wave in waves))
+    most = {each: 2 * F.count_if(F.col("ruling") == each) > F.count("*") for each in (ALLOW, BLOCK)}
+    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(suspect_words)).cast("array<string>"))
+    seed = F.when(F.col(BLOCK), BLOCK).when(has_word, SUSPECT).when(F.col(ALLOW), ALLOW)
+    return ruled_pages.groupBy("host").agg(*named(most)).select("host", seed.alias("seed")).dropna()
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -48,6 +48,29 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
     assert tuples(judged, "failed_rules", "kept") == [*(([name], False) for name in junk), ([], True)]
 
 
+def test_the_stop_word_rule_is_the_same_at_every_length(spark):
+    # Made-up Russian, with and without its function words.
+    stop_words = {"the": "и", "of": "на", "and": "не", "to": "что"}
+    words = [stop_words.get(word, f"слово{at}") for at, word in enumerate(prose(0, 800).split())]
+    bare = [word for word in words if word not in stop_words.values()]
+    rows = [(int(each is words), " ".join(each[:length])) for each in (words, bare) for length in (20, 49, 50, 500)]
+    judged = apply_rules(documents(spark, rows))
+    assert_same_rows(tuples(judged, "doc_id", "failed_rules"), [(0, ["few_stop_words"]), (1, [])] * 4)
+
+
+def test_bullets_and_ellipses_are_seen_through_any_white_space(spark):
+    paddings = ["", " " * 5, " " * 6, " " * 5000, "\t", " \r", "\N{NO-BREAK SPACE}"]
+    texts = [f"{padding}- one...{padding}\n{padding}•\ttwo…{padding}\n-three.. ." for padding in paddings]
+    counts = tuples(apply_rules(documents(spark, enumerate(texts))), "n_bullet_lines", "n_ellipsis_lines")
+    assert counts == [(2, 2)] * len(paddings)
+
+
+def test_the_job_takes_its_own_rules_and_stop_words(spark, tmp_path):
+    documents(spark, [(0, "kot i pies"), (1, "cat and dog")]).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = quality_verdicts(spark, str(tmp_path), [Rule("not_polish", "n_stop_words", at_least=1)], ["i"])
+    assert dict(tuples(judged, "doc_id", "kept")) == {0: True, 1: False}
+
+
 def test_a_ratio_exactly_on_its_limit_passes(spark):
     rows = documents(spark, [(0, "# " * 3 + "a " * 7), (1, "# " * 31 + "a " * 69), (2, None)])
     judged = apply_rules(rows, [Rule("symbols", "n_symbols", per="n_words", at_most=0.3)]).orderBy("doc_id")

@@ -1,11 +1,25 @@
+from itertools import combinations
+from math import exp
 from random import Random
 from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgermill.llm.frames import labelled_sample, read_corpus_table
-from ledgermill.llm.queries import toxicity_scores
-from ledgermill.llm.toxicity import Training, fit, score
+from ledgermill.llm.queries import toxicity_model, toxicity_scores
+from ledgermill.llm.toxicity import (
+    DWELLING_DISTANCE,
+    PASSAGE_TERMS,
+    FactorizationMachine,
+    TermTable,
+    Training,
+    fit,
+    score,
+)
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import assert_same_rows, tuples
 
@@ -88,6 +102,49 @@ def test_finds_held_out_toxic_documents(spark, large_dir):
     assert found / (found + missed) > 0.92 and found / (found + false_alarms) > 0.95
 
 
+def test_no_amount_of_clean_text_hides_abuse(spark, large_dir):
+    texts, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
+    labelled, model = texts.join(labels, "doc_id"), toxicity_model(spark, large_dir)
+    held_out = tuples(score(labelled.where("crc32(string(doc_id)) % 3 = 1"), model), "text", "toxic", "predicted")
+    caught = [text for text, toxic, predicted in held_out if toxic and predicted]
+    assert len(caught) >= 130 and sum(predicted > toxic for _, toxic, predicted in held_out) <= 1
+
+    clean = " ".join(sorted(text for text, toxic, _ in held_out if not toxic)).split()
+    for padding in (prose(0, 2005), " ".join(clean[-2005:]), " ".join(clean[-6000:])):
+        padded = pa.array([f"{text} {padding}" for text in caught])
+        assert (model.probabilities(padded) >= 0.7).sum() >= len(caught) - 1
+
+
+def test_scores_equal_the_sum_over_all_terms_and_pairs():
+    def hashed(term):
+        return xxh3_64_intdigest(term.encode()) >> 24 & ~1
+
+    random, known = np.random.default_rng(0), [hashed("the"), hashed("the") | 1, hashed("glor")]
+    weights, vectors = random.normal(size=3), random.normal(0, 0.1, (3 + 101, 4))
+    model = FactorizationMachine(TermTable(np.array(known), np.arange(3), 101), -0.5, weights, vectors)
+
+    def of_passage(words, start):
+        terms = set()
+        for stems in ([word[:letters] for word in words] for letters in (None, 4, 6)):
+            for at, stem in enumerate(stems[start : start + PASSAGE_TERMS], start):
+                terms |= {hashed(stem), hashed(stem) | (stem in stems[:at][-DWELLING_DISTANCE:])}
+        slots = {known.index(term) if term in known else 3 + term % 101 for term in terms}
+        pairs = sum(vectors[a] @ vectors[b] for a, b in combinations(slots, 2))
+        return 1 / (1 + exp(0.5 - sum(weights[slot] for slot in slots if slot < 3) - pairs))
+
+    def by_hand(text):
+        words, half = text.lower().split(), PASSAGE_TERMS // 2
+        return max(of_passage(words, start) for start in range(0, max(len(words) - half, 1), half))
+
+    texts = ["", "Glorp glorious", prose(0, 30), *(f"the {'a ' * (DWELLING_DISTANCE - gap)}The" for gap in (0, 1)), ""]
+    texts += [" ".join(f"w{at // 64}" for at in range(length)) for length in (256, 512, 513, 768, 2000)]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_the_job_passes_its_training_on(spark, tiny_dir):
+    assert toxicity_scores(spark, tiny_dir, Training(max_examples=1)).select("score").distinct().count() == 1
+
+
 def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
     scores = toxicity_scores(spark, tiny_dir)
     labels = read_corpus_table(spark, tiny_dir, "labels").join(scores, "doc_id")

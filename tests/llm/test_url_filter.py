@@ -3,8 +3,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from ledgermill.llm.queries import URL_RULES
-from ledgermill.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, judge_hosts, judge_pages
+from ledgermill.llm import link_propagation
+from ledgermill.llm.link_propagation import ALLOW, BLOCK, Propagation, judge_hosts
+from ledgermill.llm.queries import URL_RULES, url_verdicts
+from ledgermill.llm.url_filter import UrlRule, judge_pages
+from ledgermill.plans.staging import stage_as_table
 from tests.support import NO_BROADCAST, assert_same_rows, records, settings, tuples
 
 
@@ -71,11 +74,47 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark):
     adjacency = np.zeros((hosts, hosts))
     adjacency[tuple(zip(*edges))] = 1
     np.fill_diagonal(adjacency, 0)
-    for name, arcs, starts in (("trust", adjacency, [1, 2]), ("distrust", adjacency.T, [0])):
-        steps = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
+    along, against = (arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1) for arcs in (adjacency, adjacency.T))
+    for name, steps, starts in (("trust", along, [1, 2]), ("distrust", against, [0]), ("exposure", along.T, [0])):
         exact = np.linalg.solve(np.eye(hosts) - damping * steps.T, (1 - damping) * np.isin(range(hosts), starts))
         assert [scores.get(host, {}).get(name, 0) for host in range(hosts)] == pytest.approx(exact, abs=1e-3)
 
 
+def test_a_link_farm_is_blocked_whatever_its_size_and_a_directory_with_one_bad_link_is_not(spark):
+    farms = [(f"{size}/{member}", f"bad {size}") for size in (12, 13, 1000) for member in range(size)]
+    directory = [("reader", "directory"), ("directory", "bad 1"), *(("directory", f"site {at}") for at in range(99))]
+    links = spark.createDataFrame(farms + directory, "source string, target string")
+    bad = [f"bad {size}" for size in (1, 12, 13, 1000)]
+    judged = judge_hosts(links, spark.createDataFrame([(host, BLOCK) for host in bad], "host string, seed string"))
+    assert {host for host, verdict in tuples(judged, "host", "verdict") if verdict == BLOCK} == {*dict(farms), *bad}
+
+
+def test_a_cycle_reaches_its_error_bound_with_few_stored_tables(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        link_propagation, "stage_as_table", lambda rows, **more: stored.append(rows) or stage_as_table(rows, **more)
+    )
+    links = spark.sql("VALUES ('a', 'b'), ('b', 'a') AS links(source, target)")
+    trust = dict(tuples(judge_hosts(links, spark.sql("SELECT 'a' AS host, 'allow' AS seed")), "host", "trust"))
+    assert trust == pytest.approx({"a": 1 / 1.85, "b": 0.85 / 1.85}, abs=Propagation().max_error)
+    assert len(stored) <= 12
+
+
+def test_mentions_block_nobody_and_trust_or_a_review_clears_a_suspect_name(spark, tmp_path):
+    html = {
+        "warning.test": 'Beware of mail from x@bad.test <a href="mailto:x@bad.test">and https://bad.test/</a>',
+        "long.test": "<p>words</p>" * 100_000 + '<a href="//bad.test">',
+        "school.test": '<a href="https://adult-education.test/">',
+        **dict.fromkeys(["adult-education.test", "adult-literacy.test", "adult-films.test"]),
+    }
+    rows = [(0, f"https://{host}/{'p' * 100_000}", text) for host, text in html.items()]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    reviewed = [("bad.test", BLOCK), ("school.test", ALLOW), ("Adult-Literacy.test", ALLOW), (None, BLOCK)]
+    spark.createDataFrame(reviewed, "host string, seed string").write.parquet(f"{tmp_path}/seeds")
+    judged = tuples(url_verdicts(spark, str(tmp_path), seeds_path=f"{tmp_path}/seeds"), "host", "verdict", "path")
+    assert {host for host, verdict, _ in judged if verdict == BLOCK} == {"long.test", "adult-films.test"}
+    assert [len(path) for *_, path in judged] == [100_001] * len(html)
+
+
 def test_an_empty_table(spark):
     assert judge_pages(pages(spark, []), URL_RULES).count() == 0
