@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from ledgermill.llm import quality_rules, secret_scan, toxicity
 from ledgermill.llm.frames import read_corpus_table
 from ledgermill.llm.jaccard_join import JaccardJoin
-from ledgermill.llm.queries import packing_manifest, toxicity_model
+from ledgermill.llm.queries import packing_manifest, store_sequences, toxicity_model
 from ledgermill.llm.starter_findings import starter_findings
-from ledgermill.plans.staging import stage_as_table
+from ledgermill.plans.staging import fresh_folder
+from ledgermill.sources.tables import publish
+
+_TEXT = "document.text"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass every quality rule."""
-    return quality_rules.apply_rules(_boxed(docs)).where("kept").select("document.*")
+    return quality_rules.apply_rules(_boxed(docs), text=_TEXT).where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model fitted on the folder's labelled documents does not call toxic."""
-    scored = toxicity.score(_boxed(docs), toxicity_model(spark, sf_dir))
+    scored = toxicity.score(_boxed(docs), toxicity_model(spark, sf_dir), text=_TEXT)
     return scored.where(F.col("predicted") == 0).select("document.*")
 
 
@@ -35,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text, and bring ``n_chars`` up to date where one was masked."""
     forest = secret_scan.fit_forest(starter_findings(spark))
-    scanned = secret_scan.scan(_boxed(docs), forest, path="document.source" if "source" in docs.columns else None)
+    scanned = secret_scan.scan(_boxed(docs), forest, _TEXT, "document.source" if "source" in docs.columns else None)
     document = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("document.n_chars"))
@@ -57,14 +60,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the place of every piece in a training sequence.
+
+    Each stage's result is written as Parquet and read back. With ``output_dir``, three tables there are replaced: the
+    cleaned ``documents``, the training ``sequences`` with their token ids, and the ``manifest`` that is returned.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_as_table(apply_stage(spark, docs, sf_dir)).frame
-    return docs
+    folders = [fresh_folder(spark, name) for name, _ in STAGES]
+    if output_dir:
+        # The last stage gives way to one that packs alike and keeps the token ids.
+        folders[-2:] = [f"{output_dir}/documents"]
+    for (_, apply_stage), folder in zip(STAGES, folders):
+        docs = publish(apply_stage(spark, docs, sf_dir), folder)
+    return store_sequences(docs, output_dir) if output_dir else docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, whose columns are then safe from those that an operator adds."""
-    return docs.select("text", F.struct("*").alias("document"))
+    """Each row as one struct, whose fields are then safe from the columns that an operator adds."""
+    return docs.select(F.struct("*").alias("document"))
