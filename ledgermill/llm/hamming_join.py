@@ -6,7 +6,7 @@ around its own halves, and its whole distance to what it finds there is verified
 
 Halves of 32 bits leave a few unrelated codes in a bucket even among ten billion. Related codes can crowd one. Such a
 bucket is not compared with its probes, but filed again under the two halves of the bits that it leaves open, and the
-probes go on with the radius that they have left. So no lookup meets more than a fixed number of codes, and none is lost.
+probes go on with the radius that they have left. So a lookup meets a bounded number of codes, and no pair is lost.
 """
 
 import json
@@ -40,7 +40,7 @@ def close_pairs(codes: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT)
 
 
 def table_matches(codes: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Each ``code`` with every ``match`` that one of its lookups fetches. Two close codes meet in one order at least."""
+    """Each ``code`` with every ``match`` that its lookups fetch. Two close codes meet in one order at least."""
     if not 0 <= radius <= MAX_RADIUS or bucket_limit < 2:
         raise ValueError(f"The radius must be from 0 to {MAX_RADIUS}, and a bucket must hold two codes at least")
     entries = probes = codes.select("code", F.lit(0).alias("open_from"), F.lit(0).cast("long").alias("key"))

@@ -53,6 +53,7 @@ def resample(documents: DataFrame, ratios: np.ndarray, share: float, seed: int =
     Returns, for every input row, ``doc_id``, ``n_ngrams``, ``log_weight``, ``gumbel_key``, ``draw`` (its place in the
     order of drawing, from 0) and ``selected``. A null or empty text has log weight 0. The noise depends only on seed,
     id and text, so reruns agree; repeated rows tie and take consecutive places. A null id is an id like any other.
+    Other columns are ignored, and no documents give no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must lie between 0 and 1, not {share}")

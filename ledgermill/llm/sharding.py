@@ -40,7 +40,7 @@ def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id", tie
     """Add ``shard`` and ``slot``, the record's gapless place in the shard from 0, in a fixed pseudo-random order.
 
     Records with one key, or with a null key, share a shard and take consecutive slots in the order of ``ties``. No
-    shard or key has to fit one task.
+    shard or key has to fit one task. Columns named like the results are replaced, and an empty table stays empty.
     """
     order = [_key_hash(F.col(key)), F.col(key), *map(F.col, ties)]
     return number_within(records.withColumn("shard", shard_of(F.col(key), weights)), "shard", order, "slot")

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgermill.llm.frames import read_corpus_table
 from ledgermill.llm.importance import log_ratios, ngram_counts, resample
@@ -45,6 +46,21 @@ def test_draws_are_in_proportion_to_the_weights_and_follow_the_seed(spark):
     assert first == drawn(corpus.repartition(5), 0) != drawn(corpus, 1)
 
 
+def test_the_order_of_drawing_is_that_of_the_gumbel_keys(spark):
+    rows = [(row, "word " * (row % 3)) for row in range(300)]
+
+    def key(row, text):
+        bits = 42
+        for part in ((7).to_bytes(4, "little"), row.to_bytes(8, "little"), text.encode()):
+            bits = xxh64_intdigest(part, bits)
+        return 0.5 * len(ngrams(text)) - math.log(-math.log(((bits >> 12) + 0.5) / 2**52))
+
+    drawn = resample(documents(spark, rows), np.full(10, 0.5), 0.1, seed=7)
+    in_order = sorted(rows, key=lambda row: -key(*row))
+    expected = [(draw, row, draw < 30) for draw, (row, _) in enumerate(in_order)]
+    assert sorted(tuples(drawn, "draw", "doc_id", "selected")) == expected
+
+
 def test_prefers_good_documents_that_it_has_not_seen(spark, data_dir):
     sample = importance_sample(spark, data_dir, max_examples=120)
     labelled = sample.join(read_corpus_table(spark, data_dir, "labels"), "doc_id")

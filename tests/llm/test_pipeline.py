@@ -1,11 +1,15 @@
+import os
+from array import array
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgermill.llm.frames import read_corpus_table
 from ledgermill.plans.staging import stage_as_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, stored_rows, tuples
 
 # The insults and the credential are made up for the test.
 PLANTED = {
@@ -32,13 +36,36 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     assert tuples(docs.where("doc_id = 105"), "text", "n_chars") == [(redacted, len(redacted))]
 
 
-def test_runs_from_documents_to_sequences(spark, tiny_dir):
+@pytest.mark.parametrize("name", ["toxicity", "near_duplicates", "secret_scan", "packing"])
+def test_later_stages_pass_null_and_empty_texts_through(spark, odd_documents, data_dir, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, data_dir).where("doc_id IN (1, 2, 3)")
+    if name == "packing":
+        assert_same_rows(tuples(result, "doc_id", "length"), [(1, 1), (2, 1), (3, 1)])
+    else:
+        assert_same_rows(tuples(result, "doc_id", "text"), ODD_ROWS[:3])
+
+
+def test_runs_from_documents_to_stored_sequences_that_spell_the_cleaned_texts(spark, tiny_dir, tokenizer_dir, tmp_path):
     packed = corpus_pipeline.run(spark, tiny_dir)
     share_kept = packed.where("piece = 0").count() / read_corpus_table(spark, tiny_dir, "documents").count()
     assert 0.6 < share_kept < 0.9
     assert packed.where("offset + length > 2048").count() == 0
 
+    manifest = corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    assert manifest.dtypes == packed.dtypes
+    assert_same_rows(tuples(manifest), tuples(packed))
+
+    sequences = {row["sequence_id"]: array("I", row["ids"]) for row in stored_rows(str(tmp_path), "sequences")}
+    read_back, places = {}, tuples(manifest, "doc_id", "piece", "sequence_id", "offset", "length")
+    for row, _, sequence, offset, length in sorted(places):
+        read_back.setdefault(row, []).extend(sequences[sequence][offset : offset + length])
+    cleaned = {row["doc_id"]: row["text"] for row in stored_rows(str(tmp_path), "documents")}
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    assert any("[SECRET]" in text for text in cleaned.values())
+    tokenised = {row: tokenizer.encode(text, add_special_tokens=False).ids for row, text in cleaned.items()}
+    assert read_back == {row: [*ids, 0] for row, ids in tokenised.items()}
+
 
-@pytest.mark.parametrize("name", ["quality_rules", "toxicity", "secret_scan", "packing"])
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, no_documents, tiny_dir, name):
     assert stage_as_table(dict(corpus_pipeline.STAGES)[name](spark, no_documents, tiny_dir)).row_count == 0

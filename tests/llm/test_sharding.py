@@ -1,7 +1,10 @@
 from collections import Counter
+from math import log
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgermill.llm.queries import shard_manifest
 from ledgermill.llm.sharding import assign_shards, equal_weights, moves, shard_of, write_shards
@@ -21,6 +24,28 @@ def assert_gapless(placed):
     assert sorted(placed) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+def winner_by_hand(key, weights):
+    key_hash = xxh64_intdigest(xxh64_intdigest(str(key).encode(), 42).to_bytes(8, "little"), 42)
+
+    def bid(shard):
+        return weights[shard] / -log(((xxh64_intdigest(shard.to_bytes(4, "little"), key_hash) >> 12) + 0.5) / 2**52)
+
+    return max(weights, key=bid)
+
+
+def test_the_highest_bid_wins(keys):
+    weights = {0: 1, 5: 2.5, 9: 0.5, 70: 1}
+    found = dict(tuples(keys.where("doc_id < 2000").select("doc_id", shard_of(F.col("doc_id"), weights))))
+    assert found == {key: winner_by_hand(key, weights) for key in range(2000)}
+
+
+def test_the_manifest_gives_the_size_and_checksum_of_odd_texts(spark, odd_documents, tmp_path):
+    odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = [(row, (text or "").encode()) for row, text in ODD_ROWS]
+    expected = [(row, len(utf8) + 1, crc32(utf8)) for row, utf8 in encoded]
+    assert_same_rows(tuples(shard_manifest(spark, str(tmp_path)), "doc_id", "size", "text_crc32"), expected)
+
+
 def test_shards_fill_in_proportion_to_their_weights(keys):
     sizes = dict(tuples(keys.groupBy(shard_of(F.col("doc_id"), {0: 1, 5: 2, 9: 5})).count()))
     assert sizes == pytest.approx({0: 2500, 5: 5000, 9: 12_500}, rel=0.06)
