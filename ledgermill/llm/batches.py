@@ -26,15 +26,20 @@ _contexts_with_library: WeakSet = WeakSet()
 
 
 def with_computed(
-    frame: DataFrame, inputs: Sequence[Column], added: str, compute: Callable[..., Sequence[pa.Array]]
+    frame: DataFrame,
+    inputs: Sequence[Column],
+    added: str,
+    compute: Callable[..., Sequence[pa.Array]],
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns that the DDL text ``added`` declares. ``compute`` gets a slice of each input as Arrow arrays.
 
-    The first input, a text or an array, decides how many rows make a slice.
+    The first input, a text or an array, decides how many rows make a slice. The columns to ``drop`` may be among the
+    inputs, but are not sent back from Python.
     """
     prepare_workers(frame.sparkSession)
     new = StructType.fromDDL(added)
-    kept = frame.drop(*new.names).columns
+    kept = frame.drop(*new.names, *drop).columns
     # Inside the task the columns go by position, so no name can clash.
     source = frame.select(*map(quoted, kept), *inputs).toDF(*(f"c{at}" for at in range(len(kept) + len(inputs))))
     fields = [*source.schema.fields[: len(kept)], *new.fields]

@@ -23,6 +23,7 @@ MEMBER = ("node", "group", "budget", "held", "bitmap")
 
 # With this many bits for each difference that a set may have, few of a distant set's differences cancel each other.
 _BITS_PER_DIFFERENCE = 6
+_BITMAP_COLUMNS = "held long, bitmap array<long>"
 
 
 def with_bitmaps(sets: DataFrame, percent: int) -> DataFrame:
@@ -37,8 +38,7 @@ def with_bitmaps(sets: DataFrame, percent: int) -> DataFrame:
         bitmaps = np.packbits(np.bincount(bits, minlength=64 * words.sum()) & 1).view(np.int64)
         return [pa.array(held.sizes), list_array(bitmaps, words)]
 
-    renamed = sets.withColumnRenamed("shingles", "bitmap")
-    return with_computed(renamed, [F.col("bitmap"), F.col("size")], "held long, bitmap array<long>", toggle)
+    return with_computed(sets, [F.col("shingles"), F.col("size")], _BITMAP_COLUMNS, toggle, drop=["shingles"])
 
 
 def may_link(a: Column, b: Column, unit: int) -> Column:

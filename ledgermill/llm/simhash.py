@@ -30,7 +30,9 @@ HASH_SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
-def with_fingerprints(documents: DataFrame, words_per_shingle: int = 3, text: str = "text") -> DataFrame:
+def with_fingerprints(
+    documents: DataFrame, words_per_shingle: int = 3, text: str = "text", *, keep_text: bool = True
+) -> DataFrame:
     """Add ``fingerprint``, a long in which a bit is set if over half of the shingles' XXH64 hashes have it set.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. Shingles are joined by spaces and count
@@ -39,8 +41,8 @@ def with_fingerprints(documents: DataFrame, words_per_shingle: int = 3, text: st
     """
     if words_per_shingle < 1:
         raise ValueError("A shingle needs at least one word")
-    compute = partial(_fingerprints, words_per_shingle=words_per_shingle)
-    return with_computed(documents, [text_or_empty(text).cast("binary")], "fingerprint long", compute)
+    utf8, compute = text_or_empty(text).cast("binary"), partial(_fingerprints, words_per_shingle=words_per_shingle)
+    return with_computed(documents, [utf8], "fingerprint long", compute, drop=[] if keep_text else [text])
 
 
 def as_hex(fingerprint: Column) -> Column:
@@ -82,9 +84,8 @@ class SimHashJoin:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        keyed = self.documents.select(row_key().alias("row"), F.col("text").alias("fingerprint"))
-        # The text goes in under the name of the result, which replaces it, so that it does not come back from Python.
-        return stage_computed(with_fingerprints(keyed, self.words_per_shingle, text="fingerprint")).frame
+        keyed = self.documents.select(row_key().alias("row"), "text")
+        return stage_computed(with_fingerprints(keyed, self.words_per_shingle, keep_text=False)).frame
 
     @cached_property
     def _distinct(self) -> DataFrame:

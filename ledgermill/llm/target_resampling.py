@@ -47,9 +47,8 @@ class Features:
 
     def histograms(self, documents: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, ``n_words``, and the ``buckets`` of each row's ``text`` with their ``counts``."""
-        texts = documents.select(*kept, text_or_empty("text").alias("buckets"))
-        columns = "n_words long, buckets array<int>, counts array<int>"
-        return with_computed(texts, [F.make_valid_utf8("buckets")], columns, self._tally)
+        text, columns = F.make_valid_utf8(text_or_empty("text")), "n_words long, buckets array<int>, counts array<int>"
+        return with_computed(documents.select(*kept, "text"), [text], columns, self._tally, drop=["text"])
 
     def _tally(self, texts: pa.Array) -> list[pa.Array]:
         splitter = Split(Regex(f"[^{_SEPARATORS}]+"), "removed", invert=True)
@@ -130,9 +129,8 @@ def _weighed(histograms: DataFrame, bucket_gains: np.ndarray) -> DataFrame:
         earned = times * bucket_gains[buckets.flatten().to_numpy()]
         return [pa.array(np.diff(offsets_of(values)[ends])) for values in (times, earned)]
 
-    # Under the names of the results, the lists are replaced and do not come back from Python.
-    lists = histograms.withColumnsRenamed({"buckets": "weight", "counts": "n_features"})
-    return with_computed(lists, [F.col("weight"), F.col("n_features")], "n_features long, weight long", add_up)
+    lists = ["buckets", "counts"]
+    return with_computed(histograms, list(map(F.col, lists)), "n_features long, weight long", add_up, drop=lists)
 
 
 def _gumbel(seed: int) -> Column:
