@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -23,6 +24,7 @@ _ROW_OVERHEAD = 64
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _contexts_with_library: WeakSet = WeakSet()
+_shipping = Lock()
 
 
 def with_computed(
@@ -91,12 +93,11 @@ def stage_computed(frame: DataFrame, **metrics: Column) -> Staged:
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, whether or not it is installed on their machines."""
-    context = spark.sparkContext
-    if context in _contexts_with_library:
-        return
-    root = Path(ledgermill.__file__).parent
-    # A package that was itself imported from an archive came through ``--py-files`` and is on the workers already.
-    if root.is_dir():
+    context, root = spark.sparkContext, Path(ledgermill.__file__).parent
+    with _shipping:
+        # A package that was itself imported from an archive came through ``--py-files`` and is on the workers already.
+        if context in _contexts_with_library or not root.is_dir():
+            return
         contents = io.BytesIO()
         with zipfile.ZipFile(contents, "w") as archive:
             for module in root.rglob("*.py"):
@@ -104,4 +105,4 @@ def prepare_workers(spark: SparkSession) -> None:
         folder = fresh_folder(spark, "library")
         Folder(spark, folder).write_bytes("ledgermill.zip", contents.getvalue())
         context.addPyFile(f"{folder}/ledgermill.zip")
-    _contexts_with_library.add(context)
+        _contexts_with_library.add(context)
