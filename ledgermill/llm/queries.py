@@ -175,13 +175,13 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 
 def store_sequences(documents: DataFrame, output_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Replace the tables ``sequences`` and ``manifest`` under ``output_dir``, and return the latter.
+    """Replace the tables ``sequences`` and ``manifest`` of the data folder ``output_dir``, and return the latter.
 
     A sequence's ``ids`` are little-endian unsigned 32-bit integers. The manifest is that of :func:`packing_manifest`.
     """
     packed = pack(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
-    publish(assemble(packed), f"{output_dir}/sequences")
-    return publish(packed.drop("ids"), f"{output_dir}/manifest")
+    publish(assemble(packed), f"{output_dir}/sequences.parquet")
+    return publish(packed.drop("ids"), f"{output_dir}/manifest.parquet")
 
 
 def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
