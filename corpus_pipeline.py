@@ -63,14 +63,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the place of every piece in a training sequence.
 
-    Each stage's result is written as Parquet and read back. With ``output_dir``, three tables there are replaced: the
-    cleaned ``documents``, the training ``sequences`` with their token ids, and the ``manifest`` that is returned.
+    Each stage's result is written as Parquet and read back. An ``output_dir`` becomes a data folder of its own: it gets
+    the cleaned ``documents``, the training ``sequences`` with their token ids, and the ``manifest`` that is returned.
+    Each is named ``<table>.parquet`` and replaces that of an earlier run.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     folders = [fresh_folder(spark, name) for name, _ in STAGES]
     if output_dir:
         # The last stage gives way to one that packs alike and keeps the token ids.
-        folders[-2:] = [f"{output_dir}/documents"]
+        folders[-2:] = [f"{output_dir}/documents.parquet"]
     for (_, apply_stage), folder in zip(STAGES, folders):
         docs = publish(apply_stage(spark, docs, sf_dir), folder)
     return store_sequences(docs, output_dir) if output_dir else docs
