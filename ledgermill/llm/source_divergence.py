@@ -29,6 +29,8 @@ from ledgermill.plans.top_rows import top_per_key
 
 WHOLE = 1_000_000_000
 
+_SORTED_PREFIXES = (1, 2, 4, 8, 16)
+
 
 @dataclass(frozen=True)
 class SourceAudit:
@@ -123,6 +125,7 @@ class SourceAudit:
         """Parts of the distance of groups ``a`` < ``b`` that make up for the terms that both have.
 
         Equal rows are folded, and the rest are sorted across the tasks so that those with a common path meet in one.
+        The order is that of a few prefixes' hashes, since Spark fetches a sample of the sort keys to choose its cuts.
         """
         block = F.call_function("div", F.col("group"), F.lit(self.groups_per_block)).alias("block")
         path = F.sort_array(F.collect_list(F.struct("group", "count", "share", "floor"))).alias("path")
@@ -131,8 +134,10 @@ class SourceAudit:
         across = across.where("block < later_block").select(F.concat("path", "rest"), F.col("rest")[0]["group"])
         rows = within.select("path", F.lit(None).cast("long").alias("border")).union(across)
         folded = rows.groupBy("path", "border").agg(F.count("*").alias("multiplicity"))
-        ordered = folded.repartitionByRange(shuffle_partitions(rows.sparkSession), "path").sortWithinPartitions("path")
-        return ordered.mapInArrow(_correct_along_paths, "a long, b long, distance long")
+        prefixes = [F.hash(F.slice("path", 1, length)) for length in _SORTED_PREFIXES]
+        keyed = folded.withColumn("order", F.array(*prefixes, F.hash("path")))
+        ordered = keyed.repartitionByRange(shuffle_partitions(rows.sparkSession), "order").sortWithinPartitions("order")
+        return ordered.drop("order").mapInArrow(_correct_along_paths, "a long, b long, distance long")
 
 
 def _correct_along_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
