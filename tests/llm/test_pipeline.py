@@ -45,13 +45,24 @@ def test_later_stages_pass_null_and_empty_texts_through(spark, odd_documents, da
         assert_same_rows(tuples(result, "doc_id", "text"), ODD_ROWS[:3])
 
 
-def test_runs_from_documents_to_stored_sequences_that_spell_the_cleaned_texts(spark, tiny_dir, tokenizer_dir, tmp_path):
-    packed = corpus_pipeline.run(spark, tiny_dir)
-    share_kept = packed.where("piece = 0").count() / read_corpus_table(spark, tiny_dir, "documents").count()
+@pytest.fixture
+def leaky_dir(spark, tiny_dir, tmp_path_factory):
+    """The smallest data folder, with one more document that holds a credential."""
+    folder = tmp_path_factory.mktemp("leaky")
+    leak = documents(spark, [(10**9, PLANTED[105])]).select("doc_id", "text")
+    corpus = read_corpus_table(spark, tiny_dir, "documents").unionByName(leak, allowMissingColumns=True)
+    corpus.write.parquet(f"{folder}/documents.parquet")
+    read_corpus_table(spark, tiny_dir, "labels").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def test_runs_from_documents_to_stored_sequences_of_the_redacted_texts(spark, leaky_dir, tokenizer_dir, tmp_path):
+    packed = corpus_pipeline.run(spark, leaky_dir)
+    share_kept = packed.where("piece = 0").count() / read_corpus_table(spark, leaky_dir, "documents").count()
     assert 0.6 < share_kept < 0.9
     assert packed.where("offset + length > 2048").count() == 0
 
-    manifest = corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    manifest = corpus_pipeline.run(spark, leaky_dir, str(tmp_path))
     assert manifest.dtypes == packed.dtypes
     assert_same_rows(tuples(manifest), tuples(packed))
 
@@ -61,7 +72,7 @@ def test_runs_from_documents_to_stored_sequences_that_spell_the_cleaned_texts(sp
         read_back.setdefault(row, []).extend(sequences[sequence][offset : offset + length])
     cleaned = {row["doc_id"]: row["text"] for row in stored_rows(str(tmp_path), "documents")}
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
-    assert any("[SECRET]" in text for text in cleaned.values())
+    assert cleaned[10**9] == f"{prose(105)} password=[SECRET]"
     tokenised = {row: tokenizer.encode(text, add_special_tokens=False).ids for row, text in cleaned.items()}
     assert read_back == {row: [*ids, 0] for row, ids in tokenised.items()}
 
