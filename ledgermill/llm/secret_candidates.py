@@ -1,9 +1,11 @@
-"""Where a text may hold a credential: in an assignment, a URL, a private key block, or any long token.
+"""Where a text may hold a credential: in an assignment, a URL, a command, a private key block, or any long token.
 
 Each kind has a pattern of its own that reads forwards, in linear time and with no limit on any length. The kinds are
 sought independently and may overlap, so a harmless candidate never hides another one inside it.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,32 +19,69 @@ CONTEXT_BYTES = 40
 # Where one part of a name ends and the next begins, in snake case, camel case or any other.
 PART_EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
 # The parts that mark a name as a password's or a key's, with the words that are often run together with them.
-PASSWORD_PART = rf"(?:(?i:pass(?:word|wd|phrase|code)s?)|{PART_EDGE}(?i:(?:db|user)?(?:pass|pwd?))){PART_EDGE}"
+PASSWORD_PART = (
+    r"(?:(?i:pass(?:word|wd|phrase|code)s?)"
+    rf"|{PART_EDGE}(?i:(?:admin|bind|db|key|require|root|store|user)?(?:pass|pwd?))){PART_EDGE}"
+)
 KEY_PART = (
-    rf"{PART_EDGE}(?i:auth|(?:access|api|app|auth|client|jwt|master|private|refresh|secret|session)?"
+    rf"{PART_EDGE}(?i:(?:master)?auth|(?:access|api|app|auth|client|jwt|master|private|refresh|secret|session)?"
     rf"(?:credential|key|secret|token)s?){PART_EDGE}"
 )
 
 NAME_START = r"(?<![\w.-])"
 NAME = r"[\w.-]++"
-# What follows a name that is given a value: in code and settings, in XML, or in a sentence about a password.
-SIGN = (
-    r"""(?:(?:\\?["'`])?\]?(?::[ \t]*+(?i:string|str)(?=[ \t]*+=))?+\s*+(?>=>|:=|<-|===?|=|:(?!:|//))"""
-    r"|>(?=[^<>\n]++</)| is(?<=(?i:password) is)[:\s])"
+
+# What may tie a value to the name before it. Each also fits at the end of a text, such as a finding's ``before``.
+# The signs of code, settings and Markdown, and the tags of XML.
+_OPERATOR = (
+    r"""(?:\\?["'`]|\*\*)?\]?(?::[ \t]*+(?i:string|str)(?=[ \t]*+=))?+\s*+"""
+    r"(?>=>|:=|<-|===?|=|:\*\*(?= )|:(?: [|>][+-]?(?=\s))?+(?!:|//))"
 )
+_TAG = r""">(?=[^<>\n]++</|\z)|["']>(?=[^<>\n]++</(?:entry|param|prop)|\z)"""
+# A record with the name in one field and the value in the next.
+_NEXT_FIELD = r"""(?:</name>\s*+<value>|(?:["'],?)?+\s*+["']?+(?i:value)["']?+[ \t]*+[=:])"""
+# The last argument of a call that the name makes, or of which it is the first argument.
+ARGUMENT = r"""(?:\(|["'],)[ \t]*+(?=["'])"""
+_ENDS_A_CALL = r"""(?=(?:"[^"\n]++"|'[^'\n]++')[ \t]*+\)|["']\z)"""
+# Mere space ties only a value that is quoted or has a digit or symbol, since any other is the next word of a sentence.
+_SPACE = r"""[ \t]++(?=["'`]|[^\s\d#$%&*@^=]*+[\d#$%&*@^]|\z)"""
+_AFTER_A_SECRET_WORD = r"(?<=(?i:pass|passwd|password|secret|token|auth|_key))"
+_IS = r" is(?<=(?i:password) is)[:\s]"
+SIGN = rf"(?:{_OPERATOR}|{_TAG}|{_NEXT_FIELD}|{ARGUMENT}{_ENDS_A_CALL}|{_IS}|{_AFTER_A_SECRET_WORD}{_SPACE})"
 OPENING = r"""\s*+(?>"{3}|'{3}|[br\\]?["'`])?+"""
 
-_ASSIGNMENT = (
-    rf"{NAME_START}(?={NAME}{SIGN}|--)(?=[\w.-]*?(?:{PASSWORD_PART}|{KEY_PART}))(?>{NAME}{SIGN}|--{NAME}[ \t]++(?!-))"
-)
+
+def _assignment(sign: str) -> str:
+    """The name of a password or a key with its ``sign``, or such a name as the option of a command."""
+    is_telling = rf"(?=[\w.-]*?(?:{PASSWORD_PART}|{KEY_PART}))"
+    return rf"{NAME_START}(?={NAME}{sign}|--){is_telling}(?>{NAME}{sign}|--{NAME}[ \t]++(?!-))"
+
+
+def _option_of(command: str, option: str) -> str:
+    """A command line up to an option. It is given up where the command comes again, so no text is read twice."""
+    return rf"{NAME_START}{command}(?:(?!{command}| {option})(?:\\\r?\n|[^\n]))*+ {option}"
+
+
+# Commands and statements that take a password without naming it, by a word that each has.
+_COMMANDS = {
+    "curl ": _option_of("curl(?= )", "(?:-u ?+|--user[ =])") + r"""["']?+[^\s:"']++:""",
+    "mysql": _option_of("mysql", "-p") + r"(?!\s|\d++:\d)",
+    "sshpass ": _option_of("sshpass(?= )", "-p ?+"),
+    "IDENTIFIED ": rf"IDENTIFIED (?:WITH \w++ )?BY{_SPACE}",
+    "identified ": rf"identified (?:with \w++ )?by{_SPACE}",
+}
+COMMAND = rf"""(?:{"|".join(_COMMANDS.values())})["']?+"""
+
 _ASSIGNED_VALUES = (
     r'(?<=\\")(?:[^"\\\n]|\\[^"\n])++(?=\\")',
     *(rf"(?<={quote}{{3}})(?:[^{quote}]|{quote}(?!{quote}{quote}))++(?={quote})" for quote in "\"'"),
     *(rf"(?<={quote})(?:[^{quote}\\\n]|\\.|{quote}{quote})++(?={quote})" for quote in "\"'`"),
     r"(?<=\w>)[^<>\n]++(?=</)",
     # A bare value ends at white space, a closing quote or tag, or the next item of a list of settings.
-    rf"""(?:(?![,;](?!\S)|[,;&][A-Za-z_]{NAME}=|</|{_ASSIGNMENT}\s*+\S)(?:[^\s"'`]|(?<!["'`])["'`](?=\w)))++""",
+    rf"(?:(?![,;](?!\S)|[,;&][A-Za-z_]{NAME}=|</|{_assignment(_OPERATOR)}\s*+\S)"
+    r"""(?:[^\s"'`]|(?<!["'`])["'`](?=\w)))++""",
 )
+_SHELL_WORD = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?:(?![,;](?!\S))[^\s"'`])++"""
 
 _URL_USER = r"""://[^\s:/"'<>]*+:"""
 _URL_PASSWORD = r"""(?!\d++/)(?:[^\s:@"<>]|:(?!//)|@(?=[^\s@/"<>]*+@))++(?=@)"""
@@ -59,17 +98,18 @@ _LONG_TOKEN = r"""[\w+/-]{16,}+(?:==?+(?![A-Za-z0-9"']))?"""
 
 
 class _Kind(NamedTuple):
-    """A text without the ``clue`` has no candidate of this kind. A ``lead`` comes before the value."""
+    """A text without one of the ``clues`` has no candidate of this kind. A ``lead`` comes before the value."""
 
     value: str
     lead: str = ""
-    clue: str = ""
+    clues: tuple[str, ...] = ("",)
 
 
 _KINDS = (
-    _Kind("|".join(_ASSIGNED_VALUES), lead=_ASSIGNMENT + OPENING),
-    _Kind(_URL_PASSWORD, lead=_URL_USER, clue="://"),
-    _Kind(_KEY_BLOCK, clue="-----BEGIN "),
+    _Kind("|".join(_ASSIGNED_VALUES), lead=_assignment(SIGN) + OPENING),
+    _Kind(_URL_PASSWORD, lead=_URL_USER, clues=("://",)),
+    _Kind(_SHELL_WORD, lead=COMMAND, clues=tuple(_COMMANDS)),
+    _Kind(_KEY_BLOCK, clues=("-----BEGIN ",)),
     _Kind(f"{_WEB_TOKEN}|{_LONG_TOKEN}"),
 )
 
@@ -125,4 +165,5 @@ def _spans(text: Column, kind: _Kind) -> Column:
         values = F.regexp_extract_all(text, pattern, 1) if kind.lead else matches
         return F.when(F.size(matches) > 0, let(values, lambda found: located(matches, found))).otherwise(F.array())
 
-    return let(F.regexp_extract_all(F.when(text.contains(kind.clue), text).otherwise(""), pattern, 0), spans)
+    has_clue = reduce(or_, map(text.contains, kind.clues))
+    return let(F.regexp_extract_all(F.when(has_clue, text).otherwise(""), pattern, 0), spans)

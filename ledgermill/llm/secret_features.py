@@ -7,7 +7,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.llm.frames import let
-from ledgermill.llm.secret_candidates import KEY_PART, NAME, NAME_START, OPENING, PART_EDGE, PASSWORD_PART, SIGN
+from ledgermill.llm.secret_candidates import (
+    ARGUMENT,
+    COMMAND,
+    KEY_PART,
+    NAME,
+    NAME_START,
+    OPENING,
+    PART_EDGE,
+    PASSWORD_PART,
+    SIGN,
+)
 
 # Words that are common in identifiers, placeholders, messages and file names.
 DICTIONARY = """
@@ -54,7 +64,7 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
 
     def described(lead: Column) -> Column:
         name = F.regexp_extract(lead, f"^{NAME}", 0)
-        is_password = name.rlike(PASSWORD_PART) | before.rlike(r"://[^\s:/]*+:$")
+        is_password = name.rlike(PASSWORD_PART) | before.rlike(rf"(?:://[^\s:/]*+:|{COMMAND})\z")
         measures = {
             "length": length,
             "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(16)),
@@ -78,6 +88,8 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
             "named_as_detail": name.rlike(_ABOUT_A_SECRET),
             "named_as_digest": before.rlike(_BEFORE_A_DIGEST),
             "is_literal": before.rlike(r"""(?:["'`]|\S[=:>])$"""),
+            "is_an_argument": lead.rlike(rf"{ARGUMENT}.\z"),
+            "has_no_sign": before.rlike(r"\w \z"),
             "follows_a_word": F.left(before, F.length(before) - F.length(lead)).rlike(r"\p{L} $"),
             "goes_on_in_words": after.rlike(r"^[,;]? ++\p{L}"),
             "called_an_example": F.concat_ws(" ", before, after).rlike(r"(?i)\b(for example|dummy|fake|placeholder)\b"),

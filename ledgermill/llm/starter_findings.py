@@ -22,13 +22,16 @@ _WORD_STARTS = ("", "", *"ABEST")
 _LINKING_WORDS = tuple(f" {word} " for word in SENTENCE_WORDS)
 _BRACKETS = ("(", "()", "(x)", "[0]", "[", "(32)", "[i])")
 _NUMBERS = ("1", "2", "7", "42", "99", "123", "007", "1984", "2020")
+_WORDS_WITH_A_MARK = tuple(word + mark for word in ("Fox", "Rose", "Tulip", "Autumn", "Dolphin") for mark in "#@!_-")
 
 # Text that stands before a value. A form holds a name, and says what kind of text it is in.
 _QUOTED = ('{} = "', '"{}": "', "{} => '", '{} := "', "{}='", "\n{}: '", 'and then {} = "', "const {} = '", "<{}>")
 _SETTINGS = ("{}=", "\n{}=", "export {}=", "?{}=", "log in with {}=", " --{}=")
 _SPACED = ("{} = ", "{}: ", "\n{} = ", "\n{}: ", "run --{} ")
 _SENTENCES = ("and here is the {}: ", "The {}: ", "this is our {}:\n", "it. {}: ")
-_ANY_FORM = _QUOTED + _SETTINGS + _SPACED
+_RECORDS = ('<add key="{}" value="', '"name": "{}", "value": "', "- name: {} value: ", '<entry key="{}">')
+_ARGUMENTS = ('put("{}", "', "set('{}', '", 'client.{}("')
+_ANY_FORM = _QUOTED + _SETTINGS + _SPACED + _RECORDS + _ARGUMENTS
 
 _PLAIN_KEYS = ("key", "token", "Key", "keys", "secret", "auth", "credentials")
 _KEYS = ("api_key", "token", "SECRET_KEY", "client_secret", "accessToken", "SECRET_OF_THE_BILLING_SERVICE", "key")
@@ -42,10 +45,14 @@ def _leads(forms: tuple[str, ...], names: tuple[str, ...]) -> tuple[str, ...]:
 
 _PROSE = ("", "and then ", "it was in the ", "see\n", "of (", 'name = "', "https://")
 _URL_USERS = ("postgres://app:", "redis://:") * 4
-_KEY_NAMES = _leads(_ANY_FORM, _KEYS) + ("Authorization: Bearer ", "Authorization: Basic ") * 4
-_PASSWORD_NAMES = _leads(_ANY_FORM, _PASSWORDS) + _URL_USERS + ("the password is ",) * 8
+_COMMANDS = ("curl -u app:", "mysql -p", "sshpass -p '", "app IDENTIFIED BY '", "WITH PASSWORD '") * 2
+_UNSIGNED = ("login app password ", "\nENV DB_PASSWORD ", "\nuserpass ", "the password ", "app identified by ") * 3
+_KEY_NAMES = _leads(_ANY_FORM, _KEYS) + ("Authorization: Bearer ", "Authorization: Basic ", "\nENV API_KEY ") * 4
+_PASSWORD_NAMES = _leads(_ANY_FORM, _PASSWORDS) + _URL_USERS + _COMMANDS + _UNSIGNED + ("the password is ",) * 8
 _ALL_NAMES = _KEY_NAMES + _PASSWORD_NAMES
 _IN_SENTENCES = _leads(_SENTENCES, _PLAIN_KEYS + _PASSWORDS[:2]) + ("the password is ",) * 4
+_MENTIONS = ("your password ", "a token ", "the secret ", "is identified by ")
+_LOOKUPS = _leads(_ARGUMENTS, _PLAIN_KEYS + _PASSWORDS)
 _ENDS_OF_STRINGS = _leads(('"Enter {}: "', '"&{}="'), _PLAIN_KEYS + _PASSWORDS)
 _IN_CODE = _leads(("{} = ", "rows, {}=", "({}=", "{}: ", "if {} == ", "let {} = "), _PLAIN_KEYS + _PASSWORDS)
 _DIGEST_NAMES = ("commit ", "sha256: ", 'checksum = "', "md5=", '"id": "', "request_id=", "image/png;base64,")
@@ -97,6 +104,7 @@ _CREDENTIALS = (
     _Shape(True, _PASSWORD_NAMES, (*_SYLLABLES, *digits * 3), 4, 10, _WORD_STARTS, _NUMBERS, paths=_LIVE_PATHS),
     _Shape(True, _PASSWORD_NAMES, _SYLLABLES, 2, 5, _WORD_STARTS, (*_NUMBERS, "1!", "#12", "@2019"), paths=_LIVE_PATHS),
     _Shape(True, _PASSWORD_NAMES, _words("{lower}") + _words("{title}"), 1, 2, endings=_NUMBERS[4:], paths=_LIVE_PATHS),
+    _Shape(True, _PASSWORD_NAMES + _UNSIGNED * 4, tuple(digits), 2, 4, _WORDS_WITH_A_MARK, paths=_LIVE_PATHS),
     _Shape(True, _PASSWORD_NAMES, tuple(digits), 5, 20, paths=_LIVE_PATHS),
     _Shape(True, _leads(_QUOTED + _SETTINGS, _PASSWORDS) + _URL_USERS, _SYLLABLES, 3, 7, paths=_LIVE_PATHS),
     _Shape(True, _leads(_QUOTED, _PASSWORDS), (*_SYLLABLES, *("ter ", "ing ", "ock ") * 12), 8, 14, paths=_LIVE_PATHS),
@@ -126,10 +134,14 @@ _LOOK_ALIKES = (
     _Shape(False, _IN_SENTENCES, (*_SYLLABLES, *"é-'"), 1, 7, _WORD_STARTS, ("", "", ".", "!", "?", ")")),
     _Shape(False, _IN_SENTENCES + _IN_CODE, _SYLLABLES, 1, 7, _WORD_STARTS, after=(" and so on", ", or else")),
     _Shape(False, _IN_SENTENCES + _IN_CODE, tuple(digits), 1, 4, endings=("", "", "", ".", "%", ")", "th", "-A", ".5")),
-    _Shape(False, _leads(_QUOTED, _PLAIN_KEYS + _PASSWORDS), _words(" {lower}"), 1, 2, _words("{title}")),
+    _Shape(False, _MENTIONS, (*digits, *"-./:"), 1, 6, ("1", "2", "(3", "#4", "$5"), ("", "", ".", "x", "FA", "-bit")),
+    _Shape(False, _MENTIONS, tuple(ascii_uppercase), 2, 5, ("", "", "("), ("1", "2)", "-8", "256", "13.")),
+    _Shape(False, _MENTIONS, _SYLLABLES, 2, 5, endings=("@mail.test", ".b7@post.example", "@home.test.")),
+    _Shape(False, tuple(f'{words}"' for words in _MENTIONS[1:]), (*_SYLLABLES, *" " * 20), 1, 9, _WORD_STARTS),
+    _Shape(False, _leads(_QUOTED + _ARGUMENTS, _PLAIN_KEYS + _PASSWORDS), _words(" {lower}"), 1, 2, _words("{title}")),
     _Shape(
         False,
-        _leads(_QUOTED, _PLAIN_KEYS + _PASSWORDS),
+        _leads(_QUOTED + _ARGUMENTS, _PLAIN_KEYS + _PASSWORDS),
         _SYLLABLES + _LINKING_WORDS,
         2,
         24,
@@ -140,6 +152,7 @@ _LOOK_ALIKES = (
     # Code.
     _Shape(False, _leads(_ANY_FORM, _PLAIN_KEYS), _SYLLABLES, 1, 6, _WORD_STARTS, ("", "", ")", "1", "_2", "-10")),
     _Shape(False, _leads(_ANY_FORM, _PLAIN_KEYS), (*_SYLLABLES, *("_", "-", ".", "Co", "Li", "Re") * 5), 3, 12),
+    _Shape(False, _LOOKUPS, (*_SYLLABLES, *("_", "/", ".", "Co", "Re") * 3), 1, 10, _WORD_STARTS),
     _Shape(False, _IN_CODE, tuple(ascii_letters + "{}[]()?*%<>/"), 1, 2),
     _Shape(False, _ALL_NAMES, _words("{title}"), 1, 4, ("get", "self.", "os.environ.", "new")),
     _Shape(False, _IN_CODE, _SYLLABLES, 1, 5, ("", "re.", "args.", "a_"), _BRACKETS),
