@@ -9,7 +9,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named, or_zero
@@ -19,6 +19,8 @@ from ledgermill.plans.staging import Staged, stage_as_table
 ALLOW, BLOCK, SUSPECT = "allow", "block", "suspect"
 SCORES = ("trust", "distrust", "exposure")
 
+_STATE = (*SCORES, *(f"new_{name}" for name in SCORES))
+# Mass in a cycle of two, three, four or six hosts is back in its place after so many steps.
 _MOST_STEPS_PER_TABLE = 12
 _BYTES_OF_SCORES = 48
 
@@ -92,7 +94,7 @@ def _propagate(edges: DataFrame, hosts: Staged, propagation: Propagation) -> Dat
 
     All later steps together add less to a trust or a distrust than the total that has just arrived, even if it all
     flows to one host, and less to an exposure than the largest arrival. The table is stored after a few steps at
-    first, since a sparse graph is soon done, and then after every twelfth.
+    first, since a sparse graph is soon done, and then after every twelfth. Each time the series is extrapolated.
     """
     damping = propagation.damping
     blocked = F.when(F.col("seed") == BLOCK, 1.0).when(F.col("seed") == SUSPECT, propagation.suspicion).otherwise(0.0)
@@ -111,14 +113,50 @@ def _propagate(edges: DataFrame, hosts: Staged, propagation: Propagation) -> Dat
         *named({f"new_{name}": arrival for name, arrival in arrivals.items()}),
         *named({name: so_far[name] + (1 - damping) * arrival for name, arrival in arrivals.items()}),
     ]
-    error = or_zero(F.greatest(F.sum("new_trust"), F.sum("new_distrust"), F.max("new_exposure")))
+    is_reached = F.greatest(*map(F.abs, _STATE)) > 0
     arcs, most_bytes = Lookup(_arcs(edges, hosts), ["host"]), hosts.size_bytes() + hosts.row_count * _BYTES_OF_SCORES
     steps = 3
     while True:
+        earlier = scores
         for _ in range(steps):
             scores = arcs.join_sized(scores, most_bytes).groupBy("next").agg(*updated).withColumnRenamed("next", "host")
-            scores = scores.where("trust > 0 OR exposure > 0")
-        stored = stage_as_table(scores, error=error)
-        if stored.metrics["error"] <= propagation.max_error:
-            return stored.frame
-        scores, steps = stored.frame, min(2 * steps, _MOST_STEPS_PER_TABLE)
+            scores = scores.where(is_reached)
+        scores, error = _extrapolated(earlier, scores)
+        if error <= propagation.max_error:
+            return scores.withColumns({name: F.greatest(name, F.lit(0.0)) for name in SCORES})
+        steps = min(2 * steps, _MOST_STEPS_PER_TABLE)
+
+
+def _extrapolated(earlier: DataFrame, later: DataFrame) -> tuple[DataFrame, float]:
+    """Store the ``later`` state and carry its change since the ``earlier`` one further. Also return the error bound.
+
+    Mass that circles in the graph fades slowly, but by the same factor everywhere, so the rest of its series can be
+    added at once (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003). Every state on the line
+    through two others leads to the same scores and keeps to the same bound, with arrivals taken as absolute. Each score
+    leaps to the one with the least squared arrivals, and only if that halves its bound.
+    """
+
+    def change(column: str) -> Column:
+        return F.col(column) - or_zero(f"earlier.{column}")
+
+    def moved(column: str, leap: float) -> Column:
+        return F.col(column) + leap * change(column)
+
+    def best_leap(arrival: str) -> Column:
+        return F.greatest(F.try_divide(-F.sum(F.col(arrival) * change(arrival)), F.sum(change(arrival) ** 2)), F.lit(0))
+
+    def bound(name: str, leap: float) -> Column:
+        return or_zero((F.max if name == "exposure" else F.sum)(F.abs(moved(f"new_{name}", leap))))
+
+    stored = stage_as_table(
+        later.join(earlier.select("host", F.struct(*_STATE).alias("earlier")), "host", "left"),
+        **{f"{name}_leap": best_leap(f"new_{name}") for name in SCORES},
+        **{f"{name}_bound": bound(name, 0) for name in SCORES},
+    )
+    leaps, bounds = ({name: stored.metrics[f"{name}_{figure}"] for name in SCORES} for figure in ("leap", "bound"))
+    leapt = {}
+    for name, lowered in zip(SCORES, stored.frame.agg(*(bound(name, leaps[name]) for name in SCORES)).first()):
+        if lowered < bounds[name] / 2:
+            leapt |= {column: moved(column, leaps[name]) for column in (name, f"new_{name}")}
+            bounds[name] = lowered
+    return stored.frame.withColumns(leapt).drop("earlier"), max(bounds.values())

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from ledgermill.llm import link_propagation
-from ledgermill.llm.link_propagation import ALLOW, BLOCK, Propagation, judge_hosts
+from ledgermill.llm.link_propagation import ALLOW, BLOCK, SCORES, Propagation, judge_hosts
 from ledgermill.llm.queries import URL_RULES, url_verdicts
 from ledgermill.llm.url_filter import UrlRule, judge_pages
+from ledgermill.plans.joins import Lookup
 from ledgermill.plans.staging import stage_as_table
 from tests.support import NO_BROADCAST, assert_same_rows, records, settings, tuples
 
@@ -16,6 +17,16 @@ def pages(spark, rows):
     return frame.selectExpr("*", "'x' AS host", "'x' AS verdict", "'x' AS seed")
 
 
+def solved(edges, hosts, damping, trusted, blocked):
+    """Each score's name, and its exact value for the hosts numbered from 0."""
+    adjacency = np.zeros((hosts, hosts))
+    adjacency[tuple(zip(*edges))] = 1
+    np.fill_diagonal(adjacency, 0)
+    along, against = (arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1) for arcs in (adjacency, adjacency.T))
+    for name, steps, starts in zip(SCORES, (along, against, along.T), (trusted, blocked, blocked)):
+        yield name, np.linalg.solve(np.eye(hosts) - damping * steps.T, (1 - damping) * np.isin(range(hosts), starts))
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "https://A.Example.ORG/en/17?x=/#y": ("a.example.org", "/en/17", "example.org/en/1", BLOCK),
@@ -71,12 +82,7 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark):
     with settings(spark, NO_BROADCAST):
         scores = {int(row["host"]): row for row in records(judge_hosts(links, seeds, Propagation(damping, 1e-3)))}
 
-    adjacency = np.zeros((hosts, hosts))
-    adjacency[tuple(zip(*edges))] = 1
-    np.fill_diagonal(adjacency, 0)
-    along, against = (arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1) for arcs in (adjacency, adjacency.T))
-    for name, steps, starts in (("trust", along, [1, 2]), ("distrust", against, [0]), ("exposure", along.T, [0])):
-        exact = np.linalg.solve(np.eye(hosts) - damping * steps.T, (1 - damping) * np.isin(range(hosts), starts))
+    for name, exact in solved(edges, hosts, damping, trusted=[1, 2], blocked=[0]):
         assert [scores.get(host, {}).get(name, 0) for host in range(hosts)] == pytest.approx(exact, abs=1e-3)
 
 
@@ -100,6 +106,27 @@ def test_a_cycle_reaches_its_error_bound_with_few_stored_tables(spark, monkeypat
     assert len(stored) <= 12
 
 
+@pytest.mark.parametrize(
+    ("edges", "most_steps"),
+    [
+        ([(0, 1), (1, 0)], 9),
+        (np.random.default_rng(0).integers(300, size=(3000, 2)).tolist(), 33),
+        ([(0, 2), (2, 3), (3, 2), (0, 4), (4, 5), (5, 6), (6, 4), (7, 8), (8, 7), (8, 1), (0, 1)], 33),
+    ],
+    ids=["two hosts", "well linked", "traps"],
+)
+def test_circling_mass_is_extrapolated_within_the_error_bound(spark, monkeypatch, edges, most_steps):
+    joined, join = [], Lookup.join_sized
+    monkeypatch.setattr(Lookup, "join_sized", lambda *given: joined.append(given[1].columns) or join(*given))
+    links = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "source string, target string")
+    seeds = spark.createDataFrame([("0", ALLOW), ("1", BLOCK)], "host string, seed string")
+    scores, hosts = {int(row["host"]): row for row in records(judge_hosts(links, seeds))}, np.max(edges) + 1
+    for name, exact in solved(edges, hosts, Propagation().damping, trusted=[0], blocked=[1]):
+        found = [scores.get(host, {}).get(name, 0) for host in range(hosts)]
+        assert found == pytest.approx(exact, abs=Propagation().max_error)
+    assert sum("trust" in columns for columns in joined) <= most_steps
+
+
 def test_mentions_block_nobody_and_trust_or_a_review_clears_a_suspect_name(spark, tmp_path):
     html = {
         "warning.test": 'Beware of mail from x@bad.test <a href="mailto:x@bad.test">and https://bad.test/</a>',
