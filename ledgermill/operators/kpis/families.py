@@ -122,7 +122,9 @@ def all_kpis(
         sums = [F.sum(name).alias(name) for name in counters]
         days = spread(staged.frame.groupBy(*cells).agg(*sums)).groupBy(*by, "_day").agg(*sums)
         if amount_statistics:
-            measures.append(_amount_quantiles(facts, by, spread(staged.frame), overlap))
+            # Once a band's totals lie together, a group's count of it leaves one task instead of all of them.
+            bands = spread(staged.frame.repartition("_band")) if overlap else staged.frame
+            measures.append(_amount_quantiles(facts, by, bands, overlap))
             figures["transaction"] = _transaction_figures()
     else:
         days = facts.groupBy(*cells).agg(*named(counters))

@@ -14,6 +14,7 @@ from ledgermill.operators.kpis.cube import kpi_cube
 from ledgermill.operators.kpis.families import kpis_overall_and_per_chain, transaction_kpis
 from ledgermill.operators.kpis.periods import Periods
 from ledgermill.operators.reports.executive import requested_reports, weekly_reports
+from ledgermill.plans import selection
 from ledgermill.plans.staging import stage
 from ledgermill.plans.top_rows import top_per_key
 from ledgermill.sources.tables import read_table, read_transactions
@@ -105,6 +106,14 @@ def test_users_are_shuffled_before_they_are_repeated_for_requested_periods(spark
     assert len(with_users) == 3 and not any("_period" in keys for keys in with_users)
 
 
+def test_amount_bands_are_shuffled_before_they_are_repeated_for_requested_periods(spark, tiny_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(selection, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
+    requested_reports(read_transactions(spark, tiny_dir), read_table(spark, tiny_dir, "report_requests"))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plans[0])
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["_period"], ["_band"]]
+
+
 def test_no_shuffle_follows_the_product_of_wallets_and_experiments(plan_of):
     above_the_product, found, _ = plan_of("ab_uplift_model").partition("Generate inline(outlook")
     assert found and "Exchange" not in above_the_product
