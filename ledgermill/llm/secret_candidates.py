@@ -27,6 +27,8 @@ KEY_PART = (
     rf"{PART_EDGE}(?i:(?:master)?auth|(?:access|api|app|auth|client|jwt|master|private|refresh|secret|session)?"
     rf"(?:credential|key|secret|token)s?){PART_EDGE}"
 )
+# Every such part holds one of these.
+_PART_STEMS = ("auth", "credent", "key", "pass", "pw", "secret", "token")
 
 NAME_START = r"(?<![\w.-])"
 NAME = r"[\w.-]++"
@@ -62,13 +64,12 @@ def _option_of(command: str, option: str) -> str:
     return rf"{NAME_START}{command}(?:(?!{command}| {option})(?:\\\r?\n|[^\n]))*+ {option}"
 
 
-# Commands and statements that take a password without naming it, by a word that each has.
+# Commands and statements that take a password without naming it, by a few letters that each has.
 _COMMANDS = {
     "curl ": _option_of("curl(?= )", "(?:-u ?+|--user[ =])") + r"""["']?+[^\s:"']++:""",
     "mysql": _option_of("mysql", "-p") + r"(?!\s|\d++:\d)",
     "sshpass ": _option_of("sshpass(?= )", "-p ?+"),
-    "IDENTIFIED ": rf"IDENTIFIED (?:WITH \w++ )?BY{_SPACE}",
-    "identified ": rf"identified (?:with \w++ )?by{_SPACE}",
+    "dent": rf"(?i:identified (?:with \w++ )?by){_SPACE}",
 }
 COMMAND = rf"""(?:{"|".join(_COMMANDS.values())})["']?+"""
 
@@ -98,7 +99,10 @@ _LONG_TOKEN = r"""[\w+/-]{16,}+(?:==?+(?![A-Za-z0-9"']))?"""
 
 
 class _Kind(NamedTuple):
-    """A text without one of the ``clues`` has no candidate of this kind. A ``lead`` comes before the value."""
+    """A ``lead`` comes before the value. A text that in lower case has none of the ``clues`` has no such candidate.
+
+    No clue has an i, since the lower case of that letter depends on the locale.
+    """
 
     value: str
     lead: str = ""
@@ -106,10 +110,10 @@ class _Kind(NamedTuple):
 
 
 _KINDS = (
-    _Kind("|".join(_ASSIGNED_VALUES), lead=_assignment(SIGN) + OPENING),
+    _Kind("|".join(_ASSIGNED_VALUES), lead=_assignment(SIGN) + OPENING, clues=_PART_STEMS),
     _Kind(_URL_PASSWORD, lead=_URL_USER, clues=("://",)),
     _Kind(_SHELL_WORD, lead=COMMAND, clues=tuple(_COMMANDS)),
-    _Kind(_KEY_BLOCK, clues=("-----BEGIN ",)),
+    _Kind(_KEY_BLOCK, clues=("-----beg",)),
     _Kind(f"{_WEB_TOKEN}|{_LONG_TOKEN}"),
 )
 
@@ -138,7 +142,7 @@ def candidates(text: Column) -> Column:
 
         return F.transform(F.filter(spans, is_new), finding)
 
-    in_order = F.sort_array(F.concat(*(_spans(text, kind) for kind in _KINDS)))
+    in_order = F.sort_array(let(F.lower(text), lambda lower: F.concat(*(_spans(text, lower, kind) for kind in _KINDS))))
     return let(in_order, lambda spans: let(text.cast("binary"), lambda utf8: findings(spans, utf8)))
 
 
@@ -147,7 +151,7 @@ def text_between(utf8: Column, start: Column, stop: Column) -> Column:
     return F.make_valid_utf8(F.substr(utf8, start + 1, stop - start).cast("string"))
 
 
-def _spans(text: Column, kind: _Kind) -> Column:
+def _spans(text: Column, lower: Column, kind: _Kind) -> Column:
     """A value that has a lead is only looked at, not consumed, so the search goes on inside it."""
     pattern = F.lit(f"{kind.lead}(?=({kind.value}))" if kind.lead else kind.value)
 
@@ -165,5 +169,5 @@ def _spans(text: Column, kind: _Kind) -> Column:
         values = F.regexp_extract_all(text, pattern, 1) if kind.lead else matches
         return F.when(F.size(matches) > 0, let(values, lambda found: located(matches, found))).otherwise(F.array())
 
-    has_clue = reduce(or_, map(text.contains, kind.clues))
+    has_clue = reduce(or_, map(lower.contains, kind.clues))
     return let(F.regexp_extract_all(F.when(has_clue, text).otherwise(""), pattern, 0), spans)
