@@ -1,7 +1,7 @@
 """Where a text may hold a credential: in an assignment, a URL, a command, a private key block, or any long token.
 
-Each kind has a pattern of its own that reads forwards, in linear time and with no limit on any length. The kinds are
-sought independently and may overlap, so a harmless candidate never hides another one inside it.
+Each kind has its own pattern from :mod:`secret_patterns`. The kinds are sought independently and may overlap, so a
+harmless candidate never hides another one inside it.
 """
 
 from functools import reduce
@@ -12,109 +12,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import named
+from ledgermill.llm import secret_patterns as patterns
 from ledgermill.llm.frames import let, running_sums
 
 CONTEXT_BYTES = 40
 
-# Where one part of a name ends and the next begins, in snake case, camel case or any other.
-PART_EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
-# The parts that mark a name as a password's or a key's, with the words that are often run together with them.
-PASSWORD_PART = (
-    r"(?:(?i:pass(?:word|wd|phrase|code)s?)"
-    rf"|{PART_EDGE}(?i:(?:admin|bind|db|key|require|root|store|user)?(?:pass|pwd?))){PART_EDGE}"
-)
-KEY_PART = (
-    rf"{PART_EDGE}(?i:(?:master)?auth|(?:access|api|app|auth|client|jwt|master|private|refresh|secret|session)?"
-    rf"(?:credential|key|secret|token)s?){PART_EDGE}"
-)
-# Every such part holds one of these.
-_PART_STEMS = ("auth", "credent", "key", "pass", "pw", "secret", "token")
-
-NAME_START = r"(?<![\w.-])"
-NAME = r"[\w.-]++"
-
-# What may tie a value to the name before it. Each also fits at the end of a text, such as a finding's ``before``.
-# The signs of code, settings and Markdown, and the tags of XML.
-_OPERATOR = (
-    r"""(?:\\?["'`]|\*\*)?\]?(?::[ \t]*+(?i:string|str)(?=[ \t]*+=))?+\s*+"""
-    r"(?>=>|:=|<-|===?|=|:\*\*(?= )|:(?: [|>][+-]?(?=\s))?+(?!:|//))"
-)
-_TAG = r""">(?=[^<>\n]++</|\z)|["']>(?=[^<>\n]++</(?:entry|param|prop)|\z)"""
-# A record with the name in one field and the value in the next.
-_NEXT_FIELD = r"""(?:</name>\s*+<value>|(?:["'],?)?+\s*+["']?+(?i:value)["']?+[ \t]*+[=:])"""
-# The last argument of a call that the name makes, or of which it is the first argument.
-ARGUMENT = r"""(?:\(|["'],)[ \t]*+(?=["'])"""
-_ENDS_A_CALL = r"""(?=(?:"[^"\n]++"|'[^'\n]++')[ \t]*+\)|["']\z)"""
-# Mere space ties only a value that is quoted or has a digit or symbol, since any other is the next word of a sentence.
-_SPACE = r"""[ \t]++(?=["'`]|[^\s\d#$%&*@^=]*+[\d#$%&*@^]|\z)"""
-_AFTER_A_SECRET_WORD = r"(?<=(?i:pass|passwd|password|secret|token|auth|_key))"
-_IS = r" is(?<=(?i:password) is)[:\s]"
-SIGN = rf"(?:{_OPERATOR}|{_TAG}|{_NEXT_FIELD}|{ARGUMENT}{_ENDS_A_CALL}|{_IS}|{_AFTER_A_SECRET_WORD}{_SPACE})"
-OPENING = r"""\s*+(?>"{3}|'{3}|[br\\]?["'`])?+"""
-
-
-def _assignment(sign: str) -> str:
-    """The name of a password or a key with its ``sign``, or such a name as the option of a command."""
-    is_telling = rf"(?=[\w.-]*?(?:{PASSWORD_PART}|{KEY_PART}))"
-    return rf"{NAME_START}(?={NAME}{sign}|--){is_telling}(?>{NAME}{sign}|--{NAME}[ \t]++(?!-))"
-
-
-def _option_of(command: str, option: str) -> str:
-    """A command line up to an option. It is given up where the command comes again, so no text is read twice."""
-    return rf"{NAME_START}{command}(?:(?!{command}| {option})(?:\\\r?\n|[^\n]))*+ {option}"
-
-
-# Commands and statements that take a password without naming it, by a few letters that each has.
-_COMMANDS = {
-    "curl ": _option_of("curl(?= )", "(?:-u ?+|--user[ =])") + r"""["']?+[^\s:"']++:""",
-    "mysql": _option_of("mysql", "-p") + r"(?!\s|\d++:\d)",
-    "sshpass ": _option_of("sshpass(?= )", "-p ?+"),
-    "dent": rf"(?i:identified (?:with \w++ )?by){_SPACE}",
-}
-COMMAND = rf"""(?:{"|".join(_COMMANDS.values())})["']?+"""
-
-_ASSIGNED_VALUES = (
-    r'(?<=\\")(?:[^"\\\n]|\\[^"\n])++(?=\\")',
-    *(rf"(?<={quote}{{3}})(?:[^{quote}]|{quote}(?!{quote}{quote}))++(?={quote})" for quote in "\"'"),
-    *(rf"(?<={quote})(?:[^{quote}\\\n]|\\.|{quote}{quote})++(?={quote})" for quote in "\"'`"),
-    r"(?<=\w>)[^<>\n]++(?=</)",
-    # A bare value ends at white space, a closing quote or tag, or the next item of a list of settings.
-    rf"(?:(?![,;](?!\S)|[,;&][A-Za-z_]{NAME}=|</|{_assignment(_OPERATOR)}\s*+\S)"
-    r"""(?:[^\s"'`]|(?<!["'`])["'`](?=\w)))++""",
-)
-_SHELL_WORD = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?:(?![,;](?!\S))[^\s"'`])++"""
-
-_URL_USER = r"""://[^\s:/"'<>]*+:"""
-_URL_PASSWORD = r"""(?!\d++/)(?:[^\s:@"<>]|:(?!//)|@(?=[^\s@/"<>]*+@))++(?=@)"""
-
-_LINE_BREAK = r"(?:\s|\\++[rn])"
-_KEY_BLOCK = (
-    r"-----BEGIN (?:(?!PRIVATE )[A-Z0-9]++ )*+PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]++-----"
-    # A block that was cut off has its headers, its long runs of base 64, and the short ones that end a line.
-    rf"""|(?:{_LINE_BREAK}*+(?:[A-Z][\w-]*+: [^\r\n\\]++|[\w+/=]{{16,}}+|[\w+/=]++(?=[\r\n\\"']|$)))*+)"""
-)
-_WEB_TOKEN = r"(?<![\w-])eyJ[\w-]++(?:\.[\w-]++){2,}+"
-_LONG_TOKEN = r"""[\w+/-]{16,}+(?:==?+(?![A-Za-z0-9"']))?"""
-
 
 class _Kind(NamedTuple):
     """A ``lead`` comes before the value. A text that in lower case has none of the ``clues`` has no such candidate.
 
-    No clue has an i, since the lower case of that letter depends on the locale.
+    No clue has an i, since the lower case of that letter depends on the locale. ``lead_groups`` counts the capturing
+    groups of the lead. If values ``nest``, the search goes on inside each one instead of after it.
     """
 
     value: str
     lead: str = ""
     clues: tuple[str, ...] = ("",)
+    lead_groups: int = 0
+    nest: bool = False
 
 
 _KINDS = (
-    _Kind("|".join(_ASSIGNED_VALUES), lead=_assignment(SIGN) + OPENING, clues=_PART_STEMS),
-    _Kind(_URL_PASSWORD, lead=_URL_USER, clues=("://",)),
-    _Kind(_SHELL_WORD, lead=COMMAND, clues=tuple(_COMMANDS)),
-    _Kind(_KEY_BLOCK, clues=("-----beg",)),
-    _Kind(f"{_WEB_TOKEN}|{_LONG_TOKEN}"),
+    _Kind(patterns.ASSIGNED_VALUE, patterns.ASSIGNMENT, patterns.PART_STEMS, nest=True),
+    _Kind(patterns.CONTINUED_VALUE, patterns.SETTING, patterns.PART_STEMS),
+    _Kind(patterns.BLOCK_VALUE, patterns.BLOCK_SETTING, (": |", ": >"), lead_groups=2),
+    _Kind(patterns.URL_PASSWORD, patterns.URL_USER, ("://",)),
+    _Kind(patterns.SOCKET_PASSWORD, patterns.SOCKET_USER, ("@tcp(", "@un")),
+    _Kind(patterns.SHELL_WORD, patterns.IDIOM, patterns.IDIOM_STEMS),
+    _Kind(patterns.KEY_BLOCK, clues=("-----beg",)),
+    _Kind(f"{patterns.WEB_TOKEN}|{patterns.LONG_TOKEN}"),
 )
 
 
@@ -152,22 +78,22 @@ def text_between(utf8: Column, start: Column, stop: Column) -> Column:
 
 
 def _spans(text: Column, lower: Column, kind: _Kind) -> Column:
-    """A value that has a lead is only looked at, not consumed, so the search goes on inside it."""
-    pattern = F.lit(f"{kind.lead}(?=({kind.value}))" if kind.lead else kind.value)
+    """The byte offsets of each value and of its lead, from the lengths of the matches and of the gaps between them."""
+    pattern = F.lit(kind.lead + (f"(?=({kind.value}))" if kind.nest else f"({kind.value})"))
 
     def located(matches: Column, values: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            begin = end - F.octet_length(matches[at])
-            start = end if kind.lead else begin
-            return F.struct(*named({"start": start, "stop": start + F.octet_length(values[at]), "lead_start": begin}))
+            begin, length = end - F.octet_length(matches[at]), F.octet_length(values[at])
+            start = end if kind.nest else end - length
+            return F.struct(*named({"start": start, "stop": start + length, "lead_start": begin}))
 
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.octet_length(gap) + F.octet_length(match))
         return F.transform(running_sums(strides), span)
 
     def spans(matches: Column) -> Column:
-        values = F.regexp_extract_all(text, pattern, 1) if kind.lead else matches
+        values = F.regexp_extract_all(text, pattern, kind.lead_groups + 1) if kind.lead else matches
         return F.when(F.size(matches) > 0, let(values, lambda found: located(matches, found))).otherwise(F.array())
 
     has_clue = reduce(or_, map(lower.contains, kind.clues))
-    return let(F.regexp_extract_all(F.when(has_clue, text).otherwise(""), pattern, 0), spans)
+    return F.when(has_clue, let(F.regexp_extract_all(text, pattern, 0), spans)).otherwise(F.array())

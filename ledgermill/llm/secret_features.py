@@ -7,16 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.llm.frames import let
-from ledgermill.llm.secret_candidates import (
+from ledgermill.llm.secret_patterns import (
     ARGUMENT,
-    COMMAND,
+    KEY_IDIOM,
     KEY_PART,
     NAME,
     NAME_START,
     OPENING,
     PART_EDGE,
+    PASSWORD_IDIOM,
     PASSWORD_PART,
+    QUOTE,
     SIGN,
+    SOCKET,
 )
 
 # Words that are common in identifiers, placeholders, messages and file names.
@@ -64,7 +67,9 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
 
     def described(lead: Column) -> Column:
         name = F.regexp_extract(lead, f"^{NAME}", 0)
-        is_password = name.rlike(PASSWORD_PART) | before.rlike(rf"(?:://[^\s:/]*+:|{COMMAND})\z")
+        stands_like_a_password = before.rlike(rf"(?:://[^\s:/]*+:|{PASSWORD_IDIOM})\z") | after.rlike(f"^{SOCKET}")
+        is_password = name.rlike(PASSWORD_PART) | stands_like_a_password
+        is_key = name.rlike(KEY_PART) | before.rlike(rf"(?:[Bb]earer |Basic |{KEY_IDIOM})\z")
         measures = {
             "length": length,
             "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(16)),
@@ -72,7 +77,7 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
             "capitals": coverage("[A-Z]+"),
             "separators": coverage("[-_./]+"),
             "symbols": coverage(r"[!#$%&*+=?@^~]+"),
-            "spaces": coverage(" +"),
+            "spaces": coverage(r"\s+"),
             "class_transitions": rate(r"\p{Ll}(?=\P{Ll})|\p{Lu}(?=\P{L})|\d(?=\D)|[^\p{L}\d](?=[\p{L}\d])"),
             "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
             "dictionary_coverage": coverage(f"(?i){any_word}"),
@@ -84,11 +89,11 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
             "path_of_samples": path.rlike(r"(?i)(^|[^a-z])(test|example|sample|fixture|mock|doc|lock)s?([^a-z]|$)"),
             "path_of_settings": path.rlike(r"(?i)\.env|config|settings|credentials|secrets"),
             "named_as_password": is_password,
-            "named_as_secret": is_password | name.rlike(KEY_PART) | before.rlike("(?:[Bb]earer|Basic) $"),
+            "named_as_secret": is_password | is_key,
             "named_as_detail": name.rlike(_ABOUT_A_SECRET),
             "named_as_digest": before.rlike(_BEFORE_A_DIGEST),
-            "is_literal": before.rlike(r"""(?:["'`]|\S[=:>])$"""),
-            "is_an_argument": lead.rlike(rf"{ARGUMENT}.\z"),
+            "is_literal": before.rlike(rf"(?:{QUOTE}|\S[=:>])$"),
+            "is_an_argument": lead.rlike(rf"{ARGUMENT}.\z") | (before.rlike(r""",\s?["']\z""") & is_password),
             "has_no_sign": before.rlike(r"\w \z"),
             "follows_a_word": F.left(before, F.length(before) - F.length(lead)).rlike(r"\p{L} $"),
             "goes_on_in_words": after.rlike(r"^[,;]? ++\p{L}"),

@@ -20,8 +20,10 @@ _SYLLABLES = (*"aeiou", *(consonant + vowel for consonant in "bcdfghklmnprstvwz"
 _KEYBOARD = (*_BASE62, *digits, *"!#$%&*@^?+" * 2, *"-_.()=")
 _WORD_STARTS = ("", "", *"ABEST")
 _LINKING_WORDS = tuple(f" {word} " for word in SENTENCE_WORDS)
+_WORD_BREAKS = (*_LINKING_WORDS, *(" ", " ", "\n", ".\n  A") * 6)
 _BRACKETS = ("(", "()", "(x)", "[0]", "[", "(32)", "[i])")
 _NUMBERS = ("1", "2", "7", "42", "99", "123", "007", "1984", "2020")
+_NUMBERED_WORDS = (" 1st", " 2nd", " 3rd", " 7th", " 8px", " 90s", " F5")
 _WORDS_WITH_A_MARK = tuple(word + mark for word in ("Fox", "Rose", "Tulip", "Autumn", "Dolphin") for mark in "#@!_-")
 
 # Text that stands before a value. A form holds a name, and says what kind of text it is in.
@@ -31,6 +33,7 @@ _SPACED = ("{} = ", "{}: ", "\n{} = ", "\n{}: ", "run --{} ")
 _SENTENCES = ("and here is the {}: ", "The {}: ", "this is our {}:\n", "it. {}: ")
 _RECORDS = ('<add key="{}" value="', '"name": "{}", "value": "', "- name: {} value: ", '<entry key="{}">')
 _ARGUMENTS = ('put("{}", "', "set('{}', '", 'client.{}("')
+_BLOCKS = ("{}: |\n", "{}: >- ")
 _ANY_FORM = _QUOTED + _SETTINGS + _SPACED + _RECORDS + _ARGUMENTS
 
 _PLAIN_KEYS = ("key", "token", "Key", "keys", "secret", "auth", "credentials")
@@ -47,7 +50,8 @@ _PROSE = ("", "and then ", "it was in the ", "see\n", "of (", 'name = "', "https
 _URL_USERS = ("postgres://app:", "redis://:") * 4
 _COMMANDS = ("curl -u app:", "mysql -p", "sshpass -p '", "app IDENTIFIED BY '", "WITH PASSWORD '") * 2
 _UNSIGNED = ("login app password ", "\nENV DB_PASSWORD ", "\nuserpass ", "the password ", "app identified by ") * 3
-_KEY_NAMES = _leads(_ANY_FORM, _KEYS) + ("Authorization: Bearer ", "Authorization: Basic ", "\nENV API_KEY ") * 4
+_HEADERS = ("Authorization: Bearer ", "Authorization: Basic ", "Cookie: JSESSIONID=", "/file?sig=")
+_KEY_NAMES = _leads(_ANY_FORM, _KEYS) + (*_HEADERS, "\nENV API_KEY ") * 4
 _PASSWORD_NAMES = _leads(_ANY_FORM, _PASSWORDS) + _URL_USERS + _COMMANDS + _UNSIGNED + ("the password is ",) * 8
 _ALL_NAMES = _KEY_NAMES + _PASSWORD_NAMES
 _IN_SENTENCES = _leads(_SENTENCES, _PLAIN_KEYS + _PASSWORDS[:2]) + ("the password is ",) * 4
@@ -55,6 +59,7 @@ _MENTIONS = ("your password ", "a token ", "the secret ", "is identified by ")
 _LOOKUPS = _leads(_ARGUMENTS, _PLAIN_KEYS + _PASSWORDS)
 _ENDS_OF_STRINGS = _leads(('"Enter {}: "', '"&{}="'), _PLAIN_KEYS + _PASSWORDS)
 _IN_CODE = _leads(("{} = ", "rows, {}=", "({}=", "{}: ", "if {} == ", "let {} = "), _PLAIN_KEYS + _PASSWORDS)
+_DESCRIPTIONS = _leads(_QUOTED + _BLOCKS * 4, _PLAIN_KEYS + _PASSWORDS)
 _DIGEST_NAMES = ("commit ", "sha256: ", 'checksum = "', "md5=", '"id": "', "request_id=", "image/png;base64,")
 
 _LIVE_PATHS = ("", "", "src/app.py", ".env", "config/production.yml", "notes.txt")
@@ -101,6 +106,7 @@ _CREDENTIALS = (
     _Shape(True, _PASSWORD_NAMES, _KEYBOARD, 4, 8),
     _Shape(True, _PASSWORD_NAMES, _KEYBOARD, 8, 24),
     _Shape(True, _leads(_QUOTED, _PASSWORDS + _KEYS), (*_KEYBOARD, *" " * 12), 10, 30),
+    _Shape(True, _leads(_QUOTED + _SPACED * 2 + _BLOCKS * 2, _PASSWORDS + _KEYS), (*_KEYBOARD, *"  \n" * 4), 12, 60),
     _Shape(True, _PASSWORD_NAMES, (*_SYLLABLES, *digits * 3), 4, 10, _WORD_STARTS, _NUMBERS, paths=_LIVE_PATHS),
     _Shape(True, _PASSWORD_NAMES, _SYLLABLES, 2, 5, _WORD_STARTS, (*_NUMBERS, "1!", "#12", "@2019"), paths=_LIVE_PATHS),
     _Shape(True, _PASSWORD_NAMES, _words("{lower}") + _words("{title}"), 1, 2, endings=_NUMBERS[4:], paths=_LIVE_PATHS),
@@ -116,6 +122,7 @@ _LOOK_ALIKES = (
     _Shape(False, _ALL_NAMES, _words("_{lower}") + _words("-{lower}"), 1, 4, ("your", "my", "sk-your", "<your")),
     _Shape(False, _ALL_NAMES, _words("_{upper}"), 1, 4, ("YOUR", "$APP", "${DB", "<MY", "%S3")),
     _Shape(False, _ALL_NAMES, _words("{lower}") + _words("{title}"), 1, 1, endings=("", "", ")", "):")),
+    _Shape(False, _HEADERS, _SYLLABLES, 1, 5),
     _Shape(False, _PASSWORD_NAMES, _words("{lower}"), 1, 2, endings=("", "", "me")),
     _Shape(False, _ALL_NAMES, ("xxxx", "XXXX", "****", "...."), 1, 8, ("", "", "", "ghp_", "sk-")),
     _Shape(False, _leads(_QUOTED + _SETTINGS, _PASSWORDS) + _URL_USERS, ("x",), 3, 24),
@@ -148,6 +155,9 @@ _LOOK_ALIKES = (
         ("Do not ", "must be ", "The "),
         ("", ".", "!", " 8 times"),
     ),
+    _Shape(False, _DESCRIPTIONS, _SYLLABLES + _WORD_BREAKS, 15, 90, _WORD_STARTS),
+    _Shape(False, _IN_SENTENCES + _IN_CODE, (*digits, " 1", " 2", ", 3", ".", "% 4", "-A, 5"), 3, 16, ("1 2",)),
+    _Shape(False, _leads(_SPACED, _PLAIN_KEYS), _NUMBERED_WORDS, 1, 6, ("4th",)),
     _Shape(False, _leads(_QUOTED, _DETAILS), _KEYBOARD + _LINKING_WORDS, 9, 40, ("It is ",)),
     # Code.
     _Shape(False, _leads(_ANY_FORM, _PLAIN_KEYS), _SYLLABLES, 1, 6, _WORD_STARTS, ("", "", ")", "1", "_2", "-10")),
