@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from ledgermill.llm.batches import list_array
 
-CODE_COLUMNS = {"cell": "long", "code": "array<long>", "scale": "double", "spread": "double", "lean": "double"}
+CODE_COLUMNS = {"cell": "long", "code": "array<long>"} | dict.fromkeys(("scale", "spread", "lean", "radius"), "double")
 
 # The step that rounds a standard normal value best to one, two, three or four bits (Max, 1960).
 _STEPS = {1: 1.596, 2: 0.996, 3: 0.586, 4: 0.335}
@@ -42,14 +42,14 @@ class Quantiser:
     def fitted(cls, sample: np.ndarray, cells: int, min_bits: int, seed: int) -> "Quantiser":
         """Centres are medians. One so settles inside a crowd of near copies, whose offsets and errors are then tiny."""
         random, width = np.random.default_rng(seed), sample.shape[1]
-        centres = random.permutation(sample)[:cells] if len(sample) else np.zeros((1, width))
+        centres = _spread_out(sample, cells, random) if len(sample) else np.zeros((1, width))
         for _ in range(_CENTRING_ROUNDS if len(sample) else 0):
             cell = _nearest(sample, centres)
             centres = np.array([np.median(sample[cell == each], axis=0) for each in np.unique(cell)])
         return cls(centres, np.linalg.qr(random.normal(size=(64 * ceil(max(width, min_bits) / 64), width)))[0].T)
 
     def encode(self, vectors: pa.Array) -> list[pa.Array]:
-        """The ``CODE_COLUMNS``: each vector's ``cell``, its ``code``, and three corrections.
+        """The ``CODE_COLUMNS``: each vector's ``cell``, its ``code``, three corrections, and its offset's length.
 
         ``scale`` unbiases its estimates, ``spread`` is their standard error for a unit query, and ``lean`` is the inner
         product of its offset with its centre.
@@ -62,40 +62,34 @@ class Quantiser:
         scale = squares / np.maximum(np.abs(rotated).sum(axis=1), _TINY)
         spread = np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1))
         codes = list_array(_packed(rotated > 0).view(np.int64).ravel(), np.full(len(matrix), bits // 64))
-        return [pa.array(cell), codes, *map(pa.array, (scale, spread, (offsets * self.centres[cell]).sum(axis=1)))]
+        lean = np.vecdot(offsets, self.centres[cell])
+        return [pa.array(cell), codes, *map(pa.array, (scale, spread, lean, np.sqrt(squares)))]
 
 
 class CodeBlock:
-    """Rows with the ``CODE_COLUMNS``, laid out for scanning. ``rows`` holds them in the order of the estimates."""
+    """Rows of one cell, with the ``CODE_COLUMNS``, laid out for scanning."""
 
     def __init__(self, quantiser: Quantiser, rows: pa.Table):
-        self._quantiser = quantiser
-        self.rows = rows.sort_by("cell")
-        cells, starts = np.unique(self.rows["cell"].to_numpy(), return_index=True)
-        self._cells = list(zip(quantiser.centres[cells], map(slice, starts, [*starts[1:], len(rows)])))
-        self._words = pc.list_flatten(self.rows["code"]).to_numpy().view(np.uint64).reshape(len(rows), -1).T.copy()
-        self._scale, self._spread, self._lean = (self.rows[name].to_numpy() for name in ("scale", "spread", "lean"))
+        self._centre, self._rotation = quantiser.centres[rows["cell"][0].as_py()], quantiser.rotation
+        self._words = pc.list_flatten(rows["code"]).to_numpy().view(np.uint64).reshape(len(rows), -1).T.copy()
+        self._scale, spread, lean = (rows[name].to_numpy() for name in ("scale", "spread", "lean"))
+        self._corrections = np.array([np.ones(len(rows)), lean, spread])
+        # A code's error and a rounded query's are independent. Their largest ratio keeps their sum a product.
+        self._error_ratio = (self._scale / np.maximum(spread, _TINY)).max()
 
     def ceilings(self, queries: np.ndarray, planes: int, confidence: float) -> Iterator[tuple[slice, np.ndarray]]:
         """A few of the queries at a time, and each one's estimate for every row plus ``confidence`` standard errors.
 
-        The part of a query that points along a cell's centre is worked out exactly, and only the rest is estimated.
+        The part of a query that points along the cell's centre is worked out exactly, and only the rest is estimated.
         """
-        at_once = ceil(_PAIRS_AT_ONCE * len(self._cells) / max(len(self.rows), 4096))
+        at_once = ceil(_PAIRS_AT_ONCE / max(len(self._scale), self._rotation.shape[1]))
         for some in (slice(first, first + at_once) for first in range(0, len(queries), at_once)):
-            ceilings = np.empty((len(queries[some]), len(self.rows)))
-            for centre, members in self._cells:
-                with_centre = queries[some] @ centre
-                along = with_centre / max(centre @ centre, _TINY)
-                rest = (queries[some] - np.outer(along, centre)) @ self._quantiser.rotation
-                rounded = _RoundedQueries.of(rest, planes)
-                scale, spread = self._scale[members], self._spread[members]
-                # The two errors are independent. Taking the cell's largest ratio of them keeps their sum a product.
-                margin = confidence * np.hypot(rounded.norm, rounded.error * (scale / np.maximum(spread, _TINY)).max())
-                corrections = np.array([np.ones(len(scale)), self._lean[members], spread])
-                known = np.column_stack([with_centre, along, margin]) @ corrections
-                np.add(rounded.dot_signs(self._words[:, members]) * scale, known, out=ceilings[:, members])
-            yield some, ceilings
+            with_centre = queries[some] @ self._centre
+            along = with_centre / max(self._centre @ self._centre, _TINY)
+            rounded = _RoundedQueries.of((queries[some] - np.outer(along, self._centre)) @ self._rotation, planes)
+            margin = confidence * np.hypot(rounded.norm, rounded.error * self._error_ratio)
+            known = np.column_stack([with_centre, along, margin]) @ self._corrections
+            yield some, rounded.dot_signs(self._words) * self._scale + known
 
 
 @dataclass(frozen=True)
@@ -128,6 +122,17 @@ class _RoundedQueries:
         return (most / 2 - differing) * (2 * self.unit[:, None])
 
 
+def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Up to ``count`` rows, each drawn by its squared distance from those before (Arthur and Vassilvitskii, SODA 2007).
+
+    A cluster without a centre of its own would stretch the radius of a neighbour's cell.
+    """
+    chosen, squares = [random.choice(sample)], np.inf
+    while len(chosen) < count and (squares := np.minimum(squares, ((sample - chosen[-1]) ** 2).sum(axis=1))).any():
+        chosen.append(sample[np.argmax(squares / random.exponential(size=len(sample)))])
+    return np.array(chosen)
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
 

@@ -1,6 +1,7 @@
 """Largest inner products, found through the one-bit codes of :mod:`bit_codes` and scored on the original vectors.
 
-Queries and codes are cut into blocks, and a task scans one block of each. The original vectors stay out of that.
+A query visits only the cells that :mod:`cell_bounds` cannot rule out. Each cell's visitors and codes are cut into
+blocks, and a task scans one block of each, so a crowded cell is shared out. The original vectors stay out of that.
 
 1. A quick scan with the queries' signs names a few likely matches. Their exact scores set each query's *bar*.
 2. A finer scan keeps the rows whose estimate, raised by its error bound, reaches the bar.
@@ -9,18 +10,18 @@ Queries and codes are cut into blocks, and a task scans one block of each. The o
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from math import ceil
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import or_zero
 from ledgermill.llm.batches import stage_computed, with_computed
 from ledgermill.llm.bit_codes import CODE_COLUMNS, CodeBlock, Quantiser, as_matrix
+from ledgermill.llm.cell_bounds import ROUNDING_SLACK, CellBounds
 from ledgermill.plans.joins import Lookup
 from ledgermill.plans.staging import shuffle_partitions, stage_as_table
 from ledgermill.plans.top_rows import top_per_key
@@ -34,7 +35,7 @@ _QUERY_PLANES = 3
 _FEWEST_QUERIES_PER_TASK = 256
 
 Choice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-"""Given the ceilings of some queries and their bars, the places of the pairs to keep: query and row."""
+"""Given the ceilings of some queries and their limits, the places of the pairs to keep: query and row."""
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,7 @@ class BitIndex:
     codes: DataFrame
     originals: DataFrame
     quantiser: Quantiser
+    bounds: CellBounds
 
 
 def build_index(
@@ -54,6 +56,8 @@ def build_index(
 ) -> BitIndex:
     """Encode every usable row of ``vec_id`` and ``embedding``, around centres fitted on at most ``sample_rows``.
 
+    With a few ``cells`` for each cluster of the vectors, a query scans little more than the clusters near it.
+
     Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite component.
     Repeated rows count once. Vectors of different lengths are compared as if padded with zeros. Other columns are
     ignored, and an empty table gives an empty index, in which nothing is found.
@@ -63,10 +67,14 @@ def build_index(
     count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "digest"), F.lit(count + 1))
     sample = usable.where(lot < 2 * sample_rows).orderBy(lot, "vec_id", "digest").limit(sample_rows).toArrow()
-    quantiser = Quantiser.fitted(as_matrix(sample["embedding"], width), cells, min_bits, seed)
+    sampled = as_matrix(sample["embedding"], width)
+    quantiser = Quantiser.fitted(sampled, cells, min_bits, seed)
     columns = ", ".join(map(" ".join, CODE_COLUMNS.items()))
-    encoded = with_computed(usable, [F.col("embedding")], columns, quantiser.encode).drop("embedding")
-    return BitIndex(stage_computed(encoded).frame, usable.drop("digest"), quantiser)
+    codes = stage_computed(with_computed(usable, [F.col("embedding")], columns, quantiser.encode, ["embedding"])).frame
+    extents = codes.groupBy("cell").agg(F.max("radius")).toArrow().sort_by("cell")
+    filled, radii = (column.to_numpy() for column in extents.columns)
+    bounds = CellBounds(filled, quantiser.centres[filled], radii, sampled, sample["vec_id"].to_numpy())
+    return BitIndex(codes, usable.drop("digest"), quantiser, bounds)
 
 
 @dataclass(frozen=True)
@@ -93,16 +101,22 @@ class Search:
         """``query_id`` and ``row`` for the pairs that the error bound cannot rule out."""
 
         def within_reach(ceilings: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return np.nonzero(ceilings >= (bars - 1e-9 * np.abs(bars))[:, None])
+            return np.nonzero(ceilings >= (bars - ROUNDING_SLACK * np.abs(bars))[:, None])
 
         bars = self._best(self._leaders).where(F.col("rank") == self.k).select("query_id", F.col("score").alias("bar"))
-        asking = self._queries.join(bars, "query_id", "left")
-        return stage_as_table(self._scan(asking, _QUERY_PLANES, self.confidence, within_reach)).frame
+        visits = _visits(self._queries.join(bars, "query_id", "left")).where("bar IS NULL OR cap >= bar")
+        return stage_as_table(self._scan(visits, F.col("bar"), _QUERY_PLANES, self.confidence, within_reach)).frame
+
+    def pairs_scanned(self) -> int:
+        """How many pairs of a query and a code a scan meets at most. It is known before any of them is met."""
+        return sum(int(visitors) * int(codes) for visitors, codes in zip(*self._cell_sizes))
 
     @cached_property
     def _queries(self) -> DataFrame:
-        by_id = _usable(self.queries).groupBy(F.col("vec_id").alias("query_id"))
-        return stage_as_table(by_id.agg(F.min("embedding").alias("query"))).frame
+        """``query_id`` and ``query``, with the ``cells`` to visit and their ``caps``."""
+        by_id = _usable(self.queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("query"))
+        inputs, routes = [F.col("query"), F.col("query_id")], partial(self.index.bounds.routes, k=self.k)
+        return stage_computed(with_computed(by_id, inputs, "cells array<long>, caps array<double>", routes)).frame
 
     @cached_property
     def _codes(self) -> DataFrame:
@@ -111,36 +125,53 @@ class Search:
         return stage_as_table(first_copies.drop("digest", "copy")).frame
 
     @cached_property
-    def _counts(self) -> tuple[int, int, int]:
-        """How many queries, scanned codes and indexed rows there are."""
-        return self._queries.count(), self._codes.count(), self.index.originals.count()
+    def _counts(self) -> tuple[int, int]:
+        """How many queries and indexed rows there are."""
+        return self._queries.count(), self.index.originals.count()
 
     @cached_property
-    def _blocks(self) -> tuple[int, int]:
-        """Into how many blocks the queries and the codes are cut."""
-        (queries, codes, _), (width, bits) = self._counts, self.index.quantiser.rotation.shape
-        code_blocks = ceil(codes * (bits // 64 + len(CODE_COLUMNS)) / self.block_values) or 1
-        to_use_all_tasks = shuffle_partitions(self.queries.sparkSession) // code_blocks
-        fewest = min(to_use_all_tasks, queries // _FEWEST_QUERIES_PER_TASK) or 1
-        return max(ceil(queries * width / self.block_values), fewest), code_blocks
+    def _cell_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many visitors and how many codes each cell has."""
+
+        def per_cell(rows: DataFrame) -> np.ndarray:
+            counts = dict(rows.groupBy("cell").count().collect())
+            return np.array([counts.get(cell, 0) for cell in range(len(self.index.quantiser.centres))])
+
+        return per_cell(_visits(self._queries)), per_cell(self._codes)
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Into how many blocks each cell's visitors and codes are cut."""
+        (visitors, codes), (width, bits) = self._cell_sizes, self.index.quantiser.rotation.shape
+        code_blocks = codes * (bits // 64 + len(CODE_COLUMNS)) // self.block_values + 1
+        to_use_all_tasks = shuffle_partitions(self.queries.sparkSession) // code_blocks.sum()
+        fewest = np.minimum(to_use_all_tasks, visitors // _FEWEST_QUERIES_PER_TASK)
+        return np.maximum(visitors * width // self.block_values + 1, fewest), code_blocks
 
     @cached_property
     def _leaders(self) -> DataFrame:
-        """Exact scores of each query's likeliest matches. Blocks are dealt at random, so each holds its share."""
-        wanted = _LEADERS_PER_MATCH * self.k
-        per_block = ceil(wanted / self._blocks[1])
+        """Exact scores of each query's likeliest matches.
 
-        def likeliest(estimates: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            taken = min(per_block, estimates.shape[1])
-            return np.arange(len(estimates)).repeat(taken), np.argpartition(estimates, -taken)[:, -taken:].ravel()
+        Its first cell may name them all, its second half as many, and so on. A cell's blocks are dealt at random, so
+        each holds its share.
+        """
 
-        named = self._scan(self._queries.withColumn("bar", F.lit(None).cast("double")), 1, 0, likeliest)
+        def likeliest(estimates: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            most = min(int(shares.max()), estimates.shape[1])
+            top = np.argpartition(estimates, -most)[:, -most:]
+            best_first = np.argsort(-np.take_along_axis(estimates, top, axis=1))
+            query, place = np.nonzero(np.arange(most) < shares[:, None])
+            return query, top[query, best_first[query, place]]
+
+        wanted = _LEADERS_PER_MATCH * self.k
+        share = F.ceil(wanted / (F.col("turn") + 1) / _of_cell(self._blocks[1]))
+        named = self._scan(_visits(self._queries), share, 1, 0, likeliest)
         leaders = top_per_key(named, ["query_id"], [F.desc("ceiling"), "row"], wanted, "place")
         return stage_as_table(self._scored(stage_as_table(leaders.select("query_id", "row")).frame)).frame
 
-    def _scan(self, queries: DataFrame, planes: int, confidence: float, choose: Choice) -> DataFrame:
-        """``query_id``, ``row`` and ``ceiling`` for the chosen pairs of every block of queries and block of codes."""
-        quantiser = queries.sparkSession.sparkContext.broadcast(self.index.quantiser)
+    def _scan(self, visits: DataFrame, limit: Column, planes: int, confidence: float, choose: Choice) -> DataFrame:
+        """``query_id``, ``row`` and ``ceiling`` for the chosen pairs of each cell's visitors and codes."""
+        quantiser = visits.sparkSession.sparkContext.broadcast(self.index.quantiser)
 
         def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(list(batches))
@@ -148,29 +179,30 @@ class Search:
             if len(asking) and len(stored):
                 block = CodeBlock(quantiser.value, stored)
                 matrix = as_matrix(asking["query"], len(quantiser.value.rotation))
-                yield from _chosen_pairs(asking, block.rows, block.ceilings(matrix, planes, confidence), choose)
+                yield from _chosen_pairs(asking, stored, block.ceilings(matrix, planes, confidence), choose)
 
         def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-            side = side.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
-            return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+            side = side.withColumn(own, F.pmod(F.hash(key), _of_cell(blocks[own])))
+            return side.withColumn(other, F.explode(F.sequence(F.lit(0), _of_cell(blocks[other]) - 1)))
 
         blocks = dict(zip(("across", "down"), self._blocks))
+        queries = visits.select("cell", "query_id", "query", limit.cast("double").alias("limit"))
         asked, offered = dealt(queries, "query_id", "across", "down"), dealt(self._codes, "row", "down", "across")
-        tiles = asked.unionByName(offered, allowMissingColumns=True).groupBy("across", "down")
+        tiles = asked.unionByName(offered, allowMissingColumns=True).groupBy("cell", "across", "down")
         return tiles.applyInArrow(scan_tile, "query_id long, row long, ceiling double")
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
         """The pairs go to the originals, and a row that is on many shortlists is spread over several tasks."""
-        (queries, _, rows), width = self._counts, len(self.index.quantiser.rotation)
+        (queries, rows), width = self._counts, len(self.index.quantiser.rotation)
 
         def with_originals(asked: DataFrame) -> DataFrame:
             return Lookup(asked, ["row"]).join_sized(self.index.originals, 8 * rows * (width + 5))
 
-        pairs = pairs.select("query_id", "row")
+        pairs, vectors = pairs.select("query_id", "row"), self._queries.select("query_id", "query")
         if queries * width <= MAX_BROADCAST_VALUES:
-            pairs = with_originals(pairs).join(F.broadcast(self._queries), "query_id")
+            pairs = with_originals(pairs).join(F.broadcast(vectors), "query_id")
         else:
-            pairs = with_originals(pairs.join(self._queries, "query_id"))
+            pairs = with_originals(pairs.join(vectors, "query_id"))
         products = F.zip_with("query", "embedding", lambda asked, stored: or_zero(asked.cast("double") * stored))
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         return pairs.select("query_id", "row", "vec_id", score.alias("score"))
@@ -192,12 +224,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(is_usable)
 
 
+def _visits(queries: DataFrame) -> DataFrame:
+    """A row for each query and ``cell`` on its route, with the cell's ``turn`` from 0 and its ``cap``."""
+    return queries.select("*", F.posexplode("cells").alias("turn", "cell")).withColumn("cap", F.get("caps", "turn"))
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return F.get(F.lit(values), F.col("cell").cast("int"))
+
+
 def _chosen_pairs(
     asking: pa.Table, stored: pa.Table, scanned: Iterator[tuple[slice, np.ndarray]], choose: Choice
 ) -> Iterator[pa.RecordBatch]:
-    query_ids, bars = asking["query_id"].to_numpy(), asking["bar"].fill_null(-np.inf).to_numpy()
+    query_ids, limits = asking["query_id"].to_numpy(), asking["limit"].fill_null(-np.inf).to_numpy()
     ids, rows = stored["vec_id"].to_numpy(), stored["row"].to_numpy()
     for some, ceilings in scanned:
-        query, row = choose(ceilings, bars[some])
+        query, row = choose(ceilings, limits[some])
         pairs = {"query_id": query_ids[some][query], "row": rows[row], "ceiling": ceilings[query, row]}
         yield pa.record_batch(pairs).filter(pairs["query_id"] != ids[row])

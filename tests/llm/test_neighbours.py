@@ -1,9 +1,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from ledgermill.llm import neighbours
 from ledgermill.llm.bit_codes import CODE_COLUMNS, CodeBlock, Quantiser
+from ledgermill.llm.cell_bounds import CellBounds
 from ledgermill.llm.frames import read_corpus_table
 from ledgermill.llm.neighbours import Search, build_index, search
 from ledgermill.llm.queries import nearest_neighbours
@@ -47,9 +51,12 @@ def test_estimates_are_unbiased_and_keep_to_their_error_bound(planes):
     matrix, queries = 3 + random.normal(size=(5000, 48)), random.normal(size=(4, 48))
     quantiser = Quantiser.fitted(matrix, 4, 256, seed=1)
     codes = dict(zip(CODE_COLUMNS, quantiser.encode(pa.array(matrix.tolist()))))
-    block = CodeBlock(quantiser, pa.table({"row": np.arange(len(matrix)), **codes}))
-    (_, estimates), (_, ceilings) = (next(block.ceilings(queries, planes, confidence)) for confidence in (0, 1))
-    deviations = (estimates - queries @ matrix[block.rows["row"]].T) / (ceilings - estimates)
+    deviations = np.empty((len(queries), len(matrix)))
+    for cell in range(len(quantiser.centres)):
+        members = codes["cell"].to_numpy() == cell
+        block = CodeBlock(quantiser, pa.table(codes).filter(members))
+        (_, estimates), (_, ceilings) = (next(block.ceilings(queries, planes, confidence)) for confidence in (0, 1))
+        deviations[:, members] = (estimates - queries @ matrix[members].T) / (ceilings - estimates)
     assert abs(deviations.mean()) < 0.1 and 0.8 < deviations.std() < 1.1 and (abs(deviations) < 3).mean() > 0.99
 
 
@@ -61,9 +68,9 @@ def test_recall_with_several_blocks_on_both_sides_and_no_original_among_them(spa
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_VALUES", 0)
     rows = read_corpus_table(spark, large_dir, "embeddings")
     with settings(spark, NO_BROADCAST):
-        blockwise = Search(build_index(rows), rows.where("vec_id % 10 = 0"), 20, block_values=5000)
+        blockwise = Search(build_index(rows, cells=2), rows.where("vec_id % 10 = 0"), 20, block_values=5000)
         assert len(exact & set(tuples(blockwise.matches(), "query_id", "vec_id"))) > 0.99 * len(exact)
-    assert min(blockwise._blocks) >= 3
+    assert np.min(blockwise._blocks) >= 3
     assert len(scans) == 2 and not any("embedding" in physical_plan(each) for each in scans)
 
 
@@ -78,6 +85,33 @@ def test_few_pairs_are_reranked_even_in_crowds_of_exact_and_near_copies(spark):
     assert_same_rows(tuples(crowded.matches()), list(brute_force(by_id, range(60), 5)))
 
 
+def test_a_query_scans_only_the_clusters_near_it_and_loses_no_match(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(40, 32))[np.arange(6000) % 40] + 0.1 * random.normal(size=(6000, 32))
+    by_id = dict(enumerate(matrix.tolist()))
+    rows = spark.createDataFrame(pa.table({"vec_id": list(by_id), "embedding": list(by_id.values())}))
+    clustered = Search(build_index(rows, cells=80), rows.where("vec_id < 200"), 10, confidence=5)
+    assert clustered.pairs_scanned() < 0.05 * 200 * 6000
+    assert_same_rows(tuples(clustered.matches()), list(brute_force(by_id, range(200), 10)))
+
+
+@hypothesis_settings(deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 60), st.integers(1, 12), st.integers(1, 8))
+def test_a_route_has_the_cell_of_every_row_that_ties_with_the_best_or_beats_them(seed, sample_rows, cells, k):
+    random = np.random.default_rng(seed)
+    matrix, ids = random.integers(-3, 4, (60, 2)) / 10, random.integers(40, size=60)
+    quantiser = Quantiser.fitted(matrix[:sample_rows], cells, 64, seed)
+    codes = dict(zip(CODE_COLUMNS, quantiser.encode(pa.array(matrix.tolist()))))
+    cell, radius = (codes[name].to_numpy() for name in ("cell", "radius"))
+    filled = np.unique(cell)
+    radii = np.array([radius[cell == each].max() for each in filled])
+    bounds = CellBounds(filled, quantiser.centres[filled], radii, matrix[:sample_rows], ids[:sample_rows])
+    routes, _ = bounds.routes(pa.array(matrix.tolist()), pa.array(ids), k)
+    for query, own_id, route in zip(matrix, ids, routes.to_pylist()):
+        scores = np.where(ids == own_id, -np.inf, matrix @ query)
+        assert set(cell[scores >= np.sort(scores)[-k]]) <= set(route)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [3.0]), (12, [-1.0, 0.0])]
