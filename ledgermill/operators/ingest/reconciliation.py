@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import HALF_CENT_MICROS, micros
 from ledgermill.plans.sliced_window import RowSample
-from ledgermill.plans.staging import stage
+from ledgermill.plans.staging import stage, tasks_for
 from ledgermill.sources.feed import has_hash, parse_feed
 
+# A task holds all steps of the comparison at once, which takes about 2 KB for each of its records.
+RECORDS_PER_TASK = 100_000
+
 _SIDES = ("feed", "stored")
 
 
@@ -19,9 +22,12 @@ def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     Amounts agree if they are less than half a cent apart or both missing; statuses if they are equal or both missing.
     """
     records = stage(_records(parse_feed(lines).where(has_hash()), "feed")).frame.union(_records(transactions, "stored"))
-    is_hot = RowSample.of(records.select("transaction_hash")).is_hot("transaction_hash")
+    record_count = records.count()
+    tasks = tasks_for(records.sparkSession, record_count, RECORDS_PER_TASK)
+    is_hot = RowSample.of(records.select("transaction_hash"), record_count, tasks).is_hot("transaction_hash")
     # One shuffle serves all steps for an ordinary hash. A much-repeated one is added up before each of its shuffles.
-    return _outcomes(records.where(~is_hot).repartition("transaction_hash")).union(_outcomes(records.where(is_hot)))
+    ordinary = records.where(~is_hot).repartition(tasks, "transaction_hash")
+    return _outcomes(ordinary).union(_outcomes(records.where(is_hot)))
 
 
 def _records(payments: DataFrame, side: str) -> DataFrame:

@@ -38,10 +38,13 @@ class RowSample:
     slices: int
 
     @classmethod
-    def of(cls, rows: DataFrame, row_count: int | None = None) -> "RowSample":
-        """Sample all columns of ``rows``. Pass ``row_count``, if it is known, to save a scan."""
+    def of(cls, rows: DataFrame, row_count: int | None = None, min_tasks: int = 1) -> "RowSample":
+        """Sample all columns of ``rows``. Pass ``row_count``, if it is known, to save a scan.
+
+        ``min_tasks`` gives finer slices to rows that will be shared among more tasks than the session's shuffles are.
+        """
         row_count = rows.count() if row_count is None else row_count
-        tasks = shuffle_partitions(rows.sparkSession)
+        tasks = max(shuffle_partitions(rows.sparkSession), min_tasks)
         slices = min(SLICES_PER_TASK * tasks, MAX_SLICES, row_count // MIN_ROWS_PER_SLICE + 1)
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(row_count, 1))
         # Gathered first, or each of a large table's many splits would send back a result of its own.

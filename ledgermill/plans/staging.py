@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from ledgermill.functions.columns import named, quoted
 
+# Keeps a shuffle's bookkeeping small. Beyond it tasks grow and may spill, unless the session asks for more partitions.
+MAX_SIZED_TASKS = 32_768
+
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _FIELD_BYTES = 8
 
@@ -40,6 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give each no more than about ``rows_per_task`` rows.
+
+    Spark sizes tasks by the bytes that they fetch, which says little if the rows are multiplied after the shuffle.
+    """
+    wanted = max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+    return min(wanted, max(shuffle_partitions(spark), MAX_SIZED_TASKS))
+
+
 class Staged:
     """A saved DataFrame. Its size and its ``metrics`` are measured together, when one of them is first needed."""
 

@@ -2,7 +2,9 @@ import json
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermill.operators.ingest import reconciliation
 from ledgermill.operators.ingest.corrections import CorrectedTransactions
 from ledgermill.operators.ingest.reconciliation import reconcile
 from ledgermill.operators.ingest.validation import ingest_feed_files
@@ -53,6 +55,23 @@ def test_amount_and_status_must_agree_on_the_same_pair(spark):
     assert tuples(reconcile(transactions(spark, stored), lines)) == [("h", 1, 2, "status_differs")]
 
 
+@pytest.mark.parametrize("hashes", [1_000, 4_000])
+def test_a_task_reconciles_no_more_hashes_as_the_table_grows(spark, monkeypatch, hashes):
+    monkeypatch.setattr(reconciliation, "RECORDS_PER_TASK", 100, raising=False)
+    repeated = [payment(amount=float(number), transaction_hash="busy") for number in range(500)]
+    stored = transactions(spark, [payment()] * hashes + repeated)
+    lines = [{"transaction_hash": name, "amount_usd": 1, "status": "confirmed"} for name in ("t001", "busy", "new")]
+    outcomes = reconcile(stored, feed(spark, lines))
+
+    per_task = [count for _, count in tuples(outcomes.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == hashes + 2 and max(per_task) <= 150
+    assert sorted(tuples(outcomes.where("outcome != 'stored_only'"))) == [
+        ("busy", 1, 500, "matched"),
+        ("new", 1, 0, "feed_only"),
+        ("t001", 1, 1, "matched"),
+    ]
+
+
 @pytest.mark.parametrize("order", list(permutations(["older", "newer"])), ids=" then ".join)
 def test_updates_give_the_same_table_in_any_order_and_twice(spark, tmp_path, order):
     batches = {
