@@ -9,8 +9,11 @@ from ledgermill.functions.columns import named
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.money import dollars, total_micros
 from ledgermill.functions.rules import is_confirmed
+from ledgermill.plans.staging import tasks_for
 
 DIMENSIONS = ("month_start", "chain", "token_symbol", "tx_type")
+# A task holds a total of about 400 bytes for each of its senders in each cube row that they count towards.
+SENDER_TOTALS_PER_TASK = 750_000
 
 
 def kpi_cube(transactions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -31,13 +34,16 @@ def kpi_cube(transactions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
+    subsets = 2 ** len(dimensions)
+    # At most, every transaction has a sender of its own, and so a total of its own in every subset.
+    tasks = tasks_for(transactions.sparkSession, transactions.count() * subsets, SENDER_TOTALS_PER_TASK)
     # Spark's own cube would shuffle a sender once for every cube row. Here only their cells are brought together, and
     # multiplied and added up again on the spot.
     return (
         rows.groupBy("from_address", *dimensions)
         .agg(*named(counters))
-        .repartition("from_address")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .repartition(tasks, "from_address")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(subsets)))))
         .withColumns(cube_key)
         .groupBy("from_address", "rolled_up", *dimensions)
         .agg(*sums)

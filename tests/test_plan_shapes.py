@@ -18,7 +18,7 @@ from ledgermill.plans import selection
 from ledgermill.plans.staging import stage
 from ledgermill.plans.top_rows import top_per_key
 from ledgermill.sources.tables import read_table, read_transactions
-from tests.support import NO_BROADCAST, passes_over, physical_plan, settings, table, tuples
+from tests.support import NO_BROADCAST, passes_over, payment, physical_plan, settings, table, tuples
 
 
 @pytest.fixture
@@ -137,6 +137,14 @@ def test_the_cube_takes_one_scan_and_gathers_no_lists(spark, data_dir):
     assert plan.count("FileScan") == 1 and not re.search("collect_|Join", plan)
 
 
+@pytest.mark.parametrize("senders", [2_000_000, 20_000_000])
+def test_a_task_of_the_cube_gets_no_more_senders_as_the_table_grows(spark, senders):
+    columns = {name: F.lit(value) for name, value in payment(token_symbol="USD", tx_type="transfer").items()}
+    rows = spark.range(senders).withColumns(columns | {"from_address": F.col("id").cast("string")})
+    (tasks,) = re.findall(r"hashpartitioning\(from_address#\d+, (\d+)\), REPARTITION", physical_plan(kpi_cube(rows)))
+    assert senders / int(tasks) <= 50_000
+
+
 def test_reconciliation_shuffles_ordinary_hashes_once(plan_of):
     assert plan_of("feed_reconciliation").count("Exchange") == 1
 
