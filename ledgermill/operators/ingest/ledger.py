@@ -9,7 +9,7 @@ from ledgermill.functions.columns import or_false
 from ledgermill.functions.dates import calendar_parts
 from ledgermill.operators.ingest.corrections import winning_updates
 from ledgermill.operators.ingest.quality import latest_deliveries
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import sieve, sparse_lookup
 from ledgermill.plans.staging import stage
 from ledgermill.plans.top_rows import first_per_key
 from ledgermill.sources.schemas import PAYMENT, conform
@@ -25,15 +25,16 @@ def merge_ledger(updates: DataFrame, deliveries: DataFrame, accepted_lines: Data
     correction is a removal, the hash has no row. Year, month and day are derived afresh from the timestamp.
 
     The indexer's rows are by far the most, so they are filtered rather than ranked against the other sources, and only
-    their hashes go to meet the feed.
+    those of their hashes that the feed may hold go to meet it.
     """
     key = ["transaction_hash"]
     winners = stage(winning_updates(updates))
     corrected = winners.frame.where(~or_false("removed"))
-    indexed = lookup(latest_deliveries(deliveries), winners, key, "left_anti")
+    indexed = sparse_lookup(latest_deliveries(deliveries), winners, key, "left_anti")
+    hashes = deliveries.select(key).union(winners.frame.select(key))
+    known, _ = sieve(hashes, accepted_lines, key, accepted_lines.count())
     # Both sides are unique by hash and already dealt out by it, so this join has no hot key and no shuffle of its own.
-    known = deliveries.select(key).union(winners.frame.select(key)).distinct()
-    fed = first_per_key(accepted_lines, key, ["line_id"]).join(known.hint("merge"), key, "left_anti")
+    fed = first_per_key(accepted_lines, key, ["line_id"]).join(known.distinct().hint("merge"), key, "left_anti")
 
     parts = zip(SOURCES, (corrected, indexed, fed))
     labelled = (conform(rows, PAYMENT).withColumn("source", F.lit(source)) for source, rows in parts)

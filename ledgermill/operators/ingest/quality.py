@@ -7,7 +7,7 @@ from ledgermill.functions.columns import has_number, or_false, or_zero
 from ledgermill.functions.dates import utc_date
 from ledgermill.functions.money import share_pct, total_usd
 from ledgermill.functions.rules import KNOWN_STATUSES, has_sender, has_timestamp
-from ledgermill.plans.joins import FINGERPRINT, fingerprint, lookup, side_by_side
+from ledgermill.plans.joins import FINGERPRINT, fingerprint, side_by_side, sparse_lookup
 from ledgermill.sources.schemas import PAYMENT, TABLES, conform
 
 
@@ -21,7 +21,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     columns = ["transaction_hash", "ingested_at", *contents]
     rows = conform(deliveries, TABLES["chain_transactions"]).select(*columns, fingerprint("transaction_hash"))
     # Both branches use all columns of this join, so if it has to shuffle, they share that shuffle.
-    marked = lookup(rows, rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1), [FINGERPRINT], "left")
+    marked = sparse_lookup(rows, rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1), [FINGERPRINT], "left")
     return (
         marked.where(F.isnotnull("count"))
         .groupBy(*PAYMENT.names)

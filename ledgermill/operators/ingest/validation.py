@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import or_false
 from ledgermill.functions.dates import calendar_parts
 from ledgermill.functions.rules import has_positive_amount, has_timestamp
-from ledgermill.plans.joins import lookup
+from ledgermill.plans.joins import sparse_lookup
 from ledgermill.plans.staging import stage_as_table
 from ledgermill.sources.feed import has_hash, parse_feed
 from ledgermill.sources.schemas import TABLES, TRANSACTION
@@ -29,7 +29,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     checked = stage_as_table(
         parse_feed(lines).withColumns({"defect": defect, "transaction_hash": F.nullif("transaction_hash", F.lit(""))})
     ).frame
-    # Only the few repeated hashes are joined back, which often spares the payloads a shuffle.
+    # Only the few repeated hashes are joined back, which spares most payloads a shuffle.
     repeated = (
         checked.where(F.isnull("defect"))
         .groupBy("transaction_hash")
@@ -38,7 +38,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
     repetition = F.when(F.col("line_id") > F.col("first_line"), "duplicate_hash")
     return (
-        lookup(checked, repeated, ["transaction_hash"], "left")
+        sparse_lookup(checked, repeated, ["transaction_hash"], "left")
         .withColumn("outcome", F.coalesce("defect", repetition, F.lit(ACCEPTED)))
         .drop("defect", "first_line", "is_object")
     )

@@ -89,7 +89,7 @@ def user_kpis(table: DataFrame, by: Sequence[str] = (), columns: SourceColumns =
     """Activity and volume per user, daily actives over the dates with rows, and the top tenth's share."""
     each_row = {"_txns": F.isnotnull("_amount").cast("long"), "_user_micros": or_zero(micros("_amount"))}
     activity = columns.facts(table, by).withColumns(each_row)
-    measures = _user_measures(activity, _daily_actives(activity, by), by)
+    measures = _user_measures(activity, _daily_actives(activity, by, F.count_distinct), by)
     return side_by_side(measures, by).select(*by, *named(_user_figures()))
 
 
@@ -133,7 +133,8 @@ def all_kpis(
         if overlap:
             measures += _rolled_up_user_measures(activity, by, rollup, overlap)
         else:
-            measures += _user_measures(activity, _daily_actives(activity, by), by)
+            # A user has one row a day here, so a plain count spares the users another shuffle.
+            measures += _user_measures(activity, _daily_actives(activity, by, F.count), by)
         figures["users"] = _user_figures()
 
     measured = side_by_side([_totals_with_daily_series(days, by, counters), *measures], by)
@@ -244,8 +245,8 @@ def _activity(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stage(facts.groupBy(*keys, "_user").agg(*named(totals))).frame
 
 
-def _daily_actives(activity: DataFrame, by: Sequence[str]) -> DataFrame:
-    return activity.where(F.isnotnull("_day")).groupBy(*by, "_day").agg(F.count_distinct("_user").alias("_dau"))
+def _daily_actives(activity: DataFrame, by: Sequence[str], count: Callable[[str], Column]) -> DataFrame:
+    return activity.where(F.isnotnull("_day")).groupBy(*by, "_day").agg(count("_user").alias("_dau"))
 
 
 def _rolled_up_user_measures(

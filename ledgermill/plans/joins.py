@@ -1,5 +1,6 @@
 """Joins that neither broadcast an unmeasured table nor send a hot key to one task."""
 
+import operator
 import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType, TimestampType
 
-from ledgermill.functions.columns import quoted
+from ledgermill.functions.columns import or_false, quoted
 from ledgermill.plans.staging import Staged, shuffle_partitions, stage
 
 # Caps both the number of keys that count as hot and the number of tasks that each is spread over.
@@ -18,6 +19,13 @@ FINGERPRINT = "_fingerprint"
 _SAMPLED_SHARE = 0.02
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
+# A key sets one bit in each 64-bit word of its block of a Bloom filter. With the wanted number of keys in a block,
+# under 1% of other keys pass. With the largest, over half do, and the filter is no longer worth its cost.
+_WORDS_PER_BLOCK = 4
+_BLOCK_BYTES = 8 * (_WORDS_PER_BLOCK + 2)
+_KEYS_PER_BLOCK = 16
+_MAX_KEYS_PER_BLOCK = 128
+
 
 class Lookup:
     """Joins a large, possibly skewed table with tables that hold few rows per key.
@@ -37,7 +45,7 @@ class Lookup:
     def join(self, other: DataFrame | Staged, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         staged = other if isinstance(other, Staged) else stage(other)
-        needed = self._keys if how in ("left_semi", "left_anti") else staged.frame.columns
+        needed = _needed_columns(staged, self._keys, how)
         return self.join_sized(staged.frame.select(needed), staged.size_bytes(needed), how)
 
     def join_sized(self, other: DataFrame, size_bytes: int, how: str = "inner") -> DataFrame:
@@ -79,6 +87,37 @@ def lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how
     return Lookup(facts, keys).join(other, how)
 
 
+def sparse_lookup(facts: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how: str) -> DataFrame:
+    """A :func:`lookup` in which few facts have a partner. If it has to shuffle, the others stay where they are."""
+    staged = other if isinstance(other, Staged) else stage(other)
+    if staged.size_bytes(_needed_columns(staged, keys, how)) <= broadcast_limit(facts.sparkSession):
+        return lookup(facts, staged, keys, how)
+    candidates, unmatched = sieve(facts, staged.frame, keys, staged.row_count)
+    joined = lookup(candidates, staged, keys, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def sieve(facts: DataFrame, other: DataFrame, keys: Sequence[str], other_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split the facts that may have a partner in ``other`` from those that surely have none.
+
+    A Bloom filter of the other side's keys takes at most three bytes a key, so it can be broadcast long after the keys
+    themselves cannot. If no useful one fits the broadcast threshold, all facts may have a partner. Null keys match each
+    other. Each part reads the facts, so they must come from a deterministic plan.
+    """
+    blocks = min(other_rows // _KEYS_PER_BLOCK + 1, broadcast_limit(facts.sparkSession) // _BLOCK_BYTES)
+    if other_rows >= blocks * _MAX_KEYS_PER_BLOCK:
+        return facts, facts.limit(0)
+    code = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    block = F.pmod(F.shiftright(code, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
+    places = {f"_word_{word}": F.shiftright(code, 6 * word).bitwiseAND(63) for word in range(_WORDS_PER_BLOCK)}
+    bits = {word: F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for word, at in places.items()}
+
+    bloom = stage(other.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items())))
+    probed = facts.join(F.broadcast(bloom.frame), block == F.col("_block"), "left")
+    passes = or_false(reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())))
+    return probed.where(passes).drop("_block", *bits), probed.where(~passes).drop("_block", *bits)
+
+
 def fingerprint(*columns: str) -> Column:
     """Eight bytes to join on in place of a long key, for setting aside the many rows that have no partner.
 
@@ -109,3 +148,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * _BYTE_UNITS[unit]
+
+
+def _needed_columns(other: Staged, keys: Sequence[str], how: str) -> list[str]:
+    return list(keys) if how in ("left_semi", "left_anti") else other.frame.columns

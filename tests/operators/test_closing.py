@@ -8,8 +8,9 @@ from ledgermill.operators.ingest.validation import sort_lines
 from ledgermill.operators.reports.closing import close_books
 from ledgermill.operators.reports.executive import ReportOptions
 from ledgermill.operators.reports.standard import STANDARD_REPORTS
-from tests.support import NAN, NO_BROADCAST, at, payment, rows_in_files, settings, table, tuples
+from tests.support import NAN, NO_BROADCAST, at, payment, rows_in_files, settings, shuffled_rows, table, tuples
 
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 LEDGER_COLUMNS = ("transaction_hash", "source", "from_address", "amount_usd")
 LEDGER = [
     ("corrected", "update", None, None),
@@ -72,6 +73,36 @@ def test_copies_of_rows_change_nothing(spark, sources):
         assert sorted(tuples(merge_ledger(updates, deliveries, accepted), *LEDGER_COLUMNS)) == LEDGER
 
 
+def test_undisputed_rows_are_not_shuffled_when_the_disputed_ones_outgrow_a_broadcast(spark):
+    deliveries = [payment(transaction_hash=f"h{number}") for number in range(5_000)]
+    deliveries += [payment("late", transaction_hash=f"h{n}", ingested_at=at("2024-01-02")) for n in range(100)]
+    updates = [update(1, f"h{n}", removed=n >= 140, amount=2.0) | {"update_id": n} for n in range(50, 150)]
+    lines = [line(number, f"h{number}") for number in (*range(130, 180), *range(5_000, 5_050))]
+    with settings(spark, SMALL_BROADCASTS):
+        stored = table(spark, "txn_updates", updates), table(spark, "chain_transactions", deliveries)
+        accepted, _ = sort_lines(table(spark, "txn_feed", lines))
+        ledger = merge_ledger(*stored, accepted)
+        assert 0 < shuffled_rows(ledger) < 2_000
+        rows = tuples(ledger, *LEDGER_COLUMNS)
+
+    expected = {
+        range(50): ("indexer", "late", 1.0),
+        range(50, 140): ("update", "a", 2.0),
+        range(150, 5_000): ("indexer", "a", 1.0),
+        range(5_000, 5_050): ("feed", "gateway", 7.0),
+    }
+    assert sorted(rows) == sorted((f"h{number}", *row) for numbers, row in expected.items() for number in numbers)
+
+
+def test_unrepeated_lines_are_not_shuffled_when_the_repeated_ones_outgrow_a_broadcast(spark):
+    lines = table(spark, "txn_feed", [line(number, f"h{number % 2_000}") for number in range(2_100)])
+    with settings(spark, SMALL_BROADCASTS):
+        accepted, rejected = sort_lines(lines)
+        assert 0 < shuffled_rows(accepted) < 500
+        assert sorted(tuples(accepted, "line_id")) == [(number,) for number in range(2_000)]
+        assert sorted(tuples(rejected, "line_id", "reason")) == [(n, "duplicate_hash") for n in range(2_000, 2_100)]
+
+
 def test_each_week_counts_its_rows_by_source(closed):
     _, weeks = closed
     columns = ("update_rows", "indexer_rows", "feed_rows", "total_transactions", "high_value_transaction_count")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.plans.joins import Lookup, broadcast_limit, lookup, side_by_side
+from ledgermill.plans.joins import Lookup, broadcast_limit, lookup, side_by_side, sieve, sparse_lookup
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings, tuples
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -22,6 +22,23 @@ def test_lookup_equals_a_plain_null_safe_join(spark, facts, how, limit):
         assert_same_rows(tuples(lookup(facts, other, ["key"], how)), tuples(expected))
 
 
+@pytest.mark.parametrize("limit", ["-1", "48", "400", "10m"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_lookup_equals_a_plain_null_safe_join_whatever_fits_a_broadcast(spark, facts, how, limit):
+    partners = [(0, "a"), (None, "b"), *((key, "c") for key in range(100))]
+    other = spark.createDataFrame(partners, "key int, label string")
+    expected = facts.join(other.toDF("other", "label"), F.col("key").eqNullSafe(F.col("other")), how).drop("other")
+    with settings(spark, {LIMIT: limit}):
+        assert_same_rows(tuples(sparse_lookup(facts, other, ["key"], how)), tuples(expected))
+
+
+def test_a_sieve_passes_every_partner_and_few_other_rows(spark):
+    with settings(spark, {LIMIT: "4k"}):
+        candidates, unmatched = sieve(spark.range(50_000), spark.range(1_000), ["id"], 1_000)
+    assert candidates.where("id < 1000").count() == 1_000 and candidates.count() < 1_500
+    assert sorted(tuples(candidates.union(unmatched))) == [(number,) for number in range(50_000)]
+
+
 def test_a_few_rows_of_long_text_are_too_large_to_broadcast(spark, facts):
     def plan(text_length: int) -> str:
         other = spark.range(3).selectExpr("id AS key", f"repeat(string(id), {text_length}) AS text")

@@ -105,6 +105,19 @@ def passes_over(rows: DataFrame, job: Callable[[DataFrame], DataFrame]) -> float
     return seen.value / rows.count()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows pass through shuffles when ``frame`` is computed, not counting the jobs that built it."""
+
+    def written(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 def rows_in_files(folder: Path | str) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
 

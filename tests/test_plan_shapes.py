@@ -106,6 +106,11 @@ def test_users_are_shuffled_before_they_are_repeated_for_requested_periods(spark
     assert len(with_users) == 3 and not any("_period" in keys for keys in with_users)
 
 
+def test_weekly_reports_count_daily_actives_without_shuffling_the_users_again(spark, tiny_dir):
+    plan = physical_plan(weekly_reports(read_transactions(spark, tiny_dir)))
+    assert "_dau#" in plan and not re.search(r"Exchange hashpartitioning\(.*\b_user#", plan)
+
+
 def test_amount_bands_are_shuffled_before_they_are_repeated_for_requested_periods(spark, tiny_dir, monkeypatch):
     plans = []
     monkeypatch.setattr(selection, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
